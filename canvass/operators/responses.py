@@ -81,10 +81,14 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).where("status != 'ok'").drop("candidate_ids", "n_dropped")
 
 
-def explode_lists(lists: DataFrame) -> DataFrame:
-    """One row per entry of `candidate_ids`, with its place as `pos`, counted from 1."""
+def explode_lists(lists: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry of `candidate_ids`, with its place as `pos`, counted from 1.
+
+    With `keep_empty`, an empty list gives one row without a place or a candidate.
+    """
+    explode = "posexplode_outer" if keep_empty else "posexplode"
     entries = lists.selectExpr(
-        "* EXCEPT (candidate_ids)", "posexplode(candidate_ids) AS (pos, candidate_id)"
+        "* EXCEPT (candidate_ids)", f"{explode}(candidate_ids) AS (pos, candidate_id)"
     )
     return entries.withColumn("pos", F.expr("pos + 1"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from canvass.functions.jsontext import with_computed_once, with_document
 from canvass.operators.ordered import top_k
 from canvass.operators.worklist import latest_per_job
+from canvass.sources.tables import Tables
 
 # The header cells that a worklist sheet must have, spelled exactly.
 REQUIRED_COLUMNS = ("global_id", "sent_by", "name", "additional_cc")
@@ -85,6 +86,11 @@ def rejected(inspected: DataFrame) -> DataFrame:
     )
 
 
+def valid_exports(tables: Tables) -> DataFrame:
+    """The rows of `sheet_exports` that a run would accept, parsed."""
+    return accepted(inspect_exports(tables.read("sheet_exports")))
+
+
 def newest_per_sheet(exports: DataFrame) -> DataFrame:
     """Each sheet's last fetched export; of two fetched at once, the one that arrived later."""
     newest_first = [F.desc("fetched_at"), F.desc("export_id")]

@@ -11,12 +11,7 @@ from canvass.session import concurrently
 from canvass.sources.exports import archive_exports, read_archive
 from canvass.sources.files import checkpointed, output_folder
 from canvass.sources.store import KeyedTable, StoredTable
-from canvass.sources.tables import Inputs, Tables, open_tables
-
-
-def valid_exports(tables: Tables) -> DataFrame:
-    """The exports that a run would accept, parsed."""
-    return sheets.accepted(sheets.inspect_exports(tables.read("sheet_exports")))
+from canvass.sources.tables import Inputs, open_tables
 
 
 def sheet_validation(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -85,7 +80,7 @@ def worklist_upsert(spark: SparkSession, inputs: Inputs, output: str | None = No
     if not target.exists():
         target.replace(latest_per_job(tables.read("worklist_rows")).select(JOB, *ROUTING))
 
-    newest = sheets.newest_per_sheet(valid_exports(tables))
+    newest = sheets.newest_per_sheet(sheets.valid_exports(tables))
     entries = sheets.sheet_worklists(newest, ["export_id", "fetched_at"])
     source = top_k(entries, [JOB], [F.desc("fetched_at"), F.desc("export_id")], 1)
 
@@ -110,7 +105,7 @@ def routing_versions(spark: SparkSession, inputs: Inputs, output: str | None = N
     difference between the two counts stays the same exactly as long as the entry is uninterrupted.
     """
     exports = look_back(
-        checkpointed(valid_exports(open_tables(spark, inputs))),
+        checkpointed(sheets.valid_exports(open_tables(spark, inputs))),
         ["sheet_id"],
         [F.desc("fetched_at"), F.desc("export_id")],
         sums={"n_newer": "1"},

@@ -70,15 +70,24 @@ class StoredTable:
         """The stored rows, built and written first unless an earlier attempt got that far."""
         return self.read() if self.exists() else self.replace(build())
 
+    def replace_with(self, save: Callable[[str], None]) -> str:
+        """Store something other than rows, such as a model. `save` fills the returned subfolder."""
+        folder = self._next_folder(_FULL)
+        save(folder)
+        files.touch(self.spark, f"{folder}/_SUCCESS")
+        return folder
+
     def _attempts(self) -> list[str]:
         names = files.list_names(self.spark, self.path)
         return [name for name in names if name.endswith((_FULL, _PART))]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _next_folder(self, kind: str) -> str:
         number = max((int(name.partition("-")[0]) for name in self._attempts()), default=0) + 1
-        folder = f"{self.path}/{number:010d}-{kind}"
+        return f"{self.path}/{number:010d}-{kind}"
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self._format)
+        writer.save(self._next_folder(kind), self._format)
         self._schema = rows.schema
 
 

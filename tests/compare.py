@@ -19,7 +19,7 @@ def run_statement(statement: str, folder: str) -> pa.Table:
             path = Path(folder, f"{table}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def as_tuples(table: pa.Table | DataFrame) -> list[tuple]:
