@@ -133,18 +133,15 @@ def excluded_pages(tables: Tables, jobs: DataFrame, page_size: int) -> DataFrame
     )
 
 
-def drop_excluded(
-    rows: DataFrame, tables: Tables, jobs: DataFrame | None, **merged: str
-) -> DataFrame:
-    """One row per (job, candidate) in `rows` that the job does not exclude.
+def drop_excluded(rows: DataFrame, tables: Tables, own: DataFrame, **merged: str) -> DataFrame:
+    """One row per (job, candidate) in `rows` that is neither staff nor in the `own` exclusions.
 
     `merged` maps output columns to the SQL aggregates that merge a repeated pair. Merging and
     excluding share one aggregation by pair, so copies on either side collapse before the shuffle.
     """
-    barred = own_exclusions(tables, jobs).selectExpr(*PAIR, "true AS barred")
     return (
         without_staff(rows, tables)
-        .unionByName(barred, allowMissingColumns=True)
+        .unionByName(own.selectExpr(*PAIR, "true AS barred"), allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
             F.expr("any(barred) AS barred"),

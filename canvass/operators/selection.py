@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
-from canvass.operators.exclusions import drop_excluded
+from canvass.operators.exclusions import drop_excluded, own_exclusions
 from canvass.operators.ordered import top_k
 from canvass.operators.worklist import of_jobs
 from canvass.settings import LIMIT, NATIONALITIES
@@ -46,7 +46,7 @@ def contactable(
 ) -> DataFrame:
     """The eligible pairs of `jobs` that are not excluded, each with its highest eligible score."""
     scores = of_jobs(eligible_scores(tables.read("scores"), nationalities), jobs)
-    return drop_excluded(scores, tables, jobs, score="max(score)")
+    return drop_excluded(scores, tables, own_exclusions(tables, jobs), score="max(score)")
 
 
 def best_first(by: str = "score") -> list[Column | str]:
