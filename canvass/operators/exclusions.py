@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
+from canvass.functions.jsontext import decode_ids, with_computed_once
 from canvass.operators.ordered import look_back
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import of_jobs
@@ -111,7 +112,7 @@ def excluded_sets(tables: Tables, jobs: DataFrame) -> DataFrame:
     """One row per job with `exclude_global_ids`, sorted; empty if the job excludes nobody.
 
     Each task drops repeats before the one shuffle. A job's distinct ids must fit into a row, as
-    they must fit into its request; `excluded_pages` has no such limit.
+    they must fit into its request; `in_pages` has no such limit.
     """
     return (
         own_exclusions(tables, jobs)
@@ -123,16 +124,21 @@ def excluded_sets(tables: Tables, jobs: DataFrame) -> DataFrame:
     )
 
 
-def excluded_pages(tables: Tables, jobs: DataFrame, page_size: int) -> DataFrame:
-    """Each job's sorted exclusions in arrays of at most `page_size`, numbered by `page_no`."""
-    pairs = excluded_pairs(tables, jobs).select(*PAIR)
+def in_pages(pairs: DataFrame, page_size: int, name: str) -> DataFrame:
+    """Each job's candidates in sorted arrays of at most `page_size`, numbered by `page_no`."""
     return (
-        look_back(pairs, [JOB], [CANDIDATE], sums={"n_before": "1"})
+        look_back(pairs.select(*PAIR), [JOB], [CANDIDATE], sums={"n_before": "1"})
         .groupBy(JOB, F.expr(f"n_before DIV {page_size:d} + 1 AS page_no"))
-        .agg(F.expr("sort_array(collect_list(candidate_id)) AS exclude_global_ids"))
+        .agg(F.expr(f"sort_array(collect_list(candidate_id)) AS {name}"))
     )
 
 
+def decode_lists(rows: DataFrame, text: str) -> DataFrame:
+    """Replace a column of id lists that a warehouse client gave as text by `ids` and `n_ids`."""
+    decoded = with_computed_once(rows, "_ids", decode_ids(text)).drop(text)
+    return decoded.selectExpr("* EXCEPT (_ids)", "_ids AS ids", "bigint(size(_ids)) AS n_ids")
+
+
 def drop_excluded(rows: DataFrame, tables: Tables, own: DataFrame, **merged: str) -> DataFrame:
     """One row per (job, candidate) in `rows` that is neither staff nor in the `own` exclusions.
 

@@ -37,6 +37,12 @@ def build_requests(sets: DataFrame, options: RequestOptions = RequestOptions())
     )
 
 
+def encode_requests(requests: DataFrame) -> DataFrame:
+    """Each request's job with the request as JSON text in `body`."""
+    body = encode_payload(*requests.columns)
+    return requests.select(F.col("global_id").alias(JOB), body.alias("body"))
+
+
 def ask_each(requests: DataFrame, client: Client, callers: int | None = None) -> DataFrame:
     """Give every request to `client` once, and return a response row for each.
 
@@ -47,6 +53,5 @@ def ask_each(requests: DataFrame, client: Client, callers: int | None = None) ->
         for job, body in rows:
             yield job, *attempt(client, body)
 
-    bodies = requests.select("global_id", encode_payload(*requests.columns).alias("body"))
     callers = callers or requests.sparkSession.sparkContext.defaultParallelism
-    return map_calls(bodies.repartition(callers, "global_id"), ask, SCHEMAS["responses"])
+    return map_calls(encode_requests(requests).repartition(callers, JOB), ask, SCHEMAS["responses"])

@@ -9,12 +9,13 @@ from canvass.columns import JOB, PAIR
 from canvass.functions.times import utc_midnight
 from canvass.operators.exclusions import (
     applications,
-    excluded_pages,
     excluded_pairs,
     excluded_sets,
+    in_pages,
     recommendations,
 )
 from canvass.operators.worklist import all_jobs, listed_jobs
+from canvass.settings import PAGE_SIZE
 from canvass.sources.files import checkpointed, output_folder
 from canvass.sources.store import KeyedTable
 from canvass.sources.tables import Inputs, Tables, open_tables
@@ -33,10 +34,10 @@ def exclusion_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return excluded_pairs(tables, listed_jobs(tables))
 
 
-def exclusion_pages(spark: SparkSession, inputs: Inputs, page_size: int = 500) -> DataFrame:
+def exclusion_pages(spark: SparkSession, inputs: Inputs, page_size: int = PAGE_SIZE) -> DataFrame:
     """The same exclusions in pages, for uploading a list that is too long for one request."""
     tables = open_tables(spark, inputs)
-    return excluded_pages(tables, listed_jobs(tables), page_size)
+    return in_pages(excluded_pairs(tables, listed_jobs(tables)), page_size, "exclude_global_ids")
 
 
 def busiest_job(tables: Tables) -> str | None:

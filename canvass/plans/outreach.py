@@ -7,11 +7,13 @@ the tables `responses` and `webhook_faults`. Calling one again with the same `ou
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.columns import CANDIDATE, JOB, ROUTING
-from canvass.operators.delivery import Webhook
+from canvass.operators.delivery import Sender, Webhook, deliver
+from canvass.operators.pacing import Clock, Pace
 from canvass.operators.recommender import Recommender
 from canvass.operators.skew import skew_join
 from canvass.plans.run import OutreachRun
@@ -131,3 +133,27 @@ def resume_stopped_run(
     owed = run.owed()
     run.send(webhook or scripted_webhook())
     return owed.select(JOB, "pos", CANDIDATE, *ROUTING)
+
+
+def live_paced_outreach(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    settings: RunSettings,
+    recommender: Recommender,
+    sender: Sender,
+    lanes: int = 1,
+    clock: Clock = Clock(),
+) -> DataFrame:
+    """Run the pending worklist for real, keeping the gap between sends across all `lanes`.
+
+    Use `endpoints.live_recommender` and `Endpoint.notify` to reach the services over HTTP. A paced
+    run lasts long, so set `settings.wave_size`: a restart then records whatever has a receipt and
+    repeats at most one wave, under the same keys. Returns the receipts.
+    """
+    pace = Pace(settings.gap_seconds, clock=clock)
+    run = open_run(spark, inputs, output, settings)
+    run.take_worklist()
+    run.ask(recommender)
+    run.send(partial(deliver, sender=sender, lanes=lanes, pace=pace))
+    return run.stage("receipts").read()

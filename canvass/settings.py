@@ -3,11 +3,15 @@
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time
 
+# Candidates per job, the nationalities they may have ('' is "not stated"), and the sending pace.
 LIMIT = 100
 NATIONALITIES = ("Malaysian", "")
 GAP_SECONDS = 10
 SENDING_STARTS = time(9, tzinfo=UTC)
 
+# Ids per row, where a job's list is handed out in pages.
+PAGE_SIZE = 500
+
 # The run that jobs describe or rehearse when the caller names no other.
 PENDING_DATE = date(2024, 7, 1)
 PENDING_START = datetime.combine(PENDING_DATE, SENDING_STARTS)
