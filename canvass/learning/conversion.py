@@ -82,9 +82,10 @@ def with_features(rows: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _area_under_roc(predicted: DataFrame, column: str) -> float:
+def _area_under_roc(predicted: DataFrame, column: str) -> Column:
+    """The area for ranking by `column`, as an aggregate that is null unless both outcomes occur."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=column, labelCol="label")
-    return evaluator.evaluate(predicted)
+    return F.when(F.expr("min(label) < max(label)"), evaluator.evaluate(predicted))
 
 
 def learned_apply_propensity(
@@ -123,8 +124,8 @@ def learned_apply_propensity(
         F.expr("count(*) AS n_examples"),
         F.expr("avg(label) AS share_converted"),
         F.expr("avg(probability) AS mean_probability"),
-        F.lit(_area_under_roc(predicted, "probability")).alias("model_auc"),
-        F.lit(_area_under_roc(predicted, "score")).alias("score_auc"),
+        _area_under_roc(predicted, "probability").alias("model_auc"),
+        _area_under_roc(predicted, "score").alias("score_auc"),
     )
     StoredTable(spark, f"{output}/propensity_quality").replace(quality)
     return predicted.select(*PAIR, "converted", "probability")

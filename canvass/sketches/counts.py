@@ -100,7 +100,12 @@ def approx_most_recommended(spark: SparkSession, inputs: Inputs, share: float =
             F.expr("count(*) AS total"),
             F.expr(f"approx_top_k_accumulate(candidate_id, {tracked}) AS sketch"),
         )
-        .selectExpr("sum(total) AS total", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        # Grouping by a constant gives no row for an empty history; Spark cannot merge no sketches.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr("sum(total) AS total"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
     )
     return (
         merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported}))")

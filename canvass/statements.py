@@ -6,6 +6,7 @@ tables under their names, and may use the terms defined in `sql/terms.sql` of th
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
 def with_terms(statement: str) -> str:
@@ -14,8 +15,16 @@ def with_terms(statement: str) -> str:
     return f"{terms}SELECT * FROM (\n{statement})"
 
 
+def _source(job: Callable) -> Traversable:
+    package = job.__module__.rpartition(".")[0]
+    return files(package).joinpath("sql", f"{job.__name__}.sql")
+
+
+def has_statement(job: Callable) -> bool:
+    """Whether SQL states the job's result. It cannot for estimates and learned models."""
+    return _source(job).is_file()
+
+
 def statement_of(job: Callable) -> str:
     """The complete statement of one of the library's jobs."""
-    package = job.__module__.rpartition(".")[0]
-    source = files(package).joinpath("sql", f"{job.__name__}.sql")
-    return with_terms(source.read_text(encoding="utf-8"))
+    return with_terms(_source(job).read_text(encoding="utf-8"))

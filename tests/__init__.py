@@ -1,0 +1,7 @@
+"""Tests of the library. Their stand-in services travel to the Python workers by value."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
