@@ -44,9 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[folders], help="carry out or resume an outreach run")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     run.add_argument("--run-id", help="default: run-<date>; give the same id again to resume")
-    run.add_argument("--history", help="Parquet folder to record into, instead of a copy in --output")
+    run.add_argument("--history", help="Parquet folder to record into, not a copy in --output")
     worklist = run.add_mutually_exclusive_group()
-    worklist.add_argument("--sheets", action="store_true", help="use sheet_exports, not worklist_rows")
+    worklist.add_argument("--sheets", action="store_true", help="use the table sheet_exports")
     worklist.add_argument("--sheet-files", help="use the exports saved as <folder>/<sheet>/*.json")
     candidates = run.add_mutually_exclusive_group(required=True)
     candidates.add_argument("--recommender-url")

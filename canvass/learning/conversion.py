@@ -1,11 +1,12 @@
 """Learning from past recommendations how likely a new one is to end in an application."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,12 @@ from canvass.sources.files import checkpointed, output_folder
 from canvass.sources.store import StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
 
+_log = logging.getLogger(__name__)
+
 # The last day whose recommendations have had their full response period before the pending run.
 LAST_SETTLED = date(2024, 6, 17)
 
-FEATURES = ["score", "already_applied", "person_applied", "person_contacted", "job_applied"]
+FEATURES = ["already_applied", "person_applied", "person_contacted", "job_applied"]
 _RECENT_DAYS = 28
 
 
@@ -82,6 +85,18 @@ def with_features(rows: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _fit(training: DataFrame) -> PipelineModel:
+    # Scores are clamped, so that a few wild ones cannot flatten the slope for all others.
+    low, high = training.approxQuantile("score", [0.01, 0.99], 0.001)
+    clamp = f"SELECT *, greatest({low}D, least(score, {high}D)) AS clamped FROM __THIS__"
+    stages = [
+        SQLTransformer(statement=clamp),
+        VectorAssembler(inputCols=["clamped", *FEATURES], outputCol="features"),
+        LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4, probabilityCol="chances"),
+    ]
+    return Pipeline(stages=stages).fit(training)
+
+
 def _area_under_roc(predicted: DataFrame, column: str) -> Column:
     """The area for ranking by `column`, as an aggregate that is null unless both outcomes occur."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=column, labelCol="label")
@@ -108,16 +123,11 @@ def learned_apply_propensity(
     training = rows.where(F.col("recommended_on") < F.lit(train_before))
     held_out = rows.where(F.col("recommended_on") >= F.lit(test_from))
     if training.isEmpty():
-        if not held_out.isEmpty():
-            raise ValueError(f"there are no scored recommendations before {train_before}")
-        return held_out.selectExpr(*PAIR, "converted", "double(NULL) AS probability")
+        _log.warning("No scored recommendations before %s; predicting even odds", train_before)
+        return held_out.selectExpr(*PAIR, "converted", "0.5D AS probability")
 
-    stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4, probabilityCol="chances"),
-    ]
-    fitted = Pipeline(stages=stages).fit(training)
-    model = PipelineModel.load(StoredTable(spark, f"{output}/propensity_model").replace_with(fitted.save))
+    saved = StoredTable(spark, f"{output}/propensity_model").replace_with(_fit(training).save)
+    model = PipelineModel.load(saved)
     predicted = model.transform(held_out).withColumn("probability", vector_to_array("chances")[1])
 
     quality = predicted.agg(
@@ -132,7 +142,7 @@ def learned_apply_propensity(
 
 
 def calibrate(scores: DataFrame, output: str) -> DataFrame:
-    """Add to any rows with a `score` the `probability` that the curve saved in `output` gives it."""
+    """Add to rows with a `score` the `probability` that the curve saved in `output` gives it."""
     saved = StoredTable(scores.sparkSession, f"{output}/calibration_curve").folders()
     if not saved:
         raise FileNotFoundError(f"no calibration curve has been saved in {output}")

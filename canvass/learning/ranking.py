@@ -16,20 +16,20 @@ from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.times import utc_midnight
 from canvass.operators.conversions import first_applications
 from canvass.operators.exclusions import recommendations, without_staff
-from canvass.operators.overlaps import OTHER, nearest_jobs
+from canvass.operators.overlaps import OTHER, Threshold, nearest_jobs
 from canvass.operators.pools import draw_from_pools
 from canvass.operators.selection import best_per_job
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs, of_jobs
 from canvass.session import concurrently
 from canvass.settings import LIMIT
-from canvass.sources.files import checkpointed, output_folder
+from canvass.sources.files import checkpointed, output_folder, written
 from canvass.sources.store import StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
 
 NEIGHBOURS = 30
 # An overlap below this says more about the other job's size than about its kind.
-MIN_SIMILARITY = Fraction(1, 100)
+MIN_OVERLAP = Threshold(2, Fraction(1, 100))
 # Applicants added to a neighbour's count, so that a tiny job does not look decisive.
 SMOOTHING = 20
 PRIOR_SCALE = 1e-6
@@ -44,7 +44,7 @@ class NeighbourModel:
 
     def fit(self, pairs: DataFrame, jobs: DataFrame) -> None:
         """Learn and save the neighbours of `jobs` from stored, distinct (job, applicant) pairs."""
-        nearest = nearest_jobs(pairs, NEIGHBOURS, min_similarity=MIN_SIMILARITY, jobs=jobs)
+        nearest = nearest_jobs(pairs, NEIGHBOURS, MIN_OVERLAP, jobs)
         sizes = pairs.groupBy(F.col(JOB).alias(OTHER)).count()
         weights = skew_join(nearest, sizes, OTHER).selectExpr(
             JOB, OTHER, f"n_shared / (count + {SMOOTHING}) AS weight"
@@ -99,7 +99,7 @@ def learned_candidate_ranking(
     activity alone would hold.
     """
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
-    firsts = checkpointed(first_applications(tables))
+    firsts = written(first_applications(tables))
     is_early = F.col("applied_at") < utc_midnight(train_before)
     training, held_out = firsts.where(is_early).select(*PAIR), firsts.where(~is_early).select(*PAIR)
     jobs = checkpointed(listed_jobs(tables).join(training.select(JOB).distinct(), JOB, "left_semi"))
@@ -111,7 +111,8 @@ def learned_candidate_ranking(
     model = NeighbourModel(spark, f"{output}/ranking_model")
     contenders = checkpointed(model.contenders(training, jobs, barred, tables, limit))
 
-    shortlists = checkpointed(best_per_job(contenders, limit).select(JOB, "pos", CANDIDATE, "score"))
+    best = best_per_job(contenders, limit)
+    shortlists = checkpointed(best.select(JOB, "pos", CANDIDATE, "score"))
     baseline = best_per_job(contenders, limit, "prior")
     quality = _hits(shortlists, held_out, "model").union(_hits(baseline, held_out, "activity"))
     StoredTable(spark, f"{output}/ranking_quality").replace(quality)

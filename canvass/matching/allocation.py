@@ -60,7 +60,9 @@ def _still_open(pairs: DataFrame, granted: DataFrame) -> DataFrame:
     return pairs.join(granted.select(*PAIR), PAIR, "left_anti")
 
 
-def allocate(scores: DataFrame, per_job: int, per_person: int, head_size: int = 100_000) -> DataFrame:
+def allocate(
+    scores: DataFrame, per_job: int, per_person: int, head_size: int = 100_000
+) -> DataFrame:
     """Grant distinct scored pairs, best first, while both their job and their person have room.
 
     The result is that of a single walk down the list, but most pairs are settled in parallel

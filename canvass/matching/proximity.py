@@ -46,4 +46,4 @@ def worklist_proximity_rank(
         kept = returned.selectExpr("job", f"{damping}D * weight AS weight")
         job_weights = kept.unionByName(restart).groupBy("job").agg(total)
         of_people = _shares(job_weights, edges, "job", "person").groupBy("person").agg(total)
-    return people.join(of_people, "person", "left").selectExpr(CANDIDATE, "nvl(weight, 0) AS weight")
+    return people.join(of_people, "person", "left").select(CANDIDATE, "weight").fillna(0)

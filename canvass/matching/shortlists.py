@@ -10,7 +10,7 @@ from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.text import loose_title
 from canvass.operators.exclusions import applicants, own_exclusions, recommendations, without_staff
 from canvass.operators.ordered import top_k
-from canvass.operators.overlaps import OTHER, nearest_jobs, overlapping_jobs
+from canvass.operators.overlaps import OTHER, Threshold, nearest_jobs, overlapping_jobs
 from canvass.operators.pools import draw_from_pools
 from canvass.operators.selection import (
     best_first,
@@ -22,9 +22,11 @@ from canvass.operators.selection import (
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs, of_jobs
 from canvass.settings import LIMIT, RequestOptions
-from canvass.sources.files import checkpointed
+from canvass.sources.files import checkpointed, written
 from canvass.sources.tables import Inputs, Location, Tables, open_tables
 
+_NEIGHBOURS = Threshold(2, Fraction(1, 10))
+
 
 def _shortlists(tables: Tables, members: DataFrame, pools: DataFrame, limit: int) -> DataFrame:
     """Each member job's best supported people from its pool, less staff and its own history."""
@@ -34,7 +36,7 @@ def _shortlists(tables: Tables, members: DataFrame, pools: DataFrame, limit: int
 
 
 def _twins(pairs: DataFrame) -> DataFrame:
-    """Each job with the lowest job that has the very same applicants as `pool`, and their number."""
+    """Each job with the lowest job that has the same applicants as `pool`, and their number."""
     halves = ", ".join(f"bit_xor(xxhash64({seed}, candidate_id))" for seed in (1, 2))
     marked = pairs.groupBy(JOB).agg(F.expr(f"struct({halves}) AS fingerprint"))
     groups = marked.groupBy("fingerprint").agg(
@@ -51,13 +53,13 @@ def coapplicant_candidates(spark: SparkSession, inputs: Inputs, limit: int = LIM
     applicants are worked out once and counted as often as they occur.
     """
     tables = open_tables(spark, inputs)
-    pairs = checkpointed(applicants(tables))
+    pairs = written(applicants(tables))
     twins = checkpointed(_twins(pairs))
     members = checkpointed(of_jobs(twins, listed_jobs(tables)).select(JOB, "pool"))
-    originals = checkpointed(skew_join(pairs, twins.where(f"{JOB} = pool").drop("pool"), JOB))
+    originals = written(skew_join(pairs, twins.where(f"{JOB} = pool").drop("pool"), JOB))
 
     wanted = members.selectExpr(f"pool AS {JOB}").distinct()
-    neighbours = overlapping_jobs(originals.select(*PAIR), 2, Fraction(1, 10), jobs=wanted)
+    neighbours = overlapping_jobs(originals.select(*PAIR), _NEIGHBOURS, jobs=wanted)
     pools = (
         skew_join(neighbours, originals.withColumnRenamed(JOB, OTHER), OTHER)
         .groupBy(*PAIR)
@@ -74,7 +76,7 @@ def cold_start_candidates(spark: SparkSession, inputs: Inputs, limit: int = LIMI
     global id go by the title of the first.
     """
     tables = open_tables(spark, inputs)
-    pairs = checkpointed(applicants(tables))
+    pairs = written(applicants(tables))
     titles = (
         tables.read("jobs")
         .where("global_id IS NOT NULL")
@@ -87,13 +89,14 @@ def cold_start_candidates(spark: SparkSession, inputs: Inputs, limit: int = LIMI
     cold = listed_jobs(tables).join(pairs.select(JOB).distinct(), JOB, "left_anti")
     members = checkpointed(titles.join(cold, JOB, "left_semi"))
     donors = skew_join(titles, members.select("pool").distinct(), "pool", "left_semi")
-    pools = skew_join(pairs, donors, JOB).groupBy("pool", CANDIDATE).agg(F.expr("count(*) AS support"))
+    donated = skew_join(pairs, donors, JOB)
+    pools = donated.groupBy("pool", CANDIDATE).agg(F.expr("count(*) AS support"))
     return _shortlists(tables, members, pools, limit)
 
 
 def _borrowed(tables: Tables, jobs: DataFrame, options: RequestOptions, k: int) -> DataFrame:
     """The best people whom `jobs` may contact among those scored for their `k` nearest jobs."""
-    nearest = nearest_jobs(checkpointed(applicants(tables)), k, jobs=jobs)
+    nearest = nearest_jobs(written(applicants(tables)), k, jobs=jobs)
     members = checkpointed(nearest.selectExpr(JOB, f"{OTHER} AS pool", "similarity"))
     donors = members.selectExpr(f"pool AS {JOB}").distinct()
     scores = of_jobs(eligible_scores(tables.read("scores"), options.nationality), donors)

@@ -8,24 +8,21 @@ from pyspark.sql import functions as F
 from canvass.columns import JOB
 from canvass.operators.components import component_roots
 from canvass.operators.exclusions import applicants
-from canvass.operators.overlaps import OTHER, nearest_jobs, overlapping_jobs
+from canvass.operators.overlaps import OTHER, Threshold, nearest_jobs, overlapping_jobs
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import all_jobs, of_jobs
-from canvass.sources.files import checkpointed
+from canvass.sources.files import checkpointed, written
 from canvass.sources.tables import Inputs, open_tables
 
 
 def similar_jobs_by_applicants(spark: SparkSession, inputs: Inputs, k: int = 10) -> DataFrame:
     """Find each job's `k` closest jobs among those with which it shares two or more applicants."""
-    pairs = checkpointed(applicants(open_tables(spark, inputs)))
+    pairs = written(applicants(open_tables(spark, inputs)))
     return nearest_jobs(pairs, k).select(JOB, "pos", OTHER, "n_shared", "similarity")
 
 
 def job_families(
-    spark: SparkSession,
-    inputs: Inputs,
-    min_shared: int = 3,
-    min_similarity: Fraction = Fraction(1, 5),
+    spark: SparkSession, inputs: Inputs, link: Threshold = Threshold(3, Fraction(1, 5))
 ) -> DataFrame:
     """Group jobs that are connected by chains of shared applicants, such as reposts.
 
@@ -33,7 +30,7 @@ def job_families(
     is named by its lowest id. One link to each set of interchangeable jobs is enough to connect it.
     """
     tables = open_tables(spark, inputs)
-    links = overlapping_jobs(checkpointed(applicants(tables)), min_shared, min_similarity, rivals=1)
+    links = overlapping_jobs(written(applicants(tables)), link, rivals=1)
     members = component_roots(links.select(JOB, OTHER)).toDF(JOB, "family_id")
     sizes = members.groupBy("family_id").agg(F.expr("count(*) + 1 AS size"))
     families = all_jobs(tables).join(members, JOB, "left")
@@ -51,13 +48,13 @@ def approx_duplicate_postings(
 ) -> DataFrame:
     """Find postings with nearly the same applicants, which are probably reposts under a new id.
 
-    At a threshold this high, only the rarer half of a job's applicants can lead to a partner. That
-    leaves so few pairs to check that none is missed and each similarity is exact.
+    The exact search is used rather than MinHash, in which a person who applies everywhere can put
+    most jobs into one bucket. So no pair is missed and each similarity is the true one.
     """
-    pairs = checkpointed(applicants(open_tables(spark, inputs)))
-    large = pairs.groupBy(JOB).count().where(f"count >= {min_applicants:d}")
+    pairs = written(applicants(open_tables(spark, inputs)))
+    large = checkpointed(pairs.groupBy(JOB).count().where(f"count >= {min_applicants:d}"))
     return (
-        overlapping_jobs(of_jobs(pairs, large), 1, min_similarity)
+        overlapping_jobs(of_jobs(pairs, large), Threshold(similarity=min_similarity))
         .where(f"{JOB} < {OTHER}")
         .selectExpr(f"{JOB} AS job_a", f"{OTHER} AS job_b", "similarity")
     )

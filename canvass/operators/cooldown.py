@@ -37,5 +37,6 @@ def allowed_times(times: DataFrame, wait_us: int, max_group: int = 100_000) -> D
     walk = f"""aggregate(
         sort_array(collect_set(at)),
         CAST(array() AS array<bigint>),
-        (kept, next) -> IF(next < try_element_at(kept, -1) + {wait_us:d}, kept, array_append(kept, next)))"""
+        (kept, next) -> IF(next < try_element_at(kept, -1) + {wait_us:d},
+                           kept, array_append(kept, next)))"""
     return times.unionByName(settled).groupBy(CANDIDATE).agg(F.expr(f"{walk} AS allowed"))

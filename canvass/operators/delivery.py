@@ -16,6 +16,7 @@ from canvass.operators.calls import Reply, attempt, map_calls
 from canvass.operators.pacing import Pace
 from canvass.operators.skew import skew_join
 
+_NO_REPLY = "no reply from the webhook"
 _RAW_RECEIPT = (
     "run_id string, job_global_id string, pos int, candidate_id string, http_status int, "
     "response string, error string, sent_at bigint"
@@ -103,7 +104,7 @@ def outcomes(
     """
     sent = receipts.groupBy("run_id", JOB).agg(
         F.expr(f"count_if({recorded}) AS n_recorded"),
-        F.expr(f"max(IF({LOST}, concat_ws(': ', 'no reply from the webhook', error), NULL)) AS lost"),
+        F.expr(f"max(concat_ws(': ', '{_NO_REPLY}', error)) FILTER (WHERE {LOST}) AS lost"),
     )
     asked = lists.selectExpr(JOB, "bigint(array_size(candidate_ids)) AS n_listed", "reason")
     joined = skew_join(worklist.join(sent, ["run_id", JOB], "left"), asked, JOB, "left")

@@ -60,7 +60,8 @@ def user_ids(tables: Tables) -> DataFrame:
 
 def without_staff(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose candidate is not on the staff list."""
-    return skew_join(rows, staff_ids(tables), CANDIDATE, "left_anti").select(*rows.columns)
+    staff = tables.read("staff").toDF(CANDIDATE)
+    return skew_join(rows, staff, CANDIDATE, "left_anti").select(*rows.columns)
 
 
 def flag_people(rows: DataFrame, people: DataFrame, name: str) -> DataFrame:

@@ -23,21 +23,20 @@ def run_dates(receipts: DataFrame) -> DataFrame:
     return receipts.groupBy("run_id").agg(F.min(utc_date("sent_at")).alias("recommend_at"))
 
 
-def recorded_sends(
-    receipts: DataFrame, dates: date | DataFrame | None = None, recorded: str = ANSWERED
-) -> DataFrame:
-    """The history row of every send that meets the condition `recorded`, with its run and `pos`.
-
-    `dates` is one date for all runs or a table of run dates; by default the receipts tell.
-    """
-    kept = sends(receipts.where(recorded), CANDIDATE)
+def as_history(recorded: DataFrame, dates: date | DataFrame) -> DataFrame:
+    """Each send's history row, with its run and `pos`, given one date or a table of run dates."""
     if isinstance(dates, date):
-        dated = kept.withColumn("recommend_at", F.lit(dates))
+        dated = recorded.withColumn("recommend_at", F.lit(dates))
     else:
-        dated = skew_join(kept, run_dates(receipts) if dates is None else dates, "run_id")
+        dated = skew_join(recorded, dates, "run_id")
     return dated.selectExpr("run_id", f"{JOB} AS job_id", "pos", "recommend_at", CANDIDATE)
 
 
+def recorded_sends(receipts: DataFrame, recorded: str = ANSWERED) -> DataFrame:
+    """The history rows of a send log: one per send that meets the condition `recorded`."""
+    return as_history(sends(receipts.where(recorded), CANDIDATE), run_dates(receipts))
+
+
 def to_warehouse_form(history: DataFrame) -> DataFrame:
     """History rows with the date as text and the candidate as a semi-structured string value."""
     return history.selectExpr(

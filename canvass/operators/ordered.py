@@ -69,17 +69,16 @@ def look_back(
     )
 
     earlier_rows = f"OVER (PARTITION BY _slice, {by_group} ORDER BY _place {_EARLIER})"
+    scanned = sliced.selectExpr(
+        "*",
+        *(f"sum(_own_{name}) {earlier_rows} AS {name}" for name in sums),
+        *(f"last(_own_{name}, true) {earlier_rows} AS {name}" for name in lasts),
+    )
     same_part = " AND ".join(f"{key} <=> _for_{key}" for key in ["_slice", *keys])
-    return sliced.join(F.broadcast(brought), F.expr(same_part), "left").selectExpr(
+    return scanned.join(F.broadcast(brought), F.expr(same_part), "left").selectExpr(
         *rows.columns,
-        *(
-            f"nvl(sum(_own_{name}) {earlier_rows}, 0) + nvl(_brought_{name}, 0) AS {name}"
-            for name in sums
-        ),
-        *(
-            f"nvl(last(_own_{name}, true) {earlier_rows}, _brought_{name}) AS {name}"
-            for name in lasts
-        ),
+        *(f"nvl({name}, 0) + nvl(_brought_{name}, 0) AS {name}" for name in sums),
+        *(f"nvl({name}, _brought_{name}) AS {name}" for name in lasts),
     )
 
 

@@ -1,122 +1,139 @@
 """Finding the jobs that share applicants, without pairing all jobs of a busy applicant.
 
-Each job lists its applicants from the busiest to the rarest. Two jobs with enough applicants in
-common must share one beyond the head of both lists (prefix filtering: Chaudhuri, Ganti and
-Kaushik, 2006). So jobs are only brought together by such applicants, and somebody who applies to
-everything, being at the head of every list, brings together none. The applicants that were passed
-over are then looked up for the pairs found, which makes every count exact.
+Most people apply to a handful of jobs, and what those jobs share is counted directly. Busy people
+are treated apart. Each job lists its busy applicants from the busiest down, and two jobs that have
+enough of them in common must share one beyond the head of both lists (prefix filtering: Chaudhuri,
+Ganti and Kaushik, 2006). So somebody who applies to everything, being at the head of every list,
+brings no jobs together. Busy applicants are then looked up for the pairs that were found in either
+way, which makes every count exact.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.columns import CANDIDATE, JOB, PAIR
+from canvass.columns import CANDIDATE, JOB
 from canvass.operators.ordered import look_back, top_k
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import of_jobs
-from canvass.sources.files import checkpointed
+from canvass.sources.files import checkpointed, written
 
 OTHER = "other_job_id"
-_JOB_PAIR = [JOB, OTHER, "size", "other_size"]
 
+# Somebody is busy with more jobs than this. It divides the work and does not change any result.
+BUSY_ABOVE = 40
 
-def _entries(pairs: DataFrame, min_shared: int, floor: Fraction, rivals: int | None) -> DataFrame:
-    """The applicants that a job could share, with its `size` and their part in the search.
 
-    An entry `probes` if it lies beyond the head of its job's list, and `is_target` if other jobs
-    may also find the job through it.
-    """
-    busy = pairs.groupBy(CANDIDATE).agg(F.expr("count(*) AS n_jobs")).where("n_jobs > 1")
-    sizes = pairs.groupBy(JOB).agg(F.expr("count(*) AS size"))
-    # The two sums of hashes are a fingerprint of the set of the job's busier applicants.
-    busier = {"n_busier": "1", "mark": "hash(candidate_id)", "check": "xxhash64(candidate_id) >> 32"}
-    ranked = look_back(
-        skew_join(skew_join(pairs, busy, CANDIDATE), sizes, JOB),
-        [JOB],
-        [F.desc("n_jobs"), CANDIDATE],
-        sums=busier,
-    )
-    beyond_head = (
-        f"n_busier + 1 >= {min_shared:d} "
-        f"AND (n_busier + 1) * {floor.denominator} >= size * {floor.numerator}"
-    )
-    entries = checkpointed(ranked.selectExpr("* EXCEPT (n_jobs)", f"{beyond_head} AS probes"))
-    if rivals is None:
-        return entries.selectExpr("*", "probes AS is_target")
-    targets = top_k(entries.where("probes"), [CANDIDATE, "mark", "check"], ["size", JOB], rivals)
-    return checkpointed(
-        entries.join(targets.select(*PAIR, "pos"), PAIR, "left").selectExpr(
-            *PAIR, "size", "n_busier", "probes", "pos IS NOT NULL AS is_target"
-        )
+@dataclass(frozen=True)
+class Threshold:
+    """How many applicants two jobs must share: a number, and a share of all that they have."""
+
+    shared: int = 1
+    similarity: Fraction = Fraction(0)
+
+    def met_by(self, n_shared: str, n_union: str | None = None) -> str:
+        """The SQL condition, in whole numbers. The union defaults to that of both jobs' sizes."""
+        n_union = n_union or f"size + other_size - ({n_shared})"
+        part, whole = self.similarity.as_integer_ratio()
+        return f"{n_shared} >= {self.shared:d} AND ({n_shared}) * {whole} >= ({n_union}) * {part}"
+
+
+def _met_through_quiet(quiet: DataFrame, jobs: DataFrame | None) -> DataFrame:
+    """A row per quiet applicant and two of their jobs: under `BUSY_ABOVE` per application."""
+    others = quiet.selectExpr("*", "true AS wanted")
+    if jobs is not None:
+        others = skew_join(quiet, jobs.selectExpr(JOB, "true AS wanted"), JOB, "left")
+    return (
+        of_jobs(quiet, jobs)
+        .join(others.withColumnRenamed(JOB, OTHER), CANDIDATE)
+        .where(f"{JOB} < {OTHER} OR wanted IS NULL")
+        .select(JOB, OTHER)
     )
 
 
+def _met_through_busy(
+    busy: DataFrame, threshold: Threshold, rivals: int | None, jobs: DataFrame | None
+) -> DataFrame:
+    """The pairs of jobs that might meet the threshold by their busy applicants alone."""
+    # The two sums of hashes are a fingerprint of the set of the job's busier applicants.
+    sums = {"n_busier": "1", "mark": "hash(candidate_id)", "check": "xxhash64(candidate_id) >> 32"}
+    listed = look_back(busy, [JOB], [F.desc("n_jobs"), CANDIDATE], sums=sums)
+    tails = targets = checkpointed(listed.where(threshold.met_by("n_busier + 1", "size")))
+    if rivals is not None:
+        targets = top_k(tails, [CANDIDATE, "mark", "check"], ["size", JOB], rivals)
+    others = targets.selectExpr(f"{JOB} AS {OTHER}", CANDIDATE, "size AS other_size")
+    met = skew_join(of_jobs(tails, jobs), others, CANDIDATE)
+    comparable = threshold.met_by("least(size, other_size)")
+    return met.where(f"{JOB} != {OTHER} AND {comparable}").select(JOB, OTHER)
+
+
 def overlapping_jobs(
-    pairs: DataFrame,
-    min_shared: int,
-    min_similarity: Fraction = Fraction(0),
-    rivals: int | None = None,
-    jobs: DataFrame | None = None,
+    pairs: DataFrame, threshold: Threshold, rivals: int | None = None, jobs: DataFrame | None = None
 ) -> DataFrame:
     """Each job with the others that share enough of its applicants, with `n_shared`, `similarity`.
 
     Args:
         pairs: Distinct (job, candidate) rows. They are read several times, so store them first.
-        min_shared: The fewest applicants that two jobs must share.
-        min_similarity: The least that this may be as a share of the union of their applicants.
-        rivals: Leave out partners for which at least this many stand-ins exist, one of which may
-            be the job itself. Jobs that have an applicant and the same busier ones stand in for
-            each other, and the smallest of them are the most similar to any job that they meet
-            through that applicant. This keeps the result linear when many jobs are copies, or all
-            attract the same few people.
+        threshold: How much is enough.
+        rivals: Allows leaving out a partner for which this many stand-ins exist, one of which may
+            be the job itself. Jobs that have a busy applicant and the same busier ones stand in
+            for each other, and the smallest of them are the most similar to any job that shares
+            nobody quieter with them. This keeps the result linear when many jobs are copies, or
+            all attract the same few people.
         jobs: Only find the partners of these jobs.
     """
-    floor = Fraction(min_similarity)
-    entries = _entries(pairs, min_shared, floor, rivals)
-
-    def similar_enough(n_shared: str) -> str:
-        n_union = f"size + other_size - ({n_shared})"
-        return f"({n_shared}) * {floor.denominator} >= ({n_union}) * {floor.numerator}"
-
-    others = entries.selectExpr(
-        f"{JOB} AS {OTHER}", CANDIDATE, "size AS other_size", "n_busier AS other_busier", "is_target"
+    people = pairs.groupBy(CANDIDATE).agg(F.expr("count(*) AS n_jobs"))
+    busy_people = checkpointed(people.where(f"n_jobs > {BUSY_ABOVE}"))
+    marked = skew_join(pairs, busy_people, CANDIDATE, "left")
+    sizes = written(
+        marked.groupBy(JOB).agg(F.expr("count(*) AS size"), F.expr("count(n_jobs) AS n_busy"))
+    )
+    busy = checkpointed(skew_join(marked.where("n_jobs IS NOT NULL"), sizes, JOB))
+
+    counted = _met_through_quiet(marked.where("n_jobs IS NULL").drop("n_jobs"), jobs)
+    suspected = _met_through_busy(busy, threshold, rivals, jobs)
+    met = (
+        counted.selectExpr("*", "true AS quiet")
+        .unionByName(suspected, allowMissingColumns=True)
+        .groupBy(F.least(JOB, OTHER).alias(JOB), F.greatest(JOB, OTHER).alias(OTHER))
+        .agg(F.expr("count(quiet) AS n_shared"))
     )
-    # Two jobs share at most their rarest common applicant and the busier ones of either.
-    found = checkpointed(
-        skew_join(of_jobs(entries.where("probes"), jobs), others.where("is_target"), CANDIDATE)
-        .where(f"{JOB} != {OTHER} AND {similar_enough('least(size, other_size)')}")
-        .groupBy(*_JOB_PAIR)
-        .agg(F.expr("count(*) AS n_met"), F.expr("max(least(n_busier, other_busier)) + 1 AS most"))
-        .where(similar_enough("most"))
-        .drop("most")
+    other_sizes = sizes.toDF(OTHER, "other_size", "other_busy")
+    hopeful = checkpointed(
+        skew_join(skew_join(met, sizes, JOB), other_sizes, OTHER).where(
+            threshold.met_by("n_shared + least(n_busy, other_busy)")
+        )
     )
 
-    own_heads = skew_join(found, entries.where("NOT probes").select(*PAIR), JOB)
-    other_heads = skew_join(found, others.where("NOT is_target").select(OTHER, CANDIDATE), OTHER)
-    passed_over = own_heads.selectExpr(*_JOB_PAIR, CANDIDATE, f"{OTHER} AS holder").unionByName(
-        other_heads.selectExpr(*_JOB_PAIR, CANDIDATE, f"{JOB} AS holder")
+    # The job with fewer busy applicants asks the other whether it has them too.
+    both = [JOB, OTHER, "size", "other_size"]
+    roles = hopeful.selectExpr(
+        *both,
+        f"IF(n_busy <= other_busy, {JOB}, {OTHER}) AS asker",
+        f"IF(n_busy <= other_busy, {OTHER}, {JOB}) AS holder",
     )
-    holdings = entries.selectExpr(f"{JOB} AS holder", CANDIDATE)
-    return (
-        skew_join(passed_over, holdings, ["holder", CANDIDATE])
-        .drop("holder")
-        .unionByName(found, allowMissingColumns=True)
-        .groupBy(*_JOB_PAIR)
-        .agg(F.expr("max(n_met) + count(DISTINCT candidate_id) AS n_shared"))
-        .where(f"n_shared >= {min_shared:d} AND {similar_enough('n_shared')}")
-        .selectExpr(JOB, OTHER, "n_shared", "n_shared / (size + other_size - n_shared) AS similarity")
+    asked = skew_join(roles, busy.selectExpr(f"{JOB} AS asker", CANDIDATE), "asker")
+    held = skew_join(asked, busy.selectExpr(f"{JOB} AS holder", CANDIDATE), ["holder", CANDIDATE])
+    overlaps = (
+        held.selectExpr(*both, "1L AS n_shared")
+        .unionByName(hopeful.select(*both, "n_shared"))
+        .groupBy(*both)
+        .agg(F.expr("sum(n_shared) AS n_shared"))
+        .where(threshold.met_by("n_shared"))
+        .selectExpr(
+            f"stack(2, {JOB}, {OTHER}, {OTHER}, {JOB}) AS ({JOB}, {OTHER})",
+            "n_shared",
+            "n_shared / (size + other_size - n_shared) AS similarity",
+        )
     )
+    return of_jobs(overlaps, jobs)
 
 
 def nearest_jobs(
-    pairs: DataFrame,
-    k: int,
-    min_shared: int = 2,
-    min_similarity: Fraction = Fraction(0),
-    jobs: DataFrame | None = None,
+    pairs: DataFrame, k: int, threshold: Threshold = Threshold(2), jobs: DataFrame | None = None
 ) -> DataFrame:
     """Each job's `k` most similar others, exactly, numbered by `pos`; ties go to the lower id."""
-    partners = overlapping_jobs(pairs, min_shared, min_similarity, rivals=k + 1, jobs=jobs)
+    partners = overlapping_jobs(pairs, threshold, rivals=k + 1, jobs=jobs)
     return top_k(partners, [JOB], [F.desc("similarity"), OTHER], k)

@@ -14,19 +14,24 @@ def draw_from_pools(
 ) -> DataFrame:
     """Give each job the top of its pools, deep enough to hold the best `limit` that it may take.
 
-    A job that bars n people finds them among the first `limit` + n of a pool. So each pool is ranked
-    once and cut into pages, and a job is joined only to the pages that it can need.
+    A job that bars n people finds its best among the first `limit` + n of a pool. So each pool is
+    ranked once and cut into pages that double in length, and a job is joined only to the few pages
+    that it can need.
 
     Args:
         members: Rows of a job and a `pool` that it draws on. Other columns are kept.
         pools: Rows of a `pool` and a candidate, who is better the higher the column `by` is.
         barred: The distinct (job, candidate) pairs to leave out.
     """
+
+    def page_of(n_better: str) -> str:
+        return f"ceil(log2(({n_better}) DIV {limit:d} + 1))"
+
     paged = look_back(pools, ["pool"], best_first(by), sums={"n_better": "1"}).selectExpr(
-        *pools.columns, f"n_better DIV {limit:d} AS page"
+        *pools.columns, f"{page_of('n_better')} AS page"
     )
     n_barred = barred.groupBy(JOB).agg(F.expr("count(*) AS n_barred"))
-    last_page = f"(nvl(n_barred, 0) + {limit - 1:d}) DIV {limit:d}"
+    last_page = page_of(f"nvl(n_barred, 0) + {limit - 1:d}")
     wanted = skew_join(members, n_barred, JOB, "left").selectExpr(
         *members.columns, f"explode(sequence(0L, {last_page})) AS page"
     )

@@ -7,6 +7,7 @@ from canvass.columns import JOB, PAIR
 from canvass.functions.jsontext import with_computed_once, with_document
 from canvass.operators.exclusions import drop_excluded, own_exclusions
 from canvass.operators.ordered import top_k
+from canvass.operators.skew import spread
 from canvass.operators.worklist import of_jobs
 from canvass.settings import LIMIT
 from canvass.sources.tables import Tables
@@ -53,7 +54,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     included, and `n_dropped` counts the entries without an id. Otherwise both are null and
     `reason` says in words why the response fails its job. An absent list is an empty one.
     """
-    opened = with_document(responses, "body").selectExpr(
+    opened = with_document(spread(responses), "body").selectExpr(
         "* EXCEPT (document)",
         "document IS NOT NULL AS is_json",
         "try_cast(document AS struct<recommended_users: variant>) AS envelope",
@@ -96,7 +97,7 @@ def explode_lists(lists: DataFrame, keep_empty: bool = False) -> DataFrame:
 def enforce_rules(
     lists: DataFrame, tables: Tables, jobs: DataFrame, limit: int = LIMIT
 ) -> DataFrame:
-    """Hold the lists of `jobs` to what was requested: nobody excluded, nobody twice, `limit` at most.
+    """Hold the lists of `jobs` to the request: nobody excluded, nobody twice, `limit` at most.
 
     One row per kept candidate, with the original `pos` and the gap-free `new_pos`.
     """

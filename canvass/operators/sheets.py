@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.jsontext import with_computed_once, with_document
 from canvass.operators.ordered import top_k
+from canvass.operators.skew import spread
 from canvass.operators.worklist import latest_per_job
 from canvass.sources.tables import Tables
 
@@ -25,7 +26,7 @@ def read_grids(exports: DataFrame) -> DataFrame:
                 WHEN envelope.values IS NULL OR is_variant_null(envelope.values) THEN array()
                 ELSE try_cast(envelope.values AS array<array<string>>) END"""
     )
-    opened = with_document(exports, "body").selectExpr(
+    opened = with_document(spread(exports), "body").selectExpr(
         "* EXCEPT (body, document)", "try_cast(document AS struct<values: variant>) AS envelope"
     )
     return with_computed_once(opened, "grid", grid).selectExpr(

@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Keeping all cores busy when one key, or one file, holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,10 @@ def skew_join(
     route = f"hash({', '.join(keys)}) AS _route"
     joined = rows.selectExpr("*", route).join(lookup.selectExpr("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out rows that come from fewer files than there are cores, ahead of costly parsing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if few_files else rows

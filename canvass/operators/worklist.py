@@ -41,18 +41,28 @@ def latest_per_job(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def _global_ids(tables: Tables, table: str) -> DataFrame:
-    ids = tables.read(table, "global_id").where("global_id IS NOT NULL")
-    return ids.toDF(JOB).distinct()
+    return tables.read(table, "global_id").where("global_id IS NOT NULL").toDF(JOB)
 
 
 def all_jobs(tables: Tables) -> DataFrame:
     """Every job's global id, once even if reposts share it."""
-    return _global_ids(tables, "jobs")
+    return _global_ids(tables, "jobs").distinct()
 
 
 def listed_jobs(tables: Tables) -> DataFrame:
-    """The global ids that are on the pending worklist and name a job."""
-    return _global_ids(tables, "worklist_rows").join(all_jobs(tables), JOB, "left_semi")
+    """The distinct global ids that are on the pending worklist and name a job.
+
+    This is one aggregation rather than a join, so a plan that uses it often shuffles it once.
+    """
+    return (
+        _global_ids(tables, "worklist_rows")
+        .selectExpr("*", "true AS is_listed")
+        .union(_global_ids(tables, "jobs").selectExpr("*", "false"))
+        .groupBy(JOB)
+        .agg(F.expr("min(is_listed) != max(is_listed) AS in_both"))
+        .where("in_both")
+        .drop("in_both")
+    )
 
 
 def of_jobs(rows: DataFrame, jobs: DataFrame | None) -> DataFrame:

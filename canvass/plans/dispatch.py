@@ -76,7 +76,7 @@ def deliver_notifications(
 
 
 def job_outcomes(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Rehearse the pending run and store for each worklist job whether it is handled, and how far."""
+    """Rehearse the pending run and store how far it gets with each job of the worklist."""
     tables = open_tables(spark, inputs)
     worklist = _worklist(tables, PENDING_RUN)
     parsed = parse_responses(tables.read("responses"))

@@ -123,7 +123,8 @@ def exclusion_store_refresh(
     store = KeyedTable(spark, f"{output_folder(spark, output)}/exclusion_store", PAIR)
     if not store.exists():
         old = tables.replacing(
-            job_applications=loaded.where(~newly_loaded), rec_history=recorded.where(~newly_recorded)
+            job_applications=loaded.where(~newly_loaded),
+            rec_history=recorded.where(~newly_recorded),
         )
         store.replace(_first_exclusions(old))
     new = tables.replacing(

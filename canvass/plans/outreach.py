@@ -2,7 +2,8 @@
 
 These jobs leave their inputs untouched: they record into `<output>/rec_history.parquet`, which
 starts as a copy of the input history. Unless real services are passed in, they rehearse against
-the tables `responses` and `webhook_faults`. Calling one again with the same `output` resumes it.
+the tables `responses` and `webhook_faults`. Calling one again with the same `output` resumes it,
+so never give a real run the output folder of a rehearsal.
 """
 
 from collections.abc import Sequence

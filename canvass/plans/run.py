@@ -20,7 +20,7 @@ from canvass.functions.statuses import ACCEPTED, ANSWERED
 from canvass.operators import sheets
 from canvass.operators.delivery import Webhook, outcomes, owed_sends
 from canvass.operators.exclusions import excluded_sets
-from canvass.operators.history import HISTORY_COLUMNS, recorded_sends
+from canvass.operators.history import HISTORY_COLUMNS, as_history
 from canvass.operators.outbox import attach_routing, build_outbox
 from canvass.operators.recommender import REQUEST_SCHEMA, Recommender, build_requests
 from canvass.operators.responses import enforce_rules, parse_responses
@@ -159,7 +159,8 @@ class OutreachRun:
 
     def recorded(self) -> DataFrame:
         """The sends that belong in the history, with their run id and `pos`."""
-        return recorded_sends(self.stage("receipts").read(), self.settings.run_date, self._recorded)
+        receipts = self.stage("receipts").read()
+        return as_history(receipts.where(self._recorded), self.settings.run_date)
 
     def _send_in_waves(self, owed: DataFrame, webhook: Webhook, record: Callable[[], None]) -> None:
         """Send whole jobs a few at a time, so that a crash loses one wave's receipts at most."""

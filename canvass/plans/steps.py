@@ -1,4 +1,4 @@
-"""Single steps of a run, each as a table, for finding out why a job or a person did or didn't show."""
+"""Single steps of a run, each as a table, for tracing why somebody was or was not contacted."""
 
 from collections.abc import Sequence
 
@@ -35,7 +35,7 @@ def named_cells(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def known_jobs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The jobs of the pending worklist that exist, and for which a run therefore makes a request."""
+    """The jobs of the pending worklist that exist, for each of which a run makes a request."""
     return listed_jobs(open_tables(spark, inputs))
 
 
@@ -44,7 +44,9 @@ def resolved_applications(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return applications(open_tables(spark, inputs), "applied_at", "loaded_at")
 
 
-def applicants_per_job(spark: SparkSession, inputs: Inputs, page_size: int = PAGE_SIZE) -> DataFrame:
+def applicants_per_job(
+    spark: SparkSession, inputs: Inputs, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Every job's applicants as sorted lists, in pages so that a popular job needs no huge row."""
     return in_pages(applicants(open_tables(spark, inputs)), page_size, "candidate_ids")
 
@@ -72,7 +74,8 @@ def eligible_pairs(
     spark: SparkSession, inputs: Inputs, nationalities: Sequence[str] = NATIONALITIES
 ) -> DataFrame:
     """The scored pairs that pass the nationality filter, before any exclusion."""
-    return highest_per_pair(eligible_scores(open_tables(spark, inputs).read("scores"), nationalities))
+    scores = open_tables(spark, inputs).read("scores")
+    return highest_per_pair(eligible_scores(scores, nationalities))
 
 
 def chosen_by_score(spark: SparkSession, inputs: Inputs, limit: int = LIMIT) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How large the pending run is: its requests, its pools of candidates, its mail and its duration."""
+"""How large the pending run is: its requests, its pools of people, its mail and its duration."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from canvass.columns import JOB, PAIR
 from canvass.functions.text import mailbox, mailboxes
 from canvass.functions.times import DAY_US, SECOND_US, period_of
+from canvass.operators import sheets
 from canvass.operators.exclusions import flag_people, own_exclusions, staff_ids
 from canvass.operators.ordered import look_back
 from canvass.operators.responses import usable_lists
@@ -105,7 +106,8 @@ def _pending_sends(tables: Tables) -> DataFrame:
 def mailbox_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the jobs and notifications that the pending run puts on each sender and each copy."""
     jobs = _pending_sends(open_tables(spark, inputs))
-    by_kind = F.create_map(F.lit("sender"), F.array(mailbox("sent_by")), F.lit("cc"), mailboxes("cc"))
+    sender, copies = F.array(mailbox("sent_by")), mailboxes("cc")
+    by_kind = F.create_map(F.lit("sender"), sender, F.lit("cc"), copies)
     return (
         jobs.select("n_sends", F.explode(by_kind).alias("kind", "mailboxes"))
         .selectExpr("explode(mailboxes) AS mailbox", "kind", "n_sends")
@@ -115,6 +117,26 @@ def mailbox_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def shared_sheet_jobs(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List the jobs that several sheets would run at once, notifying each candidate repeatedly.
+
+    Sheets are independent runs, so none excludes what another is about to send.
+    """
+    tables = open_tables(spark, inputs)
+    newest = sheets.inspect_exports(sheets.newest_per_sheet(tables.read("sheet_exports")))
+    shared = (
+        sheets.sheet_worklists(sheets.accepted(newest), ["sheet_id"])
+        .groupBy(JOB)
+        .agg(
+            F.expr("count(*) AS n_sheets"),
+            F.count_distinct(mailbox("sent_by")).alias("n_senders"),
+            F.expr("min(sheet_id) AS first_sheet_id"),
+        )
+        .where("n_sheets > 1")
+    )
+    return shared.join(all_jobs(tables), JOB, "left_semi")
+
+
 def send_backlog_by_day(
     spark: SparkSession,
     inputs: Inputs,

@@ -121,7 +121,10 @@ def exclusions_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
         applications(tables, "loaded_at")
         .unionByName(recommendations(tables, "recommend_at"), allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(F.min(utc_date("loaded_at")).alias("loaded_on"), F.expr("min(recommend_at) AS first_on"))
+        .agg(
+            F.min(utc_date("loaded_at")).alias("loaded_on"),
+            F.expr("min(recommend_at) AS first_on"),
+        )
     )
     arrivals = flag_people(firsts, staff, "is_staff").selectExpr(
         f"{JOB} AS job_id",

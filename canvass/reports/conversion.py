@@ -32,7 +32,7 @@ def recommendation_conversion(spark: SparkSession, inputs: Inputs) -> DataFrame:
             F.expr("count(*) AS n_recommended"),
             F.expr("count_if(lag < 0) AS n_prior"),
             F.expr("count_if(lag >= 0) AS n_converted"),
-            F.expr("try_divide(count_if(lag >= 0), count(*) - count_if(lag < 0)) AS conversion_rate"),
+            F.expr("try_divide(count_if(lag >= 0), count_if(nvl(lag, 0) >= 0)) AS conversion_rate"),
             F.expr("median(IF(lag >= 0, lag, NULL)) AS median_lag"),
         )
     )
@@ -127,5 +127,7 @@ def application_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return indirect.join(direct, PAIR, "left").selectExpr(
         *firsts.columns,
         "nvl2(direct, 'direct', nvl2(indirect, 'indirect', 'organic')) AS channel",
-        *(f"nvl(direct, indirect).{name} AS {name}" for name in ("run_id", "touch_job_id", "sent_at")),
+        "nvl(direct, indirect).run_id AS run_id",
+        "nvl(direct, indirect).touch_job_id AS touch_job_id",
+        "nvl(direct, indirect).sent_at AS sent_at",
     )

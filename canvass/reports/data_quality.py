@@ -91,7 +91,8 @@ def unknown_job_repairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
         .join(jobs.toDF("global_id"), "global_id", "left_anti")
         .withColumn("stem", loose_id("global_id"))
     )
-    lengths = typed.where(f"length(stem) >= {_SHORTEST_STEM}").selectExpr("collect_set(length(stem))")
+    long_enough = typed.where(f"length(stem) >= {_SHORTEST_STEM}")
+    lengths = long_enough.selectExpr("collect_set(length(stem))")
     cut_short = "transform(filter(lengths, n -> n < length(loose)), n -> left(loose, n))"
     offered = (
         jobs.select(JOB, loose_id(JOB).alias("loose"), lengths.scalar().alias("lengths"))

@@ -20,7 +20,8 @@ def run_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Runs are not compared in pairs. Those that overlap a run are the ones that have started by its
     end, less the ones that ended before its start.
     """
-    attempts = sends(open_tables(spark, inputs).read("receipts"), CANDIDATE, "http_status", "sent_at")
+    receipts = open_tables(spark, inputs).read("receipts")
+    attempts = sends(receipts, CANDIDATE, "http_status", "sent_at")
     runs = attempts.groupBy("run_id").agg(
         F.expr("min(sent_at) AS started_at"),
         F.expr("max(sent_at) AS ended_at"),
@@ -49,7 +50,8 @@ def pacing_violations(
     return (
         look_back(attempts, ["run_id"], _SENDING_ORDER, lasts=previous)
         .where("previous.answered")
-        .selectExpr(*SEND, "sent_at", "unix_micros(sent_at) - unix_micros(previous.sent_at) AS gap_us")
+        .withColumn("gap_us", F.expr("unix_micros(sent_at) - unix_micros(previous.sent_at)"))
+        .select(*SEND, "sent_at", "gap_us")
         .where(f"gap_us < {round(gap_seconds * SECOND_US)}")
     )
 

@@ -43,7 +43,7 @@ def candidate_contact_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def outreach_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Show how evenly outreach is spread: the Lorenz curve of jobs offered per person, staff aside."""
+    """Show how evenly outreach is spread: the Lorenz curve of jobs per person, staff aside."""
     tables = open_tables(spark, inputs)
     offered = recommendations(tables).distinct().groupBy(CANDIDATE).count()
     histogram = checkpointed(

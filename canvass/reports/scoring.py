@@ -17,6 +17,7 @@ from canvass.operators.selection import (
     usable_scores,
 )
 from canvass.operators.skew import skew_join
+from canvass.operators.worklist import of_jobs
 from canvass.settings import LIMIT, NATIONALITIES
 from canvass.sources.files import checkpointed
 from canvass.sources.tables import Inputs, open_tables
@@ -94,7 +95,7 @@ def _inversions(scored: DataFrame) -> DataFrame:
     ).selectExpr(JOB, "pos", "score", "explode(sequence(0, digits - 1)) AS level")
     block = f"PARTITION BY {JOB}, level, block ORDER BY score, is_later DESC"
     return (
-        halves.selectExpr("*", "shiftright(pos, level + 1) AS block", "getbit(pos, level) AS is_later")
+        halves.selectExpr("*", "pos >> (level + 1) AS block", "getbit(pos, level) AS is_later")
         .selectExpr(JOB, f"is_later * sum(1 - is_later) OVER ({block}) AS n_lower")
         .groupBy(JOB)
         .agg(F.expr("sum(n_lower) AS n_discordant"))
@@ -107,12 +108,17 @@ def response_score_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     The work per job is n log n in the length of its list, which came in a single response.
     """
     tables = open_tables(spark, inputs)
+    scores = usable_scores(tables.read("scores", *PAIR, "score"))
     listed = checkpointed(
         explode_lists(usable_lists(tables.read("responses")), keep_empty=True)
         .selectExpr("*", "true AS listed")
-        .unionByName(usable_scores(tables.read("scores", *PAIR, "score")), allowMissingColumns=True)
+        .unionByName(of_jobs(scores, tables.read("responses", JOB)), allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(F.expr("min(pos) AS pos"), F.expr("max(score) AS score"), F.expr("any(listed) AS listed"))
+        .agg(
+            F.expr("min(pos) AS pos"),
+            F.expr("max(score) AS score"),
+            F.expr("any(listed) AS listed"),
+        )
         .where("listed")
     )
     counts = (

@@ -60,7 +60,7 @@ class ExclusionFilters:
         )
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """The (job, candidate) rows that are certainly not excluded, for jobs that were summarised."""
+        """The (job, candidate) rows of summarised jobs that are certainly not excluded."""
         hashed = rows.selectExpr("*", _DIGEST, _FINGERPRINT)
         outsiders = hashed.join(self.staff.read(), "fingerprint", "left_anti")
         located = skew_join(outsiders, self.sizes.read(), JOB, "left").selectExpr("*", _WORD_NO)

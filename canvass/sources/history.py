@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.sources import files
-from canvass.sources.schemas import SCHEMAS, conform
+from canvass.sources.schemas import SCHEMAS, conform, stored_types
 from canvass.sources.tables import Location, Tables
 
 
@@ -20,7 +20,7 @@ class History:
 
     @classmethod
     def copy_of(cls, tables: Tables, path: str) -> Self:
-        """The Parquet history at `path`, begun as a copy of `rec_history` if it is not there yet."""
+        """The Parquet history at `path`, begun as a copy of `rec_history` if it is not there."""
         spark = tables.spark
         if not files.is_complete(spark, path):
             rows = tables.read("rec_history")
@@ -41,7 +41,7 @@ class History:
         """
         stored = self.location.load(self.spark)
         lacking = conform(wanted, "rec_history").exceptAll(_of_day(stored, day))
-        self.location.append(lacking, dict(stored.dtypes))
+        self.location.append(lacking, stored_types(stored))
 
 
 def _of_day(stored: DataFrame, day: date | None) -> DataFrame:

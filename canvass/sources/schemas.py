@@ -48,16 +48,26 @@ def declared_types(table: str) -> dict[str, str]:
     return dict(column.split() for column in SCHEMAS[table].split(", "))
 
 
+def stored_types(rows: DataFrame) -> dict[str, str]:
+    """Column types by lower-case name. Spark ignores case, and warehouses answer in capitals."""
+    return {name.lower(): kind for name, kind in rows.dtypes}
+
+
 def conform(rows: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFrame:
     """Select `columns`, by default all declared ones, with their declared types."""
-    declared, stored = declared_types(table), dict(rows.dtypes)
-    wanted = {name: declared[name] for name in columns or declared}
-    problems = []
-    for name, kind in wanted.items():
+    declared, stored = declared_types(table), stored_types(rows)
+    selected, problems = [], []
+    for name in columns or declared:
+        kind = declared[name]
         if name not in stored:
             problems.append(f"column {name} is missing")
-        elif not re.fullmatch(_READABLE_AS.get(kind, kind), stored[name]):
+        elif (stored[name], kind) == ("timestamp_ntz", "timestamp"):
+            # A time stored without a zone is in UTC, not in the session's zone.
+            selected.append(f"CAST(string({name}) || 'Z' AS timestamp) AS {name}")
+        elif re.fullmatch(_READABLE_AS.get(kind, kind), stored[name]):
+            selected.append(f"CAST({name} AS {kind}) AS {name}")
+        else:
             problems.append(f"column {name} is {stored[name]}, not {kind}")
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in wanted.items()))
+    return rows.selectExpr(*selected)

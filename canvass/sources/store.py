@@ -7,7 +7,7 @@ has one writer at a time.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,19 +111,18 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         folders = self._log.folders()
-        rows = self._log.load(folders[:1])
-        if len(folders) > 1:
-            newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path").alias("newest")
-            changes = self._log.load(folders[1:]).select("*", "_metadata")
-            changed = changes.groupBy(*self.key).agg(newest)
-            values = [f"newest.{name}" for name in rows.columns if name not in self.key]
-            untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-            rows = untouched.unionByName(changed.select(*self.key, *values)).select(*rows.columns)
-        return rows.where("NOT _deleted").drop("_deleted")
+        rows = self._log.load(folders[:1]).drop("_change_no", "_deleted")
+        if len(folders) == 1:
+            return rows
+        changes = self._log.load(folders[1:])
+        last_change = F.max("_change_no").over(Window.partitionBy(*self.key))
+        standing = changes.withColumn("_last", last_change).where("_change_no = _last")
+        untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
+        return untouched.union(standing.where("NOT _deleted").select(*rows.columns))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._log.replace(rows.selectExpr("*", "false AS _deleted"))
+        self._log.replace(rows.selectExpr("*", "false AS _deleted", "0 AS _change_no"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows whose key is new and overwrite the others."""
@@ -133,7 +132,7 @@ class KeyedTable:
             self.replace(rows)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows of `groups`, which holds distinct values of some key columns."""
+        """Make `rows` the only rows of `groups`, the distinct values of some key columns."""
         if not self.exists():
             self.replace(rows)
             return
@@ -146,6 +145,7 @@ class KeyedTable:
         )
 
     def _change(self, changes: DataFrame) -> None:
-        self._log.append(changes)
-        if len(self._log.folders()) > self._compact_after:
+        change_no = len(self._log.folders())
+        self._log.append(changes.selectExpr("*", f"{change_no} AS _change_no"))
+        if change_no >= self._compact_after:
             self.replace(self.read())

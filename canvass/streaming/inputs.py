@@ -125,8 +125,9 @@ def keep_shortlists(
     barred = written(own_exclusions(tables, jobs).select(*PAIR).distinct())
 
     def merge(batch: DataFrame) -> None:
-        offered = of_jobs(eligible_scores(batch, nationalities), jobs)
-        touched = checkpointed(offered.select(JOB).distinct())
+        eligible = eligible_scores(batch, nationalities)
+        touched = checkpointed(of_jobs(eligible.select(JOB).distinct(), jobs))
+        offered = of_jobs(eligible, touched)
         if shortlists.exists():
             offered = offered.unionByName(of_jobs(shortlists.read(), touched).drop("pos"))
         allowed = drop_excluded(offered, tables, of_jobs(barred, touched), score="max(score)")
@@ -148,7 +149,7 @@ def stream_top_candidates(
 def keep_outbox(
     responses: DataFrame, tables: Tables, output: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Append arriving responses' notifications to `outbox`, unusable ones to `rejected_responses`."""
+    """Append notifications to `outbox` and unusable responses to `rejected_responses`."""
     routed = attach_routing(usable_lists(responses), written(pending_worklist(tables)))
     streams = {"outbox": notifications(routed), "rejected_responses": unusable_responses(responses)}
     return [

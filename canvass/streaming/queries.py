@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from canvass.sources.schemas import SCHEMAS
 from canvass.sources.store import StoredTable
@@ -23,16 +24,17 @@ _MAX_FILES_PER_BATCH = 1_000
 
 
 def arriving(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int = _MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    schema: StructType | str,
+    folder: str,
+    files_per_batch: int = _MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.load(
-        folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=files_per_batch
-    )
+    """The Parquet files that land in a folder, as a stream with a declared schema."""
+    return spark.readStream.load(folder, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 
 
 def replay(tables: Tables, table: str, output: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of at least about `batches` batches, for filling a job's tables.
+    """A stored table as a stream of `batches` or more batches, for filling a job's tables.
 
     The rows are laid out as files under `output` once, so a replay that was stopped can go on.
     """
@@ -41,10 +43,8 @@ def replay(tables: Tables, table: str, output: str, batches: int = 3) -> DataFra
         rows = tables.read(table)
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
         landing.replace_with(writer.parquet)
-    files_per_batch = max(1, len(landing.read().inputFiles()) // batches)
-    return arriving(
-        tables.spark, table, landing.folders()[0], min(files_per_batch, _MAX_FILES_PER_BATCH)
-    )
+    files_per_batch = min(len(landing.read().inputFiles()) // batches, _MAX_FILES_PER_BATCH)
+    return arriving(tables.spark, SCHEMAS[table], landing.folders()[0], files_per_batch or 1)
 
 
 @contextmanager
@@ -90,8 +90,8 @@ def start_appending(
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
     finally:
         for query in queries:
             query.stop()

@@ -10,6 +10,21 @@ from canvass.session import build_session
 from tests.cluster import MANY_TASKS
 from tests.samples import write_tables
 
+# The tests run thousands of tiny stages, whose cost is compilation and bookkeeping.
+LOW_OVERHEAD = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,14 +33,10 @@ def spark(tmp_path_factory):
         "canvass-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": (
-                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages "
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            **LOW_OVERHEAD,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -115,7 +115,8 @@ def awkward(seed: int) -> dict[str, list]:
             for detail in draw.choices([" A@x.example", "", "Ü"], [8, 1, 1], k=draw.randint(0, 6))
         ]
         reach = header.index("global_id") + 1
-        return sheet(*((row + ["surplus"])[: pick([reach, 7, 7, 8])] for row in rows), header=header)
+        ragged = [(row + ["surplus"])[: pick([reach, 7, 7, 8])] for row in rows]
+        return sheet(*ragged, header=header)
 
     def response(job_id: str) -> tuple:
         if job_id != _JOBS[0] and draw.random() < 0.35:
@@ -152,7 +153,8 @@ def awkward(seed: int) -> dict[str, list]:
         "worklist_rows": [
             (row_no, id_, pick(_MAILBOXES), pick([None, "", 'Zoë "Z"']), pick(_MAILBOXES))
             for row_no, id_ in zip(
-                draw.sample(range(-5, 500), 60), [*_MISTYPED, None, _JOBS[0], *draw.choices(_JOBS, k=50)]
+                draw.sample(range(-5, 500), 60),
+                [*_MISTYPED, None, _JOBS[0], *draw.choices(_JOBS, k=50)],
             )
         ],
         "sheet_exports": [
@@ -178,6 +180,8 @@ def awkward(seed: int) -> dict[str, list]:
             ]
         ),
         "responses": [response(job_id) for job_id in [*_JOBS[:20], *_JOBS[23:], "deleted job"]],
-        "webhook_faults": [(*pair, pick([None, 500, 429]), pick([None, "reset"])) for pair in faults],
+        "webhook_faults": [
+            (*pair, pick([None, 500, 429]), pick([None, "reset"])) for pair in faults
+        ],
         "receipts": with_copies([row for run in runs for row in receipts(*run)]),
     }

@@ -15,7 +15,7 @@ def folders(spark, make_tables, output):
     folder = make_tables(
         **graph({"J": ["applicant"]}),
         worklist_rows=[(1, "J", "", "", "")],
-        scores=[("J", person, "", 0.5) for person in ("applicant", "contacted", "fresh", "surplus")],
+        scores=[("J", person, "", 0.5) for person in ("applicant", "contacted", "fresh", "spare")],
     )
     return ["--input", folder, "--output", output]
 

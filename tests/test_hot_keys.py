@@ -23,11 +23,8 @@ def plan_of(rows, capsys) -> str:
 
 @pytest.mark.parametrize("grouped", [True, False])
 def test_look_back_equals_a_walk_down_each_group(cluster, grouped):
-    draw = random.Random(1)
-    rows = [
-        (draw.choice(["hot"] * 6 + [None] * 3 + ["a", "z"]), place, draw.choice([None] * 40 + [3, -1]))
-        for place in range(300)
-    ]
+    draw, keys = random.Random(1), ["hot"] * 6 + [None] * 3 + ["a", "z"]
+    rows = [(draw.choice(keys), place, draw.choice([None] * 40 + [3, -1])) for place in range(300)]
     key = (lambda row: row[0] or "") if grouped else (lambda row: "")
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: (key(row), -row[1])), key):
@@ -71,7 +68,8 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not(spark, capsys):
     rows = session.range(100_000, numPartitions=8).selectExpr("IF(id % 9 > 0, 0, id) AS key", "id")
     counts = rows.groupBy("key").count()
 
-    for joined, is_split in ((rows.join(counts, "key"), False), (skew_join(rows, counts, "key"), True)):
+    plain, split = rows.join(counts, "key"), skew_join(rows, counts, "key")
+    for joined, is_split in ((plain, False), (split, True)):
         assert joined.toArrow().num_rows == 100_000
         assert ("skew=true" in plan_of(joined, capsys)) == is_split
 
@@ -89,7 +87,8 @@ def test_staff_reach_every_job_however_long_the_list(cluster, make_tables, page_
 def test_cooldown_is_exact_for_crowded_people(cluster, max_group):
     times = {"hot": [*range(35), *range(35)], "tied": [5] * 40, "edge": [0, 9, 10, 19, 21]}
     rows = [(person, time) for person, own in times.items() for time in own]
-    result = allowed_times(cluster.createDataFrame(rows, "candidate_id string, at long"), 10, max_group)
+    sent = cluster.createDataFrame(rows, "candidate_id string, at long")
+    result = allowed_times(sent, 10, max_group)
     assert as_tuples(result) == [("edge", (0, 10, 21)), ("hot", (0, 10, 20, 30)), ("tied", (5,))]
 
 

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, product
 
 import pandas as pd
 import pytest
@@ -99,7 +99,7 @@ def test_features_see_nothing_from_the_day_itself_or_later(spark, make_tables):
     )
     featured = with_features(rows, Tables.in_folder(spark, folder))
     one = pytest.approx(math.log(2))
-    assert as_tuples(featured.select("candidate_id", *FEATURES)) == [
+    assert as_tuples(featured.select("candidate_id", "score", *FEATURES)) == [
         ("early", 0.5, 1, one, one, one),
         ("late", 0.5, 0, 0, 0, one),
     ]
@@ -127,7 +127,7 @@ def test_ranking_finds_twice_the_held_out_applications_of_the_baseline(spark, gi
 
     result = as_tuples(learned_candidate_ranking(spark, given, output))
     chosen = {(job, person) for job, _, person, _ in result}
-    assert [row[:2] for row in result] == [(job, pos) for job in sorted(jobs) for pos in range(1, 101)]
+    assert [row[:2] for row in result] == list(product(sorted(jobs), range(1, 101)))
     assert len(chosen) == len(result) and not chosen & barred
     assert len(chosen & held_out) >= 2 * len(baseline & held_out)
     assert dict(as_tuples(StoredTable(spark, f"{output}/ranking_quality").read())) == {
@@ -143,7 +143,8 @@ def test_ranking_equals_scoring_everybody_and_ignores_later_applications(spark,
     tables = graph({job: sorted(group) for job, group in early.items()})
     later = at("2024-06-01")
     tables["job_applications"] += [
-        (draw.randrange(15), draw.randrange(45), draw.choice([later, None]), later) for _ in range(80)
+        (draw.randrange(15), draw.randrange(45), draw.choice([later, None]), later)
+        for _ in range(80)
     ]
     listed = [(number, job, None, None, None) for number, job in enumerate(early)]
     folder = make_tables(**tables, worklist_rows=listed, staff=[("U 1",), (None,)])

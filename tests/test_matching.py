@@ -17,7 +17,7 @@ from canvass.matching.similarity import (
     similar_jobs_by_applicants,
 )
 from canvass.operators.components import component_roots
-from canvass.operators.overlaps import overlapping_jobs
+from canvass.operators.overlaps import Threshold, overlapping_jobs
 from canvass.settings import RequestOptions
 from canvass.sources.schemas import SCHEMAS
 from canvass.statements import statement_of, with_terms
@@ -30,14 +30,17 @@ def worklist(jobs):
 
 
 @pytest.mark.parametrize(
-    "job", [similar_jobs_by_applicants, job_families, approx_duplicate_postings, coapplicant_candidates]
+    "job",
+    [similar_jobs_by_applicants, job_families, approx_duplicate_postings, coapplicant_candidates],
 )
-def test_exact_with_ubiquitous_applicants_a_giant_job_and_copies(spark, make_tables, job):
+@pytest.mark.parametrize("busy_above", [4, 40])
+def test_exact_with_bots_a_giant_job_and_copies(spark, make_tables, monkeypatch, job, busy_above):
+    monkeypatch.setattr("canvass.operators.overlaps.BUSY_ABOVE", busy_above)
     draw = random.Random(2)
     people, bots = [f"U{number}" for number in range(300)], ["B1", "B2", "B3", "B4"]
     applicants = {
-        f"J{number}": draw.sample(bots, draw.randint(0, 4)) + draw.sample(people, draw.randint(0, 14))
-        for number in range(160)
+        f"J{n}": draw.sample(bots, draw.randint(0, 4)) + draw.sample(people, draw.randint(0, 14))
+        for n in range(160)
     }
     applicants |= {f"copy{number}": [*people[:6], "B1"] for number in range(25)}
     applicants |= {f"near{number}": [*people[:5], people[number]] for number in range(6, 30)}
@@ -50,7 +53,8 @@ def test_people_who_apply_everywhere_do_not_pair_all_jobs(spark):
     pairs = spark.range(3_000).selectExpr(
         "string(id) AS job_global_id", "explode(array('B1', 'B2', 'B3', 'U' || id)) AS candidate_id"
     )
-    assert overlapping_jobs(pairs, 2, rivals=11).count() <= 11 * 3_000
+    overlaps = overlapping_jobs(pairs, Threshold(2), rivals=11)
+    assert overlaps.where("job_global_id < other_job_id").count() <= 11 * 3_000
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -113,7 +117,7 @@ def test_allocation_equals_a_walk_down_the_list(spark, given):
 def test_allocation_over_several_passes(spark, shape):
     draw = random.Random(4)
     if shape == "random":
-        keys = dict.fromkeys((f"J{draw.randint(0, 9)}", f"Ü{draw.randint(0, 30)}") for _ in range(200))
+        keys = {(f"J{draw.randint(0, 9)}", f"Ü{draw.randint(0, 30)}") for _ in range(200)}
         pairs, rooms, head_size = [(*key, draw.randint(-3, 9) / 4) for key in keys], (5, 2), 8
     else:
         pairs = [(f"J{link // 2:03d}", f"U{(link + 1) // 2:03d}", 0.5) for link in range(150)]

@@ -11,7 +11,12 @@ import pytest
 from canvass.operators.calls import Reply
 from canvass.operators.delivery import deliver
 from canvass.operators.recommender import ask_each
-from canvass.plans.outreach import open_run, outreach_run, outreach_run_from_scores, resume_stopped_run
+from canvass.plans.outreach import (
+    open_run,
+    outreach_run,
+    outreach_run_from_scores,
+    resume_stopped_run,
+)
 from canvass.settings import RunSettings
 from canvass.sources.history import History
 from canvass.sources.rehearsal import recorded_recommender, scripted_webhook
@@ -103,7 +108,7 @@ def logging_webhook(log):
     return partial(deliver, sender=sender, lanes=2)
 
 
-def test_sheet_run_asks_sends_and_records_once_even_if_started_twice(spark, example, output, tmp_path):
+def test_a_run_started_twice_asks_sends_and_records_once(spark, example, output, tmp_path):
     asked, sent = CallLog(tmp_path / "asked"), CallLog(tmp_path / "sent")
     replies = {job: Reply(status, body) for job, status, body, _ in EXAMPLE["responses"]}
 
@@ -126,7 +131,8 @@ def test_sheet_run_asks_sends_and_records_once_even_if_started_twice(spark, exam
     ]
 
     calls = sent.calls()
-    assert [call[:2] for call in calls] == [("J1", 1), ("J1", 2), ("J1", 3), ("J2", 1), ("J3", 1), ("J3", 2)]
+    attempted = [("J1", 1), ("J1", 2), ("J1", 3), ("J2", 1), ("J3", 1), ("J3", 2)]
+    assert [call[:2] for call in calls] == attempted
     assert json.loads(calls[0][2]) == ["run-20240701/main", "J1", 1]
     assert json.loads(calls[0][3]) == {
         "candidate_ids": "U5",
@@ -219,7 +225,7 @@ def test_restarted_score_run_keeps_its_outbox(spark, example, output):
 
 
 def test_resuming_sends_what_is_owed_and_records_everything_answered(spark, make_tables, output):
-    attempts = [("J1", 1, "U5", 200), ("J1", 1, "U5", 200), ("J3", 1, "U5", 502), ("J3", 2, "U7", None)]
+    attempts = [("J1", 1, "U5", 200)] * 2 + [("J3", 1, "U5", 502), ("J3", 2, "U7", None)]
     log = [("run-20240701", *attempt, None, None, at("2024-07-01 09:00")) for attempt in attempts]
     log.append(("other", "J2", 1, "U9", 200, None, None, at("2024-06-01")))
     folder = make_tables(**EXAMPLE, receipts=log)
@@ -234,4 +240,6 @@ def test_resuming_sends_what_is_owed_and_records_everything_answered(spark, make
 def test_a_run_id_cannot_leave_the_output_folder(spark, example, output):
     with pytest.raises(ValueError, match="run id"):
         open_run(spark, example, output, RunSettings("../elsewhere"))
-    assert open_run(spark, example, output, RunSettings("a/../..")).folder == f"{output}/runs/a%2F..%2F.."
+    run = open_run(spark, example, output, RunSettings("a/../.."))
+    run.take_worklist()
+    assert run.stage("worklist").folders()[0].startswith(f"{output}/runs/a%2F..%2F../")

@@ -46,7 +46,8 @@ def test_a_notification_is_posted_as_json_with_a_stable_key(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     for pos in (1, 1, 2):
-        assert ENDPOINT.notify(Send("run", "J\n用", pos, "U", '{"name":"Zoë"}')) == Reply(202, "reçu")
+        send = Send("run", "J\n用", pos, "U", '{"name":"Zoë"}')
+        assert ENDPOINT.notify(send) == Reply(202, "reçu")
 
     assert (seen[0].method, seen[0].data.decode()) == ("POST", '{"name":"Zoë"}')
     assert seen[0].get_header("Content-type") == "application/json"

@@ -34,7 +34,8 @@ def exact(statement, folder):
 
 
 def test_reach(spark, folder, output):
-    contacts = exact("SELECT recommend_at, candidate_id FROM rec_history WHERE candidate_id NOTNULL", folder)
+    named = "rec_history WHERE candidate_id NOTNULL"
+    contacts = exact(f"SELECT recommend_at, candidate_id FROM {named}", folder)
 
     def about(first, last):
         people = {person for day, person in contacts if first <= day <= last}
@@ -72,7 +73,8 @@ def test_score_quantiles(spark, folder):
     assert [row[:2] for row in result] == [(job, len(own)) for job, own in scores.items()]
     for job, n, *estimates in result:
         for share, value in zip((0.5, 0.9, 0.99), estimates):
-            places = range(bisect_left(scores[job], value) + 1, bisect_right(scores[job], value) + 1)
+            first, last = bisect_left(scores[job], value) + 1, bisect_right(scores[job], value)
+            places = range(first, last + 1)
             assert any(abs(place - share * n) <= 0.005 * n + 1 for place in places)
 
 
@@ -92,7 +94,8 @@ def test_most_recommended(spark, folder):
 def test_most_recommended_among_far_more_people_than_the_sketch_tracks(spark):
     person = """CASE WHEN id % 1000 = 0 THEN 'just enough' WHEN id % 1000 < 334 THEN 'hot'
                      WHEN id % 2000 = 999 THEN 'too few' ELSE string(id) END"""
-    history = spark.range(600_000, numPartitions=3).selectExpr("'J' job_id", f"{person} candidate_id")
+    numbers = spark.range(600_000, numPartitions=3)
+    history = numbers.selectExpr("'J' AS job_id", f"{person} AS candidate_id")
     reported = dict(as_tuples(approx_most_recommended(spark, Tables(spark, rec_history=history))))
     check_most_recommended(reported, {"just enough": 600, "hot": 199_800, "too few": 300}, 600_000)
 

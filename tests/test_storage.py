@@ -40,8 +40,15 @@ def test_other_formats_column_names_and_number_types(spark, output):
     assert as_tuples(tables.read("users")) == [(7, "U")]
 
 
+def test_a_time_without_a_zone_is_read_as_utc(spark):
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS sent_at")
+    times = Tables(spark, receipts=rows).read("receipts", "sent_at")
+    assert as_tuples(times) == [(at("2024-03-10 02:30:00.000001"),)]
+
+
 def test_recording_into_a_catalog_table_with_variant_ids(spark):
-    spark.sql("CREATE TABLE contacts (person variant, recommend_at date, job_id string) USING parquet")
+    columns = "person variant, RECOMMEND_AT date, JOB_ID string"
+    spark.sql(f"CREATE TABLE contacts ({columns}) USING parquet")
     history = History(spark, Location(table="contacts", columns={"candidate_id": "person"}))
     rows = [("J", DAY, "7"), ("J", DAY, 'a"b'), ("J", DAY, 'a"b')]
     for wanted in (rows[:2], rows, rows):

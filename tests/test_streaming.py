@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from canvass.sources.schemas import SCHEMAS
 from canvass.sources.store import KeyedTable, StoredTable
 from canvass.sources.tables import Tables
 from canvass.statements import statement_of
@@ -30,7 +31,7 @@ def land(tmp_path, session):
 
     def add(table, *rows):
         write_rows(tmp_path / table / f"{next(numbers)}.parquet", table, list(rows))
-        return arriving(session, table, str(tmp_path / table), files_per_batch=1)
+        return arriving(session, SCHEMAS[table], str(tmp_path / table), files_per_batch=1)
 
     return add
 
@@ -47,7 +48,7 @@ def land(tmp_path, session):
         (receipts.stream_contact_cooldown, "cooldowns"),
     ],
 )
-def test_crash_after_a_batch_was_partly_stored(session, make_tables, output, monkeypatch, job, table):
+def test_crash_in_the_middle_of_a_batch(session, make_tables, output, monkeypatch, job, table):
     folder, append = make_tables(**awkward(4)), StoredTable.append
 
     def append_and_crash(self, rows):
@@ -71,9 +72,10 @@ def test_late_receipts_correct_what_was_stored(session, land, output):
         stream = land("receipts", *rows)
         keepers = (receipts.keep_history, receipts.keep_sessions, receipts.keep_cooldowns)
         finish(*(keep(stream, output) for keep in keepers))
+        sessions = receipts.sessions_table(session, output).read()
         return (
             as_tuples(receipts.history_table(session, output).read().select("pos", "recommend_at")),
-            as_tuples(receipts.sessions_table(session, output).read().select("started_at", "n_sends")),
+            as_tuples(sessions.select("started_at", "n_sends")),
             as_tuples(receipts.cooldowns_table(session, output).read())[0][1:4],
         )
 
@@ -92,7 +94,8 @@ def test_late_receipts_correct_what_was_stored(session, land, output):
 
 
 def test_stale_and_broken_exports_are_ignored_and_a_lone_header_empties(session, land, output):
-    land("sheet_exports", *((n, id_, at("2024-02-01"), sheet(["J1"])) for n, id_ in enumerate("abc")))
+    first = [(number, id_, at("2024-02-01"), sheet(["J1"])) for number, id_ in enumerate("abc")]
+    land("sheet_exports", *first)
     stream = land(
         "sheet_exports",
         (3, "a", at("2024-01-01"), sheet(["stale"])),
@@ -112,7 +115,7 @@ def test_either_side_of_a_conversion_may_arrive_after_a_restart(session, make_ta
     answers = [(1, 1, at(day), at("2024-07-01")) for day in ("2024-03-15", "2024-06-02")]
     for sent, applied in (([march], answers[1:]), ([june, march], answers)):
         streams = land("receipts", *sent), land("job_applications", *applied)
-        finish(receipts.keep_conversions(*streams, tables, output))
+        finish(*receipts.keep_conversions(*streams, tables, output))
     matches = session.read.parquet(f"{output}/conversions").select("pos", "applied_at")
     assert as_tuples(matches) == [(1, at("2024-03-15")), (2, at("2024-06-02"))]
 
