@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--gap-seconds", type=float, default=GAP_SECONDS)
     run.add_argument("--lanes", type=int, default=1, help="tasks that share the live sending")
     run.add_argument("--wave-size", type=int, default=100, help="live sends between two saves")
+    run.add_argument("--strict", action="store_true", help="stop if any sheet is invalid")
     run.add_argument("--dedupe", action="store_true", help="send once to somebody listed twice")
     run.add_argument("--enforce-exclusions", action="store_true", help="recheck the responses")
     run.add_argument("--accepted-only", action="store_true", help="record only 2xx answers")
@@ -102,7 +103,7 @@ def _open_run(spark: SparkSession, args: argparse.Namespace) -> OutreachRun:
 def _run_outreach(spark: SparkSession, args: argparse.Namespace) -> None:
     run = _open_run(spark, args)
     if args.sheets or args.sheet_files:
-        run.take_sheets()
+        run.take_sheets(args.strict)
         print(f"{run.stage('rejected_sheets').read().count()} sheets rejected")
     else:
         run.take_worklist()

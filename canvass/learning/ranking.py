@@ -16,7 +16,7 @@ from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.times import utc_midnight
 from canvass.operators.conversions import first_applications
 from canvass.operators.exclusions import recommendations, without_staff
-from canvass.operators.overlaps import OTHER, Threshold, nearest_jobs
+from canvass.operators.overlaps import OTHER, ApplicantGraph, Threshold
 from canvass.operators.pools import draw_from_pools
 from canvass.operators.selection import best_per_job
 from canvass.operators.skew import skew_join
@@ -43,12 +43,9 @@ class NeighbourModel:
         self.priors = StoredTable(spark, f"{path}/priors")
 
     def fit(self, pairs: DataFrame, jobs: DataFrame) -> None:
-        """Learn and save the neighbours of `jobs` from stored, distinct (job, applicant) pairs."""
-        nearest = nearest_jobs(pairs, NEIGHBOURS, MIN_OVERLAP, jobs)
-        sizes = pairs.groupBy(F.col(JOB).alias(OTHER)).count()
-        weights = skew_join(nearest, sizes, OTHER).selectExpr(
-            JOB, OTHER, f"n_shared / (count + {SMOOTHING}) AS weight"
-        )
+        """Learn and save the neighbours of `jobs` from distinct (job, applicant) pairs."""
+        nearest = ApplicantGraph(pairs).nearest(NEIGHBOURS, MIN_OVERLAP, jobs)
+        weights = nearest.selectExpr(JOB, OTHER, f"n_shared / (other_size + {SMOOTHING}) AS weight")
         priors = pairs.groupBy(CANDIDATE).agg(F.expr(f"{PRIOR_SCALE}D * log1p(count(*)) AS prior"))
         concurrently(
             pairs.sparkSession,

@@ -7,9 +7,12 @@ from canvass.columns import CANDIDATE, JOB
 from canvass.operators.exclusions import applicants
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs, of_jobs
-from canvass.sources.files import checkpointed
+from canvass.sources.files import checkpointed, written
 from canvass.sources.tables import Inputs, open_tables
 
+# Steps within one plan share the shuffled edges. Between plans the weights are saved.
+_STEPS_PER_PLAN = 5
+
 
 def _numbered(pairs: DataFrame, key: str, name: str) -> DataFrame:
     """One side's ids, each with a short number to shuffle in its place and its count of edges."""
@@ -31,7 +34,7 @@ def worklist_proximity_rank(
     applicants puts in a weight of 1, and the people's weights add up to the same total.
     """
     tables = open_tables(spark, inputs)
-    pairs = checkpointed(applicants(tables))
+    pairs = written(applicants(tables))
     jobs, people = _numbered(pairs, JOB, "job"), _numbered(pairs, CANDIDATE, "person")
     edges = checkpointed(
         skew_join(skew_join(pairs, jobs, JOB), people, CANDIDATE).drop(JOB, CANDIDATE)
@@ -41,7 +44,9 @@ def worklist_proximity_rank(
     total = F.expr("sum(weight) AS weight")
 
     of_people = _shares(seeds, edges, "job", "person").groupBy("person").agg(total)
-    for _ in range(steps - 1):
+    for step in range(1, steps):
+        if step % _STEPS_PER_PLAN == 0:
+            of_people = written(of_people)
         returned = _shares(of_people, edges, "person", "job")
         kept = returned.selectExpr("job", f"{damping}D * weight AS weight")
         job_weights = kept.unionByName(restart).groupBy("job").agg(total)

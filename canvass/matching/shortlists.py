@@ -1,6 +1,5 @@
-"""Shortlists for jobs that the recommender fails, or that the score table serves poorly."""
+"""Shortlists from other jobs' applicants, for when the recommender fails or knows too little."""
 
-from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,65 +7,79 @@ from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.text import loose_title
-from canvass.operators.exclusions import applicants, own_exclusions, recommendations, without_staff
-from canvass.operators.ordered import top_k
-from canvass.operators.overlaps import OTHER, Threshold, nearest_jobs, overlapping_jobs
+from canvass.operators.exclusions import applicants, drop_excluded, recommendations, without_staff
+from canvass.operators.overlaps import OTHER, ApplicantGraph, Threshold
 from canvass.operators.pools import draw_from_pools
-from canvass.operators.selection import (
-    best_first,
-    best_per_job,
-    contactable,
-    eligible_scores,
-    highest_per_pair,
-)
+from canvass.operators.selection import best_per_job
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs, of_jobs
-from canvass.settings import LIMIT, RequestOptions
+from canvass.settings import LIMIT
 from canvass.sources.files import checkpointed, written
-from canvass.sources.tables import Inputs, Location, Tables, open_tables
+from canvass.sources.tables import Inputs, open_tables
 
 _NEIGHBOURS = Threshold(2, Fraction(1, 10))
 
 
-def _shortlists(tables: Tables, members: DataFrame, pools: DataFrame, limit: int) -> DataFrame:
-    """Each member job's best supported people from its pool, less staff and its own history."""
-    barred = recommendations(tables, jobs=members).distinct()
-    drawn = draw_from_pools(members, without_staff(pools, tables), barred, limit, "support")
-    return best_per_job(drawn, limit, "support").select(JOB, "pos", CANDIDATE, "support")
+def _best_supported(pairs: DataFrame, limit: int) -> DataFrame:
+    return best_per_job(pairs, limit, "support").select(JOB, "pos", CANDIDATE, "support")
 
 
-def _twins(pairs: DataFrame) -> DataFrame:
-    """Each job with the lowest job that has the same applicants as `pool`, and their number."""
-    halves = ", ".join(f"bit_xor(xxhash64({seed}, candidate_id))" for seed in (1, 2))
-    marked = pairs.groupBy(JOB).agg(F.expr(f"struct({halves}) AS fingerprint"))
-    groups = marked.groupBy("fingerprint").agg(
-        F.min(JOB).alias("pool"), F.expr("count(*) AS n_twins")
+def _pooled_support(pairs: DataFrame, alike: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """For each pool of lookalike jobs, the support that is due to shared busy applicants alone."""
+    pools = alike.where(f"{JOB} = pool")
+    between = of_jobs(neighbours.where("pooled > 0"), pools)
+    between = skew_join(between, pools.selectExpr(f"pool AS {OTHER}"), OTHER, "left_semi")
+    within = pools.where(_NEIGHBOURS.met_by("n_busy", other_size="size"))
+    links = between.select(JOB, OTHER, "pooled").union(within.select(JOB, "pool", "n_busy"))
+    crowds = skew_join(pairs, alike, JOB).groupBy(F.col("pool").alias(OTHER), CANDIDATE).count()
+    return (
+        skew_join(links, crowds, OTHER)
+        .groupBy(F.col(JOB).alias("pool"), CANDIDATE)
+        .agg(F.expr("sum(pooled * count) AS support"))
     )
-    return skew_join(marked, groups, "fingerprint").drop("fingerprint")
 
 
 def coapplicant_candidates(spark: SparkSession, inputs: Inputs, limit: int = LIMIT) -> DataFrame:
     """Shortlist for each listed job the people who applied to its neighbours.
 
     Neighbours share at least two applicants and a tenth of all they have. A person's `support` adds
-    up how many applicants each of their jobs shares with the listed one. Jobs with identical
-    applicants are worked out once and counted as often as they occur.
+    up how many applicants each of their jobs shares with the listed one.
+
+    Two people who apply everywhere make all small jobs neighbours. That part of the support is the
+    same for all lookalike jobs, so it is worked out once per pool of them. Only what a neighbour
+    adds beyond it, by sharing somebody else too, is worked out per job.
     """
     tables = open_tables(spark, inputs)
-    pairs = written(applicants(tables))
-    twins = checkpointed(_twins(pairs))
-    members = checkpointed(of_jobs(twins, listed_jobs(tables)).select(JOB, "pool"))
-    originals = written(skew_join(pairs, twins.where(f"{JOB} = pool").drop("pool"), JOB))
-
-    wanted = members.selectExpr(f"pool AS {JOB}").distinct()
-    neighbours = overlapping_jobs(originals.select(*PAIR), _NEIGHBOURS, jobs=wanted)
-    pools = (
-        skew_join(neighbours, originals.withColumnRenamed(JOB, OTHER), OTHER)
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(n_shared * n_twins) AS support"))
-        .join(originals.select(*PAIR), PAIR, "left_anti")
+    graph, listed = ApplicantGraph(applicants(tables)), listed_jobs(tables)
+    alike = written(graph.lookalikes(_NEIGHBOURS))
+    members = written(listed.join(alike.select(JOB, "pool"), JOB, "left"))
+    pooled = members.where("pool IS NOT NULL")
+
+    wanted = checkpointed(members.select(JOB).union(pooled.select("pool")).distinct())
+    neighbours = checkpointed(
+        graph.overlaps(_NEIGHBOURS, wanted, suspects=alike.where(f"{JOB} = pool")).selectExpr(
+            JOB,
+            OTHER,
+            "n_shared",
+            f"IF({_NEIGHBOURS.met_by('n_busy_shared')}, n_busy_shared, 0) AS pooled",
+        )
+    )
+    pools = written(without_staff(_pooled_support(graph.pairs, alike, neighbours), tables))
+
+    closer = skew_join(neighbours.where("n_shared > pooled"), members, JOB)
+    added = (
+        skew_join(closer, graph.pairs.toDF(OTHER, CANDIDATE), OTHER)
+        .groupBy(*PAIR, "pool")
+        .agg(F.expr("sum(n_shared - pooled) AS added"))
+    )
+    raised = skew_join(added, pools, ["pool", CANDIDATE], "left").selectExpr(
+        *PAIR, "added + nvl(support, 0) AS support"
     )
-    return _shortlists(tables, members, pools.withColumnRenamed(JOB, "pool"), limit)
+
+    own = of_jobs(graph.pairs.unionByName(recommendations(tables)), members)
+    drawn = draw_from_pools(pooled, pools, of_jobs(own, pooled).distinct(), limit, "support")
+    offered = raised.unionByName(drawn.drop("pool"))
+    return _best_supported(drop_excluded(offered, tables, own, support="max(support)"), limit)
 
 
 def cold_start_candidates(spark: SparkSession, inputs: Inputs, limit: int = LIMIT) -> DataFrame:
@@ -91,59 +104,6 @@ def cold_start_candidates(spark: SparkSession, inputs: Inputs, limit: int = LIMI
     donors = skew_join(titles, members.select("pool").distinct(), "pool", "left_semi")
     donated = skew_join(pairs, donors, JOB)
     pools = donated.groupBy("pool", CANDIDATE).agg(F.expr("count(*) AS support"))
-    return _shortlists(tables, members, pools, limit)
-
-
-def _borrowed(tables: Tables, jobs: DataFrame, options: RequestOptions, k: int) -> DataFrame:
-    """The best people whom `jobs` may contact among those scored for their `k` nearest jobs."""
-    nearest = nearest_jobs(written(applicants(tables)), k, jobs=jobs)
-    members = checkpointed(nearest.selectExpr(JOB, f"{OTHER} AS pool", "similarity"))
-    donors = members.selectExpr(f"pool AS {JOB}").distinct()
-    scores = of_jobs(eligible_scores(tables.read("scores"), options.nationality), donors)
-    pools = highest_per_pair(without_staff(scores, tables)).withColumnRenamed(JOB, "pool")
-    barred = own_exclusions(tables, jobs).select(*PAIR).distinct()
-    drawn = draw_from_pools(members, pools, barred, options.limit, "score")
-    return drawn.selectExpr(*PAIR, "score * similarity AS score")
-
-
-def recommender_option_ranking(
-    spark: SparkSession,
-    inputs: Inputs,
-    options: RequestOptions = RequestOptions(),
-    versions: Mapping[str, Location | DataFrame] | None = None,
-    neighbours: int = 10,
-) -> DataFrame:
-    """Answer every listed job's request inside the cluster, giving each option a meaning.
-
-    `version` chooses among the score tables in `versions`; the table `scores` is the default
-    version. `nationality` and `limit` work as in any score-based run. A job with fewer contactable
-    people than `minimum_topk` is filled up to it with people scored for its nearest jobs, who rank
-    after its own and are marked `borrowed`; their score is discounted by the jobs' similarity. With
-    `similar`, every job borrows, and each person competes with the higher of the two scores.
-    """
-    tables = open_tables(spark, inputs)
-    if versions and options.version in versions:
-        tables = tables.replacing(scores=versions[options.version])
-    elif options.version != RequestOptions.version:
-        raise LookupError(f"there is no score table for version {options.version}")
-
-    jobs, limit = listed_jobs(tables), options.limit
-    own = checkpointed(best_per_job(contactable(tables, jobs, options.nationality), limit))
-    floor = limit if options.similar else min(options.minimum_topk, limit)
-    short = jobs if options.similar else jobs.join(own.where(f"pos = {floor:d}"), JOB, "left_anti")
-    borrowed = _borrowed(tables, checkpointed(short), options, neighbours)
-
-    preferred = "struct(-score, borrowed)" if options.similar else "struct(borrowed, -score)"
-    merged = (
-        own.selectExpr(*PAIR, "score", "false AS borrowed")
-        .unionByName(borrowed.selectExpr("*", "true AS borrowed"))
-        .groupBy(*PAIR)
-        .agg(F.expr(f"min_by(struct(score, borrowed), {preferred}) AS best"))
-        .select(*PAIR, "best.*")
-    )
-    order = best_first() if options.similar else ["borrowed", *best_first()]
-    return (
-        top_k(merged, [JOB], order, limit)
-        .where(f"NOT borrowed OR pos <= {floor:d}")
-        .select(JOB, "pos", CANDIDATE, "score", "borrowed")
-    )
+    barred = recommendations(tables, jobs=members).distinct()
+    drawn = draw_from_pools(members, without_staff(pools, tables), barred, limit, "support")
+    return _best_supported(drawn, limit)

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from canvass.columns import JOB
 from canvass.operators.components import component_roots
 from canvass.operators.exclusions import applicants
-from canvass.operators.overlaps import OTHER, Threshold, nearest_jobs, overlapping_jobs
+from canvass.operators.overlaps import OTHER, ApplicantGraph, Threshold
 from canvass.operators.skew import skew_join
-from canvass.operators.worklist import all_jobs, of_jobs
-from canvass.sources.files import checkpointed, written
+from canvass.operators.worklist import all_jobs
 from canvass.sources.tables import Inputs, open_tables
 
 
 def similar_jobs_by_applicants(spark: SparkSession, inputs: Inputs, k: int = 10) -> DataFrame:
     """Find each job's `k` closest jobs among those with which it shares two or more applicants."""
-    pairs = written(applicants(open_tables(spark, inputs)))
-    return nearest_jobs(pairs, k).select(JOB, "pos", OTHER, "n_shared", "similarity")
+    graph = ApplicantGraph(applicants(open_tables(spark, inputs)))
+    return graph.nearest(k).select(JOB, "pos", OTHER, "n_shared", "similarity")
 
 
 def job_families(
@@ -30,7 +29,7 @@ def job_families(
     is named by its lowest id. One link to each set of interchangeable jobs is enough to connect it.
     """
     tables = open_tables(spark, inputs)
-    links = overlapping_jobs(written(applicants(tables)), link, rivals=1)
+    links = ApplicantGraph(applicants(tables)).overlaps(link, rivals=1)
     members = component_roots(links.select(JOB, OTHER)).toDF(JOB, "family_id")
     sizes = members.groupBy("family_id").agg(F.expr("count(*) + 1 AS size"))
     families = all_jobs(tables).join(members, JOB, "left")
@@ -51,10 +50,10 @@ def approx_duplicate_postings(
     The exact search is used rather than MinHash, in which a person who applies everywhere can put
     most jobs into one bucket. So no pair is missed and each similarity is the true one.
     """
-    pairs = written(applicants(open_tables(spark, inputs)))
-    large = checkpointed(pairs.groupBy(JOB).count().where(f"count >= {min_applicants:d}"))
+    graph = ApplicantGraph(applicants(open_tables(spark, inputs)))
+    large = graph.sizes.where(f"size >= {min_applicants:d}")
     return (
-        overlapping_jobs(of_jobs(pairs, large), Threshold(similarity=min_similarity))
-        .where(f"{JOB} < {OTHER}")
+        graph.overlaps(Threshold(similarity=min_similarity), suspects=large)
+        .where(f"{JOB} < {OTHER} AND least(size, other_size) >= {min_applicants:d}")
         .selectExpr(f"{JOB} AS job_a", f"{OTHER} AS job_b", "similarity")
     )

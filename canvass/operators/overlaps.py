@@ -33,107 +33,151 @@ class Threshold:
     shared: int = 1
     similarity: Fraction = Fraction(0)
 
-    def met_by(self, n_shared: str, n_union: str | None = None) -> str:
-        """The SQL condition, in whole numbers. The union defaults to that of both jobs' sizes."""
-        n_union = n_union or f"size + other_size - ({n_shared})"
+    def met_by(self, n_shared: str, other_size: str = "other_size") -> str:
+        """The SQL condition, in whole numbers, for a job of `size` and one of `other_size`."""
+        n_union = f"size + ({other_size}) - ({n_shared})"
         part, whole = self.similarity.as_integer_ratio()
         return f"{n_shared} >= {self.shared:d} AND ({n_shared}) * {whole} >= ({n_union}) * {part}"
 
 
-def _met_through_quiet(quiet: DataFrame, jobs: DataFrame | None) -> DataFrame:
-    """A row per quiet applicant and two of their jobs: under `BUSY_ABOVE` per application."""
-    others = quiet.selectExpr("*", "true AS wanted")
-    if jobs is not None:
-        others = skew_join(quiet, jobs.selectExpr(JOB, "true AS wanted"), JOB, "left")
-    return (
-        of_jobs(quiet, jobs)
-        .join(others.withColumnRenamed(JOB, OTHER), CANDIDATE)
-        .where(f"{JOB} < {OTHER} OR wanted IS NULL")
-        .select(JOB, OTHER)
-    )
-
-
-def _met_through_busy(
-    busy: DataFrame, threshold: Threshold, rivals: int | None, jobs: DataFrame | None
-) -> DataFrame:
-    """The pairs of jobs that might meet the threshold by their busy applicants alone."""
-    # The two sums of hashes are a fingerprint of the set of the job's busier applicants.
-    sums = {"n_busier": "1", "mark": "hash(candidate_id)", "check": "xxhash64(candidate_id) >> 32"}
-    listed = look_back(busy, [JOB], [F.desc("n_jobs"), CANDIDATE], sums=sums)
-    tails = targets = checkpointed(listed.where(threshold.met_by("n_busier + 1", "size")))
-    if rivals is not None:
-        targets = top_k(tails, [CANDIDATE, "mark", "check"], ["size", JOB], rivals)
-    others = targets.selectExpr(f"{JOB} AS {OTHER}", CANDIDATE, "size AS other_size")
-    met = skew_join(of_jobs(tails, jobs), others, CANDIDATE)
-    comparable = threshold.met_by("least(size, other_size)")
-    return met.where(f"{JOB} != {OTHER} AND {comparable}").select(JOB, OTHER)
-
-
-def overlapping_jobs(
-    pairs: DataFrame, threshold: Threshold, rivals: int | None = None, jobs: DataFrame | None = None
-) -> DataFrame:
-    """Each job with the others that share enough of its applicants, with `n_shared`, `similarity`.
-
-    Args:
-        pairs: Distinct (job, candidate) rows. They are read several times, so store them first.
-        threshold: How much is enough.
-        rivals: Allows leaving out a partner for which this many stand-ins exist, one of which may
-            be the job itself. Jobs that have a busy applicant and the same busier ones stand in
-            for each other, and the smallest of them are the most similar to any job that shares
-            nobody quieter with them. This keeps the result linear when many jobs are copies, or
-            all attract the same few people.
-        jobs: Only find the partners of these jobs.
+class ApplicantGraph:
+    """Distinct (job, applicant) pairs, stored and split by whether the applicant is busy.
+
+    Attributes:
+        pairs: The stored pairs.
+        sizes: Each job's number of applicants as `size`, and of busy ones as `n_busy`.
     """
-    people = pairs.groupBy(CANDIDATE).agg(F.expr("count(*) AS n_jobs"))
-    busy_people = checkpointed(people.where(f"n_jobs > {BUSY_ABOVE}"))
-    marked = skew_join(pairs, busy_people, CANDIDATE, "left")
-    sizes = written(
-        marked.groupBy(JOB).agg(F.expr("count(*) AS size"), F.expr("count(n_jobs) AS n_busy"))
-    )
-    busy = checkpointed(skew_join(marked.where("n_jobs IS NOT NULL"), sizes, JOB))
-
-    counted = _met_through_quiet(marked.where("n_jobs IS NULL").drop("n_jobs"), jobs)
-    suspected = _met_through_busy(busy, threshold, rivals, jobs)
-    met = (
-        counted.selectExpr("*", "true AS quiet")
-        .unionByName(suspected, allowMissingColumns=True)
-        .groupBy(F.least(JOB, OTHER).alias(JOB), F.greatest(JOB, OTHER).alias(OTHER))
-        .agg(F.expr("count(quiet) AS n_shared"))
-    )
-    other_sizes = sizes.toDF(OTHER, "other_size", "other_busy")
-    hopeful = checkpointed(
-        skew_join(skew_join(met, sizes, JOB), other_sizes, OTHER).where(
-            threshold.met_by("n_shared + least(n_busy, other_busy)")
+
+    def __init__(self, pairs: DataFrame):
+        self.pairs = written(pairs)
+        people = self.pairs.groupBy(CANDIDATE).agg(F.expr("count(*) AS n_jobs"))
+        busy_people = written(people.where(f"n_jobs > {BUSY_ABOVE}"))
+        marked = skew_join(self.pairs, busy_people, CANDIDATE, "left")
+        self.sizes = written(
+            marked.groupBy(JOB).agg(F.expr("count(*) AS size"), F.expr("count(n_jobs) AS n_busy"))
         )
-    )
-
-    # The job with fewer busy applicants asks the other whether it has them too.
-    both = [JOB, OTHER, "size", "other_size"]
-    roles = hopeful.selectExpr(
-        *both,
-        f"IF(n_busy <= other_busy, {JOB}, {OTHER}) AS asker",
-        f"IF(n_busy <= other_busy, {OTHER}, {JOB}) AS holder",
-    )
-    asked = skew_join(roles, busy.selectExpr(f"{JOB} AS asker", CANDIDATE), "asker")
-    held = skew_join(asked, busy.selectExpr(f"{JOB} AS holder", CANDIDATE), ["holder", CANDIDATE])
-    overlaps = (
-        held.selectExpr(*both, "1L AS n_shared")
-        .unionByName(hopeful.select(*both, "n_shared"))
-        .groupBy(*both)
-        .agg(F.expr("sum(n_shared) AS n_shared"))
-        .where(threshold.met_by("n_shared"))
-        .selectExpr(
-            f"stack(2, {JOB}, {OTHER}, {OTHER}, {JOB}) AS ({JOB}, {OTHER})",
-            "n_shared",
-            "n_shared / (size + other_size - n_shared) AS similarity",
+        self._quiet = marked.where("n_jobs IS NULL").drop("n_jobs")
+        self._busy = written(skew_join(marked.where("n_jobs IS NOT NULL"), self.sizes, JOB))
+
+    def overlaps(
+        self,
+        threshold: Threshold,
+        jobs: DataFrame | None = None,
+        rivals: int | None = None,
+        suspects: DataFrame | None = None,
+    ) -> DataFrame:
+        """Each of `jobs`, by default all, with the other jobs that meet the threshold with it.
+
+        Rows hold both sizes, `n_shared`, how many of those are busy as `n_busy_shared`, and the
+        Jaccard `similarity`. Pairs that share only busy applicants can be quadratic in number, as
+        when many jobs are copies or all attract the same few people. Two options thin them out:
+
+        Args:
+            rivals: Leave out a partner for which this many stand-ins exist, one of which may be the
+                job itself. Jobs that have a busy applicant and the same busier ones stand in for
+                each other, and the smallest of them are the most similar to any job that shares
+                nobody quieter with them.
+            suspects: Look for such pairs only among these jobs.
+        """
+        met = (
+            self._met_through_quiet(jobs)
+            .selectExpr("*", "true AS quiet")
+            .unionByName(
+                self._met_through_busy(threshold, jobs, rivals, suspects), allowMissingColumns=True
+            )
+            .groupBy(F.least(JOB, OTHER).alias(JOB), F.greatest(JOB, OTHER).alias(OTHER))
+            .agg(F.expr("count(quiet) AS n_quiet"))
+        )
+        other_sizes = self.sizes.toDF(OTHER, "other_size", "other_busy")
+        hopeful = skew_join(skew_join(met, self.sizes, JOB), other_sizes, OTHER).where(
+            threshold.met_by("n_quiet + least(n_busy, other_busy)")
+        )
+        forward, backward = f"{JOB}, {OTHER}, size, other_size", f"{OTHER}, {JOB}, other_size, size"
+        both_ways = (
+            self._count_shared(checkpointed(hopeful))
+            .where(threshold.met_by("n_shared"))
+            .selectExpr(
+                f"stack(2, {forward}, {backward}) AS ({forward})",
+                "n_shared",
+                "n_busy_shared",
+                "n_shared / (size + other_size - n_shared) AS similarity",
+            )
+        )
+        return of_jobs(both_ways, jobs)
+
+    def nearest(
+        self, k: int, threshold: Threshold = Threshold(2), jobs: DataFrame | None = None
+    ) -> DataFrame:
+        """Each job's `k` most similar others, exactly, numbered by `pos`; ties to the lower id."""
+        partners = self.overlaps(threshold, jobs, rivals=k + 1)
+        return top_k(partners, [JOB], [F.desc("similarity"), OTHER], k)
+
+    def lookalikes(self, threshold: Threshold) -> DataFrame:
+        """The jobs that could meet the threshold by busy applicants alone, with their sizes.
+
+        Those with the same size and the same busy applicants form a `pool`, named by the lowest.
+        """
+        halves = ", ".join(f"bit_xor(xxhash64({seed}, candidate_id))" for seed in (1, 2))
+        marked = (
+            self._busy.where(threshold.met_by("n_busy", other_size="n_busy"))
+            .groupBy(JOB, "size", "n_busy")
+            .agg(F.expr(f"struct(size, {halves}) AS fingerprint"))
+        )
+        pools = marked.groupBy("fingerprint").agg(F.min(JOB).alias("pool"))
+        return skew_join(marked, pools, "fingerprint").drop("fingerprint")
+
+    def _met_through_quiet(self, jobs: DataFrame | None) -> DataFrame:
+        """A row per quiet applicant and two of their jobs: under `BUSY_ABOVE` per application."""
+        others = self._quiet.selectExpr("*", "true AS wanted")
+        if jobs is not None:
+            others = skew_join(self._quiet, jobs.selectExpr(JOB, "true AS wanted"), JOB, "left")
+        return (
+            of_jobs(self._quiet, jobs)
+            .join(others.withColumnRenamed(JOB, OTHER), CANDIDATE)
+            .where(f"{JOB} < {OTHER} OR wanted IS NULL")
+            .select(JOB, OTHER)
         )
-    )
-    return of_jobs(overlaps, jobs)
-
 
-def nearest_jobs(
-    pairs: DataFrame, k: int, threshold: Threshold = Threshold(2), jobs: DataFrame | None = None
-) -> DataFrame:
-    """Each job's `k` most similar others, exactly, numbered by `pos`; ties go to the lower id."""
-    partners = overlapping_jobs(pairs, threshold, rivals=k + 1, jobs=jobs)
-    return top_k(partners, [JOB], [F.desc("similarity"), OTHER], k)
+    def _met_through_busy(
+        self,
+        threshold: Threshold,
+        jobs: DataFrame | None,
+        rivals: int | None,
+        suspects: DataFrame | None,
+    ) -> DataFrame:
+        """The pairs of jobs that might meet the threshold by their busy applicants alone."""
+        busy = of_jobs(self._busy.where(threshold.met_by("n_busy", other_size="n_busy")), suspects)
+        # The two sums of hashes are a fingerprint of the set of the job's busier applicants.
+        marks = {"mark": "hash(candidate_id)", "check": "xxhash64(candidate_id) >> 32"}
+        listed = look_back(busy, [JOB], [F.desc("n_jobs"), CANDIDATE], {"n_busier": "1", **marks})
+        most = "n_busier + 1"
+        tails = targets = checkpointed(listed.where(threshold.met_by(most, other_size=most)))
+        if rivals is not None:
+            targets = top_k(tails, [CANDIDATE, *marks], ["size", JOB], rivals)
+        elif jobs is None:
+            # Both jobs of a pair search, so it is enough that the larger finds the smaller.
+            targets = tails.where(threshold.met_by(most, other_size="size"))
+        others = targets.selectExpr(f"{JOB} AS {OTHER}", CANDIDATE, "size AS other_size")
+        met = skew_join(of_jobs(tails, jobs), others, CANDIDATE)
+        comparable = threshold.met_by("least(size, other_size)")
+        return met.where(f"{JOB} != {OTHER} AND {comparable}").select(JOB, OTHER)
+
+    def _count_shared(self, hopeful: DataFrame) -> DataFrame:
+        """Complete the counts: the job with fewer busy applicants asks the other about each."""
+        both = [JOB, OTHER, "size", "other_size"]
+        roles = hopeful.selectExpr(
+            *both,
+            f"IF(n_busy <= other_busy, {JOB}, {OTHER}) AS asker",
+            f"IF(n_busy <= other_busy, {OTHER}, {JOB}) AS holder",
+        )
+        asked = skew_join(roles, self._busy.selectExpr(f"{JOB} AS asker", CANDIDATE), "asker")
+        holdings = self._busy.selectExpr(f"{JOB} AS holder", CANDIDATE)
+        return (
+            skew_join(asked, holdings, ["holder", CANDIDATE])
+            .unionByName(hopeful, allowMissingColumns=True)
+            .groupBy(*both)
+            .agg(
+                F.expr("max(n_quiet) + count(candidate_id) AS n_shared"),
+                F.expr("count(candidate_id) AS n_busy_shared"),
+            )
+        )

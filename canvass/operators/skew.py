@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from canvass.sources.files import count_files
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,5 +27,5 @@ def skew_join(
 def spread(rows: DataFrame) -> DataFrame:
     """Share out rows that come from fewer files than there are cores, ahead of costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
+    few_files = not rows.isStreaming and 0 < count_files(rows) < cores
     return rows.repartition(cores) if few_files else rows

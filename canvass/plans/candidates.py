@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.columns import JOB
+from canvass.columns import CANDIDATE, JOB, PAIR
+from canvass.operators import sheets
 from canvass.operators.exclusions import excluded_sets
+from canvass.operators.ordered import look_back
 from canvass.operators.recommender import REQUEST_SCHEMA, Client, ask_each, build_requests
 from canvass.operators.responses import enforce_rules, parse_responses, usable_lists
-from canvass.operators.selection import as_lists, best_per_job, contactable
-from canvass.operators.worklist import all_jobs, listed_jobs
+from canvass.operators.selection import as_lists, best_first, best_per_job, contactable
+from canvass.operators.worklist import all_jobs, listed_jobs, of_jobs
 from canvass.settings import LIMIT, NATIONALITIES, RequestOptions
-from canvass.sources.files import output_folder
+from canvass.sources.files import checkpointed, output_folder
 from canvass.sources.store import StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
 
@@ -90,3 +92,22 @@ def top_candidates(
     return lists.selectExpr(
         JOB, "candidate_ids", "size(candidate_ids) AS n_candidates", "cutoff_score"
     )
+
+
+def replay_sheet_runs(spark: SparkSession, inputs: Inputs, limit: int = LIMIT) -> DataFrame:
+    """Replay all valid exports in order as score-based runs, each excluding the earlier picks.
+
+    The runs need not be played one after another. A job's candidates never change their order, so
+    the nth export that lists the job picks the nth block of `limit` from one ranking.
+    """
+    tables = open_tables(spark, inputs)
+    export = ["fetched_at", "export_id"]
+    entries = sheets.sheet_worklists(sheets.valid_exports(tables), export).select(JOB, *export)
+    listings = checkpointed(of_jobs(entries, all_jobs(tables)))
+    turns = look_back(listings, [JOB], export, sums={"turn": "1"})
+
+    pairs = contactable(tables, listings.select(JOB).distinct())
+    blocks = look_back(pairs, [JOB], best_first(), sums={"n_better": "1"}).selectExpr(
+        *PAIR, f"n_better DIV {limit:d} AS turn", f"int(n_better % {limit:d}) + 1 AS pos"
+    )
+    return blocks.join(turns, [JOB, "turn"]).select("export_id", JOB, "pos", CANDIDATE)

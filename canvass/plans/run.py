@@ -25,7 +25,7 @@ from canvass.operators.outbox import attach_routing, build_outbox
 from canvass.operators.recommender import REQUEST_SCHEMA, Recommender, build_requests
 from canvass.operators.responses import enforce_rules, parse_responses
 from canvass.operators.selection import as_lists, best_per_job, contactable
-from canvass.operators.worklist import mark_known, pending_worklist
+from canvass.operators.worklist import WorklistError, mark_known, pending_worklist
 from canvass.session import concurrently
 from canvass.settings import SENDING_STARTS, RunSettings
 from canvass.sources import files
@@ -57,24 +57,25 @@ class OutreachRun:
         """One of the run's stored tables."""
         return self._stages.setdefault(name, StoredTable(self.spark, f"{self.folder}/{name}"))
 
-    def take_sheets(self) -> None:
+    def take_sheets(self, strict: bool = False) -> None:
         """Use each sheet's newest export as a worklist of its own.
 
-        A sheet whose newest export is invalid goes to `rejected_sheets` and sends nothing. Every
-        other sheet sends under the id `<run id>/<sheet id>`, whatever the rest of them list.
+        A sheet whose newest export is invalid goes to `rejected_sheets` with the reason and sends
+        nothing; with `strict`, it stops the run until it is mended. Every other sheet sends under
+        the id `<run id>/<sheet id>`, whatever the rest of them list.
         """
-
-        def inspected() -> DataFrame:
-            newest = sheets.newest_per_sheet(self.tables.read("sheet_exports"))
-            return sheets.inspect_exports(newest)
-
-        def worklist() -> DataFrame:
-            entries = sheets.sheet_worklists(sheets.accepted(inspected()), ["sheet_id"])
-            run_id = F.concat(F.lit(f"{self.settings.run_id}/"), "sheet_id")
-            return mark_known(entries, self.tables).withColumn("run_id", run_id)
-
-        self.stage("rejected_sheets").write_once(lambda: sheets.rejected(inspected()))
-        self.stage("worklist").write_once(worklist)
+        if self.stage("worklist").exists():
+            return
+        newest = sheets.newest_per_sheet(self.tables.read("sheet_exports"))
+        inspected = files.checkpointed(sheets.inspect_exports(newest))
+        rejected = self.stage("rejected_sheets").replace(sheets.rejected(inspected))
+        if strict and (invalid := rejected.first()):
+            raise WorklistError(f"sheet {invalid.sheet_id}: {invalid.reason}")
+
+        entries = sheets.sheet_worklists(sheets.accepted(inspected), ["sheet_id"])
+        run_id = F.concat(F.lit(f"{self.settings.run_id}/"), "sheet_id")
+        worklist = mark_known(entries, self.tables).withColumn("run_id", run_id)
+        self.stage("worklist").replace(worklist)
 
     def take_worklist(self) -> None:
         """Use the table `worklist_rows`."""

@@ -37,17 +37,28 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def count_files(rows: DataFrame) -> int:
+    """How many files `rows` reads, without fetching each name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def _is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, folder)
+    return path.startswith(file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="canvass-"))
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current and (not configured or _is_inside(spark, current, configured)):
+        return current
+    if not configured and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="canvass-"))
     return context.getCheckpointDir()
 
 

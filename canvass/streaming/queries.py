@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from canvass.sources.files import count_files
 from canvass.sources.schemas import SCHEMAS
 from canvass.sources.store import StoredTable
 from canvass.sources.tables import Tables
@@ -43,7 +44,7 @@ def replay(tables: Tables, table: str, output: str, batches: int = 3) -> DataFra
         rows = tables.read(table)
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
         landing.replace_with(writer.parquet)
-    files_per_batch = min(len(landing.read().inputFiles()) // batches, _MAX_FILES_PER_BATCH)
+    files_per_batch = min(count_files(landing.read()) // batches, _MAX_FILES_PER_BATCH)
     return arriving(tables.spark, SCHEMAS[table], landing.folders()[0], files_per_batch or 1)
 
 

@@ -6,18 +6,15 @@ from collections import Counter
 import pytest
 
 from canvass.matching.allocation import allocate, stable_allocation
-from canvass.matching.shortlists import (
-    coapplicant_candidates,
-    cold_start_candidates,
-    recommender_option_ranking,
-)
+from canvass.matching.requests import recommender_option_ranking
+from canvass.matching.shortlists import coapplicant_candidates, cold_start_candidates
 from canvass.matching.similarity import (
     approx_duplicate_postings,
     job_families,
     similar_jobs_by_applicants,
 )
 from canvass.operators.components import component_roots
-from canvass.operators.overlaps import Threshold, overlapping_jobs
+from canvass.operators.overlaps import ApplicantGraph, Threshold
 from canvass.settings import RequestOptions
 from canvass.sources.schemas import SCHEMAS
 from canvass.statements import statement_of, with_terms
@@ -53,7 +50,7 @@ def test_people_who_apply_everywhere_do_not_pair_all_jobs(spark):
     pairs = spark.range(3_000).selectExpr(
         "string(id) AS job_global_id", "explode(array('B1', 'B2', 'B3', 'U' || id)) AS candidate_id"
     )
-    overlaps = overlapping_jobs(pairs, Threshold(2), rivals=11)
+    overlaps = ApplicantGraph(pairs).overlaps(Threshold(2), rivals=11)
     assert overlaps.where("job_global_id < other_job_id").count() <= 11 * 3_000
 
 

@@ -11,6 +11,7 @@ import pytest
 from canvass.operators.calls import Reply
 from canvass.operators.delivery import deliver
 from canvass.operators.recommender import ask_each
+from canvass.operators.worklist import WorklistError
 from canvass.plans.outreach import (
     open_run,
     outreach_run,
@@ -217,6 +218,16 @@ def test_stricter_settings(spark, example, output, switches, expected):
     assert (statuses["J2"], statuses["J4"]) == ("ok", "failed")
 
 
+def test_a_strict_run_stops_until_the_sheet_is_mended(spark, example, make_tables, output):
+    with pytest.raises(WorklistError, match="sheet broken: the header lacks global_id"):
+        open_run(spark, example, output, SETTINGS).take_sheets(strict=True)
+
+    mended = make_tables(**EXAMPLE | {"sheet_exports": EXAMPLE["sheet_exports"][:2]})
+    open_run(spark, mended, output, SETTINGS).take_sheets(strict=True)
+    assert stage(spark, output, "rejected_sheets", "sheet_id") == []
+    assert set(stage(spark, output, "worklist", "sheet_id")) == {("main",), ("broken",)}
+
+
 def test_restarted_score_run_keeps_its_outbox(spark, example, output):
     for _ in range(2):
         result = outreach_run_from_scores(spark, example, output, limit=2)
