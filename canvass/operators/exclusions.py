@@ -112,16 +112,15 @@ def excluded_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
 def excluded_sets(tables: Tables, jobs: DataFrame) -> DataFrame:
     """One row per job with `exclude_global_ids`, sorted; empty if the job excludes nobody.
 
-    Each task drops repeats before the one shuffle. A job's distinct ids must fit into a row, as
-    they must fit into its request; `in_pages` has no such limit.
+    Repeats are dropped by pair across the whole cluster first. So however many rows a job has, the
+    task that builds its array receives just the ids in it. These must fit into a row, as they must
+    fit into a request; `in_pages` has no such limit.
     """
     return (
-        own_exclusions(tables, jobs)
-        .select(*PAIR)
-        .unionByName(staff_pairs(tables, jobs))
+        excluded_pairs(tables, jobs)
         .unionByName(jobs.select(JOB), allowMissingColumns=True)
         .groupBy(JOB)
-        .agg(F.expr("sort_array(collect_set(candidate_id)) AS exclude_global_ids"))
+        .agg(F.expr("sort_array(collect_list(candidate_id)) AS exclude_global_ids"))
     )
 
 

@@ -26,6 +26,11 @@ def build_session(name: str = "canvass", settings: Mapping[str, str] | None = No
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

@@ -6,6 +6,8 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canvass.session import is_local
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if current and (not configured or _is_inside(spark, current, configured)):
         return current
-    if not configured and context.master.partition("[")[0] != "local":
+    if not configured and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="canvass-"))
     return context.getCheckpointDir()

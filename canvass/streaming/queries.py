@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from canvass.session import is_local
 from canvass.sources.files import count_files
 from canvass.sources.schemas import SCHEMAS
 from canvass.sources.store import StoredTable
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _MAX_FILES_PER_BATCH = 1_000
@@ -51,9 +53,13 @@ def replay(tables: Tables, table: str, output: str, batches: int = 3) -> DataFra
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, while a query copies the session."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,6 +14,7 @@ from canvass.plans.exclusions import exclusion_sets, exclusion_store_refresh, si
 from canvass.plans.history import replay_run
 from canvass.plans.warehouse import open_snapshot, purge_deleted_users, warehouse_snapshot_load
 from canvass.plans.worklists import worklist_latest, worklist_upsert
+from canvass.sources import files
 from canvass.sources.exports import read_export_files
 from canvass.sources.history import History
 from canvass.sources.schemas import SCHEMAS, SchemaError
@@ -74,6 +76,25 @@ def test_saved_export_files_become_a_table(spark, tmp_path):
     assert as_tuples(exports) == [("sales team", at("2024-05-06"), path.read_text())]
 
 
+def test_intermediate_results_follow_the_sessions_checkpoint_setting(spark, tmp_path):
+    session, before = spark.newSession(), files.shared_folder(spark)
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    saved = files.checkpointed(session.range(3)), files.written(session.range(3))
+    assert [rows.count() for rows in saved] == [3, 3]
+    (application,) = tmp_path.iterdir()
+    assert sorted(path.name.split("-")[0] for path in application.iterdir()) == ["canvass", "rdd"]
+    spark.sparkContext.setCheckpointDir(before)
+
+
+def test_a_cluster_gets_no_temporary_folder():
+    session = Mock()
+    session.sparkContext.master = "yarn"
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        files.shared_folder(session)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     table = StoredTable(spark, output)
     before = table.replace(spark.range(2))
