@@ -17,6 +17,7 @@ from canvass.settings import (
     GAP_SECONDS,
     LIMIT,
     NATIONALITIES,
+    WAVE_SIZE,
     RequestOptions,
     RunSettings,
     run_id_for,
@@ -59,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--nationalities", nargs="+", default=NATIONALITIES)
     run.add_argument("--gap-seconds", type=float, default=GAP_SECONDS)
     run.add_argument("--lanes", type=int, default=1, help="tasks that share the live sending")
-    run.add_argument("--wave-size", type=int, default=100, help="live sends between two saves")
+    run.add_argument("--wave-size", type=int, default=WAVE_SIZE, help="live sends between saves")
     run.add_argument("--strict", action="store_true", help="stop if any sheet is invalid")
     run.add_argument("--dedupe", action="store_true", help="send once to somebody listed twice")
     run.add_argument("--enforce-exclusions", action="store_true", help="recheck the responses")
@@ -72,7 +73,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     stores = "output" in inspect.signature(job).parameters
     result = job(spark, args.input, output=args.output) if stores else job(spark, args.input)
     table = StoredTable(spark, f"{args.output}/results/{args.name}")
-    print(f"{table.replace(result).count()} rows in {table.folders()[0]}")
+    print(f"{table.replace(result).count()} rows in {table.last_full()}")
 
 
 def _open_run(spark: SparkSession, args: argparse.Namespace) -> OutreachRun:

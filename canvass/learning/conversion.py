@@ -143,10 +143,8 @@ def learned_apply_propensity(
 
 def calibrate(scores: DataFrame, output: str) -> DataFrame:
     """Add to rows with a `score` the `probability` that the curve saved in `output` gives it."""
-    saved = StoredTable(scores.sparkSession, f"{output}/calibration_curve").folders()
-    if not saved:
-        raise FileNotFoundError(f"no calibration curve has been saved in {output}")
-    return IsotonicRegressionModel.load(saved[0]).transform(scores)
+    saved = StoredTable(scores.sparkSession, f"{output}/calibration_curve").last_full()
+    return IsotonicRegressionModel.load(saved).transform(scores)
 
 
 def learned_score_calibration(

@@ -21,11 +21,15 @@ from canvass.operators.pools import draw_from_pools
 from canvass.operators.selection import best_per_job
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs, of_jobs
-from canvass.session import concurrently
 from canvass.settings import LIMIT
 from canvass.sources.files import checkpointed, output_folder, written
-from canvass.sources.store import StoredTable
-from canvass.sources.tables import Inputs, Tables, open_tables
+from canvass.sources.store import StoredBundle, StoredTable
+from canvass.sources.tables import Inputs, open_tables
+
+MODEL_TABLES = {
+    "weights": "job_global_id string, other_job_id string, weight double",
+    "priors": "candidate_id string, prior double",
+}
 
 NEIGHBOURS = 30
 # An overlap below this says more about the other job's size than about its kind.
@@ -35,46 +39,38 @@ SMOOTHING = 20
 PRIOR_SCALE = 1e-6
 
 
-class NeighbourModel:
-    """The saved model: the tables `weights` and `priors` in one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.weights = StoredTable(spark, f"{path}/weights")
-        self.priors = StoredTable(spark, f"{path}/priors")
-
-    def fit(self, pairs: DataFrame, jobs: DataFrame) -> None:
-        """Learn and save the neighbours of `jobs` from distinct (job, applicant) pairs."""
-        nearest = ApplicantGraph(pairs).nearest(NEIGHBOURS, MIN_OVERLAP, jobs)
-        weights = nearest.selectExpr(JOB, OTHER, f"n_shared / (other_size + {SMOOTHING}) AS weight")
-        priors = pairs.groupBy(CANDIDATE).agg(F.expr(f"{PRIOR_SCALE}D * log1p(count(*)) AS prior"))
-        concurrently(
-            pairs.sparkSession,
-            lambda: self.weights.replace(weights),
-            lambda: self.priors.replace(priors),
-        )
-
-    def contenders(
-        self, pairs: DataFrame, jobs: DataFrame, barred: DataFrame, tables: Tables, limit: int
-    ) -> DataFrame:
-        """The `score` and `prior` of everybody who can be among a job's best `limit` by either.
-
-        Those are the applicants of its neighbours and the most active people, less `barred` pairs
-        and staff. Anybody else scores their prior alone, and so less than all of the latter.
-        """
-        priors = without_staff(self.priors.read(), tables)
-        everybody = ("*", "true AS pool")
-        active = draw_from_pools(
-            jobs.selectExpr(*everybody), priors.selectExpr(*everybody), barred, limit, "prior"
-        )
-        voters = skew_join(pairs.withColumnRenamed(JOB, OTHER), priors, CANDIDATE)
-        return (
-            skew_join(self.weights.read(), voters, OTHER)
-            .select(*PAIR, "prior", "weight")
-            .unionByName(active.selectExpr(*PAIR, "prior", "0D AS weight"))
-            .groupBy(*PAIR)
-            .agg(F.expr("sum(weight) + max(prior) AS score"), F.expr("max(prior) AS prior"))
-            .join(barred, PAIR, "left_anti")
-        )
+def fit(pairs: DataFrame, jobs: DataFrame, model: StoredBundle) -> None:
+    """Learn and save the neighbours of `jobs` from distinct (job, applicant) pairs."""
+    nearest = ApplicantGraph(pairs).nearest(NEIGHBOURS, MIN_OVERLAP, jobs)
+    model.replace(
+        weights=nearest.selectExpr(JOB, OTHER, f"n_shared / (other_size + {SMOOTHING}) AS weight"),
+        priors=pairs.groupBy(CANDIDATE).agg(F.expr(f"{PRIOR_SCALE}D * log1p(count(*)) AS prior")),
+    )
+
+
+def score_contenders(
+    model: StoredBundle, pairs: DataFrame, jobs: DataFrame, barred: DataFrame, limit: int
+) -> DataFrame:
+    """The `score` and `prior` of everybody in `pairs` who can be among a job's best by either.
+
+    Those are the applicants of its neighbours and the `limit` most active people, less `barred`
+    pairs. Anybody else scores their prior alone, and so less than all of the latter.
+    """
+    saved = model.read(MODEL_TABLES)
+    priors = saved["priors"].join(pairs.select(CANDIDATE).distinct(), CANDIDATE, "left_semi")
+    everybody = ("*", "true AS pool")
+    active = draw_from_pools(
+        jobs.selectExpr(*everybody), priors.selectExpr(*everybody), barred, limit, "prior"
+    )
+    voters = skew_join(pairs.withColumnRenamed(JOB, OTHER), priors, CANDIDATE)
+    return (
+        skew_join(saved["weights"], voters, OTHER)
+        .select(*PAIR, "prior", "weight")
+        .unionByName(active.selectExpr(*PAIR, "prior", "0D AS weight"))
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(weight) + max(prior) AS score"), F.expr("max(prior) AS prior"))
+        .join(barred, PAIR, "left_anti")
+    )
 
 
 def _hits(shortlists: DataFrame, held_out: DataFrame, ranking: str) -> DataFrame:
@@ -100,13 +96,14 @@ def learned_candidate_ranking(
     is_early = F.col("applied_at") < utc_midnight(train_before)
     training, held_out = firsts.where(is_early).select(*PAIR), firsts.where(~is_early).select(*PAIR)
     jobs = checkpointed(listed_jobs(tables).join(training.select(JOB).distinct(), JOB, "left_semi"))
-    NeighbourModel(spark, f"{output}/ranking_model").fit(training, jobs)
+    model = StoredBundle(spark, f"{output}/ranking_model")
+    fit(training, jobs, model)
 
     contacted = recommendations(tables, "recommend_at")
     contacted = contacted.where(F.col("recommend_at") < F.lit(train_before)).select(*PAIR)
     barred = checkpointed(of_jobs(training.unionByName(contacted), jobs).distinct())
-    model = NeighbourModel(spark, f"{output}/ranking_model")
-    contenders = checkpointed(model.contenders(training, jobs, barred, tables, limit))
+    outsiders = without_staff(training, tables)
+    contenders = checkpointed(score_contenders(model, outsiders, jobs, barred, limit))
 
     best = best_per_job(contenders, limit)
     shortlists = checkpointed(best.select(JOB, "pos", CANDIDATE, "score"))

@@ -7,6 +7,7 @@ so never give a real run the output folder of a rehearsal.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -23,6 +24,7 @@ from canvass.settings import (
     NATIONALITIES,
     PENDING_DATE,
     PENDING_RUN,
+    WAVE_SIZE,
     RequestOptions,
     RunSettings,
     run_id_for,
@@ -149,10 +151,11 @@ def live_paced_outreach(
     """Run the pending worklist for real, keeping the gap between sends across all `lanes`.
 
     Use `endpoints.live_recommender` and `Endpoint.notify` to reach the services over HTTP. A paced
-    run lasts long, so set `settings.wave_size`: a restart then records whatever has a receipt and
+    run lasts long, so it always goes in waves: a restart records whatever has a receipt and
     repeats at most one wave, under the same keys. Returns the receipts.
     """
     pace = Pace(settings.gap_seconds, clock=clock)
+    settings = replace(settings, wave_size=settings.wave_size or WAVE_SIZE)
     run = open_run(spark, inputs, output, settings)
     run.take_worklist()
     run.ask(recommender)

@@ -1,9 +1,8 @@
 """Jobs that copy whole tables: a snapshot for runs to read, and the purge of deleted accounts."""
 
-import uuid
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE
@@ -11,7 +10,7 @@ from canvass.operators.exclusions import user_ids
 from canvass.session import concurrently
 from canvass.sources.files import output_folder
 from canvass.sources.schemas import SCHEMAS
-from canvass.sources.store import StoredTable
+from canvass.sources.store import StoredBundle, StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
 
 # The warehouse tables, with the columns without which a row can exclude nobody.
@@ -27,20 +26,19 @@ _NEEDED = {
 _PURGED = {"rec_history": "n_history", "receipts": "n_receipts", "scores": "n_scores"}
 
 
-def _copy(tables: Tables, table: str, folder: str) -> None:
+def _sorted_out(tables: Tables, table: str) -> DataFrameWriter:
     defects = " ".join(f"WHEN {name} IS NULL THEN '{name} is null'" for name in _NEEDED[table])
     judged = tables.read(table).selectExpr("*", f"CASE {defects} END AS reason")
-    sorted_out = judged.selectExpr("*", "nvl2(reason, 'rejected', 'stored') AS verdict")
-    sorted_out.write.partitionBy("verdict").parquet(f"{folder}/{table}")
+    verdict = "nvl2(reason, 'rejected', 'stored') AS verdict"
+    return judged.selectExpr("*", verdict).write.partitionBy("verdict")
 
 
-def _read_copy(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    schema = f"{SCHEMAS[table]}, reason string, verdict string"
-    return spark.read.schema(schema).parquet(f"{folder}/{table}")
+def _snapshot_rows(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    schemas = {table: f"{SCHEMAS[table]}, reason string, verdict string" for table in _NEEDED}
+    return StoredBundle(spark, f"{output}/snapshot").read(schemas)
 
 
-def _count_copy(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    rows = _read_copy(spark, folder, table)
+def _count_rows(table: str, rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*rows.columns)
         .count()
@@ -60,24 +58,21 @@ def warehouse_snapshot_load(
     """Copy the five warehouse tables into a snapshot, and return its row counts.
 
     Each source is read once; rows that can exclude nobody land in the partition
-    `verdict=rejected` with their reason. The manifest is written last, so `open_snapshot` moves
-    from one complete snapshot to the next and never sees a mixture.
+    `verdict=rejected` with their reason. The snapshot replaces an earlier one only when all five
+    tables are written, so `open_snapshot` never sees a mixture.
     """
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
-    snapshot_id = uuid.uuid4().hex
-    folder = f"{output}/snapshots/{snapshot_id}"
-    concurrently(spark, *(partial(_copy, tables, table, folder) for table in _NEEDED))
-    counts = reduce(DataFrame.unionByName, (_count_copy(spark, folder, table) for table in _NEEDED))
-    manifest = counts.withColumn("snapshot_id", F.lit(snapshot_id))
-    return StoredTable(spark, f"{output}/manifest").replace(manifest).drop("snapshot_id")
+    copies = {table: _sorted_out(tables, table) for table in _NEEDED}
+    StoredBundle(spark, f"{output}/snapshot").replace(**copies)
+    counts = (_count_rows(table, rows) for table, rows in _snapshot_rows(spark, output).items())
+    return reduce(DataFrame.unionByName, counts)
 
 
 def open_snapshot(spark: SparkSession, output: str, others: Inputs | None = None) -> Tables:
     """The warehouse tables as of the latest snapshot, together with the remaining `others`."""
-    snapshot_id = StoredTable(spark, f"{output}/manifest").read().first().snapshot_id
-    folder = f"{output}/snapshots/{snapshot_id}"
-    copies = {name: _read_copy(spark, folder, name).where("verdict = 'stored'") for name in _NEEDED}
-    return open_tables(spark, others or Tables(spark)).replacing(**copies)
+    copies = _snapshot_rows(spark, output)
+    stored = {table: rows.where("verdict = 'stored'") for table, rows in copies.items()}
+    return open_tables(spark, others or Tables(spark)).replacing(**stored)
 
 
 def purge_deleted_users(

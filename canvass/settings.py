@@ -9,6 +9,9 @@ NATIONALITIES = ("Malaysian", "")
 GAP_SECONDS = 10
 SENDING_STARTS = time(9, tzinfo=UTC)
 
+# Sends between two saves of a paced run: about a quarter of an hour at the usual gap.
+WAVE_SIZE = 100
+
 # Ids per row, where a job's list is handed out in pages.
 PAGE_SIZE = 500
 

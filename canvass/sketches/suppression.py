@@ -16,12 +16,17 @@ from canvass.operators.exclusions import own_exclusions, staff_ids
 from canvass.operators.selection import eligible_scores, highest_per_pair
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs, of_jobs
-from canvass.session import concurrently
 from canvass.settings import NATIONALITIES
-from canvass.sources.files import checkpointed, output_folder
-from canvass.sources.store import StoredTable
+from canvass.sources.files import output_folder, written
+from canvass.sources.store import StoredBundle
 from canvass.sources.tables import Inputs, Tables, open_tables
 
+FILTER_TABLES = {
+    "sizes": "job_global_id string, n_words bigint",
+    "words": "job_global_id string, word_no bigint, bits bigint",
+    "staff": "fingerprint bigint",
+}
+
 _IDS_PER_WORD = 3
 _BITS_PER_ID = 6
 
@@ -35,37 +40,26 @@ _MASK = " | ".join(f"shiftleft(1L, int((digest >> {6 * bit}) & 63))" for bit in
 _FINGERPRINT = "xxhash64(candidate_id) AS fingerprint"
 
 
-class ExclusionFilters:
-    """The stored filters: the tables `sizes`, `words` and `staff` in one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.sizes = StoredTable(spark, f"{path}/sizes")
-        self.words = StoredTable(spark, f"{path}/words")
-        self.staff = StoredTable(spark, f"{path}/staff")
+def build_filters(tables: Tables, jobs: DataFrame, filters: StoredBundle) -> None:
+    """Store a summary of whom `jobs` exclude."""
+    digests = written(own_exclusions(tables, jobs).selectExpr(JOB, _DIGEST).distinct())
+    sizes = digests.groupBy(JOB).agg(F.expr(f"ceil(count(*) / {_IDS_PER_WORD}) AS n_words"))
+    words = (
+        skew_join(digests, sizes, JOB)
+        .groupBy(JOB, F.expr(_WORD_NO))
+        .agg(F.expr(f"bit_or({_MASK}) AS bits"))
+    )
+    filters.replace(sizes=sizes, words=words, staff=staff_ids(tables).selectExpr(_FINGERPRINT))
 
-    def build(self, tables: Tables, jobs: DataFrame) -> None:
-        """Summarise whom `jobs` exclude. Do not screen until this has finished."""
-        digests = checkpointed(own_exclusions(tables, jobs).selectExpr(JOB, _DIGEST).distinct())
-        sizes = digests.groupBy(JOB).agg(F.expr(f"ceil(count(*) / {_IDS_PER_WORD}) AS n_words"))
-        words = (
-            skew_join(digests, sizes, JOB)
-            .groupBy(JOB, F.expr(_WORD_NO))
-            .agg(F.expr(f"bit_or({_MASK}) AS bits"))
-        )
-        concurrently(
-            tables.spark,
-            lambda: self.sizes.replace(sizes),
-            lambda: self.words.replace(words),
-            lambda: self.staff.replace(staff_ids(tables).selectExpr(_FINGERPRINT)),
-        )
 
-    def screen(self, rows: DataFrame) -> DataFrame:
-        """The (job, candidate) rows of summarised jobs that are certainly not excluded."""
-        hashed = rows.selectExpr("*", _DIGEST, _FINGERPRINT)
-        outsiders = hashed.join(self.staff.read(), "fingerprint", "left_anti")
-        located = skew_join(outsiders, self.sizes.read(), JOB, "left").selectExpr("*", _WORD_NO)
-        probed = skew_join(located, self.words.read(), [JOB, "word_no"], "left")
-        return probed.where(f"(({_MASK}) & ~nvl(bits, 0)) != 0").select(*rows.columns)
+def screen(rows: DataFrame, filters: StoredBundle) -> DataFrame:
+    """The (job, candidate) rows of summarised jobs that are certainly not excluded."""
+    stored = filters.read(FILTER_TABLES)
+    hashed = rows.selectExpr("*", _DIGEST, _FINGERPRINT)
+    outsiders = hashed.join(stored["staff"], "fingerprint", "left_anti")
+    located = skew_join(outsiders, stored["sizes"], JOB, "left").selectExpr("*", _WORD_NO)
+    probed = skew_join(located, stored["words"], [JOB, "word_no"], "left")
+    return probed.where(f"(({_MASK}) & ~nvl(bits, 0)) != 0").select(*rows.columns)
 
 
 def approx_suppression(
@@ -77,7 +71,7 @@ def approx_suppression(
     """Store filters for the listed jobs, and screen their eligible scores with those alone."""
     tables = open_tables(spark, inputs)
     jobs = listed_jobs(tables)
-    filters = ExclusionFilters(spark, f"{output_folder(spark, output)}/exclusion_filters")
-    filters.build(tables, jobs)
+    filters = StoredBundle(spark, f"{output_folder(spark, output)}/exclusion_filters")
+    build_filters(tables, jobs, filters)
     scores = of_jobs(eligible_scores(tables.read("scores"), nationalities), jobs)
-    return highest_per_pair(filters.screen(scores))
+    return highest_per_pair(screen(scores, filters))

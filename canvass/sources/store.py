@@ -5,18 +5,23 @@ is overwritten or deleted, so a job can read a table while it writes the next st
 has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canvass.operators.skew import skew_join
+from canvass.session import concurrently
 from canvass.sources import files
 
 # Subfolder suffixes: a full write holds the whole table, a part adds to what came before it.
 _FULL, _PART = "full", "part"
 
+# JSON is read whole or not at all: no nulls for damaged lines, and no limit on a string's length.
+_READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+
 
 class StoredTable:
     """A table that is replaced as a whole or appended to."""
@@ -30,7 +35,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path
-        self._schema = schema
+        self._declared = self._schema = schema
         self._format = file_format
 
     def exists(self) -> bool:
@@ -47,6 +52,12 @@ class StoredTable:
                     break
         return current
 
+    def last_full(self) -> str:
+        """The subfolder in which the table was last replaced."""
+        if not (folders := self.folders()):
+            raise FileNotFoundError(f"no complete write at {self.path}")
+        return folders[0]
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         return self.load(self.folders())
@@ -54,8 +65,8 @@ class StoredTable:
     def load(self, folders: list[str]) -> DataFrame:
         """The rows in some of the table's subfolders."""
         if not folders:
-            raise FileNotFoundError(f"no complete write of a table at {self.path}")
-        return self.spark.read.load(folders, self._format, self._schema)
+            raise FileNotFoundError(f"no complete write at {self.path}")
+        return self.spark.read.load(folders, self._format, self._schema, **_READ_OPTIONS)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -88,7 +99,35 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(self._next_folder(kind), self._format)
-        self._schema = rows.schema
+        if kind == _FULL or self._schema is None:
+            self._schema = self._declared or rows.schema
+
+
+class StoredBundle:
+    """Several tables that only make sense together, and so are replaced in one step."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._writes = StoredTable(spark, path)
+
+    def replace(self, **tables: DataFrame | DataFrameWriter) -> None:
+        """Write all of `tables` side by side. Give a writer to choose a table's layout."""
+
+        def save(folder: str) -> None:
+            writes = [
+                partial(getattr(table, "write", table).parquet, f"{folder}/{name}")
+                for name, table in tables.items()
+            ]
+            concurrently(self._writes.spark, *writes)
+
+        self._writes.replace_with(save)
+
+    def read(self, schemas: Mapping[str, str]) -> dict[str, DataFrame]:
+        """The tables named in `schemas`, all from the last complete write."""
+        spark, folder = self._writes.spark, self._writes.last_full()
+        return {
+            name: spark.read.load(f"{folder}/{name}", "parquet", schema)
+            for name, schema in schemas.items()
+        }
 
 
 class KeyedTable:

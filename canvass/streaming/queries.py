@@ -47,7 +47,7 @@ def replay(tables: Tables, table: str, output: str, batches: int = 3) -> DataFra
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
         landing.replace_with(writer.parquet)
     files_per_batch = min(count_files(landing.read()) // batches, _MAX_FILES_PER_BATCH)
-    return arriving(tables.spark, SCHEMAS[table], landing.folders()[0], files_per_batch or 1)
+    return arriving(tables.spark, SCHEMAS[table], landing.last_full(), files_per_batch or 1)
 
 
 @contextmanager

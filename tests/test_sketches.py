@@ -16,7 +16,7 @@ from canvass.sketches.counts import (
     approx_score_quantiles,
     reach_between,
 )
-from canvass.sketches.suppression import ExclusionFilters, approx_suppression
+from canvass.sketches.suppression import FILTER_TABLES, approx_suppression
 from canvass.sources.store import StoredTable
 from canvass.sources.tables import Tables
 from canvass.statements import statement_of
@@ -106,5 +106,9 @@ def test_filters_stop_every_excluded_pair_and_few_others(spark, folder, output):
     assert len(set(passed)) == len(passed)
     assert set(passed) <= allowed
     assert len(allowed) - len(passed) <= max(5, math.floor(0.01 * len(allowed)))
-    words = ExclusionFilters(spark, f"{output}/exclusion_filters").words.read()
-    assert words.columns == ["job_global_id", "word_no", "bits"]
+    stored = StoredTable(spark, f"{output}/exclusion_filters").last_full()
+    assert [spark.read.parquet(f"{stored}/{name}").columns for name in FILTER_TABLES] == [
+        ["job_global_id", "n_words"],
+        ["job_global_id", "word_no", "bits"],
+        ["fingerprint"],
+    ]
