@@ -19,17 +19,17 @@ from canvass.operators.selection import (
 )
 from canvass.operators.worklist import listed_jobs, of_jobs
 from canvass.settings import RequestOptions
-from canvass.sources.files import checkpointed
+from canvass.sources.files import checkpointed, written
 from canvass.sources.tables import Inputs, Location, Tables, open_tables
 
 
 def _borrowed(tables: Tables, jobs: DataFrame, options: RequestOptions, k: int) -> DataFrame:
     """The best people whom `jobs` may contact among those scored for their `k` nearest jobs."""
     nearest = ApplicantGraph(applicants(tables)).nearest(k, jobs=jobs)
-    members = checkpointed(nearest.selectExpr(JOB, f"{OTHER} AS pool", "similarity"))
+    members = written(nearest.selectExpr(JOB, f"{OTHER} AS pool", "similarity"))
     donors = members.selectExpr(f"pool AS {JOB}").distinct()
-    scores = of_jobs(eligible_scores(tables.read("scores"), options.nationality), donors)
-    pools = highest_per_pair(without_staff(scores, tables)).withColumnRenamed(JOB, "pool")
+    scores = highest_per_pair(eligible_scores(tables.read("scores"), options.nationality))
+    pools = without_staff(of_jobs(scores, donors), tables).withColumnRenamed(JOB, "pool")
     barred = own_exclusions(tables, jobs).select(*PAIR).distinct()
     drawn = draw_from_pools(members, pools, barred, options.limit, "score")
     return drawn.selectExpr(*PAIR, "score * similarity AS score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.text import loose_title
-from canvass.operators.exclusions import applicants, drop_excluded, recommendations, without_staff
+from canvass.operators.exclusions import applicants, drop_excluded, recommended, without_staff
 from canvass.operators.overlaps import OTHER, ApplicantGraph, Threshold
 from canvass.operators.pools import draw_from_pools
 from canvass.operators.selection import best_per_job
@@ -76,7 +76,7 @@ def coapplicant_candidates(spark: SparkSession, inputs: Inputs, limit: int = LIM
         *PAIR, "added + nvl(support, 0) AS support"
     )
 
-    own = of_jobs(graph.pairs.unionByName(recommendations(tables)), members)
+    own = of_jobs(graph.pairs.unionByName(recommended(tables)), members)
     drawn = draw_from_pools(pooled, pools, of_jobs(own, pooled).distinct(), limit, "support")
     offered = raised.unionByName(drawn.drop("pool"))
     return _best_supported(drop_excluded(offered, tables, own, support="max(support)"), limit)
@@ -104,6 +104,6 @@ def cold_start_candidates(spark: SparkSession, inputs: Inputs, limit: int = LIMI
     donors = skew_join(titles, members.select("pool").distinct(), "pool", "left_semi")
     donated = skew_join(pairs, donors, JOB)
     pools = donated.groupBy("pool", CANDIDATE).agg(F.expr("count(*) AS support"))
-    barred = recommendations(tables, jobs=members).distinct()
+    barred = recommended(tables, members)
     drawn = draw_from_pools(members, without_staff(pools, tables), barred, limit, "support")
     return _best_supported(drawn, limit)

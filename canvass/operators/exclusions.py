@@ -1,7 +1,7 @@
 """Who must not be recommended for a job: its applicants, its history candidates and all staff.
 
 Functions that take `jobs`, a table of distinct job ids, narrow the applications and the history to
-those jobs before anything is aggregated. Exclusions are kept as (job, candidate) rows, which spread
+those jobs before the two are combined. Exclusions are kept as (job, candidate) rows, which spread
 evenly however popular a job is. They become one array per job only to fill a request.
 """
 
@@ -22,14 +22,16 @@ STAFF_PAGE = 50_000
 
 
 def applications(tables: Tables, *times: str, jobs: DataFrame | None = None) -> DataFrame:
-    """Applications by global ids, with the named time columns. Repeats stay.
+    """Applications by global ids, with the named time columns. A pair may still repeat.
 
     An application whose job or user is missing, or has no global id, excludes nobody and drops out.
+    Exact copies go before the joins, except in a stream, where that would take state.
     """
+    rows = tables.read("job_applications", "job_id", "user_id", *times)
     postings = tables.read("jobs", "id", "global_id").where("global_id IS NOT NULL")
     accounts = tables.read("users", "id", "global_id").where("global_id IS NOT NULL")
     return (
-        tables.read("job_applications", "job_id", "user_id", *times)
+        (rows if rows.isStreaming else rows.distinct())
         .join(of_jobs(postings.toDF("job_id", JOB), jobs), "job_id")
         .join(accounts.toDF("user_id", CANDIDATE), "user_id")
         .select(*PAIR, *times)
@@ -41,10 +43,15 @@ def applicants(tables: Tables) -> DataFrame:
     return applications(tables).distinct()
 
 
-def recommendations(tables: Tables, *dates: str, jobs: DataFrame | None = None) -> DataFrame:
+def recommendations(tables: Tables, *dates: str) -> DataFrame:
     """History rows that name a candidate, with `recommend_at` if asked for. Repeats stay."""
     history = tables.read("rec_history", "job_id", CANDIDATE, *dates)
-    return of_jobs(history.where("candidate_id IS NOT NULL").toDF(*PAIR, *dates), jobs)
+    return history.where("candidate_id IS NOT NULL").toDF(*PAIR, *dates)
+
+
+def recommended(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
+    """The distinct pairs of a job and somebody who was recommended for it."""
+    return of_jobs(recommendations(tables).distinct(), jobs)
 
 
 def staff_ids(tables: Tables) -> DataFrame:
@@ -89,11 +96,10 @@ def staff_pairs(tables: Tables, jobs: DataFrame, page_size: int = STAFF_PAGE) ->
 
 
 def own_exclusions(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
-    """A row per application and history row, flagged `applied` or `recommended`. Repeats stay."""
+    """Applicants and history candidates, flagged `applied` or `recommended`. A pair may repeat."""
     applied = applications(tables, jobs=jobs)
-    recommended = recommendations(tables, jobs=jobs)
     return applied.selectExpr("*", "true AS applied", "false AS recommended").unionByName(
-        recommended.selectExpr("*", "false AS applied", "true AS recommended")
+        recommended(tables, jobs).selectExpr("*", "false AS applied", "true AS recommended")
     )
 
 
@@ -145,9 +151,8 @@ def drop_excluded(rows: DataFrame, tables: Tables, own: DataFrame, **merged: str
     `merged` maps output columns to the SQL aggregates that merge a repeated pair. Merging and
     excluding share one aggregation by pair, so copies on either side collapse before the shuffle.
     """
-    return (
-        without_staff(rows, tables)
-        .unionByName(own.selectExpr(*PAIR, "true AS barred"), allowMissingColumns=True)
+    allowed = (
+        rows.unionByName(own.selectExpr(*PAIR, "true AS barred"), allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
             F.expr("any(barred) AS barred"),
@@ -156,3 +161,4 @@ def drop_excluded(rows: DataFrame, tables: Tables, own: DataFrame, **merged: str
         .where("barred IS NULL")
         .drop("barred")
     )
+    return without_staff(allowed, tables)

@@ -1,6 +1,7 @@
 """Choosing candidates from a score table: filter first, then rank."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.operators.exclusions import drop_excluded, own_exclusions
 from canvass.operators.ordered import top_k
-from canvass.operators.worklist import of_jobs
+from canvass.operators.worklist import merged_of_jobs
 from canvass.settings import LIMIT, NATIONALITIES
 from canvass.sources.tables import Tables
 
@@ -45,8 +46,10 @@ def contactable(
     tables: Tables, jobs: DataFrame | None, nationalities: Sequence[str] = NATIONALITIES
 ) -> DataFrame:
     """The eligible pairs of `jobs` that are not excluded, each with its highest eligible score."""
-    scores = of_jobs(eligible_scores(tables.read("scores"), nationalities), jobs)
-    return drop_excluded(scores, tables, own_exclusions(tables, jobs), score="max(score)")
+    scores = eligible_scores(tables.read("scores"), nationalities)
+    own = own_exclusions(tables, jobs)
+    suppress = partial(drop_excluded, tables=tables, own=own, score="max(score)")
+    return merged_of_jobs(scores, jobs, suppress)
 
 
 def best_first(by: str = "score") -> list[Column | str]:

@@ -17,6 +17,8 @@ def skew_join(
     shuffle and no later step relies on the join's partitioning, which rules out the common case
     of a lookup that was just aggregated by the same key. Joining on the key's hash as well as on
     the key gives the join shuffles of its own, so that both conditions always hold.
+
+    Merge exact copies in `rows` first: they compress so well that their partition looks small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = f"hash({', '.join(keys)}) AS _route"
@@ -24,6 +26,13 @@ def skew_join(
     return joined.drop("_route")
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind `rows`, will broadcast them."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out rows that come from fewer files than there are cores, ahead of costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,12 +1,12 @@
 """The worklist: which jobs a run handles, in which order, and in whose name."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import JOB
-from canvass.operators.skew import skew_join
+from canvass.operators.skew import skew_join, will_broadcast
 from canvass.sources.tables import Tables
 
 
@@ -41,35 +41,41 @@ def latest_per_job(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def _global_ids(tables: Tables, table: str) -> DataFrame:
-    return tables.read(table, "global_id").where("global_id IS NOT NULL").toDF(JOB)
+    return tables.read(table, "global_id").where("global_id IS NOT NULL").toDF(JOB).distinct()
 
 
 def all_jobs(tables: Tables) -> DataFrame:
     """Every job's global id, once even if reposts share it."""
-    return _global_ids(tables, "jobs").distinct()
+    return _global_ids(tables, "jobs")
 
 
 def listed_jobs(tables: Tables) -> DataFrame:
-    """The distinct global ids that are on the pending worklist and name a job.
-
-    This is one aggregation rather than a join, so a plan that uses it often shuffles it once.
-    """
-    return (
-        _global_ids(tables, "worklist_rows")
-        .selectExpr("*", "true AS is_listed")
-        .union(_global_ids(tables, "jobs").selectExpr("*", "false"))
-        .groupBy(JOB)
-        .agg(F.expr("min(is_listed) != max(is_listed) AS in_both"))
-        .where("in_both")
-        .drop("in_both")
-    )
+    """The distinct global ids that are on the pending worklist and name a job."""
+    return _global_ids(tables, "worklist_rows").join(all_jobs(tables), JOB, "left_semi")
 
 
 def of_jobs(rows: DataFrame, jobs: DataFrame | None) -> DataFrame:
-    """The rows that belong to one of `jobs`; all rows if that is None."""
+    """The rows that belong to one of `jobs`; all rows if that is None.
+
+    Apply this after merging copies. If `jobs` is small, Spark moves the filter below a plain
+    aggregation by itself; for any other way of merging there is `merged_of_jobs`.
+    """
     return rows if jobs is None else skew_join(rows, jobs.select(JOB), JOB, "left_semi")
 
 
+def merged_of_jobs(
+    rows: DataFrame, jobs: DataFrame | None, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep the rows of `jobs` and `merge` their copies, in whichever order shuffles less.
+
+    A short list of jobs filters the scan. A long one takes a shuffle by job, before which the
+    copies have to be gone.
+    """
+    if jobs is None or will_broadcast(jobs.select(JOB)):
+        return merge(of_jobs(rows, jobs))
+    return of_jobs(merge(rows), jobs)
+
+
 def mark_known(worklist: DataFrame, tables: Tables) -> DataFrame:
     """Add `known`, which is false for the entries that a run skips because no such job exists."""
     found = skew_join(worklist, all_jobs(tables).selectExpr("*", "true AS known"), JOB, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.columns import CANDIDATE, JOB, PAIR, ROUTING
 from canvass.functions.statuses import ACCEPTED
 from canvass.operators.delivery import Webhook, outcomes
-from canvass.operators.exclusions import applications, recommendations, without_staff
+from canvass.operators.exclusions import applications, recommended, without_staff
 from canvass.operators.history import sends
 from canvass.operators.outbox import attach_routing, build_outbox, notifications
 from canvass.operators.responses import parse_responses, usable_lists
@@ -105,7 +105,7 @@ def redelivery_queue(spark: SparkSession, inputs: Inputs, output: str | None = N
     )
     accepted = tables.read("receipts").where(ACCEPTED).select(*PAIR)
     settled = accepted.unionByName(applications(tables)).distinct()
-    recorded = recommendations(tables).distinct().selectExpr("*", "true AS in_history")
+    recorded = recommended(tables).selectExpr("*", "true AS in_history")
     unsettled = failing.join(settled, PAIR, "left_anti").join(recorded, PAIR, "left")
     queue = without_staff(unsettled, tables).selectExpr(
         *PAIR,

@@ -11,7 +11,7 @@ from canvass.operators.exclusions import (
     applications,
     excluded_sets,
     in_pages,
-    recommendations,
+    recommended,
 )
 from canvass.operators.history import recorded_sends
 from canvass.operators.outbox import attach_routing, notifications
@@ -40,7 +40,7 @@ def known_jobs(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def resolved_applications(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every application that can exclude somebody, by the global ids of its job and its user."""
+    """Every application that can exclude somebody, by global ids and without its exact copies."""
     return applications(open_tables(spark, inputs), "applied_at", "loaded_at")
 
 
@@ -53,8 +53,7 @@ def applicants_per_job(
 
 def history_per_job(spark: SparkSession, inputs: Inputs, page_size: int = PAGE_SIZE) -> DataFrame:
     """Everybody ever recommended for each job, in the same form."""
-    recommended = recommendations(open_tables(spark, inputs)).distinct()
-    return in_pages(recommended, page_size, "candidate_ids")
+    return in_pages(recommended(open_tables(spark, inputs)), page_size, "candidate_ids")
 
 
 def request_bodies(

@@ -14,7 +14,7 @@ from canvass.operators.exclusions import flag_people, own_exclusions, staff_ids
 from canvass.operators.ordered import look_back
 from canvass.operators.responses import usable_lists
 from canvass.operators.selection import is_allowed, usable_scores
-from canvass.operators.worklist import all_jobs, listed_jobs, of_jobs, pending_worklist
+from canvass.operators.worklist import all_jobs, listed_jobs, merged_of_jobs, pending_worklist
 from canvass.settings import GAP_SECONDS, LIMIT, NATIONALITIES, PENDING_START
 from canvass.sources.files import checkpointed
 from canvass.sources.tables import Inputs, Tables, open_tables
@@ -70,15 +70,17 @@ def selection_funnel(
     jobs = listed_jobs(tables)
     scored = usable_scores(tables.read("scores"))
     scored = scored.select(*PAIR, is_allowed(nationalities).eqNullSafe(True).alias("allowed"))
-    people = (
-        of_jobs(scored, jobs)
-        .unionByName(own_exclusions(tables, jobs), allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.expr("any(allowed) AS eligible"), F.expr("count(applied) > 0 AS barred"))
-        .where("eligible IS NOT NULL")
-    )
+
+    def by_person(rows: DataFrame) -> DataFrame:
+        return (
+            rows.unionByName(own_exclusions(tables, jobs), allowMissingColumns=True)
+            .groupBy(*PAIR)
+            .agg(F.expr("any(allowed) AS eligible"), F.expr("count(applied) > 0 AS barred"))
+            .where("eligible IS NOT NULL")
+        )
+
     counts = (
-        flag_people(people, staff_ids(tables), "is_staff")
+        flag_people(merged_of_jobs(scored, jobs, by_person), staff_ids(tables), "is_staff")
         .groupBy(JOB)
         .agg(
             F.expr("count(*) AS n_scored"),

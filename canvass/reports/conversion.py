@@ -105,7 +105,7 @@ def application_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     tables = open_tables(spark, inputs)
     firsts = checkpointed(first_applications(tables))
-    touches = tables.read("receipts").where(ACCEPTED).select(*PAIR, "run_id", "sent_at")
+    touches = tables.read("receipts").where(ACCEPTED).select(*PAIR, "run_id", "sent_at").distinct()
     touch = f"struct(run_id, {JOB} AS touch_job_id, sent_at)"
 
     direct = (
@@ -114,7 +114,7 @@ def application_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.expr(f"min_by({touch}, struct(-unix_micros(sent_at), run_id)) AS direct"))
     )
-    timeline = firsts.unionByName(touches.distinct(), allowMissingColumns=True)
+    timeline = firsts.unionByName(touches, allowMissingColumns=True)
     # At one instant, applications come first and the preferred notification last.
     order = [F.coalesce("applied_at", "sent_at"), F.desc_nulls_first("run_id"), F.desc(JOB)]
     indirect = (

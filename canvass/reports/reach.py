@@ -7,7 +7,7 @@ from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.text import mailbox
 from canvass.functions.times import utc_date
 from canvass.operators import sheets
-from canvass.operators.exclusions import recommendations, user_ids, without_staff
+from canvass.operators.exclusions import recommendations, recommended, user_ids, without_staff
 from canvass.operators.ordered import look_back
 from canvass.operators.skew import skew_join
 from canvass.sources.files import checkpointed
@@ -45,7 +45,7 @@ def candidate_contact_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def outreach_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how evenly outreach is spread: the Lorenz curve of jobs per person, staff aside."""
     tables = open_tables(spark, inputs)
-    offered = recommendations(tables).distinct().groupBy(CANDIDATE).count()
+    offered = recommended(tables).groupBy(CANDIDATE).count()
     histogram = checkpointed(
         without_staff(user_ids(tables).join(offered, CANDIDATE, "left"), tables)
         .groupBy(F.expr("nvl(count, 0) AS n_jobs"))

@@ -108,11 +108,11 @@ def response_score_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     The work per job is n log n in the length of its list, which came in a single response.
     """
     tables = open_tables(spark, inputs)
-    scores = usable_scores(tables.read("scores", *PAIR, "score"))
+    scores = of_jobs(best_scores(tables), tables.read("responses", JOB))
     listed = checkpointed(
         explode_lists(usable_lists(tables.read("responses")), keep_empty=True)
         .selectExpr("*", "true AS listed")
-        .unionByName(of_jobs(scores, tables.read("responses", JOB)), allowMissingColumns=True)
+        .unionByName(scores, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
             F.expr("min(pos) AS pos"),

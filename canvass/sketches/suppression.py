@@ -73,5 +73,5 @@ def approx_suppression(
     jobs = listed_jobs(tables)
     filters = StoredBundle(spark, f"{output_folder(spark, output)}/exclusion_filters")
     build_filters(tables, jobs, filters)
-    scores = of_jobs(eligible_scores(tables.read("scores"), nationalities), jobs)
-    return highest_per_pair(screen(scores, filters))
+    scores = highest_per_pair(eligible_scores(tables.read("scores"), nationalities))
+    return screen(of_jobs(scores, jobs), filters)

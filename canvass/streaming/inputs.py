@@ -125,13 +125,13 @@ def keep_shortlists(
     barred = written(own_exclusions(tables, jobs).select(*PAIR).distinct())
 
     def merge(batch: DataFrame) -> None:
-        eligible = eligible_scores(batch, nationalities)
-        touched = checkpointed(of_jobs(eligible.select(JOB).distinct(), jobs))
-        offered = of_jobs(eligible, touched)
+        offered = eligible_scores(batch, nationalities)
+        touched = checkpointed(of_jobs(offered.select(JOB).distinct(), jobs))
         if shortlists.exists():
             offered = offered.unionByName(of_jobs(shortlists.read(), touched).drop("pos"))
         allowed = drop_excluded(offered, tables, of_jobs(barred, touched), score="max(score)")
-        ranked = checkpointed(best_per_job(allowed, limit).select(JOB, "pos", CANDIDATE, "score"))
+        best = best_per_job(of_jobs(allowed, jobs), limit)
+        ranked = checkpointed(best.select(JOB, "pos", CANDIDATE, "score"))
         shortlists.replace_groups(touched, ranked)
 
     return start_merging(scores, f"{output}/progress/shortlists", merge, every)

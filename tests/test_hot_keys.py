@@ -10,6 +10,7 @@ from canvass.operators.cooldown import allowed_times
 from canvass.operators.exclusions import staff_pairs
 from canvass.operators.ordered import look_back, top_k
 from canvass.operators.skew import skew_join
+from canvass.operators.worklist import merged_of_jobs
 from canvass.plans.candidates import top_candidates
 from canvass.plans.exclusions import exclusion_sets, single_job_exclusions
 from canvass.sources.tables import Tables
@@ -96,6 +97,18 @@ def test_shortlists_are_cut_before_they_are_shuffled_by_job(cluster, given, caps
     assert "row_number(), 100, Partial" in plan_of(top_candidates(cluster, given), capsys)
 
 
+def test_a_short_worklist_filters_before_merging_and_a_long_one_after(spark, cluster, capsys):
+    for session, filters_first in ((spark, True), (cluster, False)):
+        jobs = session.range(2).selectExpr("string(id) AS job_global_id")
+        rows = session.range(30).selectExpr("string(id % 3) AS job_global_id")
+        counted = merged_of_jobs(
+            rows, jobs, lambda some: some.groupBy("job_global_id").count().where("count > 1")
+        )
+        plan = plan_of(counted, capsys)
+        assert (plan.index("HashAggregate") < plan.index("LeftSemi")) == filters_first
+        assert as_tuples(counted) == [("0", 10), ("1", 10)]
+
+
 def test_exclusions_read_only_ids_and_use_no_cross_join(cluster, given, capsys):
     plan = plan_of(exclusion_sets(cluster, given), capsys)
     assert not [word for word in ("Cartesian", "NestedLoop", "title", "applied_at") if word in plan]
