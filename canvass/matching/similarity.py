@@ -1,4 +1,4 @@
-"""Jobs that resemble each other, judged by the people who applied to them."""
+"""Jobs that resemble each other, checked by the people who applied to them."""
 
 from fractions import Fraction
 

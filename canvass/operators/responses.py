@@ -48,7 +48,7 @@ _REASON = """CASE status
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Judge each response and take out its candidates.
+    """Check each response and take out its candidates.
 
     Adds `status`. If that is 'ok', `candidate_ids` holds the ids in the order given, repeats
     included, and `n_dropped` counts the entries without an id. Otherwise both are null and
@@ -59,11 +59,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "document IS NOT NULL AS is_json",
         "try_cast(document AS struct<recommended_users: variant>) AS envelope",
     )
-    judged = with_computed_once(opened, "users", F.expr(_USERS)).selectExpr(
+    checked = with_computed_once(opened, "users", F.expr(_USERS)).selectExpr(
         "*", f"{_STATUS} AS status"
     )
     ids = F.expr(f"IF(status = 'ok', {_PRESENT_IDS}, NULL)")
-    return with_computed_once(judged, "candidate_ids", ids).selectExpr(
+    return with_computed_once(checked, "candidate_ids", ids).selectExpr(
         *responses.columns,
         "status",
         f"{_REASON} AS reason",

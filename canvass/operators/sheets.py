@@ -48,7 +48,7 @@ def bind_headers(grids: DataFrame) -> DataFrame:
 
 
 def inspect_exports(exports: DataFrame) -> DataFrame:
-    """Judge each export, adding `status`, `missing_columns` and `first_short_row`.
+    """Check each export, adding `status`, `missing_columns` and `first_short_row`.
 
     `status` is 'ok' or the first defect of 'bad_json', 'no_values', 'missing_column' and
     'short_row' (a row that ends before its job's cell). Rows count from 1 after the header.

@@ -140,17 +140,11 @@ class OutreachRun:
 
     def send(self, webhook: Webhook) -> None:
         """Send what is owed, record every send in the history, and store each job's outcome."""
-        day = self.settings.run_date
-        owed, before = concurrently(
-            self.spark,
-            self.owed,
-            lambda: self.stage("history_before").write_once(lambda: self.history.read(day)),
-        )
+        owed, before = concurrently(self.spark, self.owed, self._history_before)
 
         def record() -> None:
-            # Counting from what the history held before the run keeps an identical row of another
-            # run on the same day from being taken for one of ours.
-            self.history.top_up(before.unionByName(self.recorded().select(*HISTORY_COLUMNS)), day)
+            wanted = before.unionByName(self.recorded().select(*HISTORY_COLUMNS))
+            self.history.top_up(wanted, self.settings.run_date)
 
         if self.settings.wave_size:
             self._send_in_waves(owed, webhook, record)
@@ -163,6 +157,21 @@ class OutreachRun:
         receipts = self.stage("receipts").read()
         return as_history(receipts.where(self._recorded), self.settings.run_date)
 
+    def _history_before(self) -> DataFrame:
+        """The history rows of the run's date that are not the run's own, as of its first send.
+
+        Recording counts on from these, so that an equal row of another run is not taken for ours.
+        Sends taken over from a log may have been recorded by whoever made them.
+        """
+
+        def build() -> DataFrame:
+            rows = self.history.read(self.settings.run_date)
+            if self.stage("receipts").exists():
+                return rows.exceptAll(self.recorded().select(*HISTORY_COLUMNS))
+            return rows
+
+        return self.stage("history_before").write_once(build)
+
     def _send_in_waves(self, owed: DataFrame, webhook: Webhook, record: Callable[[], None]) -> None:
         """Send whole jobs a few at a time, so that a crash loses one wave's receipts at most."""
         receipts = self.stage("receipts")

@@ -14,7 +14,7 @@ WITH sent AS (
            WHEN 'bad_list' THEN 'recommended_users is not an array'
            WHEN 'bad_element' THEN 'recommended_users holds something other than objects'
            ELSE 'no response from the recommender' END AS error
-  FROM listed LEFT JOIN judged_responses USING (job_global_id)
+  FROM listed LEFT JOIN checked_responses USING (job_global_id)
   LEFT JOIN responses r USING (job_global_id) LEFT JOIN sent USING (job_global_id)
 )
 SELECT job_global_id, CASE WHEN error IS NULL THEN 'ok' ELSE 'failed' END AS status,

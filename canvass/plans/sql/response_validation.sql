@@ -1,3 +1,3 @@
 SELECT job_global_id, status, u.candidate_ids, len(u.candidate_ids) AS n_candidates,
        n_entries - len(u.candidate_ids) AS n_dropped
-FROM judged_responses LEFT JOIN usable_lists u USING (job_global_id)
+FROM checked_responses LEFT JOIN usable_lists u USING (job_global_id)

@@ -63,9 +63,9 @@ def webhook_outages(spark: SparkSession, inputs: Inputs, min_failures: int = 3)
     accepted sends before them.
     """
     attempts = sends(open_tables(spark, inputs).read("receipts"), "http_status", "sent_at")
-    judged = attempts.selectExpr(*SEND, "sent_at", f"NOT {ACCEPTED} AS failed")
+    checked = attempts.selectExpr(*SEND, "sent_at", f"NOT {ACCEPTED} AS failed")
     outages = (
-        look_back(judged, ["run_id"], _SENDING_ORDER, sums={"stretch": "int(NOT failed)"})
+        look_back(checked, ["run_id"], _SENDING_ORDER, sums={"stretch": "int(NOT failed)"})
         .groupBy("run_id", "stretch")
         .agg(
             F.expr("min(IF(failed, sent_at, NULL)) AS started_at"),

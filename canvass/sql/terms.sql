@@ -68,13 +68,13 @@ export_defects AS (
            AS first_short_row
   FROM export_grids
 ),
-judged_exports AS (
+checked_exports AS (
   SELECT *, CASE WHEN grid IS NULL THEN 'bad_json' WHEN len(grid) = 0 THEN 'no_values'
                  WHEN len(missing_columns) > 0 THEN 'missing_column'
                  WHEN first_short_row IS NOT NULL THEN 'short_row' ELSE 'ok' END AS status
   FROM export_defects
 ),
-valid_exports AS (SELECT * FROM judged_exports WHERE status = 'ok'),
+valid_exports AS (SELECT * FROM checked_exports WHERE status = 'ok'),
 export_rows AS (
   SELECT export_id, sheet_id, fetched_at, row_no,
          cells[list_position(header, 'global_id')] AS job_global_id,
@@ -102,7 +102,7 @@ response_documents AS (
   SELECT job_global_id, http_status, CASE WHEN json_valid(body) THEN body::JSON END AS document
   FROM responses
 ),
-judged_responses AS (
+checked_responses AS (
   SELECT job_global_id,
          CASE WHEN http_status IS NULL THEN 'no_reply' WHEN http_status >= 400 THEN 'http_error'
               WHEN document IS NULL THEN 'bad_json'
@@ -116,7 +116,7 @@ judged_responses AS (
            AS candidate_ids
   FROM response_documents
 ),
-usable_lists AS (SELECT job_global_id, candidate_ids FROM judged_responses WHERE status = 'ok'),
+usable_lists AS (SELECT job_global_id, candidate_ids FROM checked_responses WHERE status = 'ok'),
 candidates AS (
   SELECT job_global_id, generate_subscripts(candidate_ids, 1)::INT AS pos,
          unnest(candidate_ids) AS candidate_id

@@ -248,6 +248,14 @@ def test_resuming_sends_what_is_owed_and_records_everything_answered(spark, make
         assert len(stage(spark, output, "receipts", "pos")) == 6
 
 
+def test_resuming_does_not_record_again_what_the_stopped_run_recorded(spark, make_tables, output):
+    log = [("run-20240701", "J2", 1, "U9", 200, None, None, at("2024-07-01 09:00"))]
+    history = [*EXAMPLE["rec_history"], ("J2", DAY, "U9")]
+    folder = make_tables(**EXAMPLE | {"rec_history": history, "receipts": log})
+    resume_stopped_run(spark, folder, output)
+    assert appended(spark, output) == [*RECORDED, ("J3", "U7"), ("J3", "U8")]
+
+
 def test_a_run_id_cannot_leave_the_output_folder(spark, example, output):
     with pytest.raises(ValueError, match="run id"):
         open_run(spark, example, output, RunSettings("../elsewhere"))

@@ -148,8 +148,12 @@ def test_a_snapshot_replaces_the_last_and_excludes_the_same_people(spark, make_t
     assert_matches(sets, statement_of(exclusion_sets), folder)
 
 
-def test_purged_tables_keep_all_other_rows(spark, make_tables, output):
-    folder = make_tables(**awkward(7))
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_purged_tables_keep_all_other_rows(request, make_tables, output, monkeypatch, session):
+    monkeypatch.setattr("canvass.plans.warehouse.BUSIEST", 2)
+    rows = awkward(7)
+    rows["scores"].append(("J", "gone and rare", "", 1.0))
+    spark, folder = request.getfixturevalue(session), make_tables(**rows)
     removed = as_tuples(purge_deleted_users(spark, folder, output).groupBy().sum())[0]
     tables = Tables.in_folder(spark, folder)
     names = ("rec_history", "receipts", "scores")
