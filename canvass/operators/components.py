@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators.skew import skew_join
-from canvass.sources.files import written
+from canvass.sources.files import release, written
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -39,5 +39,6 @@ def component_roots(links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = written(ordered.where("high != low").distinct())
     while not _only_stars(edges):
-        edges = written(_contract(edges))
+        previous, edges = edges, written(_contract(edges))
+        release(previous)
     return edges.toDF("node", "root")

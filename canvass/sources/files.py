@@ -3,10 +3,16 @@
 import tempfile
 import uuid
 from urllib.parse import quote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.session import is_local
+from canvass.session import configured, is_local
+
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folders that `written` made, by the rows it returned. No other folder is ever deleted.
+_scratch: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -86,7 +92,20 @@ def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet, so that later plans know its true size.
 
     Loops need this: a checkpoint keeps the planner's size estimate, and each self-join squares it.
+    The shuffle files of the computation are dropped as soon as the rows are stored.
     """
-    folder = output_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = output_folder(spark)
+    with configured(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _scratch[stored] = folder
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Delete the files behind results of `written` that nothing will read again."""
+    for rows in results:
+        if folder := _scratch.pop(rows, None):
+            file_system, hadoop_path = _resolve(rows.sparkSession, folder)
+            file_system.delete(hadoop_path, True)
