@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.corpus import free_name
+from canvass.llm.corpus import free_name, with_fields
 from canvass.llm.site_priors import site_of, with_site_posteriors
 from canvass.llm.words import (
     ALPHANUMERIC,
@@ -37,23 +37,23 @@ _CHARACTER_KINDS = (ascii_uppercase, digits, " \t", "\n", ".,;:", "!?", "|", "#$
 # Shares are taken of a text so many bytes or words longer, so that a tiny text looks ordinary.
 _EXTRA_BYTES, _EXTRA_WORDS = 30, 5
 
-# The bytes of a word's beginnings that count as words too, so that rare inflections are known.
-_STEMS = (4, 6)
+# A longer word's first so many bytes are terms too, so that rare inflections are recognised.
+_STEMS = (4, 5, 6, 7, 8)
 
-# The chi-squared statistic from which a word counts as telling something about a label.
+# The log-likelihood ratio (Dunning, 1993) from which a term tells something about a label.
 _SIGNIFICANT = 15.0
 
-_FEATURES = "shape array<double>, words array<long>, family long"
+_FEATURES = "shape array<double>, terms array<long>, family long"
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One logistic classifier per label, over a text's shape and the telling words that it holds.
+    """One logistic classifier per label, over a text's shape and the telling terms that it holds.
 
     Attributes:
         base_rates: Each label's share of positive examples, which its log-odds include.
-        lexicon: The sorted hashes of the telling words.
-        weights: A row per shape feature, per word and for the intercept; a column per label.
+        lexicon: The sorted hashes of the telling terms, which are words and their stems.
+        weights: A row per shape feature, per term and for the intercept; a column per label.
     """
 
     base_rates: dict[str, float]
@@ -69,7 +69,7 @@ def _firsts_in_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of shape features per text, and the (text, hash) of every word and stem."""
+    """A row of shape features per text, and the (text, hash) of each distinct word's terms."""
     data, offsets = text_bytes(texts)
     sizes = np.diff(offsets)
     cells = np.repeat(np.arange(len(texts)) * 256, sizes) + data
@@ -95,46 +95,50 @@ def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         *(tally / (words.counts + _EXTRA_WORDS) for tally in tallies),
         np.log1p(words.counts) / 10,
     ]
-    terms = np.column_stack([hashes, *words.stem_hashes(_STEMS)])[distinct].view(np.int64)
-    return np.column_stack(shape), np.repeat(owners[distinct], terms.shape[1]), terms.ravel()
+    terms = np.column_stack([hashes, *~words.stem_hashes(_STEMS)])[distinct].view(np.int64)
+    word, term = np.nonzero(lengths[distinct, None] > np.array([0, *_STEMS]))
+    return np.column_stack(shape), owners[distinct][word], terms[word, term]
 
 
 def _training_features(texts: pa.Array) -> pa.StructArray:
-    """A text's `shape`, its distinct `words`, and a `family` that its near copies tend to share."""
-    shape, owners, hashes = _describe(texts)
-    distinct, words = _firsts_in_text(hashes.view(np.uint64), owners), Words(texts)
+    """A text's `shape`, its `terms`, and a `family` that its near copies tend to share."""
+    (shape, owners, terms), words = _describe(texts), Words(texts)
     families = [
         gram_hashes(own, min(len(own), 8)).min() if len(own) else 0
         for own in np.split(words.hashes(), words.firsts[1:-1])
     ]
     return as_struct(
         shape=as_lists(shape.ravel(), np.full(len(texts), shape.shape[1])),
-        words=as_lists(hashes[distinct], np.bincount(owners[distinct], minlength=len(texts))),
+        terms=as_lists(terms, np.bincount(owners, minlength=len(texts))),
         family=np.array(families, np.uint64).view(np.int64),
     )
 
 
 def _design(
-    shape: np.ndarray, owners: np.ndarray, hashes: np.ndarray, lexicon: np.ndarray
+    shape: np.ndarray, owners: np.ndarray, terms: np.ndarray, lexicon: np.ndarray
 ) -> np.ndarray:
-    places = pc.index_in(hashes, pa.array(lexicon)).fill_null(-1).to_numpy()
-    present = np.zeros((len(shape), len(lexicon)))
-    present[owners[places >= 0], places[places >= 0]] = 1
-    return np.column_stack([shape, present, np.ones(len(shape))])
-
-
-def _telling_words(sample: DataFrame, label: str, count: int) -> list[int]:
-    """The words whose presence goes with a label most significantly."""
-    known = sample.where(F.col(label).isNotNull()).select("words", F.col(label).alias("y"))
-    total, rate = known.agg(F.count("y"), F.avg("y")).first()
-    if not rate or rate == 1:
-        return []
-    by_word = known.select(F.explode("words").alias("word"), "y").groupBy("word")
-    n, surplus = F.count("y"), F.sum("y") - F.count("y") * rate
-    variance = n * (1 - n / total) * rate * (1 - rate)
-    scored = by_word.agg(F.try_divide(surplus * F.abs(surplus), variance).alias("chi2"))
-    best = scored.where(F.col("chi2") >= _SIGNIFICANT).orderBy(F.desc("chi2"), "word").limit(count)
-    return [row.word for row in best.collect()]
+    places = pc.index_in(terms, pa.array(lexicon)).fill_null(-1).to_numpy()
+    counts = np.zeros((len(shape), len(lexicon)))
+    np.add.at(counts, (owners[places >= 0], places[places >= 0]), 1)
+    return np.column_stack([shape, np.log2(1 + counts), np.ones(len(shape))])
+
+
+def _telling_terms(sample: DataFrame, count: int) -> np.ndarray:
+    """For each label, the `count` terms whose presence goes with it most significantly."""
+    tallies = [tally(label) for label in LABELS for tally in (F.count, F.avg)]
+    held = sample.select(*LABELS, F.explode(F.array_distinct("terms")).alias("term"))
+    by_term = written(held.groupBy("term").agg(F.array(tallies).alias("tallies")))
+    telling, rates = set(), sample.agg(*map(F.avg, LABELS)).first()
+    for place, rate in enumerate(rates):
+        if not rate or rate == 1:
+            continue
+        n, share = F.col("tallies")[2 * place], F.col("tallies")[2 * place + 1]
+        against = F.coalesce((1 - share) * F.log((1 - share) / (1 - rate)), F.lit(0))
+        ratio = 2 * n * (share * F.log(share / rate) + against)
+        best = by_term.where((share > rate) & (ratio >= _SIGNIFICANT)).orderBy(ratio.desc(), "term")
+        telling.update(row.term for row in best.limit(count).collect())
+    release(by_term)
+    return np.array(sorted(telling), np.int64)
 
 
 def _fit_logistic(design: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
@@ -167,7 +171,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     once = texts.groupBy("doc_id", *LABELS).agg(F.min("text").alias("text"))
     describe = text_function(_training_features, _FEATURES)
-    described = once.withColumn("features", describe("text")).select("doc_id", *LABELS, "features.*")
+    described = with_fields(once, describe("text")).drop("text")
     # A crowd of copies would make every one of its words look telling, so it counts once.
     return written(top_k(described, ["family", *LABELS], ["doc_id"], 1).drop("family", "pos"))
 
@@ -176,8 +180,8 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_size: int = 10_000,
-    lexicon_size: int = 64,
-    penalty: float = 0.1,
+    lexicon_size: int = 256,
+    penalty: float = 1.0,
 ) -> QualityModel:
     """Learn to predict 0/1 labels from the `text` of documents.
 
@@ -188,26 +192,26 @@ def fit_quality_model(
         docs: The columns `doc_id` and `text`.
         labels: The columns `doc_id`, `quality` and `toxic`.
         sample_size: The most labelled documents to learn from, drawn by a hash of their ids.
-        lexicon_size: The most telling words per label.
+        lexicon_size: The most telling terms per label.
         penalty: The weight of the penalty on large coefficients.
     """
     sample = _labelled_sample(docs, labels, sample_size)
-    telling = {word for name in LABELS for word in _telling_words(sample, name, lexicon_size)}
-    lexicon = np.array(sorted(telling), np.int64)
-    held = F.array_intersect("words", F.lit(lexicon).cast("array<long>"))
-    table = sample.withColumn("words", held).toArrow().sort_by("doc_id")
+    lexicon = _telling_terms(sample, lexicon_size)
+    held = F.expr(f"filter(terms, term -> term IN ({', '.join(map(str, lexicon)) or 'NULL'}))")
+    table = sample.withColumn("terms", held).toArrow().sort_by("doc_id")
     release(sample)
 
     base_rates, columns = {}, []
     for name in LABELS:
         known = table.filter(table[name].is_valid())
-        targets, words = known[name].to_numpy(), known["words"].combine_chunks()
+        targets, terms = known[name].to_numpy(), known["terms"].combine_chunks()
         if not 0 < targets.sum() < len(targets):
             continue
         shape = np.array(known["shape"].to_pylist())
-        owners = pc.list_parent_indices(words).to_numpy()
-        design = _design(shape, owners, words.flatten().to_numpy(), lexicon)
-        scales = np.concatenate([shape.var(axis=0) + 1e-3, np.ones(len(lexicon)), [1e-3]])
+        owners = pc.list_parent_indices(terms).to_numpy()
+        design = _design(shape, owners, terms.flatten().to_numpy(), lexicon)
+        # The few shape features are penalised less than the many terms, and the intercept barely.
+        scales = np.concatenate([shape.var(axis=0) / 10 + 1e-4, np.ones(len(lexicon)), [1e-4]])
         base_rates[name] = float(targets.mean())
         columns.append(_fit_logistic(design, targets, penalty * scales))
     return QualityModel(base_rates, lexicon, np.array(columns).T)

@@ -103,7 +103,9 @@ def _chance(log_odds: Column) -> Column:
     return (1 + F.tanh(log_odds / 2)) / 2
 
 
-def with_site_posteriors(rows: DataFrame, judged: str, base_rates: Mapping[str, float]) -> DataFrame:
+def with_site_posteriors(
+    rows: DataFrame, judged: str, base_rates: Mapping[str, float]
+) -> DataFrame:
     """Add `<label>_evidence`, `<label>_prior` and `<label>_score` for each label.
 
     Column `judged` is a struct of `host`, `path` and a classifier's `log_odds` per label. The prior
@@ -119,7 +121,7 @@ def with_site_posteriors(rows: DataFrame, judged: str, base_rates: Mapping[str,
         for label in base_rates
     ]
     paths = written(
-        rows.select(own["host"].alias("host"), own["path"].alias("path"), F.inline(F.array(chances)))
+        rows.select(f"{judged}.host", f"{judged}.path", F.inline(F.array(chances)))
         .groupBy("label", "host", "path")
         .agg(
             F.expr("double(count(*)) AS n"),
