@@ -28,13 +28,12 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`, the parsed form of a JSON text column.
+    """Add `document`, the parsed form of a JSON text column, and `refused`: the text if that fails.
 
-    Of two fields with the same name the last counts, as in most JSON readers. Spark only offers
-    this as a session setting, which is switched on here.
+    Hand `refused` to `bulky_json.read_again` before taking it for broken.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed_once(rows, "document", whole_json(text))
+    parsed = with_computed_once(rows, "document", whole_json(text))
+    return parsed.selectExpr("*", f"IF(document IS NULL, {text}, NULL) AS refused")
 
 
 def decode_ids(text: str) -> Column:

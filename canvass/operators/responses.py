@@ -1,9 +1,11 @@
 """Reading the recommender's responses, which may be anything from a good list to an error page."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import JOB, PAIR
+from canvass.functions.bulky_json import as_text, parse, read_again
 from canvass.functions.jsontext import with_computed_once, with_document
 from canvass.operators.exclusions import drop_excluded, own_exclusions
 from canvass.operators.ordered import top_k
@@ -46,6 +48,25 @@ _REASON = """CASE status
                WHEN 'bad_element' THEN 'recommended_users holds something other than objects'
              END"""
 
+_FINDING = pa.struct(
+    {"status": pa.string(), "candidate_ids": pa.list_(pa.string()), "n_dropped": pa.int64()}
+)
+
+
+def _read_refused(body: str) -> dict:
+    try:
+        document = parse(body)
+    except ValueError:
+        return {"status": "bad_json"}
+    if not isinstance(document, dict):
+        return {"status": "not_object"}
+    if not isinstance(users := document.get("recommended_users", []), list):
+        return {"status": "bad_list"}
+    if not all(isinstance(user, dict) for user in users):
+        return {"status": "bad_element"}
+    ids = [as_text(user["global_id"]) for user in users if user.get("global_id")]
+    return {"status": "ok", "candidate_ids": ids, "n_dropped": len(users) - len(ids)}
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Check each response and take out its candidates.
@@ -63,13 +84,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "*", f"{_STATUS} AS status"
     )
     ids = F.expr(f"IF(status = 'ok', {_PRESENT_IDS}, NULL)")
-    return with_computed_once(checked, "candidate_ids", ids).selectExpr(
+    read = with_computed_once(checked, "candidate_ids", ids).selectExpr(
         *responses.columns,
         "status",
-        f"{_REASON} AS reason",
         "candidate_ids",
         "bigint(array_size(users) - array_size(candidate_ids)) AS n_dropped",
+        "IF(status = 'bad_json', refused, NULL) AS refused",
     )
+    settled = read.withColumn("again", read_again(F.col("refused"), _read_refused, _FINDING))
+    return settled.selectExpr(
+        *responses.columns, *(f"nvl(again.{name}, {name}) AS {name}" for name in _FINDING.names)
+    ).selectExpr(*responses.columns, "status", f"{_REASON} AS reason", "candidate_ids", "n_dropped")
 
 
 def usable_lists(responses: DataFrame) -> DataFrame:

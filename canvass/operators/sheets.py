@@ -6,9 +6,11 @@ edit the sheets by hand, so columns are found by name, and an export is used who
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions.bulky_json import as_text, parse, read_again
 from canvass.functions.jsontext import with_computed_once, with_document
 from canvass.operators.ordered import top_k
 from canvass.operators.skew import spread
@@ -19,18 +21,33 @@ from canvass.sources.tables import Tables
 REQUIRED_COLUMNS = ("global_id", "sent_by", "name", "additional_cc")
 
 
+def _read_refused(body: str) -> list[list[str | None]] | None:
+    try:
+        document = parse(body)
+    except ValueError:
+        return None
+    if not isinstance(document, dict):
+        return None
+    grid = [] if document.get("values") is None else document["values"]
+    if not isinstance(grid, list) or not all(isinstance(row, list) for row in grid):
+        return None
+    return [[as_text(cell) for cell in row] for row in grid]
+
+
 def read_grids(exports: DataFrame) -> DataFrame:
     """Replace `body` by `grid`: empty if the export has no values, null if it is malformed."""
-    grid = F.expr(
-        """CASE WHEN envelope IS NULL THEN NULL
-                WHEN envelope.values IS NULL OR is_variant_null(envelope.values) THEN array()
-                ELSE try_cast(envelope.values AS array<array<string>>) END"""
-    )
     opened = with_document(spread(exports), "body").selectExpr(
         "* EXCEPT (body, document)", "try_cast(document AS struct<values: variant>) AS envelope"
     )
-    return with_computed_once(opened, "grid", grid).selectExpr(
-        "* EXCEPT (envelope, grid)", "IF(exists(grid, row -> row IS NULL), NULL, grid) AS grid"
+    read = opened.selectExpr(
+        "* EXCEPT (envelope)",
+        """CASE WHEN envelope IS NULL THEN NULL
+                WHEN envelope.values IS NULL OR is_variant_null(envelope.values) THEN array()
+                ELSE try_cast(envelope.values AS array<array<string>>) END AS grid""",
+    )
+    again = read_again(F.col("refused"), _read_refused, pa.list_(pa.list_(pa.string())))
+    return read.withColumn("grid", F.coalesce("grid", again)).selectExpr(
+        "* EXCEPT (refused, grid)", "IF(exists(grid, row -> row IS NULL), NULL, grid) AS grid"
     )
 
 

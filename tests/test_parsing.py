@@ -89,6 +89,31 @@ def test_each_response_gets_its_candidates_or_its_first_defect(spark, make_table
     assert [row[1:3] for row in as_tuples(result)] == [case[2:] for case in cases]
 
 
+def test_valid_json_is_read_however_bulky_and_broken_json_still_is_not(spark, make_tables):
+    long_text, deep = f'"{"x" * 21_000_000}"', "[" * 30_000 + "]" * 30_000
+    valid = [f'"a": {long_text}', f'"a": {"9" * 5_000}', f'"{"k" * 60_000}": 1', f'"a": {deep}']
+    valid += ['"a": "]}\\"", "a": 2']
+    broken = [f'"a": {deep[:-1]}', f'"a": {deep.replace("[]", "[,]")}', f'{valid[1]}, "b": NaN']
+    statuses = ["ok"] * len(valid) + ["bad_json"] * len(broken)
+
+    def with_extras(body):
+        return [f"{body[:-1]}, {extra}}}" for extra in valid + broken]
+
+    bodies = with_extras(listing("a", 0.0, 1.5, {"b": [None, "é"]}))
+    folder = make_tables(
+        sheet_exports=exports(*with_extras(sheet(["J1"])), sheet(["J1", "", "", "", long_text])),
+        responses=[(f"J{number}", 200, body, None) for number, body in enumerate(bodies)],
+    )
+    assert [(row[1], row[5]) for row in as_tuples(sheet_validation(spark, folder))] == [
+        (status, 1 if status == "ok" else None) for status in [*statuses, "ok"]
+    ]
+    ids = ("a", "1.5", '{"b":[null,"é"]}')
+    assert [row[1:3] for row in as_tuples(response_validation(spark, folder))] == [
+        (status, ids if status == "ok" else None) for status in statuses
+    ]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_id_lists_come_back_intact(spark):
     ids = ["a b", "c,d", 'e"f', "[g]", "h\\", "'i'", "用", "", "a b"]
     texts = [json.dumps(ids, indent=2), json.dumps(ids, ensure_ascii=False), "[]", "", None]
