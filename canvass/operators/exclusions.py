@@ -1,41 +1,37 @@
 """Who must not be recommended for a job: its applicants, its history candidates and all staff.
 
 Functions that take `jobs`, a table of distinct job ids, narrow the applications and the history to
-those jobs before the two are combined. Exclusions are kept as (job, candidate) rows, which spread
+those jobs before their first shuffle. Exclusions are kept as (job, candidate) rows, which spread
 evenly however popular a job is. They become one array per job only to fill a request.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.jsontext import decode_ids, with_computed_once
 from canvass.operators.ordered import look_back
-from canvass.operators.skew import skew_join
-from canvass.operators.worklist import of_jobs
+from canvass.operators.skew import probably_among, skew_join
+from canvass.operators.worklist import merged_of_jobs, of_jobs
 from canvass.sources.tables import Tables
 
-# The most staff ids that are handed to a task as one array.
-STAFF_PAGE = 50_000
+# The most staff rows that can be spelled out for every job.
+MAX_STAFF = 100_000
 
 
 def applications(tables: Tables, *times: str, jobs: DataFrame | None = None) -> DataFrame:
     """Applications by global ids, with the named time columns. A pair may still repeat.
 
     An application whose job or user is missing, or has no global id, excludes nobody and drops out.
-    Exact copies go before the joins, except in a stream, where that would take state.
+    Exact copies go before the joins.
     """
     rows = tables.read("job_applications", "job_id", "user_id", *times)
-    postings = tables.read("jobs", "id", "global_id").where("global_id IS NOT NULL")
+    named = tables.read("jobs", "id", "global_id").where("global_id IS NOT NULL")
+    postings = of_jobs(named.toDF("job_id", JOB), jobs)
     accounts = tables.read("users", "id", "global_id").where("global_id IS NOT NULL")
-    return (
-        (rows if rows.isStreaming else rows.distinct())
-        .join(of_jobs(postings.toDF("job_id", JOB), jobs), "job_id")
-        .join(accounts.toDF("user_id", CANDIDATE), "user_id")
-        .select(*PAIR, *times)
-    )
+    merged = (rows if jobs is None else probably_among(rows, postings, "job_id")).distinct()
+    of_postings = merged.join(postings, "job_id")
+    return of_postings.join(accounts.toDF("user_id", CANDIDATE), "user_id").select(*PAIR, *times)
 
 
 def applicants(tables: Tables) -> DataFrame:
@@ -51,7 +47,7 @@ def recommendations(tables: Tables, *dates: str) -> DataFrame:
 
 def recommended(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
     """The distinct pairs of a job and somebody who was recommended for it."""
-    return of_jobs(recommendations(tables).distinct(), jobs)
+    return merged_of_jobs(recommendations(tables), jobs, lambda rows: rows.distinct())
 
 
 def staff_ids(tables: Tables) -> DataFrame:
@@ -77,22 +73,17 @@ def flag_people(rows: DataFrame, people: DataFrame, name: str) -> DataFrame:
     return found.selectExpr(*rows.columns, f"{name} IS NOT NULL AS {name}")
 
 
-def staff_pairs(tables: Tables, jobs: DataFrame, page_size: int = STAFF_PAGE) -> DataFrame:
-    """Spell the staff out for each job, for results that must list them.
+def all_staff(tables: Tables) -> Column:
+    """The distinct staff ids as one array. The query fails if there are over `MAX_STAFF` rows."""
+    complaint = f"staff has over {MAX_STAFF} rows, too many to list for every job"
+    checked = f"IF(count(*) > {MAX_STAFF}, raise_error('{complaint}'), collect_set(user_global_id))"
+    return tables.read("staff").limit(MAX_STAFF + 1).selectExpr(checked).scalar()
 
-    A staff list that is counted to fit one page goes to the tasks as a single array. A longer one
-    is cut into pages that are joined to the jobs by page number.
-    """
-    n_pages = math.ceil(tables.read("staff").count() / page_size)
-    if n_pages <= 1:
-        everybody = tables.read("staff").agg(F.collect_set("user_global_id")).scalar()
-        paged = jobs.select(JOB, everybody.alias("ids"))
-    else:
-        page = F.expr(f"pmod(hash(candidate_id), {n_pages}) AS page")
-        pages = staff_ids(tables).groupBy(page).agg(F.expr("collect_list(candidate_id) AS ids"))
-        wanted = jobs.selectExpr(JOB, f"explode(sequence(0, {n_pages - 1})) AS page")
-        paged = skew_join(wanted, pages, "page")
-    return paged.selectExpr(JOB, "explode(ids) AS candidate_id")
+
+def staff_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
+    """Spell the staff out for each job, for results that must list them."""
+    listed = jobs.withColumn("ids", all_staff(tables))
+    return listed.selectExpr(*jobs.columns, "explode_outer(ids) AS candidate_id").dropna()
 
 
 def own_exclusions(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
@@ -105,7 +96,7 @@ def own_exclusions(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
 
 def excluded_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
     """One row per job and excluded person, flagged `applied`, `recommended` and `is_staff`."""
-    staff = staff_pairs(tables, jobs).selectExpr("*", "true AS is_staff")
+    staff = staff_pairs(tables, jobs.select(JOB)).selectExpr("*", "true AS is_staff")
     flags = ("applied", "recommended", "is_staff")
     return (
         own_exclusions(tables, jobs)
@@ -120,14 +111,18 @@ def excluded_sets(tables: Tables, jobs: DataFrame) -> DataFrame:
 
     Repeats are dropped by pair across the whole cluster first. So however many rows a job has, the
     task that builds its array receives just the ids in it. These must fit into a row, as they must
-    fit into a request; `in_pages` has no such limit.
+    fit into a request; `in_pages` has no such limit. The staff join each array after the shuffles.
     """
-    return (
-        excluded_pairs(tables, jobs)
+    own = (
+        own_exclusions(tables, jobs)
+        .select(*PAIR)
+        .distinct()
         .unionByName(jobs.select(JOB), allowMissingColumns=True)
         .groupBy(JOB)
-        .agg(F.expr("sort_array(collect_list(candidate_id)) AS exclude_global_ids"))
+        .agg(F.expr("collect_list(candidate_id) AS ids"))
     )
+    everybody = F.sort_array(F.array_union("ids", all_staff(tables)))
+    return own.select(JOB, everybody.alias("exclude_global_ids"))
 
 
 def in_pages(pairs: DataFrame, page_size: int, name: str) -> DataFrame:

@@ -3,9 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from canvass.sources.files import count_files
 
+# The most 64-bit words in a Bloom filter, and so the most rows that it takes to broadcast one.
+_FILTER_WORDS = 1 << 20
+
+# The parts into which a salted join splits every key.
+_SALTS = 64
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -26,11 +33,31 @@ def skew_join(
     return joined.drop("_route")
 
 
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files behind `rows`, will broadcast them."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+def salted_anti_join(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not in `unwanted`, with all their columns and all their copies.
+
+    Rows are salted by the task that reads them, which splits even a flood of identical ones.
+    """
+    salted = rows.select(
+        F.col(key).cast(unwanted.schema[key].dataType).alias(key),
+        F.expr(f"spark_partition_id() % {_SALTS} AS salt"),
+        F.struct("*").alias("row"),
+    )
+    copies = unwanted.selectExpr(key, f"explode(sequence(0, {_SALTS - 1})) AS salt")
+    return salted.join(copies, [key, "salt"], "left_anti").select("row.*")
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and a few others, found without shuffling `rows`.
+
+    `wanted` is broadcast as a Bloom filter that leaves out its empty words. That is tiny for a few
+    keys and bounded for any number. At ten million keys it lets one other key in fifteen through.
+    """
+    word_no = f"xxhash64({key}) >> 32 & {_FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {skip} & 63))" for skip in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word_no} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    admitted = F.expr(f"_word = ({word_no}) AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), admitted, "left_semi")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import JOB
-from canvass.operators.skew import skew_join, will_broadcast
+from canvass.operators.skew import probably_among, skew_join
 from canvass.sources.tables import Tables
 
 
@@ -57,8 +57,7 @@ def listed_jobs(tables: Tables) -> DataFrame:
 def of_jobs(rows: DataFrame, jobs: DataFrame | None) -> DataFrame:
     """The rows that belong to one of `jobs`; all rows if that is None.
 
-    Apply this after merging copies. If `jobs` is small, Spark moves the filter below a plain
-    aggregation by itself; for any other way of merging there is `merged_of_jobs`.
+    Where `rows` may hold many copies, use `merged_of_jobs`.
     """
     return rows if jobs is None else skew_join(rows, jobs.select(JOB), JOB, "left_semi")
 
@@ -66,14 +65,12 @@ def of_jobs(rows: DataFrame, jobs: DataFrame | None) -> DataFrame:
 def merged_of_jobs(
     rows: DataFrame, jobs: DataFrame | None, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Keep the rows of `jobs` and `merge` their copies, in whichever order shuffles less.
+    """Keep the rows of `jobs` and `merge` their copies.
 
-    A short list of jobs filters the scan. A long one takes a shuffle by job, before which the
-    copies have to be gone.
+    A Bloom filter drops nearly all other jobs at the scan, however long the list of jobs is. The
+    exact check may take a shuffle by job, so it waits until the copies are gone.
     """
-    if jobs is None or will_broadcast(jobs.select(JOB)):
-        return merge(of_jobs(rows, jobs))
-    return of_jobs(merge(rows), jobs)
+    return merge(rows) if jobs is None else of_jobs(merge(probably_among(rows, jobs, JOB)), jobs)
 
 
 def mark_known(worklist: DataFrame, tables: Tables) -> DataFrame:

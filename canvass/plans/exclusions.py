@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.columns import JOB, PAIR
+from canvass.columns import CANDIDATE, PAIR
 from canvass.functions.times import utc_midnight
 from canvass.operators.exclusions import (
     applications,
@@ -60,11 +60,21 @@ def single_job_exclusions(
 ) -> DataFrame:
     """Look up whom one job excludes, by default the busiest. An unknown id gives no rows.
 
-    The id is a value, never part of a statement, and it is pushed into the scans as a filter.
+    The id is a value, never part of a statement. It is pushed into the scans as a filter, and so is
+    the range of its postings' integer ids, by which applications are stored.
     """
     tables = open_tables(spark, inputs)
     wanted = F.lit(busiest_job(tables) if job_global_id is None else job_global_id).cast("string")
-    return excluded_pairs(tables, all_jobs(tables).where(F.col(JOB) == wanted)).select(*PAIR)
+    postings = tables.read("jobs", "id", "global_id").where(F.col("global_id") == wanted)
+    lowest, highest = postings.agg(F.min("id"), F.max("id")).first()
+    applied = tables.read("job_applications", "job_id", "user_id")
+    history = tables.read("rec_history", "job_id", CANDIDATE)
+    narrowed = tables.replacing(
+        jobs=postings,
+        job_applications=applied.where(F.col("job_id").between(lowest, highest)),
+        rec_history=history.where(F.col("job_id") == wanted),
+    )
+    return excluded_pairs(narrowed, all_jobs(narrowed)).select(*PAIR)
 
 
 def _first_exclusions(tables: Tables) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE
 from canvass.operators.exclusions import user_ids
-from canvass.operators.skew import will_broadcast
+from canvass.operators.skew import salted_anti_join
 from canvass.session import concurrently
-from canvass.sources.files import output_folder, written
+from canvass.sources.files import output_folder
 from canvass.sources.schemas import SCHEMAS
 from canvass.sources.store import StoredBundle, StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
@@ -26,9 +26,6 @@ _NEEDED = {
 # The tables that name candidates, with the column that counts the rows purged from each.
 _PURGED = {"rec_history": "n_history", "receipts": "n_receipts", "scores": "n_scores"}
 
-# How many of a table's most frequent candidates the purge broadcasts.
-BUSIEST = 1_000
-
 
 def _sorted_out(tables: Tables, table: str) -> DataFrameWriter:
     defects = " ".join(f"WHEN {name} IS NULL THEN '{name} is null'" for name in _NEEDED[table])
@@ -79,25 +76,13 @@ def open_snapshot(spark: SparkSession, output: str, others: Inputs | None = None
     return open_tables(spark, others or Tables(spark)).replacing(**stored)
 
 
-def _without(rows: DataFrame, gone: DataFrame, busiest: DataFrame) -> DataFrame:
-    """The rows of everybody but the `gone`.
-
-    Copies have to stay, so they cannot be merged ahead of a shuffle. If one is needed, the rows of
-    the `busiest` people and those without a candidate are decided in place and stay out of it.
-    """
-    if will_broadcast(gone):
-        return rows.join(gone, CANDIDATE, "left_anti").select(*rows.columns)
-    marked = rows.join(F.broadcast(busiest.select(CANDIDATE, "has_account")), CANDIDATE, "left")
-    kept = marked.where("has_account OR candidate_id IS NULL")
-    undecided = marked.where("has_account IS NULL AND candidate_id IS NOT NULL")
-    return kept.unionByName(undecided.join(gone, CANDIDATE, "left_anti")).select(*rows.columns)
-
-
 def purge_deleted_users(
     spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Store the history, the send log and the scores without people whose account is gone.
 
+    All other rows stay as they are, with any columns beyond the declared ones.
+
     Returns those people, with the number of rows removed from each table.
     """
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
@@ -110,15 +95,13 @@ def purge_deleted_users(
         .groupBy(CANDIDATE)
         .agg(*(F.expr(f"count_if(source = '{name}') AS {n}") for name, n in _PURGED.items()))
     )
-    accounts = user_ids(tables).selectExpr("*", "true AS has_account")
-    people = written(counts.join(accounts, CANDIDATE, "left").fillna({"has_account": False}))
     gone = StoredTable(spark, f"{output}/purged_candidates").replace(
-        people.where("NOT has_account").drop("has_account")
+        counts.join(user_ids(tables), CANDIDATE, "left_anti")
     )
 
     def purge(table: str) -> None:
-        busiest = people.orderBy(F.desc(_PURGED[table]), CANDIDATE).limit(BUSIEST)
-        StoredTable(spark, f"{output}/{table}").replace(_without(tables.read(table), gone, busiest))
+        kept = salted_anti_join(tables.as_stored(table), gone, CANDIDATE)
+        StoredTable(spark, f"{output}/{table}").replace(kept)
 
     concurrently(spark, *(partial(purge, table) for table in _PURGED))
     return gone

@@ -15,7 +15,7 @@ from canvass.columns import JOB
 from canvass.operators.exclusions import own_exclusions, staff_ids
 from canvass.operators.selection import eligible_scores, highest_per_pair
 from canvass.operators.skew import skew_join
-from canvass.operators.worklist import listed_jobs, of_jobs
+from canvass.operators.worklist import listed_jobs, merged_of_jobs
 from canvass.settings import NATIONALITIES
 from canvass.sources.files import output_folder, written
 from canvass.sources.store import StoredBundle
@@ -73,5 +73,5 @@ def approx_suppression(
     jobs = listed_jobs(tables)
     filters = StoredBundle(spark, f"{output_folder(spark, output)}/exclusion_filters")
     build_filters(tables, jobs, filters)
-    scores = highest_per_pair(eligible_scores(tables.read("scores"), nationalities))
-    return screen(of_jobs(scores, jobs), filters)
+    scores = eligible_scores(tables.read("scores"), nationalities)
+    return screen(merged_of_jobs(scores, jobs, highest_per_pair), filters)

@@ -20,6 +20,10 @@ SCHEMAS = {
     "rec_history": "job_id string, recommend_at date, candidate_id string",
     "staff": "user_global_id string",
     "scores": "job_global_id string, candidate_id string, nationality string, score double",
+    "versioned_scores": (
+        "job_global_id string, candidate_id string, nationality string, score double, "
+        "version string"
+    ),
     "responses": "job_global_id string, http_status int, body string, error string",
     "webhook_faults": "job_global_id string, candidate_id string, http_status int, error string",
     "receipts": (
@@ -29,13 +33,14 @@ SCHEMAS = {
 }
 
 # Stored types that are read as a declared type. Warehouses hand integers over as decimals without
-# a fraction, and may keep an id as a semi-structured value.
+# a fraction, and may keep an id as a semi-structured value and a date as text.
 _WHOLE_NUMBER = r"tinyint|smallint|int|bigint|decimal\(\d+,0\)"
 _READABLE_AS = {
     "bigint": _WHOLE_NUMBER,
     "int": _WHOLE_NUMBER,
     "double": r"float|double|decimal\(\d+,\d+\)",
     "string": r"string|variant",
+    "date": r"date|string",
 }
 
 

@@ -78,11 +78,15 @@ class Tables:
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all declared ones. Other columns need not exist."""
+        return conform(self.as_stored(table), table, columns)
+
+    def as_stored(self, table: str) -> DataFrame:
+        """A table with all the columns and types that it has, declared or not."""
         if table not in self._sources:
             raise LookupError(f"no location was given for table {table}")
-        if isinstance(self._sources[table], Location):
-            self._sources[table] = self._sources[table].load(self.spark)
-        return conform(self._sources[table], table, columns)
+        if isinstance(source := self._sources[table], Location):
+            self._sources[table] = source.load(self.spark)
+        return self._sources[table]
 
 
 Inputs = Tables | str

@@ -184,4 +184,10 @@ def awkward(seed: int) -> dict[str, list]:
             (*pair, pick([None, 500, 429]), pick([None, "reset"])) for pair in faults
         ],
         "receipts": with_copies([row for run in runs for row in receipts(*run)]),
+        "versioned_scores": with_copies(
+            [
+                (or_null(job()), or_null(person()), pick(nationalities), pick(values), version)
+                for version in draw.choices(["v1.2", "v1.3"] * 4 + ["v1.1", "V1.3", None], k=4000)
+            ]
+        ),
     }
