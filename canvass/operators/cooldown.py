@@ -1,42 +1,35 @@
 """Which of a person's sends a cooldown allows: the first, then each next one after the wait."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE
+from canvass.functions.times import period_of
 from canvass.operators.skew import skew_join
-from canvass.sources.files import written
+from canvass.sources.files import release, written
 
 COOLDOWN_DAYS = 7
 
 
-def allowed_times(times: DataFrame, wait_us: int, max_group: int = 100_000) -> DataFrame:
+def allowed_times(times: DataFrame, wait_us: int) -> DataFrame:
     """For rows of a candidate and a time `at` in microseconds, each one's sorted `allowed` times.
 
-    Each decision depends on the one before, so a person's times are walked as one array. Somebody
-    with more than `max_group` of them is first advanced by parallel passes, each of which allows
-    the earliest remaining time and drops all that it holds back. The result has at most one time
-    per waiting period.
+    The calendar is cut into periods as long as the wait. Each allows a person one time at most: the
+    earliest that the one allowed in the period before does not hold back. So the periods are taken
+    in turn, each by a join and a minimum over its own rows, and nobody's times are ever collected.
     """
-    settled = times.limit(0)
-    while True:
-        crowded = (
-            times.groupBy(CANDIDATE)
-            .agg(F.expr("min(at) AS earliest"), F.expr("count(*) AS n"))
-            .where(f"n > {max_group:d}")
-        )
-        if crowded.isEmpty():
-            break
-        crowded = written(crowded)
-        settled = settled.unionByName(crowded.selectExpr(CANDIDATE, "earliest AS at"))
-        times = written(
-            skew_join(times, crowded, CANDIDATE, "left")
-            .where(f"earliest IS NULL OR at >= earliest + {wait_us:d}")
-            .select(CANDIDATE, "at")
+    dated = times.distinct().withColumn("period", period_of("at", wait_us))
+    dated = written(dated.hint("rebalance", "period"), partition_by=["period"])
+    steps = [dated.select(CANDIDATE, "at").limit(0)]
+    for period in sorted(row.period for row in dated.select("period").distinct().collect()):
+        previous = steps[-1].withColumnRenamed("at", "previous")
+        free = skew_join(dated.where(f"period = {period}"), previous, CANDIDATE, "left").where(
+            f"previous IS NULL OR at >= previous + {wait_us:d}"
         )
-    walk = f"""aggregate(
-        sort_array(collect_set(at)),
-        CAST(array() AS array<bigint>),
-        (kept, next) -> IF(next < try_element_at(kept, -1) + {wait_us:d},
-                           kept, array_append(kept, next)))"""
-    return times.unionByName(settled).groupBy(CANDIDATE).agg(F.expr(f"{walk} AS allowed"))
+        steps.append(written(free.groupBy(CANDIDATE).agg(F.expr("min(at) AS at"))))
+    by_person = reduce(DataFrame.union, steps).groupBy(CANDIDATE)
+    allowed = written(by_person.agg(F.expr("sort_array(collect_list(at)) AS allowed")))
+    release(dated, *steps)
+    return allowed

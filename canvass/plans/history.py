@@ -45,7 +45,7 @@ def history_rebuild_accepted(
     The latest run may still have been sending during the rebuild, so it is replayed afterwards.
     """
     path = f"{output_folder(spark, output)}/accepted_history"
-    rebuilt = KeyedTable(spark, path, ["run_id", "job_id", "pos"])
+    rebuilt = KeyedTable(spark, path, ["run_id", "job_id", "pos"], ["run_id"])
     rebuilt.replace(recorded_sends(open_tables(spark, inputs).read("receipts"), recorded=ACCEPTED))
 
     receipts = open_tables(spark, inputs).read("receipts")

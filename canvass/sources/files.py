@@ -39,6 +39,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is already there."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -88,7 +94,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Like `checkpointed`, but as Parquet, so that later plans know its true size.
 
     Loops need this: a checkpoint keeps the planner's size estimate, and each self-join squares it.
@@ -97,7 +103,7 @@ def written(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = output_folder(spark)
     with configured(spark, _DROP_SHUFFLE_FILES):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _scratch[stored] = folder
     return stored

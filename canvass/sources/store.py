@@ -17,11 +17,16 @@ from canvass.session import concurrently
 from canvass.sources import files
 
 # Subfolder suffixes: a full write holds the whole table, a part adds to what came before it.
+# A part named <number>-<earlier number>-part also stands in for all parts from the earlier one on.
 _FULL, _PART = "full", "part"
 
 # JSON is read whole or not at all: no nulls for damaged lines, and no limit on a string's length.
 _READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
+# The hash buckets of a keyed table, and the rows in a page, the least that a read can skip.
+_BUCKETS = 1024
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class StoredTable:
     """A table that is replaced as a whole or appended to."""
@@ -32,11 +37,13 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         file_format: str = "parquet",
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._declared = self._schema = schema
         self._format = file_format
+        self._write_options = write_options or {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -44,11 +51,15 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The subfolders that make up the table now, oldest first. All others are obsolete."""
-        current = []
+        current, superseded_from = [], None
         for name in reversed(self._attempts()):
+            *numbers, kind = name.split("-")
+            if superseded_from and numbers[0] >= superseded_from:
+                continue
             if files.is_complete(self.spark, f"{self.path}/{name}"):
                 current.insert(0, f"{self.path}/{name}")
-                if name.endswith(_FULL):
+                superseded_from = numbers[-1]
+                if kind == _FULL:
                     break
         return current
 
@@ -73,9 +84,14 @@ class StoredTable:
         self._write(rows, _FULL)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows`, all of them or none."""
-        self._write(rows, _PART)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows`, all of them or none, and return just them as stored."""
+        return self.load([self._write(rows, _PART)])
+
+    def replace_from(self, folder: str, rows: DataFrame) -> None:
+        """Put `rows` in place of one of the appended subfolders and all later ones."""
+        *numbers, _ = folder.rpartition("/")[2].split("-")
+        self._write(rows, f"{numbers[-1]}-{_PART}")
 
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows, built and written first unless an earlier attempt got that far."""
@@ -96,11 +112,12 @@ class StoredTable:
         number = max((int(name.partition("-")[0]) for name in self._attempts()), default=0) + 1
         return f"{self.path}/{number:010d}-{kind}"
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> str:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self._next_folder(kind), self._format)
+        writer.save(folder := self._next_folder(kind), self._format, **self._write_options)
         if kind == _FULL or self._schema is None:
             self._schema = self._declared or rows.schema
+        return folder
 
 
 class StoredBundle:
@@ -131,16 +148,29 @@ class StoredBundle:
 
 
 class KeyedTable:
-    """A table with one row per key, in which a change costs only the rows that it touches.
+    """A table with one row per key, in which a change costs about what it touches.
+
+    Changes are appended and laid over the last full write when the table is read. Every file is
+    sorted by a hash bucket of the `group` columns, by default the key, so that `read_near` skips
+    the Parquet pages of all other buckets. After `compact_after` changes the newest are merged, as
+    far back as they outweigh what came before. So a row is rewritten a logarithmic number of times.
 
-    Changes are appended and laid over the last full write when the table is read. After
-    `compact_after` of them they are folded into a new full write. Making the same change twice is
-    harmless, which is what lets a stream repeat a batch after a crash. Keys are never null.
+    Making the same change twice is harmless, which is what lets a stream repeat a batch after a
+    crash. Keys are never null, and a key's group never changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        group: Sequence[str] | None = None,
+        compact_after: int = 16,
+    ):
         self.key = list(key)
-        self._log = StoredTable(spark, path)
+        self.group = list(group or key)
+        self._bucket = f"int(pmod(xxhash64({', '.join(self.group)}), {_BUCKETS})) AS _bucket"
+        self._log = StoredTable(spark, path, write_options=_SMALL_PAGES)
         self._compact_after = compact_after
 
     def exists(self) -> bool:
@@ -149,19 +179,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        folders = self._log.folders()
-        rows = self._log.load(folders[:1]).drop("_change_no", "_deleted")
-        if len(folders) == 1:
-            return rows
-        changes = self._log.load(folders[1:])
-        last_change = F.max("_change_no").over(Window.partitionBy(*self.key))
-        standing = changes.withColumn("_last", last_change).where("_change_no = _last")
-        untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
-        return untouched.union(standing.where("NOT _deleted").select(*rows.columns))
+        return self._read_where("true")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the groups that occur in `rows`, and of others in their buckets."""
+        buckets = [str(row[0]) for row in rows.selectExpr(self._bucket).distinct().collect()]
+        return self._read_where(f"_bucket IN ({', '.join(buckets) or -1})")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._log.replace(rows.selectExpr("*", "false AS _deleted", "0 AS _change_no"))
+        self._log.replace(self._laid_out(rows.selectExpr("*", "false AS _deleted"), 0))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows whose key is new and overwrite the others."""
@@ -175,7 +202,8 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
             return
-        stored = skew_join(self.read(), groups, groups.columns, "left_semi")
+        near = self.read_near(groups) if set(self.group) <= set(groups.columns) else self.read()
+        stored = skew_join(near, groups, groups.columns, "left_semi")
         gone = stored.select(*self.key).join(rows, self.key, "left_anti")
         self._change(
             rows.selectExpr("*", "false AS _deleted").unionByName(
@@ -183,8 +211,37 @@ class KeyedTable:
             )
         )
 
+    def _laid_out(self, rows: DataFrame, change_no: int) -> DataFrame:
+        marked = rows.selectExpr("*", f"{change_no} AS _change_no", self._bucket)
+        return marked.sortWithinPartitions("_bucket")
+
+    def _standing(self, changes: DataFrame) -> DataFrame:
+        last_change = F.max("_change_no").over(Window.partitionBy(*self.key))
+        standing = changes.withColumn("_last", last_change).where("_change_no = _last")
+        return standing.drop("_last", "_change_no", "_bucket")
+
+    def _read_where(self, condition: str) -> DataFrame:
+        folders = self._log.folders()
+        full = self._log.load(folders[:1]).where(condition)
+        rows = full.drop("_change_no", "_deleted", "_bucket")
+        if len(folders) == 1:
+            return rows
+        changes = self._log.load(folders[1:]).where(condition)
+        untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
+        return untouched.union(self._standing(changes).where("NOT _deleted").select(*rows.columns))
+
     def _change(self, changes: DataFrame) -> None:
         change_no = len(self._log.folders())
-        self._log.append(changes.selectExpr("*", f"{change_no} AS _change_no"))
+        self._log.append(self._laid_out(changes, change_no))
         if change_no >= self._compact_after:
+            self._compact()
+
+    def _compact(self) -> None:
+        folders = self._log.folders()
+        sizes = [files.size_of(self._log.spark, folder) for folder in folders]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        if first := next(outweighed, len(folders) - 2):
+            merged = self._standing(self._log.load(folders[first:]))
+            self._log.replace_from(folders[first], self._laid_out(merged, first))
+        else:
             self.replace(self.read())

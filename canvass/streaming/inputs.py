@@ -6,6 +6,7 @@ change the result, and a job started again on the same `output` goes on where it
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from canvass.operators.exclusions import applications, drop_excluded, own_exclus
 from canvass.operators.outbox import attach_routing, notifications
 from canvass.operators.responses import unusable_responses, usable_lists
 from canvass.operators.selection import best_per_job, eligible_scores
-from canvass.operators.worklist import listed_jobs, of_jobs, pending_worklist
+from canvass.operators.worklist import listed_jobs, merged_of_jobs, of_jobs, pending_worklist
 from canvass.settings import LIMIT, NATIONALITIES
-from canvass.sources.files import checkpointed, output_folder, written
+from canvass.sources.files import checkpointed, output_folder, release, written
 from canvass.sources.store import KeyedTable
 from canvass.sources.tables import Inputs, Tables, open_tables
 from canvass.streaming.queries import finish, replay, start_appending, start_merging
@@ -27,7 +28,7 @@ from canvass.streaming.queries import finish, replay, start_appending, start_mer
 
 def worklists_table(spark: SparkSession, output: str) -> KeyedTable:
     """The entries of each sheet's newest valid export."""
-    return KeyedTable(spark, f"{output}/worklists", ["sheet_id", JOB])
+    return KeyedTable(spark, f"{output}/worklists", ["sheet_id", JOB], ["sheet_id"])
 
 
 def keep_worklists(exports: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -46,7 +47,7 @@ def keep_worklists(exports: DataFrame, output: str, every: str | None = None) ->
         quarantine.upsert(sheets.rejected(inspected))
         newer = sheets.newest_per_sheet(sheets.accepted(inspected))
         if current.exists():
-            newer = newer.join(current.read(), "sheet_id", "left")
+            newer = newer.join(current.read_near(inspected), "sheet_id", "left")
             newer = newer.where(f"version IS NULL OR {version} > version")
         newer = checkpointed(newer)
         entries = sheets.sheet_worklists(newer, ["sheet_id", "export_id"])
@@ -83,12 +84,14 @@ def keep_applicants(
         resolved = applications(tables.replacing(job_applications=batch), "applied_at", "loaded_at")
         firsts = resolved.toDF(*PAIR, *times).groupBy(*PAIR)
         firsts = firsts.agg(*(F.min(name).alias(name) for name in times))
+        merged = firsts = written(firsts)
         if applicants.exists():
-            stored = applicants.read().selectExpr(*PAIR, f"struct({', '.join(times)}) AS stored")
-            firsts = firsts.join(stored, PAIR, "left").selectExpr(
+            stored = applicants.read_near(firsts).select(*PAIR, F.struct(*times).alias("stored"))
+            merged = firsts.join(stored, PAIR, "left").selectExpr(
                 *PAIR, *(f"least({name}, stored.{name}) AS {name}" for name in times)
             )
-        applicants.upsert(firsts)
+        applicants.upsert(merged)
+        release(firsts)
 
     return start_merging(arrivals, f"{output}/progress/applicants", merge, every)
 
@@ -104,7 +107,7 @@ def stream_applicant_exclusions(
 
 def shortlists_table(spark: SparkSession, output: str) -> KeyedTable:
     """Each listed job's best contactable candidates so far."""
-    return KeyedTable(spark, f"{output}/shortlists", [JOB, "pos"])
+    return KeyedTable(spark, f"{output}/shortlists", [JOB, "pos"], [JOB])
 
 
 def keep_shortlists(
@@ -122,15 +125,17 @@ def keep_shortlists(
     """
     shortlists = shortlists_table(tables.spark, output)
     jobs = written(listed_jobs(tables))
-    barred = written(own_exclusions(tables, jobs).select(*PAIR).distinct())
+    barred = KeyedTable(tables.spark, output_folder(tables.spark), PAIR, [JOB])
+    barred.replace(own_exclusions(tables, jobs).select(*PAIR).distinct())
 
     def merge(batch: DataFrame) -> None:
         offered = eligible_scores(batch, nationalities)
         touched = checkpointed(of_jobs(offered.select(JOB).distinct(), jobs))
         if shortlists.exists():
-            offered = offered.unionByName(of_jobs(shortlists.read(), touched).drop("pos"))
-        allowed = drop_excluded(offered, tables, of_jobs(barred, touched), score="max(score)")
-        best = best_per_job(of_jobs(allowed, jobs), limit)
+            offered = offered.unionByName(shortlists.read_near(touched).drop("pos"))
+        own = barred.read_near(touched)
+        suppress = partial(drop_excluded, tables=tables, own=own, score="max(score)")
+        best = best_per_job(merged_of_jobs(offered, touched, suppress), limit)
         ranked = checkpointed(best.select(JOB, "pos", CANDIDATE, "score"))
         shortlists.replace_groups(touched, ranked)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from canvass.session import is_local
-from canvass.sources.files import count_files
+from canvass.sources.files import count_files, touch
 from canvass.sources.schemas import SCHEMAS
 from canvass.sources.store import StoredTable
 from canvass.sources.tables import Tables
@@ -94,6 +94,28 @@ def start_appending(
         return _writer(stream, progress, every).start(path, "parquet")
 
 
+def start_preparing(
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    output: str,
+    name: str,
+    every: str | None = None,
+) -> tuple[StreamingQuery, DataFrame]:
+    """Run a batch plan on each batch into `<output>/<name>`, and return that folder as a stream.
+
+    A batch may arrive there twice after a crash, so whoever reads it must ignore repeated rows.
+    """
+    spark, folder = stream.sparkSession, f"{output}/{name}"
+    schema = prepare(spark.createDataFrame([], stream.schema)).schema
+    touch(spark, f"{folder}/_started")
+
+    def append(batch: DataFrame) -> None:
+        prepare(batch).write.parquet(folder, mode="append")
+
+    query = start_merging(stream, f"{output}/progress/{name}", append, every)
+    return query, arriving(spark, schema, folder)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -2,8 +2,13 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from canvass.operators.pacing import Clock
+
 MANY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -23,3 +28,30 @@ class CallLog:
 
     def calls(self) -> list[tuple]:
         return sorted(tuple(json.loads(path.read_text())) for path in self.folder.iterdir())
+
+
+class SkippingClock(Clock):
+    """Jumps ahead instead of sleeping. Each task starts with a copy of its own."""
+
+    time = 0.0
+
+    def now(self) -> float:
+        return self.time
+
+    def sleep_until(self, moment: float) -> None:
+        self.time = max(self.time, moment)
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the stages of an action read from files, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+
+    def read_by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return {s.stageId(): s.inputRecords() for s in map(stages.apply, range(stages.size()))}
+
+    last = max(read_by_stage(), default=-1)
+    action()
+    return sum(rows for stage, rows in read_by_stage().items() if stage > last)

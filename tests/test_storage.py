@@ -121,6 +121,18 @@ def test_keyed_changes_survive_compaction(spark, output):
     assert len(StoredTable(spark, output).folders()) == 1
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, output):
+    table = KeyedTable(spark, output, ["id"], compact_after=3)
+    table.replace(spark.range(50_000).selectExpr("id", "0 AS value"))
+    full = StoredTable(spark, output).last_full()
+    table.replace_groups(spark.range(1), table.read().limit(0))
+    for value in range(1, 6):
+        table.upsert(spark.range(1, 7 - value).coalesce(1).selectExpr("id", f"{value} AS value"))
+    assert as_tuples(table.read().where("id < 7")) == [(id_, 6 - id_) for id_ in range(1, 7)]
+    folders = StoredTable(spark, output).folders()
+    assert folders[0] == full and len(folders) <= 3
+
+
 @pytest.mark.parametrize("job", [worklist_upsert, exclusion_store_refresh])
 def test_merging_again_changes_nothing(spark, make_tables, output, job):
     folder = make_tables(**awkward(5))
@@ -149,8 +161,7 @@ def test_a_snapshot_replaces_the_last_and_excludes_the_same_people(spark, make_t
 
 
 @pytest.mark.parametrize("session", ["spark", "cluster"])
-def test_purged_tables_keep_all_other_rows(request, make_tables, output, monkeypatch, session):
-    monkeypatch.setattr("canvass.plans.warehouse.BUSIEST", 2)
+def test_purged_tables_keep_all_other_rows(request, make_tables, output, session):
     rows = awkward(7)
     rows["scores"].append(("J", "gone and rare", "", 1.0))
     spark, folder = request.getfixturevalue(session), make_tables(**rows)
@@ -164,6 +175,21 @@ def test_purged_tables_keep_all_other_rows(request, make_tables, output, monkeyp
     assert purge_deleted_users(spark, tables.replacing(**copies), output).isEmpty()
 
 
+def test_purged_tables_keep_undeclared_columns(spark, make_tables, output):
+    rows = [("J", person, "", 0.5, "v9") for person in ("U", "gone")]
+    tables = Tables.in_folder(spark, make_tables(users=[(1, "U")], versioned_scores=rows))
+    purge_deleted_users(spark, tables.replacing(scores=tables.read("versioned_scores")), output)
+    assert as_tuples(StoredTable(spark, f"{output}/scores").read()) == rows[:1]
+
+
+def test_only_scratch_tables_can_be_released(spark, make_tables):
+    given = spark.read.parquet(f"{make_tables()}/jobs.parquet")
+    scratch = files.written(spark.range(3))
+    paths = [rows.inputFiles()[0] for rows in (scratch, given)]
+    files.release(scratch, given)
+    assert [files.exists(spark, path) for path in paths] == [False, True]
+
+
 def test_rows_without_a_job_are_set_aside_or_fatal(spark, make_tables, output):
     folder = make_tables(worklist_rows=[(1, "J", None, None, None), (4, None, "a", None, None)])
     assert as_tuples(worklist_latest(spark, folder, output)) == [("J", 1, 1, "", "", "", False)]
