@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--limit", type=int, default=LIMIT, help="candidates per job")
     run.add_argument("--nationalities", nargs="+", default=NATIONALITIES)
     run.add_argument("--gap-seconds", type=float, default=GAP_SECONDS)
+    run.add_argument("--after-reply", action="store_true", help="count the gap from each answer")
     run.add_argument("--lanes", type=int, default=1, help="tasks that share the live sending")
     run.add_argument("--wave-size", type=int, default=WAVE_SIZE, help="live sends between saves")
     run.add_argument("--strict", action="store_true", help="stop if any sheet is invalid")
@@ -87,6 +88,7 @@ def _open_run(spark: SparkSession, args: argparse.Namespace) -> OutreachRun:
         enforce_exclusions=args.enforce_exclusions,
         accepted_only=args.accepted_only,
         wave_size=None if args.rehearse else args.wave_size,
+        lanes=args.lanes,
     )
     tables = Tables.in_folder(spark, args.input)
     if args.sheet_files:
@@ -96,9 +98,8 @@ def _open_run(spark: SparkSession, args: argparse.Namespace) -> OutreachRun:
     if args.rehearse:
         # Kept apart, so that a real run never takes a rehearsal's sends for its own.
         return open_run(spark, tables, f"{args.output}/rehearsal", settings)
-    if args.history:
-        return OutreachRun(tables, History(spark, Location(args.history)), args.output, settings)
-    return open_run(spark, tables, args.output, settings)
+    history = History(spark, Location(args.history)) if args.history else None
+    return open_run(spark, tables, args.output, settings, history)
 
 
 def _run_outreach(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +120,8 @@ def _run_outreach(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.rehearse:
         run.send(scripted_webhook(run.tables.read("webhook_faults")))
     else:
-        run.send(live_webhook(Endpoint(args.webhook_url), Pace(args.gap_seconds), args.lanes))
+        pace = Pace(args.gap_seconds, after_reply=args.after_reply)
+        run.send(live_webhook(Endpoint(args.webhook_url), pace, args.lanes, run.journal))
 
     by_status = run.stage("outcomes").read().groupBy("status")
     by_status.agg(F.expr("count(*) AS jobs"), F.expr("sum(n_recorded) AS recorded")).show()

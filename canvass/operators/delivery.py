@@ -9,11 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.columns import CANDIDATE, JOB, SEND
+from canvass.columns import CANDIDATE, JOB, PAIR, SEND
 from canvass.functions.statuses import ANSWERED, LOST
 from canvass.functions.times import SECOND_US
 from canvass.operators.calls import Reply, attempt, map_calls
+from canvass.operators.journal import Journal
 from canvass.operators.pacing import Pace
+from canvass.operators.responses import explode_lists
 from canvass.operators.skew import skew_join
 
 _NO_REPLY = "no reply from the webhook"
@@ -46,8 +48,20 @@ Sender = Callable[[Send], Reply]
 Webhook = Callable[[DataFrame], DataFrame]
 
 
+def _in_busy_lanes(outbox: DataFrame, lanes: int) -> tuple[DataFrame, int]:
+    """The outbox with a partition for each lane that has work, and the number of those."""
+    lane = F.pmod("lane" if "lane" in outbox.columns else F.hash("run_id", JOB), F.lit(lanes))
+    busy = sorted(row[0] for row in outbox.select(lane).distinct().collect()) or [0]
+    place = F.array_position(F.lit(busy).cast("array<long>"), lane.cast("long")) - 1
+    return outbox.repartitionById(len(busy), place.cast("int")), len(busy)
+
+
 def deliver(
-    outbox: DataFrame, sender: Sender, lanes: int | None = None, pace: Pace | None = None
+    outbox: DataFrame,
+    sender: Sender,
+    lanes: int | None = None,
+    pace: Pace | None = None,
+    journal: str | None = None,
 ) -> DataFrame:
     """Give each notification to `sender`, and return one receipt per attempt.
 
@@ -56,32 +70,42 @@ def deliver(
     error abandons the rest of it. That is bounded work: a list came in one response or was cut to
     a limit. An error status stops nothing, and nothing is retried.
 
-    Delivery is at least once. A receiver can recognise a repeated attempt by `Send.key`.
+    With a `pace`, the time slots are shared among the lanes that have work. The outbox may choose
+    each job's lane in a column `lane`.
+
+    Delivery is at least once. A receiver can recognise a repeated attempt by `Send.key`. With a
+    `journal`, a folder that all workers share, a crash repeats at most one send per lane.
     """
     lanes = lanes or outbox.sparkSession.sparkContext.defaultParallelism
+    if pace:
+        dealt, lanes = _in_busy_lanes(outbox, 1 if pace.after_reply else lanes)
+    else:
+        dealt = outbox.repartition(lanes, "run_id", JOB)
 
     def send_in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
         lane, abandoned = TaskContext.get().partitionId(), None
+        notes = journal and Journal(journal)
         for not_before, *fields in rows:
             send = Send(*fields)
             if (send.run_id, send.job_global_id) == abandoned:
                 continue
-            sent_at = pace.wait_for_turn(lane, lanes, not_before) if pace else time.time()
-            reply = attempt(sender, send)
+            if noted := notes and notes.recall(send.key):
+                reply, sent_at = noted
+            else:
+                sent_at = pace.wait_for_turn(lane, lanes, not_before) if pace else time.time()
+                reply = attempt(sender, send)
+                if notes:
+                    notes.note(send.key, reply, sent_at)
             if reply.status is None:
                 abandoned = (send.run_id, send.job_global_id)
             yield *send[:4], *reply, round(sent_at * SECOND_US)
 
-    queued = (
-        outbox.repartition(lanes, "run_id", JOB)
-        .sortWithinPartitions("run_id", "job_pos", JOB, "pos")
-        .selectExpr(
-            "double(not_before)" if "not_before" in outbox.columns else "0D AS not_before",
-            *SEND,
-            CANDIDATE,
-            "body",
-            *(["context"] if "context" in outbox.columns else []),
-        )
+    queued = dealt.sortWithinPartitions("run_id", "job_pos", JOB, "pos").selectExpr(
+        "double(not_before)" if "not_before" in outbox.columns else "0D AS not_before",
+        *SEND,
+        CANDIDATE,
+        "body",
+        *(["context"] if "context" in outbox.columns else []),
     )
     receipts = map_calls(queued, send_in_order, _RAW_RECEIPT)
     return receipts.withColumn("sent_at", F.timestamp_micros("sent_at"))
@@ -94,18 +118,35 @@ def owed_sends(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
     return skew_join(unsent, abandoned, ["run_id", JOB], "left_anti")
 
 
-def outcomes(
-    worklist: DataFrame, lists: DataFrame, receipts: DataFrame, recorded: str = ANSWERED
-) -> DataFrame:
-    """What became of each worklist entry: 'ok', 'failed' or 'unknown_job'.
-
-    `lists` holds each job's `candidate_ids`, or the `reason` why it has none. `recorded` is the
-    condition under which a receipt goes into the history.
-    """
-    sent = receipts.groupBy("run_id", JOB).agg(
+def tally_receipts(receipts: DataFrame, recorded: str = ANSWERED) -> DataFrame:
+    """Per run and job, how many receipts meet `recorded`, and why a send was `lost`, if any."""
+    return receipts.groupBy("run_id", JOB).agg(
         F.expr(f"count_if({recorded}) AS n_recorded"),
         F.expr(f"max(concat_ws(': ', '{_NO_REPLY}', error)) FILTER (WHERE {LOST}) AS lost"),
     )
+
+
+def tally_faults(lists: DataFrame, faults: DataFrame) -> DataFrame:
+    """The same tally per job, for lists that would be sent to a webhook with known `faults`."""
+    stops = (
+        explode_lists(lists.select(JOB, "candidate_ids"))
+        .join(faults.where(LOST), PAIR)
+        .groupBy(JOB)
+        .agg(
+            F.expr("min(pos) - 1 AS n_before"),
+            F.expr(f"min_by(concat_ws(': ', '{_NO_REPLY}', error), pos) AS lost"),
+        )
+    )
+    sizes = lists.selectExpr(JOB, "array_size(candidate_ids) AS n_listed")
+    tally = sizes.join(stops, JOB, "left")
+    return tally.selectExpr(JOB, "bigint(nvl(n_before, n_listed)) AS n_recorded", "lost")
+
+
+def outcomes(worklist: DataFrame, lists: DataFrame, sent: DataFrame) -> DataFrame:
+    """What became of each worklist entry: 'ok', 'failed' or 'unknown_job'.
+
+    `lists` holds each job's `candidate_ids`, or the `reason` why it has none. `sent` is a tally.
+    """
     asked = lists.selectExpr(JOB, "bigint(array_size(candidate_ids)) AS n_listed", "reason")
     joined = skew_join(worklist.join(sent, ["run_id", JOB], "left"), asked, JOB, "left")
     return joined.selectExpr(
@@ -118,6 +159,6 @@ def outcomes(
         JOB,
         "CASE WHEN NOT known THEN 'unknown_job' ELSE nvl2(error, 'failed', 'ok') END AS status",
         "IF(known, n_listed, NULL) AS n_recommended",
-        "coalesce(n_recorded, 0) AS n_recorded",
+        "IF(known, coalesce(n_recorded, 0), 0) AS n_recorded",
         "error",
     )

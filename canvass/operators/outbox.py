@@ -42,3 +42,19 @@ def build_outbox(routed: DataFrame, start: datetime, gap_seconds: float = GAP_SE
         .selectExpr("*", "first_seq + pos - 1 AS seq")
         .withColumn("not_before", F.timestamp_micros(F.unix_micros(F.lit(start)) + wait))
     )
+
+
+def in_waves(outbox: DataFrame, size: int, lanes: int) -> DataFrame:
+    """Give each notification a `lane`, and a `wave` of about `size` sends, numbered from 0.
+
+    The lanes get equal stretches of the outbox, in whole jobs, and each wave takes equally many
+    sends from every lane, so that no lane's time slots go unused. All lanes may start at once.
+    """
+    first, last, start = outbox.selectExpr(
+        "nvl(min(first_seq), 0)", "nvl(max(seq), 0)", "nvl(min(unix_micros(not_before)), 0)"
+    ).first()
+    lane = F.expr(f"(first_seq - {first}) * {lanes:d} DIV {last - first + 1}")
+    queued = look_back(outbox.withColumn("lane", lane), ["lane"], ["seq"], sums={"turn": "1"})
+    wave = F.expr(f"turn * {lanes:d} DIV {max(size, lanes):d}")
+    due = F.timestamp_micros(F.lit(start))
+    return queued.withColumns({"wave": wave, "not_before": due}).drop("turn")

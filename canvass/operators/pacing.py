@@ -26,11 +26,15 @@ class Pace:
     slots in rotation. A send may only start in the first `slack_seconds` of one of its lane's
     slots. A lane that is late waits for its next slot, so neither a slow webhook nor a restarted
     task leads to a burst. Workers' clocks must agree; add their drift to the gap.
+
+    With `after_reply` the gap counts from the webhook's answer instead, which gives a slow webhook
+    a full rest. Only one send can then be under way, so there is a single lane.
     """
 
     gap_seconds: float = GAP_SECONDS
     slack_seconds: float = 0.1
     clock: Clock = field(default_factory=Clock)
+    after_reply: bool = False
 
     def __post_init__(self) -> None:
         if self.gap_seconds < 0 or self.slack_seconds <= 0:
@@ -38,6 +42,9 @@ class Pace:
 
     def wait_for_turn(self, lane: int, lanes: int, not_before: float = 0) -> float:
         """Block until `lane` may send, and return the time."""
+        if self.after_reply:
+            self.clock.sleep_until(max(self.clock.now() + self.gap_seconds, not_before))
+            return self.clock.now()
         slot = self.gap_seconds + self.slack_seconds
         while True:
             # Half the slack is added so that a slot which has only just opened is not taken twice.

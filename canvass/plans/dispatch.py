@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR, ROUTING
 from canvass.functions.statuses import ACCEPTED
-from canvass.operators.delivery import Webhook, outcomes
+from canvass.operators.delivery import Webhook, outcomes, tally_faults
 from canvass.operators.exclusions import applications, recommended, without_staff
 from canvass.operators.history import sends
 from canvass.operators.outbox import attach_routing, build_outbox, notifications
@@ -76,15 +76,15 @@ def deliver_notifications(
 
 
 def job_outcomes(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Rehearse the pending run and store how far it gets with each job of the worklist."""
+    """Store how far the pending run gets with each job, given the webhook's known faults."""
     tables = open_tables(spark, inputs)
     worklist = _worklist(tables, PENDING_RUN)
     parsed = parse_responses(tables.read("responses"))
     lists = checkpointed(parsed.select(JOB, "reason", "candidate_ids"))
-    webhook = scripted_webhook(tables.read("webhook_faults"))
-    receipts = webhook(notifications(attach_routing(lists, worklist)))
+    faults = tables.read("webhook_faults")
+    sent = tally_faults(lists, faults).withColumn("run_id", F.lit(PENDING_RUN))
     table = StoredTable(spark, f"{output_folder(spark, output)}/outcomes")
-    return table.replace(outcomes(worklist, lists, receipts).drop("run_id"))
+    return table.replace(outcomes(worklist, lists, sent).drop("run_id"))
 
 
 def redelivery_queue(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

@@ -1,12 +1,15 @@
 """Whole runs.
 
-These jobs leave their inputs untouched: they record into `<output>/rec_history.parquet`, which
-starts as a copy of the input history. Unless real services are passed in, they rehearse against
-the tables `responses` and `webhook_faults`. Calling one again with the same `output` resumes it,
-so never give a real run the output folder of a rehearsal.
+Given a `History`, a run excludes by it and records into it. Otherwise it leaves its inputs
+untouched and records into `<output>/rec_history.parquet`, a copy of the input history that each new
+run first brings up to date.
+
+Unless real services are passed in, runs rehearse the pending run against the tables `responses` and
+`webhook_faults`, under its date. A run with a real service or history is dated today. Calling a job
+again with the same `output` resumes it, so never give a real run the output folder of a rehearsal.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -19,11 +22,11 @@ from canvass.operators.pacing import Clock, Pace
 from canvass.operators.recommender import Recommender
 from canvass.operators.skew import skew_join
 from canvass.plans.run import OutreachRun
+from canvass.session import concurrently
 from canvass.settings import (
     LIMIT,
     NATIONALITIES,
     PENDING_DATE,
-    PENDING_RUN,
     WAVE_SIZE,
     RequestOptions,
     RunSettings,
@@ -32,16 +35,33 @@ from canvass.settings import (
 from canvass.sources.files import output_folder
 from canvass.sources.history import History
 from canvass.sources.rehearsal import recorded_recommender, scripted_webhook
-from canvass.sources.tables import Inputs, open_tables
+from canvass.sources.tables import Inputs, Location, open_tables
 
 
 def open_run(
-    spark: SparkSession, inputs: Inputs, output: str | None, settings: RunSettings
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None,
+    settings: RunSettings,
+    history: History | None = None,
+    take: Callable[[OutreachRun], None] = lambda run: None,
 ) -> OutreachRun:
-    """A run that records into the output folder's copy of the history."""
+    """A run that records into `history`, or else into the output folder's copy of the history.
+
+    `take` gives the run its worklist, side by side with the copying.
+    """
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
-    history = History.copy_of(tables, f"{output}/rec_history.parquet")
-    return OutreachRun(tables, history, output, settings)
+    copy = f"{output}/rec_history.parquet"
+    run = OutreachRun(tables, history or History(spark, Location(copy)), output, settings)
+    if history or run.has_begun_sending():
+        take(run)
+    else:
+        concurrently(spark, partial(History.copy_of, tables, copy), partial(take, run))
+    return run
+
+
+def _default_date(*real_things: object) -> date:
+    return date.today() if any(real_things) else PENDING_DATE
 
 
 def _recorded_with(run: OutreachRun, *details: str) -> DataFrame:
@@ -50,7 +70,6 @@ def _recorded_with(run: OutreachRun, *details: str) -> DataFrame:
 
 
 def _run_on_scores(run: OutreachRun, webhook: Webhook | None = None) -> OutreachRun:
-    run.take_worklist()
     run.choose_by_score()
     run.send(webhook or scripted_webhook(run.tables.read("webhook_faults")))
     return run
@@ -60,16 +79,18 @@ def outreach_run(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    run_date: date = PENDING_DATE,
+    run_date: date | None = None,
     recommender: Recommender | None = None,
     webhook: Webhook | None = None,
+    history: History | None = None,
 ) -> DataFrame:
     """Run every sheet: ask for candidates outside each job's exclusions, notify and record them.
 
     Returns one row per recorded send.
     """
-    run = open_run(spark, inputs, output, RunSettings(run_id_for(run_date), run_date))
-    run.take_sheets()
+    run_date = run_date or _default_date(recommender, webhook, history)
+    settings = RunSettings(run_id_for(run_date), run_date)
+    run = open_run(spark, inputs, output, settings, history, OutreachRun.take_sheets)
     run.ask(recommender or recorded_recommender(run.tables.read("responses")))
     run.send(webhook or scripted_webhook(run.tables.read("webhook_faults")))
     recorded = _recorded_with(run, "sheet_id")
@@ -81,19 +102,21 @@ def outreach_run_from_scores(
     inputs: Inputs,
     output: str | None = None,
     run_id: str | None = None,
-    run_date: date = PENDING_DATE,
+    run_date: date | None = None,
     limit: int = LIMIT,
     nationalities: Sequence[str] = NATIONALITIES,
     webhook: Webhook | None = None,
+    history: History | None = None,
 ) -> DataFrame:
     """Run the pending worklist with the score table in place of the recommender.
 
     Returns one row per recorded send, with the sender details that it went out under.
     """
+    run_date = run_date or _default_date(webhook, history)
     options = RequestOptions(limit=limit, nationality=tuple(nationalities))
     settings = RunSettings(run_id or run_id_for(run_date), run_date, options)
-    run = _run_on_scores(open_run(spark, inputs, output, settings), webhook)
-    recorded = _recorded_with(run, *ROUTING)
+    run = open_run(spark, inputs, output, settings, history, OutreachRun.take_worklist)
+    recorded = _recorded_with(_run_on_scores(run, webhook), *ROUTING)
     return recorded.select("job_id", "pos", CANDIDATE, "recommend_at", *ROUTING)
 
 
@@ -108,7 +131,8 @@ def outreach_next_run(
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
 
     def run_on(day: date, webhook: Webhook) -> DataFrame:
-        run = open_run(spark, tables, output, RunSettings(run_id_for(day), day))
+        settings = RunSettings(run_id_for(day), day)
+        run = open_run(spark, tables, output, settings, take=OutreachRun.take_worklist)
         return _run_on_scores(run, webhook).recorded()
 
     first = run_on(run_date, scripted_webhook(tables.read("webhook_faults")))
@@ -120,17 +144,19 @@ def resume_stopped_run(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    run_id: str = PENDING_RUN,
-    run_date: date = PENDING_DATE,
+    run_id: str | None = None,
+    run_date: date | None = None,
     webhook: Webhook | None = None,
+    history: History | None = None,
 ) -> DataFrame:
     """Finish a run of which only the responses and the rows in the send log survive.
 
     Sends what the run still owes and records all its answered sends, old and new. Returns the
     sends that were owed, so a second call with the same `output` returns nothing.
     """
-    run = open_run(spark, inputs, output, RunSettings(run_id, run_date))
-    run.take_worklist()
+    run_date = run_date or _default_date(webhook, history)
+    settings = RunSettings(run_id or run_id_for(run_date), run_date)
+    run = open_run(spark, inputs, output, settings, history, OutreachRun.take_worklist)
     run.take_responses(run.tables.read("responses"))
     run.take_receipts(run.tables.read("receipts"))
     owed = run.owed()
@@ -145,19 +171,20 @@ def live_paced_outreach(
     settings: RunSettings,
     recommender: Recommender,
     sender: Sender,
-    lanes: int = 1,
+    history: History | None = None,
+    after_reply: bool = False,
     clock: Clock = Clock(),
 ) -> DataFrame:
-    """Run the pending worklist for real, keeping the gap between sends across all `lanes`.
+    """Run the pending worklist for real, keeping the gap between sends across all lanes.
 
-    Use `endpoints.live_recommender` and `Endpoint.notify` to reach the services over HTTP. A paced
-    run lasts long, so it always goes in waves: a restart records whatever has a receipt and
-    repeats at most one wave, under the same keys. Returns the receipts.
+    Use `endpoints.live_recommender` and `Endpoint.notify` to reach the services over HTTP. Each
+    send is journalled before the next begins, and each wave is recorded before the next. So a
+    restart loses nothing, and repeats only the post that was under way, with the same key.
+    `after_reply` counts the gap from each answer; see `Pace`. Returns the receipts.
     """
-    pace = Pace(settings.gap_seconds, clock=clock)
+    pace = Pace(settings.gap_seconds, clock=clock, after_reply=after_reply)
     settings = replace(settings, wave_size=settings.wave_size or WAVE_SIZE)
-    run = open_run(spark, inputs, output, settings)
-    run.take_worklist()
+    run = open_run(spark, inputs, output, settings, history, OutreachRun.take_worklist)
     run.ask(recommender)
-    run.send(partial(deliver, sender=sender, lanes=lanes, pace=pace))
+    run.send(partial(deliver, sender=sender, lanes=settings.lanes, pace=pace, journal=run.journal))
     return run.stage("receipts").read()

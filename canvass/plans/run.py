@@ -8,7 +8,6 @@ once, appending to the history cannot change what the run already chose, and sta
 again carries on after the last stored stage.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -16,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, SEND
-from canvass.functions.statuses import ACCEPTED, ANSWERED
+from canvass.functions.statuses import ACCEPTED, ANSWERED, LOST
 from canvass.operators import sheets
-from canvass.operators.delivery import Webhook, outcomes, owed_sends
+from canvass.operators.delivery import Webhook, outcomes, owed_sends, tally_receipts
 from canvass.operators.exclusions import excluded_sets
-from canvass.operators.history import HISTORY_COLUMNS, as_history
-from canvass.operators.outbox import attach_routing, build_outbox
+from canvass.operators.history import HISTORY_COLUMNS, as_history, recorded_sends
+from canvass.operators.outbox import attach_routing, build_outbox, in_waves
 from canvass.operators.recommender import REQUEST_SCHEMA, Recommender, build_requests
 from canvass.operators.responses import enforce_rules, parse_responses
 from canvass.operators.selection import as_lists, best_per_job, contactable
@@ -47,6 +46,7 @@ class OutreachRun:
         self.tables = tables.replacing(rec_history=history.location)
         self.history = history
         self.folder = files.run_folder(output, settings.run_id)
+        self.journal = f"{self.folder}/journal"
         self.settings = replace(settings, run_date=self._first_date(settings.run_date))
         self._recorded = ACCEPTED if settings.accepted_only else ANSWERED
         self._stages = {
@@ -118,8 +118,10 @@ class OutreachRun:
 
     def take_receipts(self, log: DataFrame) -> None:
         """Treat this run's rows in a send log as attempts already made."""
-        own = log.where(F.col("run_id") == self.settings.run_id).distinct()
-        receipts = self.stage("receipts")
+        is_own, day = F.col("run_id") == self.settings.run_id, F.lit(self.settings.run_date)
+        others = recorded_sends(log.where(~is_own), self._recorded).select(*HISTORY_COLUMNS)
+        self.stage("sent_by_others").replace(others.where(F.col("recommend_at") == day))
+        own, receipts = log.where(is_own).distinct(), self.stage("receipts")
         receipts.append(own.join(receipts.read(), SEND, "left_anti") if receipts.exists() else own)
 
     def outbox(self) -> DataFrame:
@@ -147,11 +149,17 @@ class OutreachRun:
             self.history.top_up(wanted, self.settings.run_date)
 
         if self.settings.wave_size:
-            self._send_in_waves(owed, webhook, record)
+            if self.stage("receipts").exists():
+                record()
+            self._send_in_waves(owed, webhook)
         else:
             self.stage("receipts").append(webhook(owed))
         concurrently(self.spark, record, self._store_outcomes)
 
+    def has_begun_sending(self) -> bool:
+        """Whether the run has settled whom it notifies and what the history held before it."""
+        return self.stage("history_before").exists()
+
     def recorded(self) -> DataFrame:
         """The sends that belong in the history, with their run id and `pos`."""
         receipts = self.stage("receipts").read()
@@ -161,33 +169,41 @@ class OutreachRun:
         """The history rows of the run's date that are not the run's own, as of its first send.
 
         Recording counts on from these, so that an equal row of another run is not taken for ours.
-        Sends taken over from a log may have been recorded by whoever made them.
+        Sends taken over from a log may have been recorded by whoever made them, but only as rows
+        that the log's other runs do not explain.
         """
 
         def build() -> DataFrame:
-            rows = self.history.read(self.settings.run_date)
-            if self.stage("receipts").exists():
-                return rows.exceptAll(self.recorded().select(*HISTORY_COLUMNS))
-            return rows
+            rows, others = self.history.read(self.settings.run_date), self.stage("sent_by_others")
+            if not self.stage("receipts").exists():
+                return rows
+            unexplained = rows.exceptAll(others.read()) if others.exists() else rows
+            own = self.recorded().select(*HISTORY_COLUMNS)
+            return rows.exceptAll(unexplained.intersectAll(own))
 
         return self.stage("history_before").write_once(build)
 
-    def _send_in_waves(self, owed: DataFrame, webhook: Webhook, record: Callable[[], None]) -> None:
-        """Send whole jobs a few at a time, so that a crash loses one wave's receipts at most."""
-        receipts = self.stage("receipts")
-        wave_no = F.expr(f"first_seq DIV {self.settings.wave_size:d}")
-        queue = files.written(owed.withColumn("wave", wave_no).orderBy("seq"))
-        wave = -1
-        while (wave := queue.where(f"wave > {wave}").agg(F.min("wave")).first()[0]) is not None:
-            if receipts.exists():
-                record()
-            receipts.append(webhook(queue.where(f"wave = {wave}")))
+    def _send_in_waves(self, owed: DataFrame, webhook: Webhook) -> None:
+        """Store and record each wave's receipts before the next wave. It reads no earlier ones."""
+        settings, receipts = self.settings, self.stage("receipts")
+        queue = files.written(in_waves(owed, settings.wave_size, settings.lanes).orderBy("wave"))
+        # A lane sends job after job, so only the last one that it abandoned can still have sends.
+        abandoned: dict[int, int] = {}
+        for number in range(queue.selectExpr("nvl(max(wave) + 1, 0)").first()[0]):
+            goes_on = ~F.col("first_seq").isin(list(abandoned.values()))
+            wave = queue.where((F.col("wave") == number) & goes_on)
+            made = receipts.append(webhook(wave))
+            self.history.append(as_history(made.where(self._recorded), settings.run_date))
+            lost = wave.join(made.where(LOST), SEND, "left_semi")
+            abandoned.update(sorted(lost.select("lane", "first_seq").collect()))
         if not receipts.exists():
             receipts.append(webhook(queue))
+        files.release(queue)
 
     def _store_outcomes(self) -> None:
-        stages = [self.stage(name).read() for name in ("worklist", "lists", "receipts")]
-        self.stage("outcomes").replace(outcomes(*stages, self._recorded))
+        worklist, lists = self.stage("worklist").read(), self.stage("lists").read()
+        sent = tally_receipts(self.stage("receipts").read(), self._recorded)
+        self.stage("outcomes").replace(outcomes(worklist, lists, sent))
 
     def _jobs(self) -> DataFrame:
         return self.stage("worklist").read().where("known").select(JOB).distinct()

@@ -15,7 +15,7 @@ WAVE_SIZE = 100
 # Ids per row, where a job's list is handed out in pages.
 PAGE_SIZE = 500
 
-# The run that jobs describe or rehearse when the caller names no other.
+# The run that reports and rehearsals describe unless told otherwise. Real runs are dated today.
 PENDING_DATE = date(2024, 7, 1)
 PENDING_START = datetime.combine(PENDING_DATE, SENDING_STARTS)
 
@@ -53,6 +53,8 @@ class RunSettings:
         enforce_exclusions: Also drop excluded people from its lists and cut them at the limit.
         accepted_only: Record only sends answered with 2xx, not every answered send.
         wave_size: Store receipts and record them about every so many sends, not just at the end.
+        lanes: The tasks that share each wave. More than one helps only a webhook that is slower
+            than the gap, and gives up the worklist's order between jobs.
     """
 
     run_id: str
@@ -64,3 +66,4 @@ class RunSettings:
     enforce_exclusions: bool = False
     accepted_only: bool = False
     wave_size: int | None = None
+    lanes: int = 1

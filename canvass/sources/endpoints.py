@@ -6,12 +6,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.error import HTTPError
+from urllib.parse import urljoin, urlsplit
 
 from canvass.operators.calls import Reply
 from canvass.operators.delivery import Send, Webhook, deliver
 from canvass.operators.pacing import Pace
 from canvass.operators.recommender import Recommender, ask_each
 
+# The statuses that ask for the same POST at another address, and how often that is granted.
+_REPEAT_ELSEWHERE = (307, 308)
+_MAX_REDIRECTS = 30
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -22,15 +27,28 @@ class Endpoint:
     timeout_seconds: float = 60
 
     def post(self, body: str, headers: Mapping[str, str] | None = None) -> Reply:
-        """Post once. Any status is a reply; only a failure to get one raises."""
-        sent = {"Content-Type": "application/json", **self.headers, **(headers or {})}
-        request = urllib.request.Request(self.url, body.encode(), sent, method="POST")
-        try:
-            answer = urllib.request.urlopen(request, timeout=self.timeout_seconds)
-        except HTTPError as refusal:
-            answer = refusal
-        with answer:
-            return Reply(answer.status, answer.read().decode("utf-8-sig", errors="replace"))
+        """Post, following redirects. Any final status is a reply; a failure to get one raises.
+
+        The endpoint's own headers are not passed on to another site.
+        """
+        url, own = self.url, self.headers
+        for _ in range(_MAX_REDIRECTS + 1):
+            sent = {"Content-Type": "application/json", **own, **(headers or {})}
+            request = urllib.request.Request(url, body.encode(), sent, method="POST")
+            try:
+                answer = urllib.request.urlopen(request, timeout=self.timeout_seconds)
+            except HTTPError as refusal:
+                answer = refusal
+            with answer:
+                moved = answer.status in _REPEAT_ELSEWHERE and answer.headers.get("Location")
+                if not moved:
+                    return Reply(answer.status, answer.read().decode("utf-8-sig", errors="replace"))
+            url = urljoin(url, moved)
+            if urlsplit(url).scheme not in ("http", "https"):
+                raise ConnectionError("redirected to something other than a web address")
+            if urlsplit(url)[:2] != urlsplit(self.url)[:2]:
+                own = {}
+        raise ConnectionError(f"redirected more than {_MAX_REDIRECTS} times")
 
     def notify(self, send: Send) -> Reply:
         """Post a notification with a key by which the receiver can recognise a repeat."""
@@ -43,9 +61,11 @@ def live_recommender(endpoint: Endpoint, callers: int = 4) -> Recommender:
     return partial(ask_each, client=endpoint.post, callers=callers)
 
 
-def live_webhook(endpoint: Endpoint, pace: Pace = Pace(), lanes: int = 1) -> Webhook:
-    """Post to `endpoint`, no faster than `pace` allows over all lanes together.
+def live_webhook(
+    endpoint: Endpoint, pace: Pace = Pace(), lanes: int = 1, journal: str | None = None
+) -> Webhook:
+    """Post to `endpoint`, no faster than `pace` allows over all lanes together; see `deliver`.
 
     More than one lane only helps if the webhook takes longer than the gap to answer.
     """
-    return partial(deliver, sender=endpoint.notify, lanes=lanes, pace=pace)
+    return partial(deliver, sender=endpoint.notify, lanes=lanes, pace=pace, journal=journal)

@@ -20,19 +20,22 @@ class History:
 
     @classmethod
     def copy_of(cls, tables: Tables, path: str) -> Self:
-        """The Parquet history at `path`, begun as a copy of `rec_history` if it is not there."""
-        spark = tables.spark
-        if not files.is_complete(spark, path):
-            rows = tables.read("rec_history")
-            if files.exists(spark, path):
-                rows = rows.exceptAll(spark.read.schema(SCHEMAS["rec_history"]).parquet(path))
-            Location(path).append(rows)
+        """The Parquet history at `path`, given every row of `rec_history` that it still lacks."""
+        spark, rows = tables.spark, tables.read("rec_history")
+        if files.exists(spark, path):
+            rows = rows.exceptAll(spark.read.schema(SCHEMAS["rec_history"]).parquet(path))
+        Location(path).append(rows)
         return cls(spark, Location(path))
 
     def read(self, day: date | None = None) -> DataFrame:
         """The rows stored now, all of them or one day's."""
         return _of_day(self.location.load(self.spark), day)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at what is stored. `top_up` mends an interrupted append."""
+        types = stored_types(self.location.load(self.spark))
+        self.location.append(conform(rows, "rec_history"), types)
+
     def top_up(self, wanted: DataFrame, day: date | None = None) -> None:
         """Append rows until each is stored at least as often as it occurs in `wanted`.
 

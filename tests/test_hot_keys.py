@@ -1,18 +1,21 @@
 """The operators that split hot groups give the plain answers, and do split."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from canvass.operators.cooldown import allowed_times
 from canvass.operators.exclusions import staff_pairs
 from canvass.operators.ordered import look_back, top_k
-from canvass.operators.skew import skew_join
-from canvass.operators.worklist import merged_of_jobs
-from canvass.plans.candidates import top_candidates
+from canvass.operators.skew import probably_among, salted_anti_join, skew_join
+from canvass.plans.candidates import suppress_scores, top_candidates
+from canvass.plans.dispatch import job_outcomes
 from canvass.plans.exclusions import exclusion_sets, single_job_exclusions
+from canvass.sources.store import StoredTable
 from canvass.sources.tables import Tables
 from tests.compare import as_tuples
 
@@ -75,38 +78,60 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not(spark, capsys):
         assert ("skew=true" in plan_of(joined, capsys)) == is_split
 
 
-@pytest.mark.parametrize("page_size", [3, 100])
-def test_staff_reach_every_job_however_long_the_list(cluster, make_tables, page_size):
+def test_a_salted_join_splits_identical_rows(cluster):
+    rows = cluster.range(6_000, numPartitions=12).selectExpr("IF(id = 0, 'gone', 'hot') AS key")
+    kept = salted_anti_join(rows, cluster.sql("SELECT 'gone' AS key"), "key")
+    tasks = [task["count"] for task in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 5_999 and max(tasks) <= 3_000
+
+
+def test_a_bloom_filter_keeps_all_wanted_keys_and_few_others(cluster):
+    passed = probably_among(cluster.range(400_000), cluster.range(0, 400_000, 2), "id")
+    assert passed.where("id % 2 = 0").count() == 200_000
+    assert passed.count() < 201_000
+
+
+def test_staff_reach_every_job_or_fail_clearly(cluster, make_tables, monkeypatch):
     staff = [f"S{number}" for number in range(10)]
-    folder = make_tables(staff=[(id_,) for id_ in [*staff, "S1", None]])
+    tables = Tables.in_folder(cluster, make_tables(staff=[(id_,) for id_ in [*staff, "S1", None]]))
     jobs = cluster.createDataFrame([("J1",), ("J2",)], "job_global_id string")
-    pairs = staff_pairs(Tables.in_folder(cluster, folder), jobs, page_size)
-    assert as_tuples(pairs) == [(job, id_) for job in ("J1", "J2") for id_ in staff]
+    pairs = as_tuples(staff_pairs(tables, jobs))
+    assert pairs == [(job, id_) for job in ("J1", "J2") for id_ in staff]
+    monkeypatch.setattr("canvass.operators.exclusions.MAX_STAFF", 11)
+    with pytest.raises(Py4JJavaError, match="staff has over 11 rows"):
+        staff_pairs(tables, jobs).collect()
 
 
-@pytest.mark.parametrize("max_group", [12, 1_000])
-def test_cooldown_is_exact_for_crowded_people(cluster, max_group):
+def test_cooldown_carries_over_from_period_to_period(cluster):
     times = {"hot": [*range(35), *range(35)], "tied": [5] * 40, "edge": [0, 9, 10, 19, 21]}
+    times["gaps"] = [-3, 6, 8, 59, 68, 69]
     rows = [(person, time) for person, own in times.items() for time in own]
-    sent = cluster.createDataFrame(rows, "candidate_id string, at long")
-    result = allowed_times(sent, 10, max_group)
-    assert as_tuples(result) == [("edge", (0, 10, 21)), ("hot", (0, 10, 20, 30)), ("tied", (5,))]
+    result = allowed_times(cluster.createDataFrame(rows, "candidate_id string, at long"), 10)
+    assert dict(as_tuples(result)) == {
+        "edge": (0, 10, 21),
+        "gaps": (-3, 8, 59, 69),
+        "hot": (0, 10, 20, 30),
+        "tied": (5,),
+    }
 
 
 def test_shortlists_are_cut_before_they_are_shuffled_by_job(cluster, given, capsys):
     assert "row_number(), 100, Partial" in plan_of(top_candidates(cluster, given), capsys)
 
 
-def test_a_short_worklist_filters_before_merging_and_a_long_one_after(spark, cluster, capsys):
-    for session, filters_first in ((spark, True), (cluster, False)):
-        jobs = session.range(2).selectExpr("string(id) AS job_global_id")
-        rows = session.range(30).selectExpr("string(id % 3) AS job_global_id")
-        counted = merged_of_jobs(
-            rows, jobs, lambda some: some.groupBy("job_global_id").count().where("count > 1")
-        )
-        plan = plan_of(counted, capsys)
-        assert (plan.index("HashAggregate") < plan.index("LeftSemi")) == filters_first
-        assert as_tuples(counted) == [("0", 10), ("1", 10)]
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [(exclusion_sets, "user_id"), (exclusion_sets, "candidate_id"), (suppress_scores, "score")],
+)
+def test_jobs_are_filtered_below_the_first_shuffle(cluster, given, capsys, job, column):
+    plan = plan_of(job(cluster, given), capsys)
+    above_scan, _ = re.split(rf"FileScan parquet \[[^\]]*{column}", plan)
+    assert "LeftSemi" in above_scan.rpartition("Exchange")[2]
+
+
+def test_job_outcomes_send_nothing(spark, given, output, capsys, monkeypatch):
+    monkeypatch.setattr(StoredTable, "replace", lambda table, rows: rows)
+    assert "MapInArrow" not in plan_of(job_outcomes(spark, given, output), capsys)
 
 
 def test_exclusions_read_only_ids_and_use_no_cross_join(cluster, given, capsys):
@@ -114,8 +139,10 @@ def test_exclusions_read_only_ids_and_use_no_cross_join(cluster, given, capsys):
     assert not [word for word in ("Cartesian", "NestedLoop", "title", "applied_at") if word in plan]
 
 
-def test_a_single_job_is_filtered_in_the_scans(spark, given, capsys):
-    single_job_exclusions(spark, given, "J1").explain("formatted")
+def test_a_single_job_is_filtered_in_the_scans(spark, make_tables, capsys):
+    folder = make_tables(jobs=[(7, "J1", ""), (8, "J2", "")])
+    single_job_exclusions(spark, folder, "J1").explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(global_id,J1)" in plan
     assert "EqualTo(job_id,J1)" in plan
+    assert "GreaterThanOrEqual(job_id,7), LessThanOrEqual(job_id,7)" in plan

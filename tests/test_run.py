@@ -12,6 +12,7 @@ from canvass.operators.calls import Reply
 from canvass.operators.delivery import deliver
 from canvass.operators.recommender import ask_each
 from canvass.operators.worklist import WorklistError
+from canvass.plans.history import history_variant_ids
 from canvass.plans.outreach import (
     open_run,
     outreach_run,
@@ -22,6 +23,7 @@ from canvass.settings import RunSettings
 from canvass.sources.history import History
 from canvass.sources.rehearsal import recorded_recommender, scripted_webhook
 from canvass.sources.store import StoredTable
+from canvass.sources.tables import Location
 from tests.cluster import CallLog
 from tests.compare import as_tuples
 from tests.samples import at, listing, sheet
@@ -256,6 +258,34 @@ def test_resuming_does_not_record_again_what_the_stopped_run_recorded(spark, mak
     assert appended(spark, output) == [*RECORDED, ("J3", "U7"), ("J3", "U8")]
 
 
+def test_resuming_does_not_take_another_logged_runs_row_for_its_own(spark, make_tables, output):
+    sent = ("J2", 1, "U9", 200, None, None, at("2024-07-01 09:00"))
+    history = [*EXAMPLE["rec_history"], ("J2", DAY, "U9")]
+    log = [("run-20240701", *sent), ("other", *sent)]
+    folder = make_tables(**EXAMPLE | {"rec_history": history, "receipts": log})
+    resume_stopped_run(spark, folder, output)
+    assert appended(spark, output).count(("J2", "U9")) == 2
+
+
+def test_a_new_run_excludes_what_the_input_history_has_gained(spark, example, make_tables, output):
+    outreach_run_from_scores(spark, example, output, limit=1)
+    grown = make_tables(**EXAMPLE | {"rec_history": [*EXAMPLE["rec_history"], ("J1", DAY, "U5")]})
+    second = outreach_run_from_scores(spark, grown, output, run_date=DAY + timedelta(1), limit=1)
+    assert as_tuples(second.select("candidate_id")) == [("U6",)]
+    assert spark.read.parquet(f"{output}/rec_history.parquet").count() == 6
+
+
+def test_a_real_history_with_text_dates_is_used_and_dated_today(spark, example, output):
+    history_variant_ids(spark, example, output)
+    path = StoredTable(spark, f"{output}/warehouse_history").last_full()
+    history = History(spark, Location(path, columns={"recommend_at": "recommend_on"}))
+    began = date.today()
+    outreach_run_from_scores(spark, example, output, limit=1, history=history)
+    (added,) = set(as_tuples(history.read())) - set(EXAMPLE["rec_history"])
+    assert added in [("J1", day, "U4") for day in (began, date.today())]
+    assert dict(spark.read.parquet(path).dtypes)["recommend_on"] == "string"
+
+
 def test_a_run_id_cannot_leave_the_output_folder(spark, example, output):
     with pytest.raises(ValueError, match="run id"):
         open_run(spark, example, output, RunSettings("../elsewhere"))

@@ -12,16 +12,18 @@ from urllib.response import addinfourl
 import pytest
 
 from canvass.operators.calls import Reply, attempt
-from canvass.operators.delivery import Send
+from canvass.operators.delivery import Send, deliver
 from canvass.operators.pacing import Clock, Pace
 from canvass.plans.candidates import call_recommender
 from canvass.plans.outreach import live_paced_outreach
 from canvass.reports.delivery import pacing_violations
 from canvass.settings import RunSettings
 from canvass.sources.endpoints import Endpoint
+from canvass.sources.history import History
 from canvass.sources.rehearsal import recorded_recommender
+from canvass.sources.store import StoredTable
 from canvass.sources.tables import Tables
-from tests.cluster import CallLog
+from tests.cluster import CallLog, SkippingClock
 from tests.compare import as_tuples
 from tests.samples import listing
 
@@ -73,6 +75,27 @@ def test_an_error_status_is_a_reply_and_anything_else_is_not(monkeypatch, failur
     assert attempt(ENDPOINT.post, "{}") == expected
 
 
+def test_a_redirected_post_is_repeated_without_leaking_credentials(monkeypatch):
+    moves = {ENDPOINT.url: (307, "/new"), "https://hook.example/new": (308, "https://b.example/")}
+    seen = []
+
+    def urlopen(request, timeout):
+        seen.append((request.method, request.data, request.get_header("Authorization")))
+        if request.full_url not in moves:
+            return addinfourl(io.BytesIO(b"got it"), {}, request.full_url, 200)
+        status, target = moves[request.full_url]
+        raise HTTPError(request.full_url, status, "moved", {"Location": target}, io.BytesIO())
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    assert attempt(ENDPOINT.post, "{}") == Reply(200, "got it")
+    assert seen == [("POST", b"{}", token) for token in ("token", "token", None)]
+
+    for target, complaint in ((ENDPOINT.url, "30 times"), ("file:///secrets", "web address")):
+        moves["https://b.example/"] = (307, target)
+        reply = attempt(ENDPOINT.post, "{}")
+        assert reply.status is None and complaint in reply.error
+
+
 def test_each_job_is_asked_once_and_fails_alone(spark, make_tables, output, tmp_path):
     folder, log = make_tables(**listed(3)), CallLog(tmp_path / "calls")
 
@@ -116,13 +139,86 @@ def test_lanes_keep_their_distance_despite_stalls_and_oversleeping():
 def test_a_live_run_holds_the_gap_across_workers_and_waves(spark, make_tables, output):
     responses = [(f"J{number}", 200, listing("a", "b"), None) for number in range(6)]
     tables = Tables.in_folder(spark, make_tables(**listed(6), responses=responses))
-    settings = RunSettings("live", start=datetime.now(UTC), gap_seconds=0.05, wave_size=8)
+    settings = RunSettings("live", start=datetime.now(UTC), gap_seconds=0.05, wave_size=8, lanes=3)
 
     def sender(send):
         time.sleep(0.2 if send.job_global_id == "J1" else 0)
         return Reply(200)
 
     recommender = recorded_recommender(tables.read("responses"))
-    receipts = live_paced_outreach(spark, tables, output, settings, recommender, sender, lanes=3)
+    receipts = live_paced_outreach(spark, tables, output, settings, recommender, sender)
     assert receipts.count() == 12
     assert pacing_violations(spark, Tables(spark, receipts=receipts), 0.05).collect() == []
+
+
+def live_run(spark, make_tables, lengths):
+    """Tables and a recommender for jobs with lists of the given lengths."""
+    lists = (listing(*(f"U{number}" for number in range(length))) for length in lengths)
+    responses = [(f"J{number}", 200, body, None) for number, body in enumerate(lists)]
+    tables = Tables.in_folder(spark, make_tables(**listed(len(lengths)), responses=responses))
+    return tables, recorded_recommender(tables.read("responses"))
+
+
+def test_a_crash_at_the_last_send_repeats_only_that_post(spark, make_tables, output, tmp_path):
+    (tables, recommender), posts = live_run(spark, make_tables, [300]), CallLog(tmp_path / "posts")
+    history = History.copy_of(tables, str(tmp_path / "real history"))
+
+    def sender(send):
+        posts.note(send.pos)
+        if send.pos == 300 and len(posts.calls()) == 300:
+            raise SystemExit("the worker is gone")
+        return Reply(200)
+
+    def start():
+        given = (spark, tables, output, RunSettings("live"), recommender, sender, history)
+        return live_paced_outreach(*given, clock=SkippingClock())
+
+    with pytest.raises(Exception, match="the worker is gone"):
+        start()
+    assert history.read().count() == 200
+    assert start().count() == history.read().count() == 300
+    assert posts.calls() == [(pos,) for pos in [*range(1, 301), 300]]
+
+
+def test_waves_honour_abandoned_jobs_and_read_only_their_own_receipts(
+    spark, make_tables, output, monkeypatch
+):
+    (tables, recommender), load, reads = live_run(spark, make_tables, [7, 2]), StoredTable.load, []
+
+    def noting_load(table, folders):
+        reads.extend([len(folders)] * table.path.endswith("receipts"))
+        return load(table, folders)
+
+    def sender(send):
+        return Reply(None if (send.job_global_id, send.pos) == ("J0", 2) else 200)
+
+    monkeypatch.setattr(StoredTable, "load", noting_load)
+    given = (spark, tables, output, RunSettings("live", wave_size=3), recommender, sender)
+    receipts = live_paced_outreach(*given, clock=SkippingClock())
+    sent = as_tuples(receipts.select("job_global_id", "pos"))
+    assert sent == [("J0", 1), ("J0", 2), ("J1", 1), ("J1", 2)]
+    assert reads[:3] == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("n_jobs", "after_reply", "mean_gap"), [(1, False, 10.1), (3, False, 10.1), (3, True, 19)]
+)
+def test_idle_lanes_take_no_time_slots(spark, n_jobs, after_reply, mean_gap):
+    outbox = spark.range(60).selectExpr(
+        "'run' AS run_id",
+        f"string(id % {n_jobs}) AS job_global_id",
+        f"id % {n_jobs} * 3 AS lane",
+        "0 AS job_pos",
+        "int(id) AS pos",
+        "'U' AS candidate_id",
+        "'{}' AS body",
+    )
+    pace = Pace(clock=SkippingClock(), after_reply=after_reply)
+
+    def slow_sender(send):
+        pace.clock.time += 9
+        return Reply(200)
+
+    times = sorted(row.sent_at for row in deliver(outbox, slow_sender, 8, pace).collect())
+    gaps = [(later - earlier).total_seconds() for earlier, later in pairwise(times)]
+    assert gaps == [pytest.approx(mean_gap)] * 59
