@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
+from canvass.operators.components import component_roots
 from canvass.operators.ordered import top_k
 from canvass.operators.selection import best_per_job, contactable
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs
 from canvass.settings import LIMIT
-from canvass.sources.files import checkpointed, written
+from canvass.sources.files import release, written
 from canvass.sources.tables import Inputs, open_tables
 
-# A parallel pass that settles less than this share of the open pairs has met long chains.
-_STALL_SHARE = 0.1
+# So many passes in a row that each settle less than this share of the open pairs are a stall.
+_STALL_PASSES, _STALL_SHARE = 2, 0.05
 
 
 def _priority() -> list[Column | str]:
@@ -33,10 +34,12 @@ def _certain(pairs: DataFrame, per_job: int, per_person: int) -> DataFrame:
 
 
 def _grant_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    of_job, of_person = Counter(), Counter()
+    current = None
     for batch in batches:
         granted = []
-        for job, person, _, job_room, person_room in zip(*batch.to_pydict().values()):
+        for job, person, _, job_room, person_room, component in zip(*batch.to_pydict().values()):
+            if component != current:
+                current, of_job, of_person = component, Counter(), Counter()
             fits = of_job[job] < job_room and of_person[person] < person_room
             of_job[job] += fits
             of_person[person] += fits
@@ -44,11 +47,15 @@ def _grant_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.filter(pa.array(granted, pa.bool_()))
 
 
-def _head(pairs: DataFrame, n_open: int, size: int) -> DataFrame:
-    """The pairs that are granted among the best `size` open ones, decided one by one."""
-    head = pairs if n_open <= size else top_k(pairs, [], _priority(), size)
-    queue = head.select(*PAIR, "score", "job_room", "person_room").repartition(1)
-    return queue.sortWithinPartitions(*_priority()).mapInArrow(_grant_in_order, queue.schema)
+def _along_chains(pairs: DataFrame) -> DataFrame:
+    """The open pairs that are granted, found by walking all connected sets of them side by side."""
+    job, person = F.concat(F.lit("job "), JOB), F.concat(F.lit("person "), CANDIDATE)
+    roots = component_roots(pairs.select(job, person))
+    queues = skew_join(pairs.withColumn("node", job), roots, "node", "left").selectExpr(
+        *PAIR, "score", "job_room", "person_room", "nvl(root, node) AS component"
+    )
+    in_order = queues.repartition("component").sortWithinPartitions("component", *_priority())
+    return in_order.mapInArrow(_grant_in_order, queues.schema)
 
 
 def _still_open(pairs: DataFrame, granted: DataFrame) -> DataFrame:
@@ -60,28 +67,24 @@ def _still_open(pairs: DataFrame, granted: DataFrame) -> DataFrame:
     return pairs.join(granted.select(*PAIR), PAIR, "left_anti")
 
 
-def allocate(
-    scores: DataFrame, per_job: int, per_person: int, head_size: int = 100_000
-) -> DataFrame:
+def allocate(scores: DataFrame, per_job: int, per_person: int) -> DataFrame:
     """Grant distinct scored pairs, best first, while both their job and their person have room.
 
-    The result is that of a single walk down the list, but most pairs are settled in parallel
-    passes. Pairs that wait on each other in a chain would take a pass per link. So when a pass
-    makes little headway, or few pairs are left, the best `head_size` are walked in one task.
+    The result is that of a single walk down the list, but it is found in parallel passes, each of
+    which grants the pairs that cannot lose. Only pairs that wait on each other in long chains stall
+    these passes, as each link would take one. Such chains have to be walked, each by one task.
     """
     rooms = (f"{per_job:d} AS job_room", f"{per_person:d} AS person_room")
     pairs = written(scores.selectExpr(*PAIR, "score", *rooms))
-    n_open, stalled, results = pairs.count(), False, []
-    while n_open:
-        walk = bool(results) and (stalled or n_open <= head_size)
-        granted = _head(pairs, n_open, head_size) if walk else _certain(pairs, per_job, per_person)
-        results.append(checkpointed(granted.select(*PAIR, "score")))
-        if walk and n_open <= head_size:
-            break
-        pairs = written(_still_open(pairs, results[-1]))
+    n_open, slow_passes, results = pairs.count(), 0, []
+    while n_open and slow_passes < _STALL_PASSES:
+        results.append(written(_certain(pairs, per_job, per_person).select(*PAIR, "score")))
+        settled, pairs = pairs, written(_still_open(pairs, results[-1]))
+        release(settled)
         n_before, n_open = n_open, pairs.count()
-        stalled = not walk and n_open > (1 - _STALL_SHARE) * n_before
-    return reduce(DataFrame.unionByName, results or [pairs.select(*PAIR, "score")])
+        slow_passes = slow_passes + 1 if n_open > (1 - _STALL_SHARE) * n_before else 0
+    results.append((_along_chains(pairs) if n_open else pairs).select(*PAIR, "score"))
+    return reduce(DataFrame.unionByName, results)
 
 
 def stable_allocation(

@@ -7,7 +7,7 @@ from canvass.columns import CANDIDATE, JOB
 from canvass.operators.exclusions import applicants
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs, of_jobs
-from canvass.sources.files import checkpointed, written
+from canvass.sources.files import checkpointed, release, written
 from canvass.sources.tables import Inputs, open_tables
 
 # Steps within one plan share the shuffled edges. Between plans the weights are saved.
@@ -44,9 +44,11 @@ def worklist_proximity_rank(
     total = F.expr("sum(weight) AS weight")
 
     of_people = _shares(seeds, edges, "job", "person").groupBy("person").agg(total)
+    saved = []
     for step in range(1, steps):
         if step % _STEPS_PER_PLAN == 0:
-            of_people = written(of_people)
+            saved.append(of_people := written(of_people))
+            release(*saved[:-1])
         returned = _shares(of_people, edges, "person", "job")
         kept = returned.selectExpr("job", f"{damping}D * weight AS weight")
         job_weights = kept.unionByName(restart).groupBy("job").agg(total)
