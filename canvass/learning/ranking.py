@@ -39,9 +39,15 @@ SMOOTHING = 20
 PRIOR_SCALE = 1e-6
 
 
-def fit(pairs: DataFrame, jobs: DataFrame, model: StoredBundle) -> None:
+def fit(
+    pairs: DataFrame,
+    jobs: DataFrame,
+    model: StoredBundle,
+    neighbours: int = NEIGHBOURS,
+    min_overlap: Threshold = MIN_OVERLAP,
+) -> None:
     """Learn and save the neighbours of `jobs` from distinct (job, applicant) pairs."""
-    nearest = ApplicantGraph(pairs).nearest(NEIGHBOURS, MIN_OVERLAP, jobs)
+    nearest = ApplicantGraph(pairs).nearest(neighbours, min_overlap, jobs)
     model.replace(
         weights=nearest.selectExpr(JOB, OTHER, f"n_shared / (other_size + {SMOOTHING}) AS weight"),
         priors=pairs.groupBy(CANDIDATE).agg(F.expr(f"{PRIOR_SCALE}D * log1p(count(*)) AS prior")),
@@ -84,12 +90,16 @@ def learned_candidate_ranking(
     output: str | None = None,
     train_before: date = date(2024, 6, 1),
     limit: int = LIMIT,
+    neighbours: int = NEIGHBOURS,
+    min_overlap: Threshold = MIN_OVERLAP,
 ) -> DataFrame:
     """Shortlist people for every listed job that had applicants before `train_before`.
 
     The model is saved as `ranking_model` and scores from there. Later applications are held out:
     `ranking_quality` stores how many of them the shortlists hold, beside those that ranking by
     activity alone would hold.
+
+    A job learns from its `neighbours` most similar jobs among those that share `min_overlap`.
     """
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
     firsts = written(first_applications(tables))
@@ -97,7 +107,7 @@ def learned_candidate_ranking(
     training, held_out = firsts.where(is_early).select(*PAIR), firsts.where(~is_early).select(*PAIR)
     jobs = checkpointed(listed_jobs(tables).join(training.select(JOB).distinct(), JOB, "left_semi"))
     model = StoredBundle(spark, f"{output}/ranking_model")
-    fit(training, jobs, model)
+    fit(training, jobs, model, neighbours, min_overlap)
 
     contacted = recommendations(tables, "recommend_at")
     contacted = contacted.where(F.col("recommend_at") < F.lit(train_before)).select(*PAIR)

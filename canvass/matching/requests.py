@@ -17,7 +17,7 @@ from canvass.operators.selection import (
     eligible_scores,
     highest_per_pair,
 )
-from canvass.operators.worklist import listed_jobs, of_jobs
+from canvass.operators.worklist import listed_jobs, merged_of_jobs
 from canvass.settings import RequestOptions
 from canvass.sources.files import checkpointed, written
 from canvass.sources.tables import Inputs, Location, Tables, open_tables
@@ -28,8 +28,9 @@ def _borrowed(tables: Tables, jobs: DataFrame, options: RequestOptions, k: int)
     nearest = ApplicantGraph(applicants(tables)).nearest(k, jobs=jobs)
     members = written(nearest.selectExpr(JOB, f"{OTHER} AS pool", "similarity"))
     donors = members.selectExpr(f"pool AS {JOB}").distinct()
-    scores = highest_per_pair(eligible_scores(tables.read("scores"), options.nationality))
-    pools = without_staff(of_jobs(scores, donors), tables).withColumnRenamed(JOB, "pool")
+    eligible = eligible_scores(tables.read("scores"), options.nationality)
+    scores = merged_of_jobs(eligible, donors, highest_per_pair)
+    pools = without_staff(scores, tables).withColumnRenamed(JOB, "pool")
     barred = own_exclusions(tables, jobs).select(*PAIR).distinct()
     drawn = draw_from_pools(members, pools, barred, options.limit, "score")
     return drawn.selectExpr(*PAIR, "score * similarity AS score")
@@ -44,8 +45,10 @@ def recommender_option_ranking(
 ) -> DataFrame:
     """Answer every listed job's request inside the cluster, giving each option a meaning.
 
-    `version` chooses among the score tables in `versions`; the table `scores` is the default
-    version. `nationality` and `limit` work as in any score-based run. A job with fewer contactable
+    `version` chooses the scores: a table in `versions` if it is named there, else `scores` for the
+    default version, else its rows in `versioned_scores`.
+
+    `nationality` and `limit` work as in any score-based run. A job with fewer contactable
     people than `minimum_topk` is filled up to it with people scored for its nearest jobs, who rank
     after its own and are marked `borrowed`; their score is discounted by the jobs' similarity. With
     `similar`, every job borrows, and each person competes with the higher of the two scores.
@@ -54,7 +57,10 @@ def recommender_option_ranking(
     if versions and options.version in versions:
         tables = tables.replacing(scores=versions[options.version])
     elif options.version != RequestOptions.version:
-        raise LookupError(f"there is no score table for version {options.version}")
+        scores = tables.read("versioned_scores").where(F.col("version") == options.version)
+        if scores.isEmpty():
+            raise LookupError(f"there are no scores of version {options.version}")
+        tables = tables.replacing(scores=scores)
 
     jobs, limit = listed_jobs(tables), options.limit
     own = checkpointed(best_per_job(contactable(tables, jobs, options.nationality), limit))

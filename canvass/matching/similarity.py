@@ -5,14 +5,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.columns import JOB
-from canvass.operators.components import component_roots
-from canvass.operators.exclusions import applicants
+from canvass.columns import CANDIDATE, JOB, PAIR
+from canvass.operators.exclusions import applicants, excluded_pairs
 from canvass.operators.overlaps import OTHER, ApplicantGraph, Threshold
 from canvass.operators.skew import skew_join
-from canvass.operators.worklist import all_jobs
+from canvass.operators.worklist import all_jobs, listed_jobs
+from canvass.sources.files import written
 from canvass.sources.tables import Inputs, open_tables
 
+# What two jobs must share to be of one family.
+FAMILY_LINK = Threshold(3, Fraction(1, 5))
+
 
 def similar_jobs_by_applicants(spark: SparkSession, inputs: Inputs, k: int = 10) -> DataFrame:
     """Find each job's `k` closest jobs among those with which it shares two or more applicants."""
@@ -20,22 +23,51 @@ def similar_jobs_by_applicants(spark: SparkSession, inputs: Inputs, k: int = 10)
     return graph.nearest(k).select(JOB, "pos", OTHER, "n_shared", "similarity")
 
 
-def job_families(
-    spark: SparkSession, inputs: Inputs, link: Threshold = Threshold(3, Fraction(1, 5))
-) -> DataFrame:
+def _with_family(jobs: DataFrame, members: DataFrame) -> DataFrame:
+    joined = skew_join(jobs, members, JOB, "left")
+    return joined.withColumn("family_id", F.coalesce("family_id", JOB))
+
+
+def job_families(spark: SparkSession, inputs: Inputs, link: Threshold = FAMILY_LINK) -> DataFrame:
     """Group jobs that are connected by chains of shared applicants, such as reposts.
 
     Exclusions hold per job, so each member of a family may contact the same people again. A family
-    is named by its lowest id. One link to each set of interchangeable jobs is enough to connect it.
+    is named by its lowest id.
     """
     tables = open_tables(spark, inputs)
-    links = ApplicantGraph(applicants(tables)).overlaps(link, rivals=1)
-    members = component_roots(links.select(JOB, OTHER)).toDF(JOB, "family_id")
+    members = ApplicantGraph(applicants(tables)).families(link)
     sizes = members.groupBy("family_id").agg(F.expr("count(*) + 1 AS size"))
-    families = all_jobs(tables).join(members, JOB, "left")
-    named = families.selectExpr(JOB, f"nvl(family_id, {JOB}) AS family_id")
-    return skew_join(named, sizes, "family_id", "left").selectExpr(
-        JOB, "family_id", "nvl(size, 1) AS family_size"
+    sized = skew_join(_with_family(all_jobs(tables), members), sizes, "family_id", "left")
+    return sized.selectExpr(JOB, "family_id", "nvl(size, 1) AS family_size")
+
+
+def family_exclusions(
+    spark: SparkSession, inputs: Inputs, link: Threshold = FAMILY_LINK
+) -> DataFrame:
+    """Whom each listed job excludes once its whole family's applicants and history count.
+
+    One row per job and person, with the reasons. `inherited` marks the people whom only another
+    member excludes, and whom a repost would therefore contact again.
+
+    People are merged per family before they are handed to its listed jobs, so that no step makes
+    more rows than the result has.
+    """
+    tables = open_tables(spark, inputs)
+    members = ApplicantGraph(applicants(tables)).families(link)
+    listed = written(_with_family(listed_jobs(tables), members))
+    families = listed.select("family_id").distinct()
+    founders = families.selectExpr(f"family_id AS {JOB}", "family_id")
+    others = skew_join(members, families, "family_id", "left_semi")
+    relatives = written(founders.unionByName(others))
+
+    flags = ("applied", "recommended", "is_staff")
+    excluded = written(excluded_pairs(tables, relatives))
+    pooled = skew_join(excluded, relatives, JOB).groupBy("family_id", CANDIDATE)
+    pooled = pooled.agg(*(F.expr(f"any({flag}) AS {flag}") for flag in flags))
+    return (
+        skew_join(pooled, listed, "family_id")
+        .join(excluded.selectExpr(*PAIR, "true AS own"), PAIR, "left")
+        .selectExpr(*PAIR, "family_id", *flags, "own IS NULL AS inherited")
     )
 
 

@@ -6,15 +6,22 @@ enough of them in common must share one beyond the head of both lists (prefix fi
 Ganti and Kaushik, 2006). So somebody who applies to everything, being at the head of every list,
 brings no jobs together. Busy applicants are then looked up for the pairs that were found in either
 way, which makes every count exact.
+
+Jobs that each hold another mix of a few busy people would still all meet. So a cheap first look, at
+the jobs that sort next to each other by MinHash, comes first. It tells how similar a partner must
+be to matter, or which jobs are known to be connected already. The exact search then runs on shorter
+lists, and a bit signature of each job's busy applicants turns away hopeless pairs inside the join.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB
+from canvass.operators.components import component_roots
 from canvass.operators.ordered import look_back, top_k
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import of_jobs
@@ -25,6 +32,26 @@ OTHER = "other_job_id"
 # Somebody is busy with more jobs than this. It divides the work and does not change any result.
 BUSY_ABOVE = 40
 
+# The first look sorts the jobs in so many ways, each by so many MinHash values, and compares
+# the signatures on pages of about so many jobs.
+_ORDERS, _HASHES, _PAGE = 6, 4, 64
+
+# A job's signature has one of 128 bits set for each busy applicant. Every bit in which two
+# signatures differ stands for somebody whom only one of the jobs has.
+_SIGNATURE = ", ".join(
+    f"bit_or(IF(n_jobs > 0 AND (hash({CANDIDATE}) & 64) = {half}, 1L << hash({CANDIDATE}), 0))"
+    for half in (0, 64)
+)
+_MOST_BUSY_SHARED = """least(n_busy, other_n_busy, (
+    n_busy + other_n_busy - bit_count(signature[0] ^ other_signature[0])
+                        - bit_count(signature[1] ^ other_signature[1])) DIV 2)"""
+
+# The same bound for two jobs that meet through the quietest busy applicant that they share.
+_MOST_FROM_HERE = f"least(n_busier + 1, other_n_busier + 1, {_MOST_BUSY_SHARED})"
+
+# Two sums of hashes that are a fingerprint of the set of a job's busier applicants.
+_MARKS = {"mark": "hash(candidate_id)", "check": "xxhash64(candidate_id) >> 32"}
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -40,12 +67,23 @@ class Threshold:
         return f"{n_shared} >= {self.shared:d} AND ({n_shared}) * {whole} >= ({n_union}) * {part}"
 
 
+def _met_through_busy(
+    probes: DataFrame, targets: DataFrame, threshold: Threshold, wanted: str
+) -> DataFrame:
+    """The `wanted` pairs of jobs that might meet the threshold by their busy applicants alone."""
+    names = {JOB: OTHER, CANDIDATE: CANDIDATE}
+    others = targets.toDF(*(names.get(name, f"other_{name}") for name in targets.columns))
+    met = skew_join(probes, others, CANDIDATE).where(f"{JOB} != {OTHER} AND {wanted}")
+    return met.where(threshold.met_by(_MOST_FROM_HERE)).select(JOB, OTHER)
+
+
 class ApplicantGraph:
     """Distinct (job, applicant) pairs, stored and split by whether the applicant is busy.
 
     Attributes:
         pairs: The stored pairs.
-        sizes: Each job's number of applicants as `size`, and of busy ones as `n_busy`.
+        sizes: Each job's number of applicants as `size`, and of busy ones as `n_busy`, with their
+            `signature`.
     """
 
     def __init__(self, pairs: DataFrame):
@@ -54,7 +92,11 @@ class ApplicantGraph:
         busy_people = written(people.where(f"n_jobs > {BUSY_ABOVE}"))
         marked = skew_join(self.pairs, busy_people, CANDIDATE, "left")
         self.sizes = written(
-            marked.groupBy(JOB).agg(F.expr("count(*) AS size"), F.expr("count(n_jobs) AS n_busy"))
+            marked.groupBy(JOB).agg(
+                F.expr("count(*) AS size"),
+                F.expr("count(n_jobs) AS n_busy"),
+                F.expr(f"array({_SIGNATURE}) AS signature"),
+            )
         )
         self._quiet = marked.where("n_jobs IS NULL").drop("n_jobs")
         self._busy = written(skew_join(marked.where("n_jobs IS NOT NULL"), self.sizes, JOB))
@@ -65,12 +107,13 @@ class ApplicantGraph:
         jobs: DataFrame | None = None,
         rivals: int | None = None,
         suspects: DataFrame | None = None,
+        floors: DataFrame | None = None,
     ) -> DataFrame:
         """Each of `jobs`, by default all, with the other jobs that meet the threshold with it.
 
         Rows hold both sizes, `n_shared`, how many of those are busy as `n_busy_shared`, and the
         Jaccard `similarity`. Pairs that share only busy applicants can be quadratic in number, as
-        when many jobs are copies or all attract the same few people. Two options thin them out:
+        when many jobs are copies or all attract the same few people. These options thin them out:
 
         Args:
             rivals: Leave out a partner for which this many stand-ins exist, one of which may be the
@@ -78,39 +121,52 @@ class ApplicantGraph:
                 each other, and the smallest of them are the most similar to any job that shares
                 nobody quieter with them.
             suspects: Look for such pairs only among these jobs.
+            floors: For some jobs, the similarity `floor` below which such a pair is not needed.
         """
-        met = (
-            self._met_through_quiet(jobs)
-            .selectExpr("*", "true AS quiet")
-            .unionByName(
-                self._met_through_busy(threshold, jobs, rivals, suspects), allowMissingColumns=True
-            )
-            .groupBy(F.least(JOB, OTHER).alias(JOB), F.greatest(JOB, OTHER).alias(OTHER))
-            .agg(F.expr("count(quiet) AS n_quiet"))
-        )
-        other_sizes = self.sizes.toDF(OTHER, "other_size", "other_busy")
-        hopeful = skew_join(skew_join(met, self.sizes, JOB), other_sizes, OTHER).where(
-            threshold.met_by("n_quiet + least(n_busy, other_busy)")
-        )
-        forward, backward = f"{JOB}, {OTHER}, size, other_size", f"{OTHER}, {JOB}, other_size, size"
-        both_ways = (
-            self._count_shared(checkpointed(hopeful))
-            .where(threshold.met_by("n_shared"))
-            .selectExpr(
-                f"stack(2, {forward}, {backward}) AS ({forward})",
-                "n_shared",
-                "n_busy_shared",
-                "n_shared / (size + other_size - n_shared) AS similarity",
-            )
-        )
-        return of_jobs(both_ways, jobs)
+        tails = targets = self._tails(threshold, suspects)
+        if rivals is not None:
+            targets = top_k(tails, [CANDIDATE, *_MARKS], ["size", JOB], rivals)
+        elif jobs is None and floors is None:
+            # Both jobs of a pair search, so it is enough that the larger finds the smaller.
+            targets = tails.where(threshold.met_by("n_busier + 1", other_size="size"))
+        probes, wanted = of_jobs(tails, jobs), "true"
+        if floors is not None:
+            probes = skew_join(probes, floors, JOB, "left").fillna({"floor": 0})
+            probes = probes.where("(n_busier + 1) / size >= floor")
+            wanted = f"{_MOST_FROM_HERE} / (size + other_size - {_MOST_FROM_HERE}) >= floor"
+        met = _met_through_busy(probes, targets, threshold, wanted)
+        return of_jobs(self._measure(threshold, met, self._met_through_quiet(jobs)), jobs)
 
     def nearest(
         self, k: int, threshold: Threshold = Threshold(2), jobs: DataFrame | None = None
     ) -> DataFrame:
         """Each job's `k` most similar others, exactly, numbered by `pos`; ties to the lower id."""
-        partners = self.overlaps(threshold, jobs, rivals=k + 1)
-        return top_k(partners, [JOB], [F.desc("similarity"), OTHER], k)
+        closest_first = [F.desc("similarity"), OTHER]
+        # Quiet applicants are left out of the first look, which can only make its floors too low.
+        likely = self._measure(threshold, self._sorted_neighbours(threshold, k, jobs))
+        floors = top_k(likely, [JOB], closest_first, k).where(f"pos = {k:d}")
+        floors = written(floors.selectExpr(JOB, "similarity AS floor"))
+        partners = self.overlaps(threshold, jobs, rivals=k + 1, floors=floors)
+        return top_k(partners, [JOB], closest_first, k)
+
+    def families(self, link: Threshold) -> DataFrame:
+        """Each job that chains of links connect to a lower one, with the lowest as `family_id`.
+
+        After the first look, only jobs of different families need to meet. Of a busy person's
+        jobs, those of the largest family do not search at all, because the others find them.
+        """
+        neighbours = self._sorted_neighbours(link, k=2)
+        likely = self._measure(link, neighbours, self._met_through_quiet(None))
+        known = component_roots(likely.select(JOB, OTHER)).toDF(JOB, "family_id")
+        tails = skew_join(self._tails(link), known, JOB, "left")
+        tails = written(tails.withColumn("family_id", F.coalesce("family_id", JOB)))
+        shares = tails.groupBy(CANDIDATE, "family_id").count()
+        largest = top_k(shares, [CANDIDATE], [F.desc("count"), "family_id"], 1)
+        probes = skew_join(tails, largest, [CANDIDATE, "family_id"], "left_anti")
+        targets = top_k(tails, [CANDIDATE, *_MARKS, "family_id"], ["size", JOB], 1)
+        met = _met_through_busy(probes, targets, link, "family_id != other_family_id")
+        links = known.union(self._measure(link, met).select(JOB, OTHER))
+        return component_roots(links).toDF(JOB, "family_id")
 
     def lookalikes(self, threshold: Threshold) -> DataFrame:
         """The jobs that could meet the threshold by busy applicants alone, with their sizes.
@@ -119,7 +175,7 @@ class ApplicantGraph:
         """
         halves = ", ".join(f"bit_xor(xxhash64({seed}, candidate_id))" for seed in (1, 2))
         marked = (
-            self._busy.where(threshold.met_by("n_busy", other_size="n_busy"))
+            self._able(threshold)
             .groupBy(JOB, "size", "n_busy")
             .agg(F.expr(f"struct(size, {halves}) AS fingerprint"))
         )
@@ -138,37 +194,70 @@ class ApplicantGraph:
             .select(JOB, OTHER)
         )
 
-    def _met_through_busy(
-        self,
-        threshold: Threshold,
-        jobs: DataFrame | None,
-        rivals: int | None,
-        suspects: DataFrame | None,
+    def _able(self, threshold: Threshold) -> DataFrame:
+        """The busy applicants of the jobs that could meet the threshold by those alone."""
+        return self._busy.where(threshold.met_by("n_busy", other_size="n_busy"))
+
+    def _sorted_neighbours(
+        self, threshold: Threshold, k: int, jobs: DataFrame | None = None
     ) -> DataFrame:
-        """The pairs of jobs that might meet the threshold by their busy applicants alone."""
-        busy = of_jobs(self._busy.where(threshold.met_by("n_busy", other_size="n_busy")), suspects)
-        # The two sums of hashes are a fingerprint of the set of the job's busier applicants.
-        marks = {"mark": "hash(candidate_id)", "check": "xxhash64(candidate_id) >> 32"}
-        listed = look_back(busy, [JOB], [F.desc("n_jobs"), CANDIDATE], {"n_busier": "1", **marks})
-        most = "n_busier + 1"
-        tails = targets = checkpointed(listed.where(threshold.met_by(most, other_size=most)))
-        if rivals is not None:
-            targets = top_k(tails, [CANDIDATE, *marks], ["size", JOB], rivals)
-        elif jobs is None:
-            # Both jobs of a pair search, so it is enough that the larger finds the smaller.
-            targets = tails.where(threshold.met_by(most, other_size="size"))
-        others = targets.selectExpr(f"{JOB} AS {OTHER}", CANDIDATE, "size AS other_size")
-        met = skew_join(of_jobs(tails, jobs), others, CANDIDATE)
-        comparable = threshold.met_by("least(size, other_size)")
-        return met.where(f"{JOB} != {OTHER} AND {comparable}").select(JOB, OTHER)
+        """For each job and order, the `k` jobs on its page with the most similar signatures."""
+        lowest = [F.min(F.hash(F.lit(seed), CANDIDATE)) for seed in range(_ORDERS * _HASHES)]
+        keys = F.array(*(F.array(*hashes) for hashes in batched(lowest, _HASHES))).alias("keys")
+        keyed = self._able(threshold).groupBy(*self.sizes.columns).agg(keys)
+        keyed = keyed.selectExpr(*self.sizes.columns, "posexplode(keys) AS (order_no, key)")
+        pages = (
+            look_back(keyed, ["order_no"], ["key", "size", JOB], sums={"place": "1"})
+            .groupBy("order_no", F.expr(f"place DIV {_PAGE + k:d}"))
+            .agg(F.collect_list(F.struct(*self.sizes.columns)).alias("page"))
+        )
+        most = _MOST_BUSY_SHARED.replace("other_", "other.")
+        ranked = f"""sort_array(transform(
+            filter(page, other -> other.{JOB} != {JOB}),
+            other -> struct(-{most} / (size + other.size - {most}), other.{JOB} AS id)))"""
+        members = pages.selectExpr("page", "inline(page)")
+        best = members.selectExpr(JOB, f"explode(slice({ranked}.id, 1, {k:d})) AS {OTHER}")
+        return of_jobs(best, jobs)
+
+    def _tails(self, threshold: Threshold, suspects: DataFrame | None = None) -> DataFrame:
+        """Each job's busy applicants who, with the `n_busier` ones, could meet the threshold."""
+        busy, most = of_jobs(self._able(threshold), suspects), "n_busier + 1"
+        listed = look_back(busy, [JOB], [F.desc("n_jobs"), CANDIDATE], {"n_busier": "1", **_MARKS})
+        return checkpointed(listed.where(threshold.met_by(most, other_size=most)))
+
+    def _measure(
+        self, threshold: Threshold, met: DataFrame, quietly_met: DataFrame | None = None
+    ) -> DataFrame:
+        """The given pairs that meet the threshold, both ways round, with their counts."""
+        met = met.selectExpr("*", "false AS quiet")
+        if quietly_met is not None:
+            met = met.union(quietly_met.selectExpr("*", "true AS quiet"))
+        met = met.groupBy(F.least(JOB, OTHER).alias(JOB), F.greatest(JOB, OTHER).alias(OTHER)).agg(
+            F.expr("count_if(quiet) AS n_quiet")
+        )
+        other_sizes = self.sizes.toDF(OTHER, "other_size", "other_n_busy", "other_signature")
+        hopeful = skew_join(skew_join(met, self.sizes, JOB), other_sizes, OTHER).where(
+            threshold.met_by(f"n_quiet + {_MOST_BUSY_SHARED}")
+        )
+        forward, backward = f"{JOB}, {OTHER}, size, other_size", f"{OTHER}, {JOB}, other_size, size"
+        return (
+            self._count_shared(checkpointed(hopeful.drop("signature", "other_signature")))
+            .where(threshold.met_by("n_shared"))
+            .selectExpr(
+                f"stack(2, {forward}, {backward}) AS ({forward})",
+                "n_shared",
+                "n_busy_shared",
+                "n_shared / (size + other_size - n_shared) AS similarity",
+            )
+        )
 
     def _count_shared(self, hopeful: DataFrame) -> DataFrame:
         """Complete the counts: the job with fewer busy applicants asks the other about each."""
         both = [JOB, OTHER, "size", "other_size"]
         roles = hopeful.selectExpr(
             *both,
-            f"IF(n_busy <= other_busy, {JOB}, {OTHER}) AS asker",
-            f"IF(n_busy <= other_busy, {OTHER}, {JOB}) AS holder",
+            f"IF(n_busy <= other_n_busy, {JOB}, {OTHER}) AS asker",
+            f"IF(n_busy <= other_n_busy, {OTHER}, {JOB}) AS holder",
         )
         asked = skew_join(roles, self._busy.selectExpr(f"{JOB} AS asker", CANDIDATE), "asker")
         holdings = self._busy.selectExpr(f"{JOB} AS holder", CANDIDATE)

@@ -10,9 +10,11 @@ from canvass.matching.requests import recommender_option_ranking
 from canvass.matching.shortlists import coapplicant_candidates, cold_start_candidates
 from canvass.matching.similarity import (
     approx_duplicate_postings,
+    family_exclusions,
     job_families,
     similar_jobs_by_applicants,
 )
+from canvass.operators import overlaps
 from canvass.operators.components import component_roots
 from canvass.operators.overlaps import ApplicantGraph, Threshold
 from canvass.settings import RequestOptions
@@ -50,8 +52,41 @@ def test_people_who_apply_everywhere_do_not_pair_all_jobs(spark):
     pairs = spark.range(3_000).selectExpr(
         "string(id) AS job_global_id", "explode(array('B1', 'B2', 'B3', 'U' || id)) AS candidate_id"
     )
-    overlaps = ApplicantGraph(pairs).overlaps(Threshold(2), rivals=11)
-    assert overlaps.where("job_global_id < other_job_id").count() <= 11 * 3_000
+    partners = ApplicantGraph(pairs).overlaps(Threshold(2), rivals=11)
+    assert partners.where("job_global_id < other_job_id").count() <= 11 * 3_000
+
+
+@pytest.mark.parametrize(("job", "per_job"), [(similar_jobs_by_applicants, 90), (job_families, 5)])
+def test_mixed_busy_applicants_make_few_candidates(spark, make_tables, monkeypatch, job, per_job):
+    search, counts = overlaps._met_through_busy, []
+
+    def counted(*arguments):
+        counts.append((met := search(*arguments)).count())
+        return met
+
+    monkeypatch.setattr(overlaps, "_met_through_busy", counted)
+    for n_jobs in (500, 2_000):
+        draw, busy = random.Random(5), [f"B{number}" for number in range(30)]
+        mixes = {f"J{n}": [id_ for id_ in busy if draw.random() < 0.25] for n in range(n_jobs)}
+        folder = make_tables(**graph(mixes))
+        result = job(spark, folder)
+        assert counts[-1] <= per_job * n_jobs, counts
+        if n_jobs == 500:
+            assert_matches(result, statement_of(job), folder)
+
+
+def test_a_repost_inherits_exclusions_through_an_unlisted_job(spark, make_tables):
+    folder = make_tables(
+        **graph({"A": list("abcx"), "B": list("abcdef"), "C": list("def"), "D": list("ay")}),
+        worklist_rows=worklist(["C"]),
+        rec_history=[("A", at("2024-01-01").date(), "d"), ("D", at("2024-01-01").date(), "z")],
+        staff=[("a",)],
+    )
+    found = {row[1]: row[2:] for row in as_tuples(family_exclusions(spark, folder))}
+    assert list(found) == list("abcdefx")
+    assert found["a"] == ("A", True, False, True, False)
+    assert found["d"] == ("A", True, True, False, False)
+    assert found["x"] == ("A", True, False, False, True)
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -81,6 +116,7 @@ def test_request_options_change_the_ranking(spark, make_tables):
         **graph({"A": ["P1", "P2"], "B": ["P1", "P2", "P3", "P4"]}),
         worklist_rows=worklist(["A"]),
         scores=scores,
+        versioned_scores=[("A", "next", "", 7.0, "v1.3")],
     )
     other = {"v2": spark.createDataFrame([("A", "new", "", 0.1), scores[1]], SCHEMAS["scores"])}
 
@@ -90,6 +126,7 @@ def test_request_options_change_the_ranking(spark, make_tables):
 
     assert ranking(minimum_topk=2) == [("own", 0.3, False), ("x", 0.5, True)]
     assert ranking(similar=True, version="v2") == [("x", 0.5, True), ("new", 0.1, False)]
+    assert ranking(version="v1.3") == [("next", 7.0, False)]
     with pytest.raises(LookupError, match="v3"):
         ranking(version="v3")
 
@@ -115,10 +152,10 @@ def test_allocation_over_several_passes(spark, shape):
     draw = random.Random(4)
     if shape == "random":
         keys = {(f"J{draw.randint(0, 9)}", f"Ü{draw.randint(0, 30)}") for _ in range(200)}
-        pairs, rooms, head_size = [(*key, draw.randint(-3, 9) / 4) for key in keys], (5, 2), 8
+        pairs, rooms = [(*key, draw.randint(-3, 9) / 4) for key in keys], (5, 2)
     else:
         pairs = [(f"J{link // 2:03d}", f"U{(link + 1) // 2:03d}", 0.5) for link in range(150)]
-        rooms, head_size = (1, 1), 61
+        pairs, rooms = pairs + [(f"{job}b", f"{id_}b", 0.7) for job, id_, _ in pairs], (1, 1)
     scores = spark.createDataFrame(pairs, "job_global_id string, candidate_id string, score double")
     expected = [(job, person, score) for job, person, _, score in walk_down(pairs, *rooms)]
-    assert as_tuples(allocate(scores, *rooms, head_size)) == expected
+    assert as_tuples(allocate(scores, *rooms)) == expected
