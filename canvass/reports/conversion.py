@@ -80,18 +80,16 @@ def conversion_by_position(spark: SparkSession, inputs: Inputs) -> DataFrame:
     accepted = sends(tables.read("receipts").where(ACCEPTED), CANDIDATE, "sent_at")
     accepted = accepted.withColumn("period", period_of("unix_micros(sent_at)", RESPONSE_US))
     converted = f"{answers('last_of_period')} OR {answers('first_of_next')}"
-    positions = checkpointed(
+    # The windows pass over one row per place in a list.
+    return (
         skew_join(accepted, nearby, [*PAIR, "period"], "left")
         .groupBy("pos")
         .agg(F.expr("count(*) AS n_sends"), F.expr(f"count_if({converted}) AS n_converted"))
-    )
-    return (
-        look_back(positions, [], ["pos"], sums={"n_above": "n_converted"})
-        .withColumn("total", positions.agg(F.sum("n_converted")).scalar())
         .selectExpr(
-            *positions.columns,
+            "*",
             "n_converted / n_sends AS conversion_rate",
-            "try_divide(n_above + n_converted, total) AS captured_share",
+            """try_divide(sum(n_converted) OVER (ORDER BY pos), sum(n_converted) OVER ())
+               AS captured_share""",
         )
     )
 

@@ -8,9 +8,7 @@ from canvass.functions.text import mailbox
 from canvass.functions.times import utc_date
 from canvass.operators import sheets
 from canvass.operators.exclusions import recommendations, recommended, user_ids, without_staff
-from canvass.operators.ordered import look_back
 from canvass.operators.skew import skew_join
-from canvass.sources.files import checkpointed
 from canvass.sources.tables import Inputs, open_tables
 
 
@@ -46,22 +44,16 @@ def outreach_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how evenly outreach is spread: the Lorenz curve of jobs per person, staff aside."""
     tables = open_tables(spark, inputs)
     offered = recommended(tables).groupBy(CANDIDATE).count()
-    histogram = checkpointed(
+    # The windows pass over the distinct counts, of which N contacts allow only about sqrt(2 N).
+    return (
         without_staff(user_ids(tables).join(offered, CANDIDATE, "left"), tables)
         .groupBy(F.expr("nvl(count, 0) AS n_jobs"))
         .agg(F.expr("count(*) AS n_people"))
-        .selectExpr("*", "n_jobs * n_people AS n_contacts")
-    )
-    totals = histogram.selectExpr("struct(sum(n_people) AS people, sum(n_contacts) AS contacts)")
-    below = {"people_below": "n_people", "contacts_below": "n_contacts"}
-    return (
-        look_back(histogram, [], ["n_jobs"], sums=below)
-        .withColumn("total", totals.scalar())
         .selectExpr(
-            "n_jobs",
-            "n_people",
-            "(people_below + n_people) / total.people AS people_share",
-            "try_divide(contacts_below + n_contacts, total.contacts) AS contact_share",
+            "*",
+            "sum(n_people) OVER (ORDER BY n_jobs) / sum(n_people) OVER () AS people_share",
+            """try_divide(sum(n_jobs * n_people) OVER (ORDER BY n_jobs),
+                          sum(n_jobs * n_people) OVER ()) AS contact_share""",
         )
     )
 

@@ -1,24 +1,26 @@
 """How good a score table is, and what the nationality filter does to it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import JOB, PAIR
-from canvass.operators.exclusions import applications
-from canvass.operators.ordered import number_rows
+from canvass.operators.exclusions import applications, drop_excluded, own_exclusions
+from canvass.operators.ordered import number_rows, top_k
 from canvass.operators.responses import explode_lists, usable_lists
 from canvass.operators.selection import (
     best_first,
     best_per_job,
     best_scores,
+    eligible_scores,
     is_allowed,
     usable_scores,
 )
 from canvass.operators.skew import skew_join
-from canvass.operators.worklist import of_jobs
-from canvass.settings import LIMIT, NATIONALITIES
+from canvass.operators.worklist import listed_jobs, merged_of_jobs, of_jobs
+from canvass.settings import LIMIT, NATIONALITIES, RequestOptions
 from canvass.sources.files import checkpointed
 from canvass.sources.tables import Inputs, open_tables
 
@@ -143,3 +145,48 @@ def response_score_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
             "try_divide(n_unequal - 2 * n_discordant, n_unequal) AS agreement",
         )
     )
+
+
+def score_version_comparison(
+    spark: SparkSession,
+    inputs: Inputs,
+    current_version: str = RequestOptions.version,
+    next_version: str = "v1.3",
+    limit: int = LIMIT,
+    nationalities: Sequence[str] = NATIONALITIES,
+) -> DataFrame:
+    """Show how each listed job's shortlist would change under another version of the model.
+
+    `overlap` is the share of the people on either list who are on both, and `mean_shift` how many
+    places those move on average. Only places are compared, since each version has its own scale.
+    """
+    tables = open_tables(spark, inputs)
+    jobs, version = listed_jobs(tables), F.col("version")
+    scores = eligible_scores(tables.read("versioned_scores"), nationalities)
+    side_by_side = scores.where(version.isin(current_version, next_version)).select(
+        *PAIR,
+        F.when(version == current_version, F.col("score")).alias("old"),
+        F.when(version == next_version, F.col("score")).alias("new"),
+    )
+    own = own_exclusions(tables, jobs)
+    suppress = partial(drop_excluded, tables=tables, own=own, old="max(old)", new="max(new)")
+    allowed = merged_of_jobs(side_by_side, jobs, suppress).selectExpr(
+        *PAIR, "stack(2, false, old, true, new) AS (is_next, score)"
+    )
+    counts = (
+        top_k(allowed.dropna(), [JOB, "is_next"], best_first(), limit)
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("max(pos) FILTER (WHERE NOT is_next) AS old"),
+            F.expr("max(pos) FILTER (WHERE is_next) AS new"),
+        )
+        .groupBy(JOB)
+        .agg(
+            F.expr("count(old) AS n_current"),
+            F.expr("count(new) AS n_next"),
+            F.expr("count(old + new) AS n_shared"),
+            F.expr("count(old + new) / count(*) AS overlap"),
+            F.expr("avg(abs(old - new)) AS mean_shift"),
+        )
+    )
+    return jobs.join(counts, JOB, "left").fillna(0, ["n_current", "n_next", "n_shared"])
