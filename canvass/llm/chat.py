@@ -52,9 +52,9 @@ def _segments(blocks: Column, trained_role: str) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
     def of_block(block: Column) -> Column:
+        trained = block["role"] == trained_role
         said = F.transform(
-            block["texts"],
-            lambda text: F.array(segment(F.lit(TEXT)), segment(text, block["role"] == trained_role)),
+            block["texts"], lambda text: F.array(segment(F.lit(TEXT)), segment(text, trained))
         )
         opening = segment(F.concat(F.lit(ROLE), block["role"]))
         return F.concat(F.array(opening), F.flatten(said), F.array(segment(F.lit(END))))
@@ -83,8 +83,8 @@ def format_conversations(
     in code points from 0, of each text that `trained_role` says.
 
     A conversation is one part, numbered 0, unless its turn numbers reach `turns_per_part`. Each
-    further range of that many is then a complete example of its own, so that an endless conversation
-    is spread over tasks instead of being collected in one.
+    further range of that many is then a complete example of its own, so that an endless
+    conversation is spread over tasks instead of being collected in one.
 
     A null text or role is empty, and rows with a null `conv_id` form one conversation. Rows with a
     null `turn` come last in part 0. Rows that tie on `turn` are ordered by role and text, and

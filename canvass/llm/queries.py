@@ -75,7 +75,8 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
-    return groups.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+    fingerprint = as_hex(F.col("fingerprint")).alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
 
 
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:

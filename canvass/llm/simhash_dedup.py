@@ -32,7 +32,8 @@ def _simhash(texts: pa.Array, shingle: int) -> pa.Array:
     lengths = np.minimum(words.counts, shingle)
     counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
     first = ranges(words.firsts[:-1], counts)
-    bounds = zip(offsets[first].tolist(), (offsets[first + np.repeat(lengths, counts)] - 1).tolist())
+    ends = offsets[first + np.repeat(lengths, counts)] - 1
+    bounds = zip(offsets[first].tolist(), ends.tolist())
     hashes = np.array([xxh64_intdigest(spaced[at:to], _SEED) for at, to in bounds], np.uint64)
 
     # Each pass counts two bits of every hash, in the two halves of a number.

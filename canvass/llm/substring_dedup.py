@@ -86,7 +86,7 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _passage_texts(texts: DataFrame, places: DataFrame, max_variants: int) -> DataFrame:
-    """Each distinct passage's `text`, its `earliest` and `latest` holder, and if it is `crowded`."""
+    """Each distinct passage's `text`, `earliest` and `latest` holder, and if it is `crowded`."""
     distinct = written(
         places.groupBy("anchor", "digest").agg(
             F.min(F.struct(*DOCUMENT, "byte", "size")).alias("place"),

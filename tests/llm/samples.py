@@ -46,9 +46,8 @@ def odd_texts() -> list[str | None]:
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A table of documents from (doc_id, text, lang, source); missing values are null."""
     filled = [(*row, None, None)[:4] for row in rows]
-    records = [
-        dict(zip(DOCUMENTS.names, (*row, None if row[1] is None else len(row[1])))) for row in filled
-    ]
+    sized = [(*row, None if row[1] is None else len(row[1])) for row in filled]
+    records = [dict(zip(DOCUMENTS.names, row)) for row in sized]
     return spark.createDataFrame(pa.Table.from_pylist(records, DOCUMENTS)).repartition(3)
 
 

@@ -55,9 +55,9 @@ def test_block_tables_find_all_fingerprints_within_the_radius(cluster, options):
     prints, radius = clustered_fingerprints(Random(2), 400), options["radius"]
     rows = [*enumerate(prints + prints[:50]), (999, None)]
     table = cluster.createDataFrame(rows, "doc_id long, fingerprint long")
-    assert unordered(near_fingerprints(table, **options).collect()) == unordered(
-        (a, b, bits) for a in prints for b in prints if a < b and (bits := differing_bits(a, b)) <= radius
-    )
+    pairs = [(a, b, differing_bits(a, b)) for a in prints for b in prints if a < b]
+    close = [pair for pair in pairs if pair[2] <= radius]
+    assert unordered(near_fingerprints(table, **options).collect()) == unordered(close)
 
     expected = [(999, None, None)]
     for doc_id, own in rows[:-1]:

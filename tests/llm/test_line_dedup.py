@@ -74,7 +74,7 @@ def test_an_index_follows_insertions_replacements_and_deletions(spark, output):
 
 def test_filters_never_miss_a_key_and_forget_deleted_ones(spark):
     def keys(start, stop, present=True):
-        return spark.range(start, stop).select(F.col("id").alias("key"), F.lit(present).alias("present"))
+        return spark.range(start, stop).selectExpr("id AS key", f"{present} AS present")
 
     filters = cuckoo.change_filters(cuckoo.no_filters(spark), keys(0, 2700), shards=3).cache()
     assert filters.where("overflowed").isEmpty()

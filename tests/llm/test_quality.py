@@ -23,7 +23,8 @@ def model(spark):
         text = text + " grobble" * toxic
         rows.append((doc_id, text if good else text.upper().replace(" ", "!! ")))
         labels.append((doc_id, int(good), int(toxic)))
-    return fit_quality_model(documents(spark, rows + rows[:9]), spark.createDataFrame(labels, LABELS))
+    docs = documents(spark, rows + rows[:9])
+    return fit_quality_model(docs, spark.createDataFrame(labels, LABELS))
 
 
 def judged(spark, rows):
@@ -78,7 +79,7 @@ def test_the_variance_of_each_level_is_recovered(spark):
 
 def test_priors_equal_the_gaussian_posterior_given_all_other_documents(cluster):
     random = Random(3)
-    sizes = {"a/x/": (30, 0.2), "a/y/": (2, 0.4), "b/x/": (9, 0.8), "b/": (5, 0.7), "c/z/": (1, 0.9)}
+    sizes = {"a/x/": (30, 0.2), "a/y/": (2, 0.4), "b/x/": (9, 0.8), "b/": (5, 0.7), "c": (1, 0.9)}
     rows = [
         (address, rate + random.uniform(-0.09, 0.09))
         for address, (n, rate) in sizes.items()
@@ -88,9 +89,8 @@ def test_priors_equal_the_gaussian_posterior_given_all_other_documents(cluster):
     spread = estimate_spread(path_sums(table))["good"]
     found = with_site_posteriors(table, "judged", {"good": 0.5}).collect()
     addresses, chances = [row.address for row in found], np.array([row.chance for row in found])
-    shared = np.array(
-        [[spread.hosts * (a[0] == b[0]) + spread.paths * (a == b) for b in addresses] for a in addresses]
-    )
+    paths, hosts = np.array(addresses), np.array([address[0] for address in addresses])
+    shared = spread.hosts * (hosts == hosts[:, None]) + spread.paths * (paths == paths[:, None])
     for at, row in enumerate(found):
         others = np.arange(len(found)) != at
         among_others = shared[others][:, others] + spread.documents * np.eye(len(found) - 1)
@@ -98,7 +98,7 @@ def test_priors_equal_the_gaussian_posterior_given_all_other_documents(cluster):
         assert row.good_prior == pytest.approx(spread.mean + pull)
         good, bad = row.chance * row.good_prior, (1 - row.chance) * (1 - row.good_prior)
         assert row.good_score == pytest.approx(good / (good + bad))
-    assert [row.good_prior for row in found if row.address == "c/z/"] == [pytest.approx(spread.mean)]
+    assert [row.good_prior for row in found if row.address == "c"] == [pytest.approx(spread.mean)]
 
 
 def test_junk_and_insults_are_rejected_wherever_they_stand(spark, model):

@@ -27,7 +27,8 @@ PASSAGES = st.lists(
 
 def by_every_window(rows, window):
     def windows(words):
-        return enumerate(hash(tuple(words[at : at + window])) for at in range(len(words) - window + 1))
+        starts = range(len(words) - window + 1)
+        return ((at, " ".join(words[at : at + window])) for at in starts)
 
     earliest = {}
     for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda r: -r[0]):
