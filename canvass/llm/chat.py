@@ -15,6 +15,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.llm.corpus import byte_ranges
+from canvass.operators.ordered import look_back
+from canvass.sources.files import written
+
 ROLE, TEXT, END = "<|role|>", "<|text|>", "<|end|>\n"
 
 _CONTROL = r"(<(?=\\*+(?:\||/?s>))|\[(?=\\*+/?INST\]))"
@@ -64,48 +68,61 @@ def _segments(blocks: Column, trained_role: str) -> Column:
 
 def _loss_mask(segments: Column) -> Column:
     def add(state: Column, segment: Column) -> Column:
-        length, spans = F.length(segment["text"]), state["spans"]
-        span = F.struct(state["at"].alias("start"), length.alias("length"))
+        last, spans = state["last"], state["spans"]
+        span = F.struct(
+            last["end"].alias("start"),
+            (last["end"] + F.length(segment["text"])).alias("end"),
+            last["end_byte"].alias("start_byte"),
+            (last["end_byte"] + F.octet_length(segment["text"])).alias("end_byte"),
+        )
         spans = F.when(segment["trained"], F.array_append(spans, span)).otherwise(spans)
-        return F.struct((state["at"] + length).alias("at"), spans.alias("spans"))
+        return F.struct(span.alias("last"), spans.alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    start = F.struct(F.lit(0).alias("at"), no_spans.alias("spans"))
+    span = "struct<start: int, end: int, start_byte: int, end_byte: int>"
+    start = F.expr("((0, 0, 0, 0), array())").cast(f"struct<last: {span}, spans: array<{span}>>")
     return F.aggregate(segments, start, add, lambda state: state["spans"])
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part` and its conversation's `n_parts`. Only long ones need ranking."""
+    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part))
+    long = written(sizes.toDF("long_id", "n_parts").where("n_parts > 1"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    ranked = look_back(turns.join(long, is_long), ["conv_id"], ["turn"], sums={"place": "1"})
+    paged = ranked.selectExpr(*turns.columns, f"place DIV {turns_per_part:d} AS part", "n_parts")
+    return paged.union(turns.join(long, is_long, "left_anti").selectExpr("*", "0L", "1L"))
+
+
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as training examples.
 
-    Returns `conv_id`, `part`, the `formatted` text and its `loss_mask`: the `start` and `length`,
-    in code points from 0, of each text that `trained_role` says.
+    Returns `conv_id`, `part`, `n_parts`, the `formatted` text and its `loss_mask`: where each text
+    that `trained_role` says starts and ends, in code points and in bytes from 0.
 
-    A conversation is one part, numbered 0, unless its turn numbers reach `turns_per_part`. Each
-    further range of that many is then a complete example of its own, so that an endless
-    conversation is spread over tasks instead of being collected in one.
+    A conversation is one part, numbered 0, unless it has over `turns_per_part` rows. Each further
+    run of that many is then a complete example of its own, so that an endless conversation is
+    spread over tasks instead of being collected in one.
 
     A null text or role is empty, and rows with a null `conv_id` form one conversation. Rows with a
-    null `turn` come last in part 0. Rows that tie on `turn` are ordered by role and text, and
-    repeated rows are all kept. Other columns are ignored.
+    null `turn` come last. Rows that tie on `turn` are ordered by role and text, and repeated rows
+    are all kept. Other columns are ignored.
     """
-    number = F.col("turn").cast("long")
     turn = F.struct(
-        number.isNull().alias("unnumbered"),
-        number.alias("turn"),
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    part = F.floor(F.greatest(number, F.lit(0)) / turns_per_part).alias("part")
-    collected = turns.select("conv_id", part, turn.alias("turn")).groupBy("conv_id", "part")
+    keys = ["conv_id", "part", "n_parts"]
+    parts = _in_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part).groupBy(*keys)
     escaped = F.transform(
         F.sort_array(F.collect_list("turn")),
         lambda turn: F.struct(*(escape(turn[name]).alias(name) for name in ("role", "text"))),
     )
     segments = _segments(_merge_adjacent(escaped), trained_role)
-    return collected.agg(segments.alias("segments")).select(
-        "conv_id",
-        "part",
+    return parts.agg(segments.alias("segments")).select(
+        *keys,
         F.array_join("segments.text", "").alias("formatted"),
         _loss_mask(F.col("segments")).alias("loss_mask"),
     )
@@ -127,10 +144,8 @@ def parse_turns(formatted: Column) -> Column:
 
 def trained_text(formatted: Column, loss_mask: Column) -> Column:
     """All text under the loss mask, unescaped, in order and with nothing between."""
-    texts = F.transform(
-        loss_mask, lambda span: unescape(formatted.substr(span["start"] + 1, span["length"]))
-    )
-    return F.array_join(texts, "")
+    masked = byte_ranges(formatted, loss_mask["start_byte"], loss_mask["end_byte"])
+    return F.array_join(F.transform(masked, unescape), "")
 
 
 def audit_conversations(examples: DataFrame) -> DataFrame:
@@ -138,24 +153,31 @@ def audit_conversations(examples: DataFrame) -> DataFrame:
 
     Per conversation: `n_turns`, `turns_sha256` (of role, newline, text, newline for each turn),
     `loss_chars` and `loss_sha256` (of `trained_text`), and `formatted_chars`. SHA-256 cannot be
-    computed in pieces, so this check does put a conversation's parts together.
+    computed in pieces, so this check does put a long conversation's parts together again.
     """
     turns = F.transform(
         parse_turns(F.col("formatted")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     trained = trained_text(F.col("formatted"), F.col("loss_mask"))
-    part = F.struct("part", turns.alias("turns"), trained.alias("trained"))
-    whole = examples.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    parts = examples.withColumns(
+        {"turns": turns, "trained": trained, "formatted_chars": F.length("formatted").cast("long")}
+    )
+    in_order = "sort_array(collect_list(struct(part, turns, trained)))"
+    joined = (
+        parts.where("n_parts > 1")
+        .groupBy("conv_id")
+        .agg(
+            F.expr(f"flatten({in_order}.turns) AS turns"),
+            F.expr(f"array_join({in_order}.trained, '') AS trained"),
+            F.expr("sum(formatted_chars) AS formatted_chars"),
+        )
     )
-    all_turns, all_trained = F.flatten("parts.turns"), F.array_join("parts.trained", "")
-    return whole.select(
+    return joined.union(parts.where("n_parts = 1").select(*joined.columns)).selectExpr(
         "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
-        F.length(all_trained).cast("long").alias("loss_chars"),
-        F.sha2(all_trained, 256).alias("loss_sha256"),
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(turns, ''), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
         "formatted_chars",
     )

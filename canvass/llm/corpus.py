@@ -45,3 +45,12 @@ def join_results(docs: DataFrame, results: DataFrame, name: str, how: str = "lef
     found = F.col(name)
     same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64("text") == found["version"])
     return docs.join(results.select(F.struct("*").alias(name)), same, how)
+
+
+def byte_ranges(text: Column, starts: Column, ends: Column) -> Column:
+    """The pieces of a text between the given UTF-8 offsets, in one pass however many they are."""
+
+    def pieces(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda at, to: data.substr(at + 1, to - at).cast("string"))
+
+    return F.transform(F.array(text.cast("binary")), pieces)[0]

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.corpus import free_name, with_fields
+from canvass.llm.corpus import byte_ranges, free_name, with_fields
 from canvass.llm.words import (
     ALPHANUMERIC,
     Words,
@@ -155,10 +155,7 @@ def cut_contaminated_spans(found: DataFrame) -> DataFrame:
 
     The white space and punctuation around a span stay, so its neighbours do not run together.
     """
-    kept = """
-        zip_with(
-            concat(array(0), spans.end_byte),
-            concat(spans.first_byte, array(octet_length(text))),
-            (start, stop) -> string(substring(binary(text), int(start + 1), int(stop - start))))
-    """
-    return found.withColumn("text", F.expr(f"IF(n_hit > 0, array_join({kept}, ''), text)"))
+    starts = F.array_prepend("spans.end_byte", 0)
+    ends = F.array_append("spans.first_byte", F.octet_length("text"))
+    kept = F.array_join(byte_ranges(F.col("text"), starts, ends), "")
+    return found.withColumn("text", F.when(F.col("n_hit") > 0, kept).otherwise(F.col("text")))

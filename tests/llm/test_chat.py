@@ -28,7 +28,7 @@ def test_adjacent_turns_of_one_role_share_a_block(spark):
         "<|role|>user<|text|>Hi<|text|><\\/s><|end|>\n"
         "<|role|>assistant<|text|>é😀<|text|>Yes<|end|>\n"
     )
-    assert [row.formatted[at : at + length] for at, length in row.loss_mask] == ["é😀", "Yes"]
+    assert [row.formatted[span.start : span.end] for span in row.loss_mask] == ["é😀", "Yes"]
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
 
 
@@ -48,7 +48,8 @@ def test_conversations_read_back_as_they_were_given(cluster, turns_per_part):
         for text in [*odd_texts(), *(hostile(random) for _ in range(300))]
         for role in random.choices(roles)
     ]
-    rows += rows[:40] + [(77, at, random.choice(roles), hostile(random)) for at in range(2500)]
+    rows += rows[:40]
+    rows += [(77, at % 3, random.choice(roles), hostile(random)) for at in range(2500)]
     said = defaultdict(list)
     for conv_id, turn, role, text in rows:
         said[conv_id].append((turn is None, turn or 0, role or "", text or ""))
