@@ -9,6 +9,7 @@ many documents, near the latter if it has few or if sites turn out not to differ
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ class Spread:
 
 def site_of(address: Column) -> list[Column]:
     """The `host` and top-level `path` of a URL or bare host name; '' for what is missing."""
-    text = F.lower(F.coalesce(address.cast("string"), F.lit("")))
+    given = F.coalesce(address.cast("string"), F.lit(""))
+    text = F.translate(given, ascii_uppercase, ascii_lowercase)
     return [
         F.regexp_extract(text, _ADDRESS, group).alias(name)
         for group, name in enumerate(("host", "path"), start=1)
