@@ -8,6 +8,7 @@ Documents are cut to the longest context and dealt into pools of bounded size. I
 4. each tier's windows are dealt into step groups of nearly equal attention cost.
 """
 
+import os
 import zlib
 from bisect import bisect_right, insort
 from collections import defaultdict
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from canvass.llm.corpus import version
 from canvass.llm.tokens import Encoder, read_vocabulary
-from canvass.llm.words import as_lists, even_slices, ranges, text_slices
+from canvass.llm.words import as_lists, ranges, text_slices
 
 TIERS = (256, 512, 1024)
 
-# Text that is encoded at once. The more, the fewer words are encoded again.
-_ENCODE_BYTES = 20 << 20
+# Text that is encoded at once.
+_ENCODE_BYTES = 2 << 20
 
 _CHUNKS = "doc_id long, version long, start long, doc_tokens long, ids array<int>"
 _PIECES = (
@@ -97,27 +98,27 @@ def balance_steps(windows: list[list[Piece]], per_step: int) -> list[list[list[P
 def _chunks(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int, longest: int
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, and every thread of the tokenizer would keep a cache of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(vocabulary.value)
         for rows in text_slices(batch["text"], _ENCODE_BYTES):
-            encoded = encoder.encode(batch["text"][rows])
-            all_sizes = np.diff(encoded.offsets.to_numpy()).astype(np.int64)
-            for part in even_slices(all_sizes, 1 << 20):
-                docs, sizes = batch[rows][part], all_sizes[part]
-                ids = np.insert(encoded[part].flatten().to_numpy(), np.cumsum(sizes), end_id)
-                counts = sizes // longest + 1
-                owners = np.repeat(np.arange(len(sizes)), counts)
-                starts, totals = ranges(np.zeros_like(counts), counts) * longest, sizes[owners] + 1
-                yield pa.record_batch(
-                    {
-                        "doc_id": docs["doc_id"].take(owners),
-                        "version": docs["version"].take(owners),
-                        "start": starts,
-                        "doc_tokens": totals,
-                        "ids": as_lists(ids, np.minimum(totals - starts, longest)),
-                    }
-                )
+            docs, encoded = batch[rows], encoder.encode(batch["text"][rows])
+            sizes = encoded.value_lengths().to_numpy().astype(np.int64)
+            ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id)
+            counts = sizes // longest + 1
+            owners = np.repeat(np.arange(len(sizes)), counts)
+            starts, totals = ranges(np.zeros_like(counts), counts) * longest, sizes[owners] + 1
+            yield pa.record_batch(
+                {
+                    "doc_id": docs["doc_id"].take(owners),
+                    "version": docs["version"].take(owners),
+                    "start": starts,
+                    "doc_tokens": totals,
+                    "ids": as_lists(ids, np.minimum(totals - starts, longest)),
+                }
+            )
 
 
 def _pack_pool(pool: int, chunks: pa.Table, tiers: Sequence[int], step_tokens: int) -> pa.Table:

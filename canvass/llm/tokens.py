@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from canvass.llm.words import as_lists, even_slices, offsets_of, text_bytes, text_slices
@@ -17,6 +18,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # U+2000 to U+205F, and U+3000.
 _MAY_BEGIN_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Marks that are cut off the end of a word, and the ASCII letters and digits that they may follow.
+_MARKS = b".,;:!?"
+_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
+# An encoder forgets its words when it knows more than this many.
+_MAX_KNOWN = 1_000_000
+
 
 def read_vocabulary(path: str | None = None) -> str:
     """The content of a tokenizer file; by default `DEFAULT_VOCABULARY` in `$TOKENIZER_DIR`."""
@@ -27,8 +35,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, with no special tokens added.
 
-    A byte-level tokenizer always starts a token at the last space before a word. Texts are cut
-    there, and each distinct word of a batch is encoded once. Other tokenizers get whole texts.
+    A byte-level tokenizer always starts a token at the last space before a word, at a mark that
+    ends a word, and after a lone line break. Texts are cut there, and each distinct word is encoded
+    once. Other tokenizers get whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -42,7 +51,7 @@ class Encoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(" " in token["content"] for token in added)
+            and not any(set(b" \n" + _MARKS) & set(token["content"].encode()) for token in added)
             and not any(token["lstrip"] or token["rstrip"] for token in added)
         )
         self._begins_word = np.ones(256, bool)
@@ -52,21 +61,45 @@ class Encoder:
         self._token_bytes[list(ids.values())] = [len(token) for token in ids]
         for token in added:
             self._token_bytes[token["id"]] = len(token["content"].encode())
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A list of ids per text. A null text has none."""
         if not self._by_word:
             return self._encode_each(texts.fill_null("").cast(pa.large_binary()))
         data, offsets = text_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._begins_word[data[spaces + 1]]]] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, offsets)
         words = _binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._look_up(words.dictionary).take(words.indices)
         ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return as_lists(encoded.values, np.diff(ends))
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        inner, solid = data[1:-1], self._begins_word
+        spaces, breaks = (np.flatnonzero(inner == byte) + 1 for byte in b" \n")
+        marks = np.flatnonzero(np.logical_or.reduce([inner == byte for byte in _MARKS])) + 1
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        is_cut[spaces[solid[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+        is_cut[marks[_ALPHANUMERIC[data[marks - 1]]]] = True
+        before, after = data[breaks - 1], data[breaks + 1]
+        is_cut[breaks[(before < 0x80) & solid[before] & solid[after]] + 1] = True
+        return np.flatnonzero(is_cut)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        if len(self._known) > _MAX_KNOWN:
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+        among = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[among[among >= 0]] = np.flatnonzero(among >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        return self._known_ids.take(places)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for rows in text_slices(texts, 1 << 16):

@@ -17,7 +17,7 @@ from tests.llm.samples import documents, odd_texts, prose, unordered, with_clash
 
 TOKENIZER = Tokenizer.from_str(read_vocabulary())
 ENCODER = Encoder(read_vocabulary())
-FRAGMENTS = [*" \n\t'sa1.é  　\u0085\x1c😀<", " ", " ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'sa1.,\né  　\u0085\x1c😀<", " ", " ", "'ll", "the", "<|endoftext|>"]
 
 
 def ids_of(text, tokenizer=TOKENIZER):
