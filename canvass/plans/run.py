@@ -186,13 +186,14 @@ class OutreachRun:
     def _send_in_waves(self, owed: DataFrame, webhook: Webhook) -> None:
         """Store and record each wave's receipts before the next wave. It reads no earlier ones."""
         settings, receipts = self.settings, self.stage("receipts")
+        store = receipts.appender()
         queue = files.written(in_waves(owed, settings.wave_size, settings.lanes).orderBy("wave"))
         # A lane sends job after job, so only the last one that it abandoned can still have sends.
         abandoned: dict[int, int] = {}
         for number in range(queue.selectExpr("nvl(max(wave) + 1, 0)").first()[0]):
             goes_on = ~F.col("first_seq").isin(list(abandoned.values()))
             wave = queue.where((F.col("wave") == number) & goes_on)
-            made = receipts.append(webhook(wave))
+            made = store(webhook(wave))
             self.history.append(as_history(made.where(self._recorded), settings.run_date))
             lost = wave.join(made.where(LOST), SEND, "left_semi")
             abandoned.update(sorted(lost.select("lane", "first_seq").collect()))

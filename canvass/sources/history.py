@@ -1,6 +1,7 @@
 """The append-only history table, which is both an input and an output of every run."""
 
 from datetime import date
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,7 @@ class History:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored. `top_up` mends an interrupted append."""
-        types = stored_types(self.location.load(self.spark))
-        self.location.append(conform(rows, "rec_history"), types)
+        self.location.append(conform(rows, "rec_history"), self._types)
 
     def top_up(self, wanted: DataFrame, day: date | None = None) -> None:
         """Append rows until each is stored at least as often as it occurs in `wanted`.
@@ -46,6 +46,10 @@ class History:
         lacking = conform(wanted, "rec_history").exceptAll(_of_day(stored, day))
         self.location.append(lacking, stored_types(stored))
 
+    @cached_property
+    def _types(self) -> dict[str, str]:
+        return stored_types(self.location.load(self.spark))
+
 
 def _of_day(stored: DataFrame, day: date | None) -> DataFrame:
     rows = conform(stored, "rec_history")

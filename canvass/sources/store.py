@@ -7,6 +7,7 @@ has one writer at a time.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,9 +85,17 @@ class StoredTable:
         self._write(rows, _FULL)
         return self.read()
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows`, all of them or none, and return just them as stored."""
-        return self.load([self._write(rows, _PART)])
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, all of them or none."""
+        self._write(rows, _PART)
+
+    def appender(self) -> Callable[[DataFrame], DataFrame]:
+        """For a long series of appends: a function that adds rows and returns just them as stored.
+
+        It looks at the earlier writes only once, so nothing else may write while it is in use.
+        """
+        numbers = count(self._next_number())
+        return lambda rows: self.load([self._write(rows, _PART, next(numbers))])
 
     def replace_from(self, folder: str, rows: DataFrame) -> None:
         """Put `rows` in place of one of the appended subfolders and all later ones."""
@@ -108,13 +117,15 @@ class StoredTable:
         names = files.list_names(self.spark, self.path)
         return [name for name in names if name.endswith((_FULL, _PART))]
 
-    def _next_folder(self, kind: str) -> str:
-        number = max((int(name.partition("-")[0]) for name in self._attempts()), default=0) + 1
-        return f"{self.path}/{number:010d}-{kind}"
+    def _next_number(self) -> int:
+        return max((int(name.partition("-")[0]) for name in self._attempts()), default=0) + 1
+
+    def _next_folder(self, kind: str, number: int | None = None) -> str:
+        return f"{self.path}/{number or self._next_number():010d}-{kind}"
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
+    def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> str:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder := self._next_folder(kind), self._format, **self._write_options)
+        writer.save(folder := self._next_folder(kind, number), self._format, **self._write_options)
         if kind == _FULL or self._schema is None:
             self._schema = self._declared or rows.schema
         return folder
