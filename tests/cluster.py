@@ -2,10 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from canvass.operators.pacing import Clock
 
@@ -42,16 +41,9 @@ class SkippingClock(Clock):
         self.time = max(self.time, moment)
 
 
-def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the stages of an action read from files, by Spark's own task metrics."""
-    context = spark.sparkContext._jsc.sc()
-
-    def read_by_stage() -> dict[int, int]:
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-        return {s.stageId(): s.inputRecords() for s in map(stages.apply, range(stages.size()))}
-
-    last = max(read_by_stage(), default=-1)
-    action()
-    return sum(rows for stage, rows in read_by_stage().items() if stage > last)
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles hand on, before any filter."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(number).metrics() for number in range(scans.size()))
+    return sum(metric.apply("numOutputRows").value() for metric in metrics)

@@ -12,7 +12,7 @@ from canvass.sources.tables import Tables
 from canvass.statements import statement_of
 from canvass.streaming import inputs, receipts
 from canvass.streaming.queries import arriving, finish
-from tests.cluster import rows_read_by
+from tests.cluster import rows_scanned
 from tests.compare import as_tuples, assert_matches
 from tests.samples import at, awkward, listing, sheet, write_rows
 
@@ -64,7 +64,9 @@ def test_crash_in_the_middle_of_a_batch(session, make_tables, output, monkeypatc
     assert_matches(job(session, folder, output), statement_of(job), folder)
 
 
-def test_a_one_row_batch_reads_a_small_part_of_a_large_table(session, make_tables, land, output):
+def test_a_one_row_batch_reads_a_small_part_of_a_large_table(
+    session, make_tables, land, output, monkeypatch
+):
     stored = session.range(500_000, numPartitions=2).selectExpr(
         "'J' AS job_global_id",
         "'U' || id AS candidate_id",
@@ -76,8 +78,15 @@ def test_a_one_row_batch_reads_a_small_part_of_a_large_table(session, make_table
     tables = Tables.in_folder(session, make_tables(jobs=[(1, "J", "")], users=[(1, "U77")]))
     late = land("job_applications", (1, 1, at("2024-04-01"), at("2024-06-01")))
 
-    n_read = rows_read_by(session, lambda: finish(inputs.keep_applicants(late, tables, output)))
-    assert 0 < n_read < 10_000
+    read_where, reads = KeyedTable._read_where, []
+
+    def noted(table, condition):
+        reads.append(read_where(table, condition))
+        return reads[-1]
+
+    monkeypatch.setattr(KeyedTable, "_read_where", noted)
+    finish(inputs.keep_applicants(late, tables, output))
+    assert 0 < sum(map(rows_scanned, reads)) < 10_000
     assert as_tuples(applicants.read().where("candidate_id = 'U77'")) == [
         ("J", "U77", at("2024-04-01"), at("2024-05-01"))
     ]
