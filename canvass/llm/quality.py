@@ -171,9 +171,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     once = texts.groupBy("doc_id", *LABELS).agg(F.min("text").alias("text"))
     describe = text_function(_training_features, _FEATURES)
-    described = with_fields(once, describe("text")).drop("text")
-    # A crowd of copies would make every one of its words look telling, so it counts once.
-    return written(top_k(described, ["family", *LABELS], ["doc_id"], 1).drop("family", "pos"))
+    return written(with_fields(once, describe("text")).drop("text"))
 
 
 def fit_quality_model(
@@ -195,11 +193,14 @@ def fit_quality_model(
         lexicon_size: The most telling terms per label.
         penalty: The weight of the penalty on large coefficients.
     """
-    sample = _labelled_sample(docs, labels, sample_size)
+    drawn = _labelled_sample(docs, labels, sample_size)
+    # A crowd of copies would make every one of its words look telling, so it counts once.
+    firsts = drawn.groupBy("family", *LABELS).agg(F.min("doc_id").alias("doc_id"))
+    sample = drawn.join(F.broadcast(firsts), "doc_id", "left_semi")
     lexicon = _telling_terms(sample, lexicon_size)
     held = F.expr(f"filter(terms, term -> term IN ({', '.join(map(str, lexicon)) or 'NULL'}))")
     table = sample.withColumn("terms", held).toArrow().sort_by("doc_id")
-    release(sample)
+    release(drawn)
 
     base_rates, columns = {}, []
     for name in LABELS:
