@@ -9,7 +9,6 @@ Documents are cut to the longest context and dealt into pools of bounded size. I
 """
 
 import os
-import zlib
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -24,18 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.corpus import version
-from canvass.llm.tokens import Encoder, read_vocabulary
-from canvass.llm.words import as_lists, ranges, text_slices
+from canvass.llm.tokens import Encoder, merge_ranks, read_vocabulary
+from canvass.llm.words import as_binaries, ranges, text_bytes, text_slices
 
 TIERS = (256, 512, 1024)
 
 # Text that is encoded at once.
 _ENCODE_BYTES = 2 << 20
 
-_CHUNKS = "doc_id long, version long, start long, doc_tokens long, ids array<int>"
+# Ids are kept as bytes, in this form.
+_ID = np.dtype("<u4")
+
+_CHUNKS = "doc_id long, version long, start long, doc_tokens long, ids binary"
 _PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-    "offset long, tier long, step_group long, ids array<int>"
+    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
+    "offset long, tier long, step_group long"
 )
 
 
@@ -102,7 +104,7 @@ def _chunks(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(vocabulary.value)
+        encoder = encoder or Encoder(*vocabulary.value)
         for rows in text_slices(batch["text"], _ENCODE_BYTES):
             docs, encoded = batch[rows], encoder.encode(batch["text"][rows])
             sizes = encoded.value_lengths().to_numpy().astype(np.int64)
@@ -116,16 +118,17 @@ def _chunks(
                     "version": docs["version"].take(owners),
                     "start": starts,
                     "doc_tokens": totals,
-                    "ids": as_lists(ids, np.minimum(totals - starts, longest)),
+                    "ids": as_binaries(ids.astype(_ID), np.minimum(totals - starts, longest)),
                 }
             )
 
 
 def _pack_pool(pool: int, chunks: pa.Table, tiers: Sequence[int], step_tokens: int) -> pa.Table:
     chunks = chunks.sort_by([(name, "ascending") for name in ("version", "doc_id", "start")])
-    ids = chunks["ids"].combine_chunks()
+    data, offsets = text_bytes(chunks["ids"].combine_chunks())
+    ids, offsets = data.view(_ID), offsets // _ID.itemsize
     places, sequence_id, step_group = [], pool << 32, pool << 32
-    for tier, windows in pack_tiers(ids.value_lengths().to_pylist(), tiers).items():
+    for tier, windows in pack_tiers(np.diff(offsets).tolist(), tiers).items():
         for step in balance_steps(windows, max(step_tokens // tier, 1)):
             for window in step:
                 offset = 0
@@ -136,17 +139,15 @@ def _pack_pool(pool: int, chunks: pa.Table, tiers: Sequence[int], step_tokens: i
             step_group += 1
 
     chunk, skip, length, *placement = np.array(places).T.copy()
-    values, firsts = ids.values.to_numpy(), ids.offsets.to_numpy()[chunk] + skip
-    pieces = [values[first : first + size] for first, size in zip(firsts, length)]
+    pieces = [ids[first : first + size] for first, size in zip(offsets[chunk] + skip, length)]
     return pa.table(
         {
             "doc_id": chunks["doc_id"].take(chunk),
             "start": chunks["start"].to_numpy()[chunk] + skip,
             "length": length,
-            "ids_crc32": [zlib.crc32(piece.astype("<u4")) for piece in pieces],
+            "ids": as_binaries(np.concatenate(pieces), length),
             "doc_tokens": chunks["doc_tokens"].take(chunk),
             **dict(zip(("sequence_id", "offset", "tier", "step_group"), placement)),
-            "ids": as_lists(np.concatenate(pieces), length),
         }
     )
 
@@ -161,10 +162,11 @@ def pack_documents(
 ) -> DataFrame:
     """Encode each `text`, end it with `end_id`, and pack all ids into sequences.
 
-    Returns a row per piece: its `ids`, their `length` and `ids_crc32`; the `doc_id`, the document's
-    `doc_tokens` and the piece's `start` in it; the `sequence_id` and the piece's `offset` there;
-    and the sequence's `tier` and `step_group`. Every id is in exactly one piece, and each pool has
-    at most one sequence that is shorter than its tier. Sequence and group ids have gaps.
+    Returns a row per piece: its `length` and its `ids`, as little-endian unsigned 32-bit numbers;
+    the `doc_id`, the document's `doc_tokens` and the piece's `start` in it; the `sequence_id` and
+    the piece's `offset` there; and the sequence's `tier` and `step_group`. Every id is in exactly
+    one piece, and each pool has at most one sequence that is shorter than its tier. Sequence and
+    group ids have gaps.
 
     The result depends on the rows alone, not on their order or partitions, so a repeated task packs
     alike. A null text is empty and gives the end id alone. Rows with a null or repeated `doc_id`
@@ -181,7 +183,8 @@ def pack_documents(
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1:
         raise ValueError("tiers must be positive context sizes")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    content = read_vocabulary(tokenizer_file)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((content, merge_ranks(content)))
     texts = docs.select(F.col("doc_id").cast("long"), version(), "text")
     size = texts.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 64), 0)").first()[0]
     chunks = texts.mapInArrow(
@@ -196,16 +199,17 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `input_ids`, padded to its tier, and its `piece_lengths`."""
+    """One row per sequence: its `ids`, padded to its tier, and its `piece_lengths`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
-    padding = F.array_repeat(F.lit(pad_id), (F.col("tier") - F.col("used")).cast("int"))
+    pad = np.array(pad_id, _ID).tobytes().hex()
+    padded = F.array_append("parts.ids", F.expr(f"unhex(repeat('{pad}', int(tier - used)))"))
     keys = ["sequence_id", "tier", "step_group"]
     return (
         pieces.groupBy(*keys)
         .agg(parts, F.sum("length").alias("used"))
         .select(
             *keys,
-            F.concat(F.flatten("parts.ids"), padding).alias("input_ids"),
+            F.aggregate(padded, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
             F.col("parts.length").alias("piece_lengths"),
         )
     )

@@ -38,7 +38,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return pack_documents(read_table(spark, folder, "documents")).drop("ids")
+    pieces = pack_documents(read_table(spark, folder, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

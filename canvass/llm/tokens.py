@@ -4,13 +4,15 @@ import json
 import os
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from canvass.llm.words import as_lists, even_slices, offsets_of, text_bytes, text_slices
+from canvass.llm.words import as_binaries, as_lists, text_bytes, text_slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -18,12 +20,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # U+2000 to U+205F, and U+3000.
 _MAY_BEGIN_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-# Marks that are cut off the end of a word, and the ASCII letters and digits that they may follow.
-_MARKS = b".,;:!?"
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
-# An encoder forgets its words when it knows more than this many.
-_MAX_KNOWN = 1_000_000
+# Latin and Cyrillic letters after at most one space, which a byte-level tokenizer never splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+
+# The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -32,73 +35,89 @@ def read_vocabulary(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def merge_ranks(vocabulary: str) -> dict[bytes, int] | None:
+    """Each token's id by its bytes, if merging by lowest id provably encodes like the tokenizer.
+
+    That holds for a plain byte-level BPE whose ids follow the order of its merges and whose every
+    token encodes to itself: two neighbours that spell a token are then always its listed pair.
+    """
+    settings, model = json.loads(vocabulary), Tokenizer.from_str(vocabulary).model
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    if (
+        settings["normalizer"]
+        or splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or "merges" not in settings["model"]
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(set(" \n") & set(token["content"]) for token in added)
+    ):
+        return None
+    ids, merges = settings["model"]["vocab"], settings["model"]["merges"]
+    merged = ["".join(pair).replace(" ", "") for pair in merges]
+    unprintable = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
+    tokens = [*map(chr, [*_PRINTABLE, *unprintable]), *merged]
+    if any([found.value for found in model.tokenize(token)] != [token] for token in tokens):
+        return None
+    if (np.diff([ids[token] for token in merged]) <= 0).any():
+        return None
+    return {token.translate(unprintable).encode("latin-1"): ids[token] for token in tokens}
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, with no special tokens added.
 
-    A byte-level tokenizer always starts a token at the last space before a word, at a mark that
-    ends a word, and after a lone line break. Texts are cut there, and each distinct word is encoded
-    once. Other tokenizers get whole texts.
+    With its `merge_ranks` this is several times faster. Such a tokenizer always starts a token at
+    the last space before a word, at a mark that ends a word, and after a lone line break. Texts are
+    cut there, each distinct word is encoded once, and plain words go to tiktoken's faster merging.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, ranks: dict[bytes, int] | None):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(vocabulary)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._by_word = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(set(b" \n" + _MARKS) & set(token["content"].encode()) for token in added)
-            and not any(token["lstrip"] or token["rstrip"] for token in added)
+        self._merger = ranks and tiktoken.Encoding(
+            "words", pat_str=r"[^\n]+|\n", mergeable_ranks=ranks, special_tokens={}
         )
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        added = [token.content.encode() for token in added]
         self._begins_word = np.ones(256, bool)
-        self._begins_word[[*_MAY_BEGIN_SPACE, *(t["content"].encode()[0] for t in added)]] = False
-        ids = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
-        self._token_bytes[list(ids.values())] = [len(token) for token in ids]
-        for token in added:
-            self._token_bytes[token["id"]] = len(token["content"].encode())
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._begins_word[[*_MAY_BEGIN_SPACE, *(token[0] for token in added)]] = False
+        marks = set(punctuation.encode()).difference(*added)
+        self._is_mark = bytes(byte in marks for byte in range(256))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A list of ids per text. A null text has none."""
-        if not self._by_word:
+        if not self._merger:
             return self._encode_each(texts.fill_null("").cast(pa.large_binary()))
         data, offsets = text_bytes(texts)
         cuts = self._cuts(data, offsets)
-        words = _binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary).take(words.indices)
+        words = as_binaries(data, np.diff(cuts)).dictionary_encode()
+        encoded = self._encode_distinct(words.dictionary).take(words.indices)
         ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return as_lists(encoded.values, np.diff(ends))
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         inner, solid = data[1:-1], self._begins_word
         spaces, breaks = (np.flatnonzero(inner == byte) + 1 for byte in b" \n")
-        marks = np.flatnonzero(np.logical_or.reduce([inner == byte for byte in _MARKS])) + 1
+        marks = np.flatnonzero(np.frombuffer(inner.tobytes().translate(self._is_mark), bool)) + 1
+        before, after = data[breaks - 1], data[breaks + 1]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         is_cut[spaces[solid[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         is_cut[marks[_ALPHANUMERIC[data[marks - 1]]]] = True
-        before, after = data[breaks - 1], data[breaks + 1]
         is_cut[breaks[(before < 0x80) & solid[before] & solid[after]] + 1] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, of which only the new ones are encoded."""
-        if len(self._known) > _MAX_KNOWN:
-            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        among = pc.index_in(self._known, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[among[among >= 0]] = np.flatnonzero(among >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
-        return self._known_ids.take(places)
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD)
+        lines, _ = text_bytes(words.filter(is_plain), b"\n")
+        ids = self._merger.encode_to_numpy(lines.tobytes().decode()).view(np.int32)
+        ends = ids == self._merger.encode_single_token(b"\n")
+        plain = as_lists(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+        others = self._encode_each(words.filter(pc.invert(is_plain)))
+        places = pc.rank(is_plain, tiebreaker="first").to_numpy() - 1
+        return pa.concat_arrays([others, plain]).take(places)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
@@ -108,22 +127,3 @@ class Encoder:
             ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), np.int32)
             parts.append(as_lists(ids, [len(encoding) for encoding in found]))
         return pa.concat_arrays(parts)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode words strung together, which saves calls, and part the ids by their bytes."""
-        data, offsets = text_bytes(words)
-        starts, sizes = offsets[:-1], np.diff(offsets)
-        second = data[np.minimum(starts + 1, offsets[1:] - 1)]
-        apart = (data[starts] != ord(" ")) | ~self._begins_word[second]
-        apart[[run.start for run in even_slices(sizes, 1 << 10)]] = True
-        ids = self._encode_each(_binary_array(data, np.append(starts[apart], len(data)))).values
-        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
-        if token_offsets[-1] != len(data):
-            # Bytes that are not UTF-8 were replaced, so lengths no longer tell the words apart.
-            return self._encode_each(words)
-        return as_lists(ids, np.diff(np.searchsorted(token_offsets, offsets)))
-
-
-def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

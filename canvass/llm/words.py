@@ -61,6 +61,12 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """The bytes of consecutive runs of so many values."""
+    offsets = pa.array(offsets_of(sizes) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values)])
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One struct per row of the given columns."""
     return pa.record_batch(fields).to_struct_array()

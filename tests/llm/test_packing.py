@@ -11,12 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
+from canvass.llm.corpus import read_table
 from canvass.llm.packing import assemble_sequences, balance_steps, pack_documents, pack_tiers
-from canvass.llm.tokens import Encoder, read_vocabulary
+from canvass.llm.queries import packed_pieces
+from canvass.llm.tokens import Encoder, merge_ranks, read_vocabulary
 from tests.llm.samples import documents, odd_texts, prose, unordered, with_clashes
 
 TOKENIZER = Tokenizer.from_str(read_vocabulary())
-ENCODER = Encoder(read_vocabulary())
+RANKS = merge_ranks(read_vocabulary())
+ENCODER = Encoder(read_vocabulary(), RANKS)
 FRAGMENTS = [*" \n\t'sa1.,\né  　\u0085\x1c😀<", " ", " ", "'ll", "the", "<|endoftext|>"]
 
 
@@ -40,7 +43,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(texts):
 def test_other_tokenizers_and_broken_utf8_are_encoded_too():
     lowering = Tokenizer.from_str(read_vocabulary())
     lowering.normalizer = normalizers.Lowercase()
-    found = Encoder(lowering.to_str()).encode(pa.array(["İs It So", None]))
+    assert RANKS and merge_ranks(lowering.to_str()) is None
+    found = Encoder(lowering.to_str(), None).encode(pa.array(["İs It So", None]))
     assert found.to_pylist() == [ids_of("İs It So", lowering), []]
     broken = pa.array([b"cut \xc3 short"]).view(pa.string())
     assert ENCODER.encode(broken).to_pylist() == [ids_of("cut � short")]
@@ -63,9 +67,9 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(cluster, rows):
     pieces = pack_documents(docs, pool_bytes=300_000, step_tokens=4096).collect()
     by_document, by_sequence = defaultdict(list), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.length) == (len(by_document[piece.doc_id]), len(piece.ids))
-        assert piece.ids_crc32 == zlib.crc32(np.array(piece.ids, "<u4"))
-        by_document[piece.doc_id] += piece.ids
+        ids = np.frombuffer(piece.ids, "<u4").tolist()
+        assert (piece.start, piece.length) == (len(by_document[piece.doc_id]), len(ids))
+        by_document[piece.doc_id] += ids
     assert by_document == {doc_id: [*ids_of(text), 0] for doc_id, text in rows}
     assert all(piece.doc_tokens == len(by_document[piece.doc_id]) for piece in pieces)
 
@@ -82,6 +86,16 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(cluster, rows):
     assert all(count * tier <= 4096 for (_, tier), count in steps.items())
 
 
+def test_the_report_has_the_checksum_of_each_pieces_ids(spark, request):
+    folder = request.getfixturevalue("given")
+    docs = read_table(spark, folder, "documents").collect()
+    ids = {row.doc_id: np.array([*ids_of(row.text), 0], "<u4") for row in docs}
+    pieces = packed_pieces(spark, folder).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+
+
 def test_the_order_of_rows_does_not_matter(spark, cluster, rows):
     once = pack_documents(documents(spark, rows[:300]), pool_bytes=50_000).collect()
     again = pack_documents(documents(cluster, rows[299::-1]), pool_bytes=50_000).collect()
@@ -91,7 +105,7 @@ def test_the_order_of_rows_does_not_matter(spark, cluster, rows):
 def test_null_and_repeated_ids_are_packed_and_sequences_padded(spark):
     pieces = pack_documents(documents(spark, [(None, "a b"), (1, "a b"), (1, "a b")]), tiers=[16])
     (sequence,) = assemble_sequences(pieces, pad_id=7).collect()
-    assert sequence.input_ids == [*ids_of("a b"), 0] * 3 + [7] * 7
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids_of("a b"), 0] * 3 + [7] * 7
     assert sequence.piece_lengths == [3, 3, 3]
 
 
