@@ -26,7 +26,6 @@ from canvass.llm.words import (
     text_bytes,
     text_function,
 )
-from canvass.operators.ordered import top_k
 from canvass.sources.files import release, written
 
 LABELS = ("quality", "toxic")
