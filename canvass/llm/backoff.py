@@ -19,14 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.words import (
-    ALPHANUMERIC,
-    Words,
-    as_lists,
-    gram_hashes,
-    ranges,
-    text_slices,
-)
+from canvass.llm.words import ALPHANUMERIC, Words, as_lists, gram_hashes, ranges, text_slices
 from canvass.session import configured
 from canvass.sources.files import release, written
 
@@ -35,10 +28,14 @@ _GRAMS = "bucket int, block long, grams array<long>, counts array<int>"
 _SCORES = "doc_id long, n_words long, log_score double, matches array<long>"
 
 # N-grams that one task counts, and the hash buckets that make up its share.
-_TASK_GRAMS, _TASK_BUCKETS = 2_000_000, 8
+_TASK_GRAMS, _TASK_BUCKETS = 1_000_000, 3
 
-# Lets a join on (bucket, gram) use the partitioning by bucket that both its sides have.
-_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# The join on (bucket, gram) may use the partitioning by bucket that both its sides have, and a
+# task's bounded result is regrouped in a hash table instead of being sorted.
+_IN_PLACE = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
+}
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -62,22 +59,28 @@ def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 
 class _Block:
-    """The n-grams of one row of blocks. Their hashes fall into `buckets` equal ranges."""
+    """One row of blocks: each word's `places` in its document, and the n-grams that end there."""
 
-    def __init__(self, row: pa.RecordBatch | pa.Table, buckets: int):
+    def __init__(self, row: pa.RecordBatch | pa.Table, order: int):
         self.sizes = row["sizes"][0].values.to_numpy()
-        packed, size = row["words"][0].as_buffer(), 8 * int(self.sizes.sum())
-        self._words = np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint64)
-        self._buckets = np.uint64(buckets)
         self.places = ranges(np.zeros_like(self.sizes), self.sizes)
+        packed = pa.decompress(row["words"][0].as_buffer(), 8 * len(self.places), "zstd")
+        words = np.frombuffer(packed, np.uint64)
+        self._grams = np.zeros((order, len(words)), np.uint64)
+        for before in range(order):
+            self._grams[before, before:] = gram_hashes(words, before + 1)
+        self._whole = self.places >= np.arange(order)[:, None]
 
-    def grams(self, n: int) -> np.ndarray:
-        """The hashes of the n-grams that end at the words with `n` - 1 or more before them."""
-        return gram_hashes(self._words, n)[self.places[n - 1 :] >= n - 1]
+    def grams(self, wanted: range, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams in some buckets: their cells in the (order, word) grid, and their hashes."""
+        low, high = (-(-(edge << 32) // buckets) << 32 for edge in (wanted.start, wanted.stop))
+        cells = np.flatnonzero(self._whole & (self._grams >= low) & (self._grams <= high - 1))
+        return cells, self._grams.ravel()[cells]
 
-    def bucket(self, grams: np.ndarray) -> np.ndarray:
-        """The hash bucket of each n-gram."""
-        return ((grams >> 32) * self._buckets >> 32).view(np.int64)
+
+def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of so many equal ranges each hash lies in."""
+    return ((grams >> 32) * np.uint64(buckets) >> 32).view(np.int64)
 
 
 def _explode(
@@ -85,12 +88,8 @@ def _explode(
 ) -> Iterator[pa.RecordBatch]:
     """For each block and wanted bucket, the block's distinct n-grams there, sorted and counted."""
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        block, grams = _Block(row, buckets), []
-        for found in map(block.grams, range(1, order + 1)):
-            bucket = block.bucket(found)
-            grams.append(found.compress((bucket >= wanted.start) & (bucket < wanted.stop)))
-        grams, counts = np.unique(np.concatenate(grams), return_counts=True)
-        bucket, sizes = np.unique(block.bucket(grams), return_counts=True)
+        grams, counts = np.unique(_Block(row, order).grams(wanted, buckets)[1], return_counts=True)
+        bucket, sizes = np.unique(_bucket(grams, buckets), return_counts=True)
         yield pa.record_batch(
             {
                 "bucket": bucket.astype(np.int32),
@@ -110,8 +109,8 @@ def _counts_elsewhere(pages: DataFrame, tasks: int) -> DataFrame:
     )
     count_table = (
         exploded.groupBy("bucket", "gram")
-        .agg(F.sum("n").alias("total"), (F.min("block") < F.max("block")).alias("shared"))
-        .where("shared")
+        .agg(F.sum("n").alias("total"), F.count("block").alias("blocks"))
+        .where("blocks > 1")
     )
     joined = exploded.join(count_table.hint("shuffle_hash"), ["bucket", "gram"])
     found = F.collect_list(F.struct("slot", F.expr("total - n AS n"))).alias("found")
@@ -119,33 +118,52 @@ def _counts_elsewhere(pages: DataFrame, tasks: int) -> DataFrame:
     return pages.selectExpr("block", "bucket", "found.slot AS slots", "found.n AS counts")
 
 
-def _score(row: pa.Table, elsewhere: pa.Table, order: int, buckets: int, alpha: float) -> pa.Table:
-    block, n_docs = _Block(row, buckets), len(row["sizes"][0])
-    orders = range(1, order + 1)
-    distinct = np.sort(np.concatenate([block.grams(n) for n in orders]))
-    distinct = distinct[np.diff(distinct, prepend=~distinct[:1]) != 0]
-    firsts = np.searchsorted(block.bucket(distinct), elsewhere["bucket"].to_numpy())
+def _run_lengths(opens: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(opens), append=len(opens))
+
+
+def _in_other_documents(
+    grams: np.ndarray, owners: np.ndarray, elsewhere: pa.Table, buckets: int
+) -> np.ndarray:
+    """For a block's n-grams sorted by hash and document, their counts in all other documents."""
+    new_gram = np.diff(grams, prepend=~grams[:1]) != 0
+    in_block = _run_lengths(new_gram)
+    in_document = _run_lengths(new_gram | (owners != np.roll(owners, 1)))
+    firsts = np.searchsorted(_bucket(grams[new_gram], buckets), elsewhere["bucket"].to_numpy())
     slots, counts = (elsewhere[name].combine_chunks() for name in ("slots", "counts"))
     slots = np.repeat(firsts, slots.value_lengths().to_numpy()) + slots.flatten().to_numpy()
-    in_other_blocks = np.zeros(len(distinct), np.int64)
-    in_other_blocks[slots] = counts.flatten().to_numpy()
+    in_corpus = in_block.copy()
+    in_corpus[slots] += counts.flatten().to_numpy()
+    return np.repeat(in_corpus, in_block) - np.repeat(in_document, in_document)
+
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort. Sorting the leading bits with the positions does nearly all of it fast."""
+    spare = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = np.sort(hashes & ~spare | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & spare).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
 
+
+def _score(
+    row: pa.Table, elsewhere: pa.Table, order: int, passes: list[range], alpha: float
+) -> pa.Table:
+    block, n_docs, buckets = _Block(row, order), len(row["sizes"][0]), passes[-1].stop
     owners = np.repeat(np.arange(n_docs), block.sizes)
-    other_words = row["corpus_words"][0].as_py() - block.sizes[owners]
-    score, matched, context = 1 / (other_words + 1), np.zeros(len(owners), np.int64), other_words
-    for n in orders:
-        ends = np.flatnonzero(block.places >= n - 1)
-        grams, number, in_block = np.unique(block.grams(n), return_inverse=True, return_counts=True)
-        in_corpus = in_block + in_other_blocks[np.searchsorted(distinct, grams)]
-        _, own, in_document = np.unique(
-            owners[ends] << 32 | number, return_inverse=True, return_counts=True
-        )
-        count = np.zeros(len(owners), np.int64)
-        count[ends] = in_corpus[number] - in_document[own]
+    counts = np.zeros((order, len(owners)), np.int64)
+    for wanted in passes:
+        cells, grams = block.grams(wanted, buckets)
+        by_hash, bucket = _stable_order(grams), elsewhere["bucket"].to_numpy()
+        pages = elsewhere.filter((bucket >= wanted.start) & (bucket < wanted.stop))
+        holders = owners.take(cells[by_hash], mode="wrap")
+        counts.put(cells[by_hash], _in_other_documents(grams[by_hash], holders, pages, buckets))
+
+    context = row["corpus_words"][0].as_py() - block.sizes[owners]
+    score, matched = 1 / (context + 1), np.zeros(len(owners), np.int64)
+    for n, count in enumerate(counts, start=1):
         seen = np.flatnonzero((count > 0) & (context > 0))
         score[seen], matched[seen] = count[seen] / context[seen], n
         context = np.roll(count, 1)
-
     steps_back = np.minimum(block.places + 1, order) - matched
     log_scores = np.log(score) + steps_back * np.log(alpha)
     matches = np.bincount(owners * (order + 1) + matched, minlength=n_docs * (order + 1))
@@ -182,8 +200,8 @@ def score_by_backoff(
         docs: The columns `doc_id` and `text`.
         order: The longest n-gram.
         alpha: The factor for each step of backing off.
-        passes: The count tables are built and joined in so many ranges of hashes, one after the
-            other, which divides the disk that their shuffle needs. The result is the same.
+        passes: The hashes are counted, and then the blocks scored, in so many shares in turn. This
+            divides the disk that the shuffles need. The result is the same.
         block_bytes: About how much text a block holds. The result is the same.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -193,22 +211,25 @@ def score_by_backoff(
     spark = docs.sparkSession
     tasks = max(order * n_words // (passes * _TASK_GRAMS), spark.sparkContext.defaultParallelism)
     per_pass = tasks * _TASK_BUCKETS
-    layout = {"order": order, "buckets": passes * per_pass}
+    shares = [range(turn * per_pass, (turn + 1) * per_pass) for turn in range(passes)]
 
     found = []
-    for first in range(0, passes * per_pass, per_pass):
-        explode = partial(_explode, wanted=range(first, first + per_pass), **layout)
-        with configured(spark, _JOIN_IN_PLACE):
+    for wanted in shares:
+        explode = partial(_explode, order=order, buckets=passes * per_pass, wanted=wanted)
+        with configured(spark, _IN_PLACE):
             found.append(written(_counts_elsewhere(blocks.mapInArrow(explode, _GRAMS), tasks)))
 
     def score(row: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        return _score(row, elsewhere, alpha=alpha, **layout)
-
-    sized = blocks.withColumn("corpus_words", F.lit(n_words)).groupBy("block")
-    scores = sized.cogroup(reduce(DataFrame.union, found).groupBy("block")).applyInArrow(
-        score, _SCORES
-    )
-    return scores.selectExpr(
+        return _score(row, elsewhere, order, shares, alpha)
+
+    sides = blocks.withColumn("corpus_words", F.lit(n_words)), reduce(DataFrame.union, found)
+    parts = []
+    for turn in range(passes):
+        due = F.pmod(F.xxhash64("block"), F.lit(passes)) == turn
+        rows, pages = (side.where(due).groupBy("block") for side in sides)
+        parts.append(written(rows.cogroup(pages).applyInArrow(score, _SCORES)))
+    release(blocks, *found)
+    return reduce(DataFrame.union, parts).selectExpr(
         "doc_id",
         "n_words",
         "log_score",
