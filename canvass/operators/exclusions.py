@@ -86,24 +86,38 @@ def staff_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
     return listed.selectExpr(*jobs.columns, "explode_outer(ids) AS candidate_id").dropna()
 
 
-def own_exclusions(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
-    """Applicants and history candidates, flagged `applied` or `recommended`. A pair may repeat."""
-    applied = applications(tables, jobs=jobs)
+def _flagged(applied: DataFrame, contacted: DataFrame) -> DataFrame:
     return applied.selectExpr("*", "true AS applied", "false AS recommended").unionByName(
-        recommended(tables, jobs).selectExpr("*", "false AS applied", "true AS recommended")
+        contacted.selectExpr("*", "false AS applied", "true AS recommended")
     )
 
 
+def own_exclusions(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
+    """Applicants and history candidates, flagged `applied` or `recommended`. A pair may repeat."""
+    return _flagged(applications(tables, jobs=jobs), recommended(tables, jobs))
+
+
+def unmerged_exclusions(tables: Tables, jobs: DataFrame | None) -> DataFrame:
+    """Like `own_exclusions`, but the history keeps its copies and a few rows of other jobs.
+
+    That saves a shuffle for a caller that merges pairs and checks their jobs anyway.
+    """
+    history = recommendations(tables)
+    contacted = history if jobs is None else probably_among(history, jobs, JOB)
+    return _flagged(applications(tables, jobs=jobs), contacted)
+
+
 def excluded_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
     """One row per job and excluded person, flagged `applied`, `recommended` and `is_staff`."""
     staff = staff_pairs(tables, jobs.select(JOB)).selectExpr("*", "true AS is_staff")
     flags = ("applied", "recommended", "is_staff")
-    return (
-        own_exclusions(tables, jobs)
+    merged = (
+        unmerged_exclusions(tables, jobs)
         .unionByName(staff, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(*(F.expr(f"any({flag} IS TRUE) AS {flag}") for flag in flags))
     )
+    return of_jobs(merged, jobs)
 
 
 def excluded_sets(tables: Tables, jobs: DataFrame) -> DataFrame:
@@ -114,12 +128,16 @@ def excluded_sets(tables: Tables, jobs: DataFrame) -> DataFrame:
     fit into a request; `in_pages` has no such limit. The staff join each array after the shuffles.
     """
     own = (
-        own_exclusions(tables, jobs)
+        unmerged_exclusions(tables, jobs)
         .select(*PAIR)
         .distinct()
         .unionByName(jobs.select(JOB), allowMissingColumns=True)
         .groupBy(JOB)
-        .agg(F.expr("collect_list(candidate_id) AS ids"))
+        .agg(
+            F.expr("collect_list(candidate_id) AS ids"),
+            F.expr("any(candidate_id IS NULL) AS wanted"),
+        )
+        .where("wanted")
     )
     everybody = F.sort_array(F.array_union("ids", all_staff(tables)))
     return own.select(JOB, everybody.alias("exclude_global_ids"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
-from canvass.operators.exclusions import drop_excluded, own_exclusions
+from canvass.operators.exclusions import drop_excluded, unmerged_exclusions
 from canvass.operators.ordered import top_k
 from canvass.operators.worklist import merged_of_jobs
 from canvass.settings import LIMIT, NATIONALITIES
@@ -47,7 +47,7 @@ def contactable(
 ) -> DataFrame:
     """The eligible pairs of `jobs` that are not excluded, each with its highest eligible score."""
     scores = eligible_scores(tables.read("scores"), nationalities)
-    own = own_exclusions(tables, jobs)
+    own = unmerged_exclusions(tables, jobs)
     suppress = partial(drop_excluded, tables=tables, own=own, score="max(score)")
     return merged_of_jobs(scores, jobs, suppress)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.columns import JOB
 from canvass.operators.skew import probably_among, skew_join
+from canvass.sources.files import checkpointed
 from canvass.sources.tables import Tables
 
 
@@ -50,8 +51,9 @@ def all_jobs(tables: Tables) -> DataFrame:
 
 
 def listed_jobs(tables: Tables) -> DataFrame:
-    """The distinct global ids that are on the pending worklist and name a job."""
-    return _global_ids(tables, "worklist_rows").join(all_jobs(tables), JOB, "left_semi")
+    """The distinct global ids on the pending worklist that name a job, worked out once."""
+    wanted = _global_ids(tables, "worklist_rows")
+    return checkpointed(wanted.join(all_jobs(tables), JOB, "left_semi"))
 
 
 def of_jobs(rows: DataFrame, jobs: DataFrame | None) -> DataFrame:
