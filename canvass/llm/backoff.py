@@ -4,10 +4,10 @@ The score of a word is count(n-gram ending in it) / count(that without its last
 longest n-gram that has been seen, times a fixed factor for each step of backing off.
 
 Documents are gathered into blocks, and each block explodes into its distinct n-grams, so however
-common an n-gram is, it makes one row per block. The n-grams are partitioned by hash and summed into
-count tables, the count tables are joined back to the exploded n-grams, and each block sums the
-scores of its documents. Between the steps, the n-grams of a block and a hash bucket travel as one
-row of arrays, which keeps the shuffles small.
+common an n-gram is, it makes one row per block. Spark partitions the n-grams by hash. Each hash
+bucket is grouped into its count table, which is joined back to the exploded n-grams, and each block
+then sums the scores of its documents. Between the steps, the n-grams of a block and a bucket travel
+as one row of packed columns, which keeps the shuffles small.
 """
 
 from collections.abc import Iterator
@@ -19,24 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.words import ALPHANUMERIC, Words, as_lists, gram_hashes, ranges, text_slices
-from canvass.session import configured
+from canvass.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    as_binaries,
+    as_lists,
+    gram_hashes,
+    ranges,
+    text_bytes,
+    text_slices,
+)
 from canvass.sources.files import release, written
 
 _BLOCKS = "doc_ids array<long>, sizes array<long>, n_words long, words binary"
-_GRAMS = "bucket int, block long, grams array<long>, counts array<int>"
+_GRAMS = "bucket int, block long, grams binary, counts binary"
+_FOUND = "block long, bucket int, slots binary, counts binary"
 _SCORES = "doc_id long, n_words long, log_score double, matches array<long>"
 
 # N-grams that one task counts, and the hash buckets that make up its share.
 _TASK_GRAMS, _TASK_BUCKETS = 1_000_000, 3
 
-# The join on (bucket, gram) may use the partitioning by bucket that both its sides have, and a
-# task's bounded result is regrouped in a hash table instead of being sorted.
-_IN_PLACE = {
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
-}
-
 
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """A row per block, with the hashes of its documents' words, compressed."""
@@ -94,28 +96,40 @@ def _explode(
             {
                 "bucket": bucket.astype(np.int32),
                 "block": pa.repeat(row["block"][0], len(bucket)),
-                "grams": as_lists(grams.view(np.int64), sizes),
-                "counts": as_lists(counts.astype(np.int32), sizes),
+                "grams": as_binaries(grams, sizes),
+                "counts": as_binaries(counts.astype(np.int32), sizes),
             }
         )
 
 
-def _counts_elsewhere(pages: DataFrame, tasks: int) -> DataFrame:
-    """Per block and bucket, the `slots` of the n-grams that other blocks hold, and how often."""
-    exploded = (
-        pages.repartition(tasks, "bucket")
-        .select("bucket", "block", F.posexplode_outer(F.arrays_zip("grams", "counts")))
-        .selectExpr("bucket", "block", "pos AS slot", "col.grams AS gram", "col.counts AS n")
-    )
-    count_table = (
-        exploded.groupBy("bucket", "gram")
-        .agg(F.sum("n").alias("total"), F.count("block").alias("blocks"))
-        .where("blocks > 1")
+def _unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a packed column, and how many each row has."""
+    data, offsets = text_bytes(column.combine_chunks())
+    return data.view(kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
+def _counts_elsewhere(pages: pa.Table) -> pa.Table:
+    """For each block in a bucket, the `slots` of the n-grams that others hold, and how often."""
+    (grams, sizes), (n, _) = _unpack(pages["grams"], np.int64), _unpack(pages["counts"], np.int32)
+    exploded = pa.table({"gram": grams, "n": n, "row": np.arange(len(grams))})
+    by_gram = exploded.group_by("gram", use_threads=False)
+    count_table = by_gram.aggregate([("n", "sum"), ("n", "count")])
+    shared = count_table.filter(pc.greater(count_table["n_count"], 1)).select(["gram", "n_sum"])
+    joined = exploded.join(shared, "gram", join_type="inner", use_threads=False)
+
+    totals = np.zeros(len(grams), np.int64)
+    totals[joined["row"].to_numpy()] = joined["n_sum"].to_numpy()
+    rows, ends = np.flatnonzero(totals), np.cumsum(sizes)
+    n_found = np.diff(np.searchsorted(rows, ends), prepend=0)
+    slots = rows - np.repeat(ends - sizes, n_found)
+    return pa.table(
+        {
+            "block": pages["block"],
+            "bucket": pages["bucket"],
+            "slots": as_binaries(slots.astype(np.int32), n_found),
+            "counts": as_binaries(totals[rows] - n[rows], n_found),
+        }
     )
-    joined = exploded.join(count_table.hint("shuffle_hash"), ["bucket", "gram"])
-    found = F.collect_list(F.struct("slot", F.expr("total - n AS n"))).alias("found")
-    pages = joined.groupBy("bucket", "block").agg(found)
-    return pages.selectExpr("block", "bucket", "found.slot AS slots", "found.n AS counts")
 
 
 def _run_lengths(opens: np.ndarray) -> np.ndarray:
@@ -130,10 +144,8 @@ def _in_other_documents(
     in_block = _run_lengths(new_gram)
     in_document = _run_lengths(new_gram | (owners != np.roll(owners, 1)))
     firsts = np.searchsorted(_bucket(grams[new_gram], buckets), elsewhere["bucket"].to_numpy())
-    slots, counts = (elsewhere[name].combine_chunks() for name in ("slots", "counts"))
-    slots = np.repeat(firsts, slots.value_lengths().to_numpy()) + slots.flatten().to_numpy()
-    in_corpus = in_block.copy()
-    in_corpus[slots] += counts.flatten().to_numpy()
+    (slots, sizes), in_corpus = _unpack(elsewhere["slots"], np.int32), in_block.copy()
+    in_corpus[np.repeat(firsts, sizes) + slots] += _unpack(elsewhere["counts"], np.int64)[0]
     return np.repeat(in_corpus, in_block) - np.repeat(in_document, in_document)
 
 
@@ -155,8 +167,9 @@ def _score(
         cells, grams = block.grams(wanted, buckets)
         by_hash, bucket = _stable_order(grams), elsewhere["bucket"].to_numpy()
         pages = elsewhere.filter((bucket >= wanted.start) & (bucket < wanted.stop))
-        holders = owners.take(cells[by_hash], mode="wrap")
-        counts.put(cells[by_hash], _in_other_documents(grams[by_hash], holders, pages, buckets))
+        holders = owners.take(cells, mode="wrap")[by_hash]
+        found = _in_other_documents(grams[by_hash], holders, pages, buckets)
+        counts.ravel()[cells[by_hash]] = found
 
     context = row["corpus_words"][0].as_py() - block.sizes[owners]
     score, matched = 1 / (context + 1), np.zeros(len(owners), np.int64)
@@ -216,8 +229,8 @@ def score_by_backoff(
     found = []
     for wanted in shares:
         explode = partial(_explode, order=order, buckets=passes * per_pass, wanted=wanted)
-        with configured(spark, _IN_PLACE):
-            found.append(written(_counts_elsewhere(blocks.mapInArrow(explode, _GRAMS), tasks)))
+        exploded = blocks.mapInArrow(explode, _GRAMS).repartition(tasks, "bucket")
+        found.append(written(exploded.groupBy("bucket").applyInArrow(_counts_elsewhere, _FOUND)))
 
     def score(row: pa.Table, elsewhere: pa.Table) -> pa.Table:
         return _score(row, elsewhere, order, shares, alpha)

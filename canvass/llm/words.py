@@ -83,9 +83,11 @@ def text_bytes(texts: pa.Array, end: bytes = b"") -> tuple[np.ndarray, np.ndarra
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one."""
-    values = (values ^ (values >> 30)) * np.uint64(_MIXERS[0])
-    values = (values ^ (values >> 27)) * np.uint64(_MIXERS[1])
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    for multiplier, shift in zip(_MIXERS, (27, 31)):
+        mixed *= np.uint64(multiplier)
+        mixed ^= mixed >> shift
+    return mixed
 
 
 def gram_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:
