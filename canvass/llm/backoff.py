@@ -33,7 +33,7 @@ from canvass.sources.files import release, written
 
 _BLOCKS = "doc_ids array<long>, sizes array<long>, n_words long, words binary"
 _GRAMS = "bucket int, block long, grams binary, counts binary"
-_FOUND = "block long, bucket int, slots binary, counts binary"
+_FOUND = "block long, bucket int, size long, counts binary"
 _SCORES = "doc_id long, n_words long, log_score double, matches array<long>"
 
 # N-grams that one task counts, and the hash buckets that make up its share.
@@ -109,7 +109,7 @@ def _unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray
 
 
 def _counts_elsewhere(pages: pa.Table) -> pa.Table:
-    """For each block in a bucket, the `slots` of the n-grams that others hold, and how often."""
+    """For each block in a bucket, how often the others hold each of its n-grams, compressed."""
     (grams, sizes), (n, _) = _unpack(pages["grams"], np.int64), _unpack(pages["counts"], np.int32)
     exploded = pa.table({"gram": grams, "n": n, "row": np.arange(len(grams))})
     by_gram = exploded.group_by("gram", use_threads=False)
@@ -117,17 +117,15 @@ def _counts_elsewhere(pages: pa.Table) -> pa.Table:
     shared = count_table.filter(pc.greater(count_table["n_count"], 1)).select(["gram", "n_sum"])
     joined = exploded.join(shared, "gram", join_type="inner", use_threads=False)
 
-    totals = np.zeros(len(grams), np.int64)
-    totals[joined["row"].to_numpy()] = joined["n_sum"].to_numpy()
-    rows, ends = np.flatnonzero(totals), np.cumsum(sizes)
-    n_found = np.diff(np.searchsorted(rows, ends), prepend=0)
-    slots = rows - np.repeat(ends - sizes, n_found)
+    elsewhere, codec = np.zeros(len(grams), np.int64), pa.Codec("zstd")
+    elsewhere[joined["row"].to_numpy()] = pc.subtract(joined["n_sum"], joined["n"]).to_numpy()
+    parts = np.split(elsewhere, np.cumsum(sizes)[:-1])
     return pa.table(
         {
             "block": pages["block"],
             "bucket": pages["bucket"],
-            "slots": as_binaries(slots.astype(np.int32), n_found),
-            "counts": as_binaries(totals[rows] - n[rows], n_found),
+            "size": sizes * elsewhere.itemsize,
+            "counts": [codec.compress(part.data, asbytes=True) for part in parts],
         }
     )
 
@@ -136,16 +134,14 @@ def _run_lengths(opens: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(opens), append=len(opens))
 
 
-def _in_other_documents(
-    grams: np.ndarray, owners: np.ndarray, elsewhere: pa.Table, buckets: int
-) -> np.ndarray:
+def _in_other_documents(grams: np.ndarray, owners: np.ndarray, elsewhere: pa.Table) -> np.ndarray:
     """For a block's n-grams sorted by hash and document, their counts in all other documents."""
     new_gram = np.diff(grams, prepend=~grams[:1]) != 0
     in_block = _run_lengths(new_gram)
     in_document = _run_lengths(new_gram | (owners != np.roll(owners, 1)))
-    firsts = np.searchsorted(_bucket(grams[new_gram], buckets), elsewhere["bucket"].to_numpy())
-    (slots, sizes), in_corpus = _unpack(elsewhere["slots"], np.int32), in_block.copy()
-    in_corpus[np.repeat(firsts, sizes) + slots] += _unpack(elsewhere["counts"], np.int64)[0]
+    pages, codec = elsewhere.sort_by("bucket"), pa.Codec("zstd")
+    parts = map(codec.decompress, pages["counts"].to_pylist(), pages["size"].to_pylist())
+    in_corpus = in_block + np.frombuffer(b"".join(parts), np.int64)
     return np.repeat(in_corpus, in_block) - np.repeat(in_document, in_document)
 
 
@@ -168,7 +164,7 @@ def _score(
         by_hash, bucket = _stable_order(grams), elsewhere["bucket"].to_numpy()
         pages = elsewhere.filter((bucket >= wanted.start) & (bucket < wanted.stop))
         holders = owners.take(cells, mode="wrap")[by_hash]
-        found = _in_other_documents(grams[by_hash], holders, pages, buckets)
+        found = _in_other_documents(grams[by_hash], holders, pages)
         counts.ravel()[cells[by_hash]] = found
 
     context = row["corpus_words"][0].as_py() - block.sizes[owners]
@@ -219,7 +215,10 @@ def score_by_backoff(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     gathered = texts.mapInArrow(partial(_gather, block_bytes=block_bytes), _BLOCKS)
-    blocks = written(gathered.withColumn("block", F.monotonically_increasing_id()))
+    # The blocks of one file are scored in the same turn, so that the other turns skip the file.
+    in_turns = gathered.withColumn("turn", F.spark_partition_id() % passes)
+    number = F.monotonically_increasing_id() * passes + F.col("turn")
+    blocks = written(in_turns.withColumn("block", number))
     n_words = blocks.selectExpr("nvl(sum(n_words), 0)").first()[0]
     spark = docs.sparkSession
     tasks = max(order * n_words // (passes * _TASK_GRAMS), spark.sparkContext.defaultParallelism)
@@ -235,12 +234,11 @@ def score_by_backoff(
     def score(row: pa.Table, elsewhere: pa.Table) -> pa.Table:
         return _score(row, elsewhere, order, shares, alpha)
 
-    sides = blocks.withColumn("corpus_words", F.lit(n_words)), reduce(DataFrame.union, found)
-    parts = []
+    sized, parts = blocks.withColumn("corpus_words", F.lit(n_words)), []
     for turn in range(passes):
-        due = F.pmod(F.xxhash64("block"), F.lit(passes)) == turn
-        rows, pages = (side.where(due).groupBy("block") for side in sides)
-        parts.append(written(rows.cogroup(pages).applyInArrow(score, _SCORES)))
+        rows = sized.where(F.col("turn") == turn).groupBy("block")
+        pages = reduce(DataFrame.union, found).where(F.col("block") % passes == turn)
+        parts.append(written(rows.cogroup(pages.groupBy("block")).applyInArrow(score, _SCORES)))
     release(blocks, *found)
     return reduce(DataFrame.union, parts).selectExpr(
         "doc_id",
