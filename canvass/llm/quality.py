@@ -42,7 +42,7 @@ _STEMS = (4, 5, 6, 7, 8)
 # The log-likelihood ratio (Dunning, 1993) from which a term tells something about a label.
 _SIGNIFICANT = 15.0
 
-_FEATURES = "shape array<double>, terms array<long>, family long"
+_FEATURES = "shape array<double>, terms array<struct<term: long, n_words: long>>, family long"
 
 
 @dataclass(frozen=True)
@@ -100,15 +100,21 @@ def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _training_features(texts: pa.Array) -> pa.StructArray:
-    """A text's `shape`, its `terms`, and a `family` that its near copies tend to share."""
+    """A text's `shape`, its `terms`, and a `family` that its near copies tend to share.
+
+    Each term comes once, with the number of the text's distinct words that have it.
+    """
     (shape, owners, terms), words = _describe(texts), Words(texts)
+    _, firsts, n_words = np.unique(terms + owners, return_index=True, return_counts=True)
+    by_text = np.argsort(firsts)
+    counted = as_struct(term=terms[firsts[by_text]], n_words=n_words[by_text])
     families = [
         gram_hashes(own, min(len(own), 8)).min() if len(own) else 0
         for own in np.split(words.hashes(), words.firsts[1:-1])
     ]
     return as_struct(
         shape=as_lists(shape.ravel(), np.full(len(texts), shape.shape[1])),
-        terms=as_lists(terms, np.bincount(owners, minlength=len(texts))),
+        terms=as_lists(counted, np.bincount(owners[firsts], minlength=len(texts))),
         family=np.array(families, np.uint64).view(np.int64),
     )
 
@@ -123,23 +129,47 @@ def _design(
 
 
 def _telling_terms(sample: DataFrame, count: int) -> np.ndarray:
-    """For each label, the `count` terms whose presence goes with it most significantly."""
-    tallies = [tally(label) for label in LABELS for tally in (F.count, F.avg)]
-    held = sample.select(*LABELS, F.explode(F.array_distinct("terms")).alias("term"))
-    by_term = written(held.groupBy("term").agg(F.array(tallies).alias("tallies")))
-    telling, rates = set(), sample.agg(*map(F.avg, LABELS)).first()
-    for place, rate in enumerate(rates):
-        if not rate or rate == 1:
+    """For each label, the `count` terms whose use goes with it most significantly.
+
+    A term weighs in a text as it does for the classifier, so a stem with many inflections stands
+    out from few examples. It is held against the label's share of all terms, not of all texts,
+    because a long text holds any term more often by chance.
+    """
+    weight = F.log2(1 + F.col("n_words"))
+    sums = {}
+    for label in LABELS:
+        sums[f"{label}_all"] = F.when(F.col(label).isNotNull(), weight)
+        sums[f"{label}_for"] = F.col(label) * weight
+    held = sample.select(*LABELS, F.inline("terms")).groupBy("term")
+    by_term = written(held.agg(*(F.sum(value).alias(name) for name, value in sums.items())))
+    shares = (f"sum({label}_for) / sum({label}_all)" for label in LABELS)
+    telling = set()
+    for label, rate in zip(LABELS, by_term.selectExpr(*shares).first()):
+        if not rate or rate >= 1:
             continue
-        n, share = F.col("tallies")[2 * place], F.col("tallies")[2 * place + 1]
+        n = F.col(f"{label}_all")
+        share = F.col(f"{label}_for") / n
         against = F.coalesce((1 - share) * F.log((1 - share) / (1 - rate)), F.lit(0))
-        ratio = 2 * n * (share * F.log(share / rate) + against)
+        # Rounded, so that the order of summing cannot decide a tie.
+        ratio = F.round(2 * n * (share * F.log(share / rate) + against), 6)
         best = by_term.where((share > rate) & (ratio >= _SIGNIFICANT)).orderBy(ratio.desc(), "term")
         telling.update(row.term for row in best.limit(count).collect())
     release(by_term)
     return np.array(sorted(telling), np.int64)
 
 
+def _penalties(design: np.ndarray, targets: np.ndarray, n_terms: int) -> np.ndarray:
+    """How hard each coefficient is pulled to 0: a shape feature's lightly, the intercept barely.
+
+    A term's is pulled the less, the more one-sided its use is (Wang and Manning, 2012). So a rare
+    insult gains weight from few examples, while a word that merely leans to a label needs many.
+    """
+    shape, terms, _ = np.split(design, [design.shape[1] - n_terms - 1, -1], axis=1)
+    rate = targets.mean()
+    leaning = np.log1p(targets @ terms / rate) - np.log1p((1 - targets) @ terms / (1 - rate))
+    return np.concatenate([shape.var(axis=0) / 10 + 1e-4, 4 / (leaning**2 + 0.01), [1e-4]])
+
+
 def _fit_logistic(design: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Penalised maximum likelihood by Newton's method, halving steps that overshoot."""
 
@@ -197,7 +227,7 @@ def fit_quality_model(
     firsts = drawn.groupBy("family", *LABELS).agg(F.min("doc_id").alias("doc_id"))
     sample = drawn.join(F.broadcast(firsts), "doc_id", "left_semi")
     lexicon = _telling_terms(sample, lexicon_size)
-    held = F.expr(f"filter(terms, term -> term IN ({', '.join(map(str, lexicon)) or 'NULL'}))")
+    held = F.expr(f"filter(terms, use -> use.term IN ({', '.join(map(str, lexicon)) or 'NULL'}))")
     table = sample.withColumn("terms", held).toArrow().sort_by("doc_id")
     release(drawn)
 
@@ -208,12 +238,12 @@ def fit_quality_model(
         if not 0 < targets.sum() < len(targets):
             continue
         shape = np.array(known["shape"].to_pylist())
+        hashes, n_words = (field.to_numpy() for field in terms.flatten().flatten())
         owners = pc.list_parent_indices(terms).to_numpy()
-        design = _design(shape, owners, terms.flatten().to_numpy(), lexicon)
-        # The few shape features are penalised less than the many terms, and the intercept barely.
-        scales = np.concatenate([shape.var(axis=0) / 10 + 1e-4, np.ones(len(lexicon)), [1e-4]])
+        design = _design(shape, owners.repeat(n_words), hashes.repeat(n_words), lexicon)
         base_rates[name] = float(targets.mean())
-        columns.append(_fit_logistic(design, targets, penalty * scales))
+        penalties = penalty * _penalties(design, targets, len(lexicon))
+        columns.append(_fit_logistic(design, targets, penalties))
     return QualityModel(base_rates, lexicon, np.array(columns).T)
 
 

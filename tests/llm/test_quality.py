@@ -108,6 +108,23 @@ def test_junk_and_insults_are_rejected_wherever_they_stand(spark, model):
     assert {row.doc_id: row.keep for row in found} == {1: True, 2: False, 3: False}
 
 
+def test_an_inflected_insult_is_learned_from_three_examples(spark):
+    # The made-up insults are the common "grobble", and forms of "snarf" of which none occurs twice.
+    random = Random(5)
+
+    def text(doc_id, n_forms):
+        return prose(random, 60) + "".join(f" snarf{form}x{doc_id}" for form in range(n_forms))
+
+    rows = [(n, text(n, 4 * (n < 3)) + " grobble" * (3 <= n < 15)) for n in range(90)]
+    labels = spark.createDataFrame([(n, 1, int(n < 15)) for n in range(90)], LABELS)
+    learned = fit_quality_model(documents(spark, rows), labels)
+    unseen = [(n, text(n, n_forms)) for n, n_forms in enumerate([4] * 5 + [1] * 5 + [0] * 30, 100)]
+    found = classify_quality(documents(spark, unseen), learned).orderBy("doc_id").collect()
+    several, lone, clean = found[:5], found[5:10], found[10:]
+    assert not any(row.keep for row in several) and all(row.keep for row in clean)
+    assert min(row.toxic_score for row in lone) > max(row.toxic_score for row in clean)
+
+
 def test_odd_rows(cluster, model):
     rows = [*enumerate(odd_texts()), *[(None, "kalu mi", None, "host")] * 2]
     result = classify_quality(with_clashes(documents(cluster, rows), "keep", "host"), model)
