@@ -8,6 +8,7 @@ COLUMNS = {
     "labels": ("doc_id", "quality", "toxic"),
     "benchmark": ("item_id", "text"),
     "conversations": ("conv_id", "turn", "role", "text"),
+    "embeddings": ("vec_id", "embedding"),
 }
 
 # What a result is filed under. Rows that share an id but not a text keep their results apart.

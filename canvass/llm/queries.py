@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.backoff import score_by_backoff
+from canvass.llm.collocations import count_phrases, rank_collocations
 from canvass.llm.corpus import read_table
 from canvass.llm.decontamination import find_contamination
 from canvass.llm.fingerprints import as_hex
 from canvass.llm.language import fit_language_model, identify_language
 from canvass.llm.line_dedup import dedup_lines
+from canvass.llm.nearest import search
 from canvass.llm.packing import pack_documents
 from canvass.llm.quality import fit_quality_model, score_quality
 from canvass.llm.simhash_dedup import near_duplicate_groups
+from canvass.llm.spelling import group_spellings, letter_runs
 from canvass.llm.substring_dedup import find_repeats, remove_repeats
+from canvass.llm.vector_index import VectorIndex
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +87,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well a trigram model of all other documents predicts each document."""
     return score_by_backoff(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    return rank_collocations(count_phrases(read_table(spark, folder, "documents")))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recurring word with the commoner spelling that is one edit away, if there is one."""
+    return group_spellings(letter_runs(read_table(spark, folder, "documents")))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return search(VectorIndex.build(embeddings), embeddings.where("vec_id % 20 = 0"))

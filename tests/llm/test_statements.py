@@ -26,6 +26,8 @@ def run_over_corpus(statement: str, folder: str):
         queries.deduplicated_lines,
         queries.deduplicated_substrings,
         queries.backoff_scores,
+        queries.phrase_collocations,
+        queries.spelling_variants,
     ],
 )
 def test_report_matches_its_statement(spark, given, job):
