@@ -4,3 +4,7 @@ ANSWERED = "(http_status IS NOT NULL)"
 LOST = "(http_status IS NULL)"
 ACCEPTED = f"({ANSWERED} AND http_status BETWEEN 200 AND 299)"
 REJECTED = f"({ANSWERED} AND http_status NOT BETWEEN 200 AND 299)"
+
+# The statuses that ask for the same POST at another address, and how often that is granted.
+REDIRECTS = (307, 308)
+MAX_REDIRECTS = 30

@@ -17,6 +17,7 @@ from canvass.operators.journal import Journal
 from canvass.operators.pacing import Pace
 from canvass.operators.responses import explode_lists
 from canvass.operators.skew import skew_join
+from canvass.sources.files import qualified
 
 _NO_REPLY = "no reply from the webhook"
 _RAW_RECEIPT = (
@@ -77,6 +78,7 @@ def deliver(
     `journal`, a folder that all workers share, a crash repeats at most one send per lane.
     """
     lanes = lanes or outbox.sparkSession.sparkContext.defaultParallelism
+    journal = journal and qualified(outbox.sparkSession, journal)
     if pace:
         dealt, lanes = _in_busy_lanes(outbox, 1 if pace.after_reply else lanes)
     else:

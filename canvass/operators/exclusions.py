@@ -3,6 +3,8 @@
 Functions that take `jobs`, a table of distinct job ids, narrow the applications and the history to
 those jobs before their first shuffle. Exclusions are kept as (job, candidate) rows, which spread
 evenly however popular a job is. They become one array per job only to fill a request.
+
+A history that is stored as `HistoryBuckets` stays where it is, and other pairs are sent to it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.jsontext import decode_ids, with_computed_once
 from canvass.operators.ordered import look_back
-from canvass.operators.skew import probably_among, skew_join
+from canvass.operators.skew import broadcast_if_small, probably_among, skew_join
 from canvass.operators.worklist import merged_of_jobs, of_jobs
+from canvass.sources.buckets import HistoryBuckets, pair_key
 from canvass.sources.tables import Tables
 
 # The most staff rows that can be spelled out for every job.
@@ -45,8 +48,26 @@ def recommendations(tables: Tables, *dates: str) -> DataFrame:
     return history.where("candidate_id IS NOT NULL").toDF(*PAIR, *dates)
 
 
+def split_off_buckets(tables: Tables) -> tuple[Tables, HistoryBuckets | None]:
+    """The tables with an empty history and that history's buckets; unchanged if it has none."""
+    if isinstance(buckets := tables.source("rec_history"), HistoryBuckets):
+        return tables.replacing(rec_history=tables.read("rec_history").limit(0)), buckets
+    return tables, None
+
+
+def _pairs_in_place(tables: Tables, buckets: HistoryBuckets, jobs: DataFrame | None) -> DataFrame:
+    """The distinct history pairs of `jobs`. Only a list of jobs too long to broadcast moves them."""
+    pairs = buckets.pairs(tables.spark)
+    if jobs is None:
+        return pairs
+    return of_jobs(probably_among(pairs, jobs, JOB), broadcast_if_small(jobs, JOB))
+
+
 def recommended(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
     """The distinct pairs of a job and somebody who was recommended for it."""
+    tables, buckets = split_off_buckets(tables)
+    if buckets:
+        return _pairs_in_place(tables, buckets, jobs).select(*PAIR)
     return merged_of_jobs(recommendations(tables), jobs, lambda rows: rows.distinct())
 
 
@@ -109,6 +130,7 @@ def unmerged_exclusions(tables: Tables, jobs: DataFrame | None) -> DataFrame:
 
 def excluded_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
     """One row per job and excluded person, flagged `applied`, `recommended` and `is_staff`."""
+    tables, buckets = split_off_buckets(tables)
     staff = staff_pairs(tables, jobs.select(JOB)).selectExpr("*", "true AS is_staff")
     flags = ("applied", "recommended", "is_staff")
     merged = (
@@ -117,7 +139,12 @@ def excluded_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(*(F.expr(f"any({flag} IS TRUE) AS {flag}") for flag in flags))
     )
-    return of_jobs(merged, jobs)
+    if not buckets:
+        return of_jobs(merged, jobs)
+    others = of_jobs(merged, jobs).select(pair_key(F.col(JOB), F.col(CANDIDATE)), *flags)
+    history = _pairs_in_place(tables, buckets, jobs).selectExpr("pair", "true AS recommended")
+    both = history.hint("merge").join(others.drop("recommended"), "pair", "full")
+    return both.selectExpr("pair.*", *(f"{flag} IS TRUE AS {flag}" for flag in flags))
 
 
 def excluded_sets(tables: Tables, jobs: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import hashlib
 import json
-import os
 import re
 
 from pyarrow.fs import FileSystem, FileType
@@ -15,11 +14,12 @@ class Journal:
 
     A task that is repeated, after a lost executor or a restart, finds its earlier sends here and
     does not post them again. Only the send that was under way at the crash has no entry.
+
+    A worker does not know Spark's default file system, so pass the folder through `files.qualified`.
     """
 
     def __init__(self, folder: str):
-        address = folder if re.match(r"\w+:/", folder) else os.path.abspath(folder)
-        self._files, self._folder = FileSystem.from_uri(_as_arrow_address(address))
+        self._files, self._folder = FileSystem.from_uri(_as_arrow_address(folder))
         self._files.create_dir(self._folder)
 
     def recall(self, key: str) -> tuple[Reply, float] | None:

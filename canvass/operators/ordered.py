@@ -1,4 +1,4 @@
-"""Ranks, running totals and previous values that never put a whole group into one task.
+"""Ranks, running totals, previous values and queues that never put a whole group into one task.
 
 A window partitioned by job or by run sorts all of that group's rows on one core, and a single
 group may hold a third of a table. These operators give the same answers in parallel.
@@ -16,6 +16,23 @@ Order = Sequence[Column | str]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+def _in_slices(
+    rows: DataFrame, group: Sequence[str], order: Order, values: Mapping[str, str]
+) -> DataFrame:
+    """The rows in even `_slice`s, with a rising `_place` and each SQL value as `_own_<name>`."""
+    return checkpointed(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .selectExpr(
+            "*",
+            *([] if group else ["true AS _all"]),
+            "spark_partition_id() AS _slice",
+            "monotonically_increasing_id() AS _place",
+            *(f"{value} AS _own_{name}" for name, value in values.items()),
+        )
+    )
+
+
 def look_back(
     rows: DataFrame,
     group: Sequence[str],
@@ -37,17 +54,7 @@ def look_back(
     sums, lasts = sums or {}, lasts or {}
     keys = list(group) or ["_all"]
     by_group = ", ".join(keys)
-    sliced = checkpointed(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .selectExpr(
-            "*",
-            *([] if group else ["true AS _all"]),
-            "spark_partition_id() AS _slice",
-            "monotonically_increasing_id() AS _place",
-            *(f"{value} AS _own_{name}" for name, value in {**sums, **lasts}.items()),
-        )
-    )
+    sliced = _in_slices(rows, group, order, {**sums, **lasts})
 
     earlier_slices = f"OVER (PARTITION BY {by_group} ORDER BY _slice {_EARLIER})"
     brought = (
@@ -82,6 +89,42 @@ def look_back(
     )
 
 
+def take_turns(
+    rows: DataFrame, group: Sequence[str], order: Order, ready: str, busy: str, name: str
+) -> DataFrame:
+    """Add when each row starts, if each group serves its rows one at a time and in order.
+
+    A row starts once it is `ready` and the one before has been `busy` for its time. Both are SQL
+    expressions for whole numbers, never null.
+
+    This is a prefix scan in the max-plus algebra. Any stretch of rows that finds the server free
+    from t on leaves it free from max(t, lead) + work, where `work` is all its busy time and `lead`
+    the greatest of each row's ready time less the work before it. So each slice is scanned by
+    itself, and the same scan over the slices' two numbers says when each finds the server free.
+    """
+    keys = list(group) or ["_all"]
+
+    def scan(steps: DataFrame, within: Sequence[str], place: str) -> DataFrame:
+        earlier = f"OVER (PARTITION BY {', '.join(within)} ORDER BY {place} {_EARLIER})"
+        worked = steps.selectExpr("*", f"nvl(sum(_own_busy) {earlier}, 0) AS _work")
+        return worked.selectExpr("*", f"_work + max(_own_ready - _work) {earlier} AS _free")
+
+    part = ["_slice", *keys]
+    scanned = scan(_in_slices(rows, group, order, {"ready": ready, "busy": busy}), part, "_place")
+    stretches = scanned.groupBy(*part).agg(
+        F.expr("max(_own_ready - _work) AS _own_ready"), F.expr("sum(_own_busy) AS _own_busy")
+    )
+    brought = (
+        scan(stretches, keys, "_slice")
+        .where("_free IS NOT NULL")
+        .selectExpr(*(f"{key} AS _for_{key}" for key in part), "_free AS _brought")
+    )
+    same_part = " AND ".join(f"{key} <=> _for_{key}" for key in part)
+    return scanned.join(F.broadcast(brought), F.expr(same_part), "left").selectExpr(
+        *rows.columns, f"greatest(_own_ready, _free, _brought + _work) AS {name}"
+    )
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1, as a bigint column."""
     return look_back(rows, group, order, sums={name: "1"}).withColumn(name, F.expr(f"{name} + 1"))

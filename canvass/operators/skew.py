@@ -13,6 +13,12 @@ _FILTER_WORDS = 1 << 20
 # The parts into which a salted join splits every key.
 _SALTS = 64
 
+# The most copies of one row that a single task makes.
+_COPIES_PER_TASK = 100_000
+
+# The most bytes of ids that are broadcast, counting each a little longer for its place in a table.
+_BROADCAST_BYTES = 64 << 20
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -60,6 +66,28 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), admitted, "left_semi")
 
 
+def broadcast_if_small(ids: DataFrame, key: str) -> DataFrame:
+    """A column of text ids, marked for broadcast if it is measured to fit. Store them first."""
+    ids = ids.select(key)
+    size = ids.selectExpr(f"nvl(sum(octet_length({key}) + 32), 0)").first()[0]
+    return F.broadcast(ids) if size <= _BROADCAST_BYTES else ids
+
+
+def repeated(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
+    """Each row as often as the SQL expression `times` says, which may be more than one task holds.
+
+    `number` names a column that counts a row's copies from 1.
+    """
+    shares = f"explode(sequence(1L, _times, {_COPIES_PER_TASK}L)) AS _first"
+    numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK - 1}, _times)))"
+    wanted = rows.selectExpr("*", f"bigint({times}) AS _times").where("_times > 0")
+    # The shares look tiny, so with no number of tasks given Spark would merge them into one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = wanted.selectExpr("*", shares).repartition(tasks, *rows.columns, "_first")
+    copies = dealt.selectExpr(*rows.columns, f"{numbers} AS _number")
+    return copies.withColumnRenamed("_number", number) if number else copies.drop("_number")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out rows that come from fewer files than there are cores, ahead of costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -16,8 +16,10 @@ from canvass.operators.exclusions import (
 )
 from canvass.operators.worklist import all_jobs, listed_jobs
 from canvass.settings import PAGE_SIZE
+from canvass.sources.buckets import HistoryBuckets
 from canvass.sources.files import checkpointed, output_folder
-from canvass.sources.store import KeyedTable
+from canvass.sources.history import History
+from canvass.sources.store import KeyedTable, StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
 
 
@@ -34,6 +36,22 @@ def exclusion_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return excluded_pairs(tables, listed_jobs(tables))
 
 
+def bucketed_exclusions(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Keep the history in buckets, and list the excluded pairs without shuffling it.
+
+    The first call lays the history out in `<output>/history_buckets`; later ones add what it lacks.
+    Runs and other jobs can then be given that folder as `HistoryBuckets`.
+    """
+    tables, path = open_tables(spark, inputs), f"{output_folder(spark, output)}/history_buckets"
+    if StoredTable(spark, path).exists():
+        History(spark, HistoryBuckets(path)).catch_up(tables.read("rec_history"))
+    else:
+        HistoryBuckets.create(tables.read("rec_history"), path, buckets)
+    return exclusion_pairs(spark, tables.replacing(rec_history=HistoryBuckets(path)))
+
+
 def exclusion_pages(spark: SparkSession, inputs: Inputs, page_size: int = PAGE_SIZE) -> DataFrame:
     """The same exclusions in pages, for uploading a list that is too long for one request."""
     tables = open_tables(spark, inputs)

@@ -1,11 +1,12 @@
-"""Jobs that record, rebuild, compact and export the history."""
+"""Jobs that record, sync, rebuild, compact and export the history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE
 from canvass.functions.statuses import ACCEPTED
-from canvass.operators.history import recorded_sends, to_warehouse_form
+from canvass.operators.history import HISTORY_COLUMNS, recorded_sends, to_warehouse_form
+from canvass.operators.skew import probably_among
 from canvass.session import concurrently
 from canvass.sources.files import checkpointed, output_folder
 from canvass.sources.history import History
@@ -30,6 +31,34 @@ def record_history(spark: SparkSession, inputs: Inputs, output: str | None = Non
     return history.read()
 
 
+def sync_history_copy(warehouse: History, copy: History) -> DataFrame:
+    """Bring the warehouse's history and a run's working copy back in step, by appending to both.
+
+    Returns each row whose counts differed, with both counts, the side that it was `appended_to`
+    and, as `n_after`, how often that side is found to hold it now. A second sync checks the result.
+    It appends nothing, unless somebody else wrote to a side meanwhile, which is then an error.
+    """
+    row = F.struct(*HISTORY_COLUMNS).alias("row")
+    exchanged = warehouse.sync_with(copy).select(
+        row,
+        F.xxhash64(*HISTORY_COLUMNS).alias("digest"),
+        F.col("n_one").alias("n_warehouse"),
+        F.col("n_other").alias("n_copy"),
+        F.expr("IF(n_one < n_other, 'warehouse', 'copy') AS appended_to"),
+    )
+    if not warehouse.sync_with(copy).isEmpty():
+        raise RuntimeError("a history was written to while it was being synced")
+
+    def recounted(side: str, history: History) -> DataFrame:
+        stored = history.read().select(row, F.xxhash64(*HISTORY_COLUMNS).alias("digest"))
+        appended = exchanged.where(F.col("appended_to") == side)
+        counts = probably_among(stored, appended, "digest").groupBy("row").count()
+        return appended.join(counts, "row", "left")
+
+    both = recounted("warehouse", warehouse).union(recounted("copy", copy))
+    return both.selectExpr("row.*", "n_warehouse", "n_copy", "appended_to", "count AS n_after")
+
+
 def replay_run(rebuilt: KeyedTable, receipts: DataFrame, run_id: str) -> None:
     """Replace one run's rows in a rebuilt history by what its receipts say now."""
     own = receipts.where(F.col("run_id") == run_id)

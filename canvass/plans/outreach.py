@@ -5,8 +5,9 @@ untouched and records into `<output>/rec_history.parquet`, a copy of the input h
 run first brings up to date.
 
 Unless real services are passed in, runs rehearse the pending run against the tables `responses` and
-`webhook_faults`, under its date. A run with a real service or history is dated today. Calling a job
-again with the same `output` resumes it, so never give a real run the output folder of a rehearsal.
+`webhook_faults`, under its date. A run with a real service is dated today. A rehearsal contacts
+nobody, so it refuses a `History`. Calling a job again with the same `output` resumes it, so never
+give a real run the output folder of a rehearsal.
 """
 
 from collections.abc import Callable, Sequence
@@ -45,14 +46,15 @@ def open_run(
     settings: RunSettings,
     history: History | None = None,
     take: Callable[[OutreachRun], None] = lambda run: None,
+    kind: Callable[..., OutreachRun] = OutreachRun,
 ) -> OutreachRun:
     """A run that records into `history`, or else into the output folder's copy of the history.
 
-    `take` gives the run its worklist, side by side with the copying.
+    `take` gives the run its worklist, side by side with the copying. `kind` makes the run.
     """
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
     copy = f"{output}/rec_history.parquet"
-    run = OutreachRun(tables, history or History(spark, Location(copy)), output, settings)
+    run = kind(tables, history or History(spark, Location(copy)), output, settings)
     if history or run.has_begun_sending():
         take(run)
     else:
@@ -60,8 +62,16 @@ def open_run(
     return run
 
 
-def _default_date(*real_things: object) -> date:
-    return date.today() if any(real_things) else PENDING_DATE
+def date_of_run(
+    run_date: date | None,
+    webhook: Webhook | None,
+    history: History | None,
+    recommender: Recommender | None = None,
+) -> date:
+    """The date of a run with these services. Refuses to let a rehearsal record into a history."""
+    if history and not webhook:
+        raise ValueError("a history needs a webhook: rehearsed sends would exclude people for good")
+    return run_date or (date.today() if webhook or recommender else PENDING_DATE)
 
 
 def _recorded_with(run: OutreachRun, *details: str) -> DataFrame:
@@ -88,7 +98,7 @@ def outreach_run(
 
     Returns one row per recorded send.
     """
-    run_date = run_date or _default_date(recommender, webhook, history)
+    run_date = date_of_run(run_date, webhook, history, recommender)
     settings = RunSettings(run_id_for(run_date), run_date)
     run = open_run(spark, inputs, output, settings, history, OutreachRun.take_sheets)
     run.ask(recommender or recorded_recommender(run.tables.read("responses")))
@@ -112,7 +122,7 @@ def outreach_run_from_scores(
 
     Returns one row per recorded send, with the sender details that it went out under.
     """
-    run_date = run_date or _default_date(webhook, history)
+    run_date = date_of_run(run_date, webhook, history)
     options = RequestOptions(limit=limit, nationality=tuple(nationalities))
     settings = RunSettings(run_id or run_id_for(run_date), run_date, options)
     run = open_run(spark, inputs, output, settings, history, OutreachRun.take_worklist)
@@ -154,7 +164,7 @@ def resume_stopped_run(
     Sends what the run still owes and records all its answered sends, old and new. Returns the
     sends that were owed, so a second call with the same `output` returns nothing.
     """
-    run_date = run_date or _default_date(webhook, history)
+    run_date = date_of_run(run_date, webhook, history)
     settings = RunSettings(run_id or run_id_for(run_date), run_date)
     run = open_run(spark, inputs, output, settings, history, OutreachRun.take_worklist)
     run.take_responses(run.tables.read("responses"))

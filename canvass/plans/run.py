@@ -9,7 +9,7 @@ again carries on after the last stored stage.
 """
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from canvass.operators.responses import enforce_rules, parse_responses
 from canvass.operators.selection import as_lists, best_per_job, contactable
 from canvass.operators.worklist import WorklistError, mark_known, pending_worklist
 from canvass.session import concurrently
-from canvass.settings import SENDING_STARTS, RunSettings
+from canvass.settings import RunSettings
 from canvass.sources import files
 from canvass.sources.history import History
 from canvass.sources.store import StoredTable
@@ -46,7 +46,7 @@ class OutreachRun:
         self.tables = tables.replacing(rec_history=history.location)
         self.history = history
         self.folder = files.run_folder(output, settings.run_id)
-        self.journal = f"{self.folder}/journal"
+        self.journal = files.qualified(self.spark, f"{self.folder}/journal")
         self.settings = replace(settings, run_date=self._first_date(settings.run_date))
         self._recorded = ACCEPTED if settings.accepted_only else ANSWERED
         self._stages = {
@@ -75,6 +75,8 @@ class OutreachRun:
         entries = sheets.sheet_worklists(sheets.accepted(inspected), ["sheet_id"])
         run_id = F.concat(F.lit(f"{self.settings.run_id}/"), "sheet_id")
         worklist = mark_known(entries, self.tables).withColumn("run_id", run_id)
+        taken = sheets.accepted(inspected).select(run_id.alias("run_id"), "sheet_id")
+        self.stage("sheets").replace(taken)
         self.stage("worklist").replace(worklist)
 
     def take_worklist(self) -> None:
@@ -128,10 +130,8 @@ class OutreachRun:
         """The run's stored notifications."""
 
         def build() -> DataFrame:
-            settings = self.settings
-            start = settings.start or datetime.combine(settings.run_date, SENDING_STARTS)
             routed = attach_routing(self.stage("lists").read(), self.stage("worklist").read())
-            return build_outbox(routed, start, settings.gap_seconds)
+            return build_outbox(routed, self.settings.first_slot, self.settings.gap_seconds)
 
         return self.stage("outbox").write_once(build)
 
@@ -154,7 +154,7 @@ class OutreachRun:
             self._send_in_waves(owed, webhook)
         else:
             self.stage("receipts").append(webhook(owed))
-        concurrently(self.spark, record, self._store_outcomes)
+        concurrently(self.spark, record, lambda: self.stage("outcomes").replace(self._outcomes()))
 
     def has_begun_sending(self) -> bool:
         """Whether the run has settled whom it notifies and what the history held before it."""
@@ -201,10 +201,10 @@ class OutreachRun:
             receipts.append(webhook(queue))
         files.release(queue)
 
-    def _store_outcomes(self) -> None:
+    def _outcomes(self) -> DataFrame:
         worklist, lists = self.stage("worklist").read(), self.stage("lists").read()
         sent = tally_receipts(self.stage("receipts").read(), self._recorded)
-        self.stage("outcomes").replace(outcomes(worklist, lists, sent))
+        return outcomes(worklist, lists, sent)
 
     def _jobs(self) -> DataFrame:
         return self.stage("worklist").read().where("known").select(JOB).distinct()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from canvass.columns import JOB
 from canvass.functions.text import ascii_lower, loose_id
 from canvass.operators.skew import skew_join
+from canvass.operators.typos import edit_distance_join
 from canvass.operators.worklist import all_jobs
-from canvass.sources.files import checkpointed
+from canvass.sources.files import checkpointed, written
 from canvass.sources.tables import Inputs, Tables, open_tables
 
 # Each referring column and the column that it should be found in.
@@ -110,3 +111,29 @@ def unknown_job_repairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
         "nvl(n_matches, 0) AS n_matches",
         f"IF(n_matches = 1, {JOB}, NULL) AS suggested_id",
     )
+
+
+def near_miss_ids(spark: SparkSession, inputs: Inputs, max_distance: int = 2) -> DataFrame:
+    """Find the real ids within a few typing errors of each unknown worklist or staff id.
+
+    A mistyped job is skipped, and a mistyped member of staff can be contacted. `entity` is the table
+    of the match, which is `suggested` if every other match of that typed id is farther away.
+    """
+    tables = open_tables(spark, inputs)
+
+    def ids(entity: str, table: str, column: str = "global_id") -> DataFrame:
+        return tables.read(table, column).selectExpr(f"'{entity}' AS entity", f"{column} AS id")
+
+    real = ids("jobs", "jobs").union(ids("users", "users")).distinct()
+    entered = ids("jobs", "worklist_rows").union(ids("users", "staff", "user_global_id")).distinct()
+    typed = entered.join(real, ["entity", "id"], "left_anti")
+    matches = written(edit_distance_join(typed, real, max_distance, within=["entity"]))
+    nearest = (
+        matches.groupBy("entity", "typed_id", "distance")
+        .count()
+        .groupBy("entity", "typed_id")
+        .agg(F.expr("min(struct(distance, count)) AS nearest"))
+    )
+    return skew_join(matches, nearest, ["entity", "typed_id"]).selectExpr(
+        *matches.columns, "distance = nearest.distance AND nearest.count = 1 AS suggested"
+    )

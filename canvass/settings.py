@@ -67,3 +67,8 @@ class RunSettings:
     accepted_only: bool = False
     wave_size: int | None = None
     lanes: int = 1
+
+    @property
+    def first_slot(self) -> datetime:
+        """When the first send is due."""
+        return self.start or datetime.combine(self.run_date, SENDING_STARTS)

@@ -8,15 +8,12 @@ from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import urljoin, urlsplit
 
+from canvass.functions.statuses import MAX_REDIRECTS, REDIRECTS
 from canvass.operators.calls import Reply
 from canvass.operators.delivery import Send, Webhook, deliver
 from canvass.operators.pacing import Pace
 from canvass.operators.recommender import Recommender, ask_each
 
-# The statuses that ask for the same POST at another address, and how often that is granted.
-_REPEAT_ELSEWHERE = (307, 308)
-_MAX_REDIRECTS = 30
-
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -32,7 +29,7 @@ class Endpoint:
         The endpoint's own headers are not passed on to another site.
         """
         url, own = self.url, self.headers
-        for _ in range(_MAX_REDIRECTS + 1):
+        for _ in range(MAX_REDIRECTS + 1):
             sent = {"Content-Type": "application/json", **own, **(headers or {})}
             request = urllib.request.Request(url, body.encode(), sent, method="POST")
             try:
@@ -40,7 +37,7 @@ class Endpoint:
             except HTTPError as refusal:
                 answer = refusal
             with answer:
-                moved = answer.status in _REPEAT_ELSEWHERE and answer.headers.get("Location")
+                moved = answer.status in REDIRECTS and answer.headers.get("Location")
                 if not moved:
                     return Reply(answer.status, answer.read().decode("utf-8-sig", errors="replace"))
             url = urljoin(url, moved)
@@ -48,7 +45,7 @@ class Endpoint:
                 raise ConnectionError("redirected to something other than a web address")
             if urlsplit(url)[:2] != urlsplit(self.url)[:2]:
                 own = {}
-        raise ConnectionError(f"redirected more than {_MAX_REDIRECTS} times")
+        raise ConnectionError(f"redirected more than {MAX_REDIRECTS} times")
 
     def notify(self, send: Send) -> Reply:
         """Post a notification with a key by which the receiver can recognise a repeat."""

@@ -5,7 +5,8 @@ import uuid
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from canvass.session import configured, is_local
 
@@ -39,6 +40,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, without fetching all others from the JVM."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    matches = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [entry.getPath().getName() for entry in file_system.listStatus(hadoop_path, matches)]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes in all files under a folder."""
     file_system, hadoop_path = _resolve(spark, folder)
@@ -57,8 +71,7 @@ def count_files(rows: DataFrame) -> int:
 
 
 def _is_inside(spark: SparkSession, path: str, folder: str) -> bool:
-    file_system, hadoop_path = _resolve(spark, folder)
-    return path.startswith(file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/")
+    return path.startswith(qualified(spark, folder).rstrip("/") + "/")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -109,6 +122,13 @@ def written(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame
     return stored
 
 
+def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like `written`, with the values of some SQL aggregates that are taken during the write."""
+    observation = Observation()
+    metrics = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    return written(rows.observe(observation, *metrics)), observation.get
+
+
 def release(*results: DataFrame) -> None:
     """Delete the files behind results of `written` that nothing will read again."""
     for rows in results:

@@ -4,10 +4,13 @@ from datetime import date
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.operators.digests import differences
+from canvass.operators.skew import repeated
 from canvass.sources import files
+from canvass.sources.buckets import HistoryBuckets
 from canvass.sources.schemas import SCHEMAS, conform, stored_types
 from canvass.sources.tables import Location, Tables
 
@@ -22,15 +25,16 @@ class History:
     @classmethod
     def copy_of(cls, tables: Tables, path: str) -> Self:
         """The Parquet history at `path`, given every row of `rec_history` that it still lacks."""
-        spark, rows = tables.spark, tables.read("rec_history")
-        if files.exists(spark, path):
-            rows = rows.exceptAll(spark.read.schema(SCHEMAS["rec_history"]).parquet(path))
-        Location(path).append(rows)
-        return cls(spark, Location(path))
+        copy = cls(tables.spark, Location(path))
+        if files.exists(tables.spark, path) and files.matching_names(tables.spark, path, "[^._]*"):
+            copy.catch_up(tables.read("rec_history"))
+        else:
+            copy.location.append(tables.read("rec_history"))
+        return copy
 
     def read(self, day: date | None = None) -> DataFrame:
         """The rows stored now, all of them or one day's."""
-        return _of_day(self.location.load(self.spark), day)
+        return conform(self.location.load(self.spark), "rec_history").where(_is_of(day))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored. `top_up` mends an interrupted append."""
@@ -42,15 +46,43 @@ class History:
         Doing so again adds nothing, and doing so after an interrupted append adds the rest. If all
         wanted rows are of one `day`, naming it spares reading the others.
         """
-        stored = self.location.load(self.spark)
-        lacking = conform(wanted, "rec_history").exceptAll(_of_day(stored, day))
+        wanted, stored = conform(wanted, "rec_history"), self.location.load(self.spark)
+        if isinstance(self.location, HistoryBuckets):
+            lacking = self.location.lacking(wanted, _is_of(day))
+        else:
+            lacking = wanted.exceptAll(conform(stored, "rec_history").where(_is_of(day)))
         self.location.append(lacking, stored_types(stored))
 
+    def catch_up(self, whole: DataFrame) -> None:
+        """Like `top_up`, for another whole history. Only what may differ from it is shuffled."""
+        self.append(repeated(_differences(whole, self.read()), "n_one - n_other"))
+
+    def sync_with(self, other: Self) -> DataFrame:
+        """Append to each history what it lacks, until both hold every row equally often.
+
+        Returns the rows whose counts differed: `n_one` here and `n_other` there, before the sync.
+        A side that lacks nothing is not written to. After an interruption, sync again.
+        """
+        found, lacks = files.measured(
+            _differences(self.read(), other.read()),
+            here="count_if(n_one < n_other)",
+            there="count_if(n_other < n_one)",
+        )
+        if lacks["here"]:
+            self.append(repeated(found, "n_other - n_one"))
+        if lacks["there"]:
+            other.append(repeated(found, "n_one - n_other"))
+        return found
+
     @cached_property
     def _types(self) -> dict[str, str]:
         return stored_types(self.location.load(self.spark))
 
 
-def _of_day(stored: DataFrame, day: date | None) -> DataFrame:
-    rows = conform(stored, "rec_history")
-    return rows if day is None else rows.where(F.col("recommend_at") == F.lit(day))
+def _is_of(day: date | None) -> Column:
+    return F.lit(True) if day is None else F.col("recommend_at") == F.lit(day)
+
+
+def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Two histories mostly differ in a few runs, so whole days are compared first."""
+    return differences(one, other, roots=["recommend_at"])

@@ -4,10 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from canvass.columns import JOB, PAIR
+from canvass.columns import CANDIDATE, JOB, PAIR, SEND
 from canvass.operators.calls import Reply
 from canvass.operators.delivery import Send, Webhook, deliver
 from canvass.operators.recommender import Recommender
+from canvass.operators.timeline import timeline
+from canvass.settings import GAP_SECONDS
 
 
 def recorded_recommender(responses: DataFrame) -> Recommender:
@@ -29,3 +31,15 @@ def scripted_webhook(faults: DataFrame | None = None) -> Webhook:
         return partial(deliver, sender=scripted_sender)
     script = faults.selectExpr(*PAIR, "struct(http_status, error) AS context")
     return lambda outbox: deliver(outbox.join(script, PAIR, "left"), scripted_sender)
+
+
+def timed_webhook(hops: DataFrame, gap_seconds: float = GAP_SECONDS) -> Webhook:
+    """A stand-in that treats each post as `hops` says. Its receipts show when each would start."""
+
+    def receipts(outbox: DataFrame) -> DataFrame:
+        sends = timeline(outbox.select(*SEND, CANDIDATE, "seq", "not_before"), hops, gap_seconds)
+        reply = ["http_status", "string(NULL) AS response", "error"]
+        attempts = sends.where("outcome != 'abandoned'")
+        return attempts.selectExpr(*SEND, CANDIDATE, *reply, "started_at AS sent_at")
+
+    return receipts

@@ -26,6 +26,9 @@ SCHEMAS = {
     ),
     "responses": "job_global_id string, http_status int, body string, error string",
     "webhook_faults": "job_global_id string, candidate_id string, http_status int, error string",
+    "webhook_hops": (
+        "job_global_id string, candidate_id string, hop int, http_status int, took_ms int"
+    ),
     "receipts": (
         "run_id string, job_global_id string, pos int, candidate_id string, http_status int, "
         "response string, error string, sent_at timestamp"

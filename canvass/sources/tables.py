@@ -66,6 +66,7 @@ class Tables:
     def __init__(self, spark: SparkSession, **sources: Location | DataFrame):
         self.spark = spark
         self._sources = sources
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -74,20 +75,28 @@ class Tables:
 
     def replacing(self, **sources: Location | DataFrame) -> Self:
         """The same tables, with some taken from elsewhere."""
-        return type(self)(self.spark, **{**self._sources, **sources})
+        tables, opened = type(self)(self.spark, **{**self._sources, **sources}), dict(self._opened)
+        tables._opened = {table: rows for table, rows in opened.items() if table not in sources}
+        return tables
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all declared ones. Other columns need not exist."""
         return conform(self.as_stored(table), table, columns)
 
-    def as_stored(self, table: str) -> DataFrame:
-        """A table with all the columns and types that it has, declared or not."""
+    def source(self, table: str) -> Location | DataFrame:
+        """Where a table comes from."""
         if table not in self._sources:
             raise LookupError(f"no location was given for table {table}")
-        if isinstance(source := self._sources[table], Location):
-            self._sources[table] = source.load(self.spark)
         return self._sources[table]
 
+    def as_stored(self, table: str) -> DataFrame:
+        """A table with all the columns and types that it has, declared or not."""
+        if not isinstance(source := self.source(table), Location):
+            return source
+        if table not in self._opened:
+            self._opened[table] = source.load(self.spark)
+        return self._opened[table]
+
 
 Inputs = Tables | str
 

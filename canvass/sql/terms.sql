@@ -134,6 +134,19 @@ attempts AS (
   WHERE NOT EXISTS (SELECT 1 FROM candidates e JOIN lost_pairs USING (job_global_id, candidate_id)
                     WHERE e.job_global_id = c.job_global_id AND e.pos < c.pos)
 ),
+hop_chains AS (
+  SELECT job_global_id, candidate_id, least(last_hop, 31)::INT AS n_posts,
+         coalesce(sum(took_ms) FILTER (hop <= last_hop), 0)::BIGINT AS took_ms,
+         CASE WHEN bool_or(hop = last_hop) THEN any_value(h.http_status) FILTER (hop = last_hop)
+              WHEN last_hop <= 31 THEN 200 END AS http_status,
+         CASE WHEN last_hop > 31 THEN 'redirected more than 30 times'
+              WHEN bool_or(hop = last_hop AND h.http_status IS NULL) THEN 'transport error' END AS error
+  FROM (SELECT *, list_min([n FOR n IN range(1, 33) IF list_position(redirected, n) IS NULL]) AS last_hop
+        FROM (SELECT *, list(hop) FILTER (http_status IN (307, 308))
+                          OVER (PARTITION BY job_global_id, candidate_id) AS redirected
+              FROM webhook_hops WHERE hop BETWEEN 1 AND 31)) h
+  GROUP BY job_global_id, candidate_id, last_hop
+),
 recorded_from_scores AS (
   SELECT * FROM contactable c JOIN listed USING (job_global_id)
   WHERE pos <= 100
