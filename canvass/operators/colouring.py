@@ -96,7 +96,7 @@ def colour_edges(edges: DataFrame, key: Sequence[str], one: str, other: str, nam
         if not left["n"]:
             break
 
-    gapless = number_rows(coloured.select("colour").distinct(), [], ["colour"], name)
-    colours = written(skew_join(coloured, gapless, "colour").select("edge.*", name))
+    gapless = number_rows(coloured.select("colour").distinct(), [], ["colour"], "rank")
+    colours = written(skew_join(coloured, gapless, "colour").selectExpr("edge.*", f"rank AS {name}"))
     release(*scratch)
     return edges.join(colours, list(key))

@@ -1,10 +1,12 @@
 """Settings and stand-ins that make a local session behave more like a cluster."""
 
 import json
+import re
 import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from canvass.operators.pacing import Clock
 
@@ -41,9 +43,22 @@ class SkippingClock(Clock):
         self.time = max(self.time, moment)
 
 
-def rows_scanned(rows: DataFrame) -> int:
-    """How many rows the file scans of a plan without shuffles hand on, before any filter."""
-    rows.collect()
-    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    metrics = (scans.apply(number).metrics() for number in range(scans.size()))
-    return sum(metric.apply("numOutputRows").value() for metric in metrics)
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it: after an action the final one, and only that."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def steps_above(rows: DataFrame, table: str) -> list[str]:
+    """The operators between the result and the file scans that match the pattern `table`."""
+    path, found = {}, []
+    for indent, name, rest in re.findall(r"^([ :+-]*)(?:\*\(\d+\) )?(\w+)(.*)", plan_text(rows), re.M):
+        path = {depth: step for depth, step in path.items() if depth < len(indent)}
+        if name == "FileScan" and re.search(table, rest):
+            found += path.values()
+        path[len(indent)] = name
+    return found
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of the last stage hands on, if it has any."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]

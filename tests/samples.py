@@ -190,4 +190,11 @@ def awkward(seed: int) -> dict[str, list]:
                 for version in draw.choices(["v1.2", "v1.3"] * 4 + ["v1.1", "V1.3", None], k=4000)
             ]
         ),
+        "webhook_hops": [
+            (*pair, hop, 307 if hop < last else pick([200, 308, 500, None]), pick([0, 7, 90_000]))
+            for pair in dict.fromkeys((pick(_JOBS[1:]), person()) for _ in range(300))
+            for last in [pick([1, 1, 2, 3, 30, 31, 32])]
+            for hop in range(1, last + 1)
+            if draw.random() < 0.99
+        ],
     }

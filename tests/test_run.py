@@ -1,6 +1,7 @@
 """Whole runs on one small worked example, with failing services, crashes and restarts."""
 
 import json
+import os
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
@@ -10,8 +11,10 @@ import pytest
 
 from canvass.operators.calls import Reply
 from canvass.operators.delivery import deliver
+from canvass.operators.journal import Journal
 from canvass.operators.recommender import ask_each
 from canvass.operators.worklist import WorklistError
+from canvass.plans.gate import gated_outreach_run
 from canvass.plans.history import history_variant_ids
 from canvass.plans.outreach import (
     open_run,
@@ -280,12 +283,31 @@ def test_a_real_history_with_text_dates_is_used_and_dated_today(spark, example,
     path = StoredTable(spark, f"{output}/warehouse_history").last_full()
     history = History(spark, Location(path, columns={"recommend_at": "recommend_on"}))
     began = date.today()
-    outreach_run_from_scores(spark, example, output, limit=1, history=history)
+    services = {"webhook": scripted_webhook(), "history": history}
+    outreach_run_from_scores(spark, example, output, limit=1, **services)
     (added,) = set(as_tuples(history.read())) - set(EXAMPLE["rec_history"])
     assert added in [("J1", day, "U4") for day in (began, date.today())]
     assert dict(spark.read.parquet(path).dtypes)["recommend_on"] == "string"
 
 
+@pytest.mark.parametrize(
+    "job", [outreach_run, outreach_run_from_scores, resume_stopped_run, gated_outreach_run]
+)
+def test_a_rehearsal_refuses_a_real_history(spark, example, output, job):
+    history = History(spark, Location(f"{example}/rec_history.parquet"))
+    with pytest.raises(ValueError, match="needs a webhook"):
+        job(spark, example, output, history=history)
+    assert not os.path.exists(output)
+
+
+def test_workers_get_the_journals_full_address(spark, example, output):
+    folder = f"{output} 100%"
+    run = open_run(spark, example, os.path.relpath(folder), SETTINGS)
+    assert run.journal == f"file:{folder}/runs/run-20240701/journal"
+    Journal(run.journal)
+    assert os.path.isdir(f"{folder}/runs/run-20240701/journal")
+
+
 def test_a_run_id_cannot_leave_the_output_folder(spark, example, output):
     with pytest.raises(ValueError, match="run id"):
         open_run(spark, example, output, RunSettings("../elsewhere"))
