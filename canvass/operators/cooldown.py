@@ -1,35 +1,43 @@
 """Which of a person's sends a cooldown allows: the first, then each next one after the wait."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE
-from canvass.functions.times import period_of
+from canvass.operators.ordered import look_back
 from canvass.operators.skew import skew_join
-from canvass.sources.files import release, written
+from canvass.sources.files import measured, release, written
 
 COOLDOWN_DAYS = 7
 
 
+def _successors(times: DataFrame, wait_us: int) -> DataFrame:
+    """Each time `at` with the person's `next`: their first that is at least the wait later."""
+    marks = f"stack(2, at, false, at + {wait_us:d}, true) AS (moment, wait_ends)"
+    line = times.selectExpr("*", marks)
+    from_last, sent = [F.desc("moment"), "wait_ends"], "IF(wait_ends, NULL, at)"
+    scanned = look_back(line, [CANDIDATE], from_last, lasts={"next": sent})
+    return scanned.where("wait_ends AND next IS NOT NULL").select(CANDIDATE, "at", "next")
+
+
 def allowed_times(times: DataFrame, wait_us: int) -> DataFrame:
     """For rows of a candidate and a time `at` in microseconds, each one's sorted `allowed` times.
 
-    The calendar is cut into periods as long as the wait. Each allows a person one time at most: the
-    earliest that the one allowed in the period before does not hold back. So the periods are taken
-    in turn, each by a join and a minimum over its own rows, and nobody's times are ever collected.
+    These are the chain of successors from the person's first time. It is followed by jumps that
+    double in length, so years of weeks take eight passes, and nobody's times are ever in one task.
     """
-    dated = times.distinct().withColumn("period", period_of("at", wait_us))
-    dated = written(dated.hint("rebalance", "period"), partition_by=["period"])
-    steps = [dated.select(CANDIDATE, "at").limit(0)]
-    for period in sorted(row.period for row in dated.select("period").distinct().collect()):
-        previous = steps[-1].withColumnRenamed("at", "previous")
-        free = skew_join(dated.where(f"period = {period}"), previous, CANDIDATE, "left").where(
-            f"previous IS NULL OR at >= previous + {wait_us:d}"
+    times = times.select(CANDIDATE, "at").distinct()
+    reached = times.groupBy(CANDIDATE).agg(F.min("at").alias("at"))
+    jumps, left = measured(_successors(times, wait_us), n="count(*)")
+    scratch = [jumps]
+    while left["n"]:
+        reached = reached.join(jumps, [CANDIDATE, "at"], "left").selectExpr(
+            CANDIDATE, "explode(array_compact(array(at, next))) AS at"
         )
-        steps.append(written(free.groupBy(CANDIDATE).agg(F.expr("min(at) AS at"))))
-    by_person = reduce(DataFrame.union, steps).groupBy(CANDIDATE)
-    allowed = written(by_person.agg(F.expr("sort_array(collect_list(at)) AS allowed")))
-    release(dated, *steps)
+        onward = skew_join(jumps, jumps.toDF(CANDIDATE, "next", "further"), [CANDIDATE, "next"])
+        jumps, left = measured(onward.selectExpr(CANDIDATE, "at", "further AS next"), n="count(*)")
+        scratch.append(jumps)
+    in_order = F.expr("sort_array(collect_list(at)) AS allowed")
+    allowed = written(reached.groupBy(CANDIDATE).agg(in_order))
+    release(*scratch)
     return allowed

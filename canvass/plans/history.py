@@ -62,8 +62,7 @@ def sync_history_copy(warehouse: History, copy: History) -> DataFrame:
 def replay_run(rebuilt: KeyedTable, receipts: DataFrame, run_id: str) -> None:
     """Replace one run's rows in a rebuilt history by what its receipts say now."""
     own = receipts.where(F.col("run_id") == run_id)
-    rows = checkpointed(recorded_sends(own, recorded=ACCEPTED))
-    rebuilt.replace_groups(own.select("run_id").distinct(), rows)
+    rebuilt.upsert(recorded_sends(own, recorded=ACCEPTED), cleared=own.select("run_id").distinct())
 
 
 def history_rebuild_accepted(
@@ -74,7 +73,7 @@ def history_rebuild_accepted(
     The latest run may still have been sending during the rebuild, so it is replayed afterwards.
     """
     path = f"{output_folder(spark, output)}/accepted_history"
-    rebuilt = KeyedTable(spark, path, ["run_id", "job_id", "pos"], ["run_id"])
+    rebuilt = KeyedTable(spark, path, ["run_id"])
     rebuilt.replace(recorded_sends(open_tables(spark, inputs).read("receipts"), recorded=ACCEPTED))
 
     receipts = open_tables(spark, inputs).read("receipts")

@@ -53,12 +53,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """The bytes in all files under a folder."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    return file_system.getContentSummary(hadoop_path).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is already there."""
     file_system, hadoop_path = _resolve(spark, path)

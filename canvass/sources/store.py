@@ -9,25 +9,20 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canvass.operators.skew import skew_join
+from canvass.operators.skew import probably_among, skew_join
 from canvass.session import concurrently
 from canvass.sources import files
 
 # Subfolder suffixes: a full write holds the whole table, a part adds to what came before it.
-# A part named <number>-<earlier number>-part also stands in for all parts from the earlier one on.
 _FULL, _PART = "full", "part"
 
 # JSON is read whole or not at all: no nulls for damaged lines, and no limit on a string's length.
 _READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
-# The hash buckets of a keyed table, and the rows in a page, the least that a read can skip.
-_BUCKETS = 1024
-_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
-
 
 class StoredTable:
     """A table that is replaced as a whole or appended to."""
@@ -38,13 +33,11 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         file_format: str = "parquet",
-        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._declared = self._schema = schema
         self._format = file_format
-        self._write_options = write_options or {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -52,15 +45,11 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The subfolders that make up the table now, oldest first. All others are obsolete."""
-        current, superseded_from = [], None
+        current = []
         for name in reversed(self._attempts()):
-            *numbers, kind = name.split("-")
-            if superseded_from and numbers[0] >= superseded_from:
-                continue
             if files.is_complete(self.spark, f"{self.path}/{name}"):
                 current.insert(0, f"{self.path}/{name}")
-                superseded_from = numbers[-1]
-                if kind == _FULL:
+                if name.endswith(_FULL):
                     break
         return current
 
@@ -94,14 +83,9 @@ class StoredTable:
 
         It looks at the earlier writes only once, so nothing else may write while it is in use.
         """
-        numbers = count(self._next_number())
+        numbers = count(self.next_number())
         return lambda rows: self.load([self._write(rows, _PART, next(numbers))])
 
-    def replace_from(self, folder: str, rows: DataFrame) -> None:
-        """Put `rows` in place of one of the appended subfolders and all later ones."""
-        *numbers, _ = folder.rpartition("/")[2].split("-")
-        self._write(rows, f"{numbers[-1]}-{_PART}")
-
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows, built and written first unless an earlier attempt got that far."""
         return self.read() if self.exists() else self.replace(build())
@@ -113,19 +97,20 @@ class StoredTable:
         files.touch(self.spark, f"{folder}/_SUCCESS")
         return folder
 
+    def next_number(self) -> int:
+        """The number of the next write, which is above that of every write begun so far."""
+        return max((int(name.partition("-")[0]) for name in self._attempts()), default=0) + 1
+
     def _attempts(self) -> list[str]:
         names = files.list_names(self.spark, self.path)
         return [name for name in names if name.endswith((_FULL, _PART))]
 
-    def _next_number(self) -> int:
-        return max((int(name.partition("-")[0]) for name in self._attempts()), default=0) + 1
-
     def _next_folder(self, kind: str, number: int | None = None) -> str:
-        return f"{self.path}/{number or self._next_number():010d}-{kind}"
+        return f"{self.path}/{number or self.next_number():010d}-{kind}"
 
     def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> str:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder := self._next_folder(kind, number), self._format, **self._write_options)
+        writer.save(folder := self._next_folder(kind, number), self._format)
         if kind == _FULL or self._schema is None:
             self._schema = self._declared or rows.schema
         return folder
@@ -159,100 +144,48 @@ class StoredBundle:
 
 
 class KeyedTable:
-    """A table with one row per key, in which a change costs about what it touches.
-
-    Changes are appended and laid over the last full write when the table is read. Every file is
-    sorted by a hash bucket of the `group` columns, by default the key, so that `read_near` skips
-    the Parquet pages of all other buckets. After `compact_after` changes the newest are merged, as
-    far back as they outweigh what came before. So a row is rewritten a logarithmic number of times.
+    """A table that is changed by appending. Of the writes that name a key, the last one stands.
 
-    Making the same change twice is harmless, which is what lets a stream repeat a batch after a
-    crash. Keys are never null, and a key's group never changes.
+    A key may have several rows, and is never null. A change does not read the table, except that
+    every `compact_after`th write stores it anew. Making the same change twice is harmless, which is
+    what lets a stream repeat a batch after a crash.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        group: Sequence[str] | None = None,
-        compact_after: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 128):
         self.key = list(key)
-        self.group = list(group or key)
-        self._bucket = f"int(pmod(xxhash64({', '.join(self.group)}), {_BUCKETS})) AS _bucket"
-        self._log = StoredTable(spark, path, write_options=_SMALL_PAGES)
+        self._log = StoredTable(spark, path)
         self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self._log.exists()
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._read_where("true")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        With `near`, the scan drops nearly all rows whose first key column has no value found there.
+        """
+
+        def load(folders: list[str]) -> DataFrame:
+            rows = self._log.load(folders)
+            return rows if near is None else probably_among(rows, near, self.key[0])
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the groups that occur in `rows`, and of others in their buckets."""
-        buckets = [str(row[0]) for row in rows.selectExpr(self._bucket).distinct().collect()]
-        return self._read_where(f"_bucket IN ({', '.join(buckets) or -1})")
+        folders = self._log.folders()
+        standing = rows = load(folders).where("_is_row")
+        if changes := folders[1:]:
+            last = load(changes).groupBy(*self.key).agg(F.max("_write").alias("_last"))
+            standing = skew_join(rows, last, self.key, "left").where("(_write < _last) IS NOT TRUE")
+        return standing.select(*rows.columns).drop("_is_row", "_write")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._log.replace(self._laid_out(rows.selectExpr("*", "false AS _deleted"), 0))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows whose key is new and overwrite the others."""
-        if self.exists():
-            self._change(rows.selectExpr("*", "false AS _deleted"))
-        else:
-            self.replace(rows)
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows of `groups`, the distinct values of some key columns."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        near = self.read_near(groups) if set(self.group) <= set(groups.columns) else self.read()
-        stored = skew_join(near, groups, groups.columns, "left_semi")
-        gone = stored.select(*self.key).join(rows, self.key, "left_anti")
-        self._change(
-            rows.selectExpr("*", "false AS _deleted").unionByName(
-                gone.selectExpr("*", "true AS _deleted"), allowMissingColumns=True
-            )
-        )
-
-    def _laid_out(self, rows: DataFrame, change_no: int) -> DataFrame:
-        marked = rows.selectExpr("*", f"{change_no} AS _change_no", self._bucket)
-        return marked.sortWithinPartitions("_bucket")
-
-    def _standing(self, changes: DataFrame) -> DataFrame:
-        last_change = F.max("_change_no").over(Window.partitionBy(*self.key))
-        standing = changes.withColumn("_last", last_change).where("_change_no = _last")
-        return standing.drop("_last", "_change_no", "_bucket")
-
-    def _read_where(self, condition: str) -> DataFrame:
-        folders = self._log.folders()
-        full = self._log.load(folders[:1]).where(condition)
-        rows = full.drop("_change_no", "_deleted", "_bucket")
-        if len(folders) == 1:
-            return rows
-        changes = self._log.load(folders[1:]).where(condition)
-        untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
-        return untouched.union(self._standing(changes).where("NOT _deleted").select(*rows.columns))
-
-    def _change(self, changes: DataFrame) -> None:
-        change_no = len(self._log.folders())
-        self._log.append(self._laid_out(changes, change_no))
-        if change_no >= self._compact_after:
-            self._compact()
-
-    def _compact(self) -> None:
-        folders = self._log.folders()
-        sizes = [files.size_of(self._log.spark, folder) for folder in folders]
-        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        if first := next(outweighed, len(folders) - 2):
-            merged = self._standing(self._log.load(folders[first:]))
-            self._log.replace_from(folders[first], self._laid_out(merged, first))
-        else:
+        self._log.replace(rows.selectExpr("*", "true AS _is_row", "0 AS _write"))
+
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Put `rows` in place of the stored ones with their keys, or with a key in `cleared`."""
+        change, number = rows.withColumn("_is_row", F.lit(True)), self._log.next_number()
+        if cleared is not None:
+            change = change.unionByName(cleared.select(*self.key), allowMissingColumns=True)
+        self._log.append(change.withColumn("_write", F.lit(number)))
+        if number % self._compact_after == 0:
             self.replace(self.read())

@@ -3,59 +3,67 @@
 Each `keep_*` function starts a job on any stream. Each `stream_*` function replays a stored table
 through that job and returns the final table. Neither the order of arrival nor the batch boundaries
 change the result, and a job started again on the same `output` goes on where it stopped.
+
+What a job must remember lies in Spark's state store. A batch appends its changes to the stored
+table without reading it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from canvass.columns import CANDIDATE, JOB, PAIR, ROUTING
 from canvass.operators import sheets
-from canvass.operators.exclusions import applications, drop_excluded, own_exclusions
+from canvass.operators.exclusions import applications, own_exclusions, without_staff
 from canvass.operators.outbox import attach_routing, notifications
 from canvass.operators.responses import unusable_responses, usable_lists
 from canvass.operators.selection import best_per_job, eligible_scores
-from canvass.operators.worklist import listed_jobs, merged_of_jobs, of_jobs, pending_worklist
+from canvass.operators.skew import probably_among
+from canvass.operators.worklist import listed_jobs, of_jobs, pending_worklist
 from canvass.settings import LIMIT, NATIONALITIES
-from canvass.sources.files import checkpointed, output_folder, release, written
-from canvass.sources.store import KeyedTable
+from canvass.sources.files import output_folder, release, written
+from canvass.sources.store import KeyedTable, StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
-from canvass.streaming.queries import finish, replay, start_appending, start_merging
+from canvass.streaming.queries import (
+    finish,
+    replay,
+    start_appending,
+    start_in_two_steps,
+    start_merging,
+)
 
 
 def worklists_table(spark: SparkSession, output: str) -> KeyedTable:
     """The entries of each sheet's newest valid export."""
-    return KeyedTable(spark, f"{output}/worklists", ["sheet_id", JOB], ["sheet_id"])
+    return KeyedTable(spark, f"{output}/worklists", ["sheet_id"])
 
 
-def keep_worklists(exports: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def keep_worklists(exports: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:
     """Replace a sheet's entries whenever a valid export newer than its current one arrives.
 
     Invalid exports go to the table `rejected_exports` with the reason.
     """
-    spark = exports.sparkSession
-    worklists = worklists_table(spark, output)
-    current = KeyedTable(spark, f"{output}/current_exports", ["sheet_id"])
-    quarantine = KeyedTable(spark, f"{output}/rejected_exports", ["export_id"])
-    version = "struct(fetched_at, export_id)"
+    worklists = worklists_table(exports.sparkSession, output)
+    quarantine = KeyedTable(exports.sparkSession, f"{output}/rejected_exports", ["export_id"])
+    inspected = sheets.inspect_exports(exports)
+    newest = F.expr("max_by(struct(export_id, offsets, rows), struct(fetched_at, export_id))")
+    current = sheets.accepted(inspected).groupBy("sheet_id").agg(newest.alias("export"))
 
     def merge(batch: DataFrame) -> None:
-        inspected = checkpointed(sheets.inspect_exports(batch))
-        quarantine.upsert(sheets.rejected(inspected))
-        newer = sheets.newest_per_sheet(sheets.accepted(inspected))
-        if current.exists():
-            newer = newer.join(current.read_near(inspected), "sheet_id", "left")
-            newer = newer.where(f"version IS NULL OR {version} > version")
-        newer = checkpointed(newer)
-        entries = sheets.sheet_worklists(newer, ["sheet_id", "export_id"])
-        worklists.replace_groups(newer.select("sheet_id"), entries)
-        # Written last, so that a batch repeated after a crash still counts as newer.
-        current.upsert(newer.selectExpr("sheet_id", f"{version} AS version"))
+        changed = written(batch.select("sheet_id", "export.*"))
+        worklists.upsert(sheets.sheet_worklists(changed, ["sheet_id", "export_id"]), cleared=changed)
+        release(changed)
 
-    return start_merging(exports, f"{output}/progress/worklists", merge, every)
+    rejected, progress = sheets.rejected(inspected), f"{output}/progress"
+    return [
+        start_merging(current, f"{progress}/worklists", merge, every),
+        start_merging(rejected, f"{progress}/rejected_exports", quarantine.upsert, every),
+    ]
 
 
 def stream_current_worklist(
@@ -63,7 +71,7 @@ def stream_current_worklist(
 ) -> DataFrame:
     """Each sheet's worklist after all exports have arrived, broken and stale ones ignored."""
     output = output_folder(spark, output)
-    finish(keep_worklists(replay(open_tables(spark, inputs), "sheet_exports", output), output))
+    finish(*keep_worklists(replay(open_tables(spark, inputs), "sheet_exports", output), output))
     worklists = worklists_table(spark, output).read()
     return worklists.select("sheet_id", JOB, "export_id", "job_pos", *ROUTING)
 
@@ -75,25 +83,19 @@ def applicants_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def keep_applicants(
     arrivals: DataFrame, tables: Tables, output: str, every: str | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Upsert the pairs of arriving applications, keeping the earliest times seen."""
-    applicants = applicants_table(tables.spark, output)
     times = ("first_applied_at", "first_loaded_at")
 
-    def merge(batch: DataFrame) -> None:
-        resolved = applications(tables.replacing(job_applications=batch), "applied_at", "loaded_at")
-        firsts = resolved.toDF(*PAIR, *times).groupBy(*PAIR)
-        firsts = firsts.agg(*(F.min(name).alias(name) for name in times))
-        merged = firsts = written(firsts)
-        if applicants.exists():
-            stored = applicants.read_near(firsts).select(*PAIR, F.struct(*times).alias("stored"))
-            merged = firsts.join(stored, PAIR, "left").selectExpr(
-                *PAIR, *(f"least({name}, stored.{name}) AS {name}" for name in times)
-            )
-        applicants.upsert(merged)
-        release(firsts)
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAIR).agg(*(F.min(name).alias(name) for name in times))
+
+    def resolved(batch: DataFrame) -> DataFrame:
+        rows = applications(tables.replacing(job_applications=batch), "applied_at", "loaded_at")
+        return earliest(rows.toDF(*PAIR, *times))
 
-    return start_merging(arrivals, f"{output}/progress/applicants", merge, every)
+    store = applicants_table(tables.spark, output).upsert
+    return start_in_two_steps(arrivals, resolved, earliest, store, output, "applicants", every)
 
 
 def stream_applicant_exclusions(
@@ -101,13 +103,37 @@ def stream_applicant_exclusions(
 ) -> DataFrame:
     """The applicants to exclude after all applications have arrived, however late."""
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
-    finish(keep_applicants(replay(tables, "job_applications", output), tables, output))
+    finish(*keep_applicants(replay(tables, "job_applications", output), tables, output))
     return applicants_table(spark, output).read()
 
 
 def shortlists_table(spark: SparkSession, output: str) -> KeyedTable:
     """Each listed job's best contactable candidates so far."""
-    return KeyedTable(spark, f"{output}/shortlists", [JOB, "pos"], [JOB])
+    return KeyedTable(spark, f"{output}/shortlists", [JOB])
+
+
+def _rank_again(
+    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, limit: int
+) -> Iterator[pd.DataFrame]:
+    """Merge a job's contenders into its shortlist, and hand that on if it has changed."""
+    before = best = dict(zip(*state.get)) if state.exists else {}
+    for frame in frames:
+        scored = [*best.items(), *zip(frame[CANDIDATE].tolist(), frame["score"].tolist())]
+        highest = dict(sorted(scored, key=lambda pair: pair[1]))
+        best = dict(sorted(highest.items(), key=lambda pair: (-pair[1], pair[0]))[:limit])
+    if best != before:
+        ids, scores = list(best), list(best.values())
+        state.update((ids, scores))
+        places = range(1, len(ids) + 1)
+        yield pd.DataFrame({JOB: key[0], "pos": places, CANDIDATE: ids, "score": scores})
+
+
+def _barred_at_once(tables: Tables, jobs: DataFrame, path: str) -> DataFrame:
+    """The jobs' own exclusions as a stream whose first batch holds them all."""
+    stored = StoredTable(tables.spark, path)
+    pairs = stored.write_once(lambda: own_exclusions(tables, jobs).select(*PAIR))
+    stream = tables.spark.readStream.load(stored.last_full(), "parquet", pairs.schema)
+    return stream.withColumn("barred", F.lit(True))
 
 
 def keep_shortlists(
@@ -117,29 +143,36 @@ def keep_shortlists(
     every: str | None = None,
     limit: int = LIMIT,
     nationalities: Sequence[str] = NATIONALITIES,
-) -> StreamingQuery:
-    """Rank arriving scores against the stored shortlists of the jobs that they concern.
+) -> list[StreamingQuery]:
+    """Rank arriving scores against the shortlists of the jobs that they concern.
 
-    A pair's score can only rise, so somebody who fell off a list need not be remembered. The
-    worklist and the exclusions are those at the start of the query.
+    The worklist and the exclusions are those of the first start. The exclusions become state, kept
+    by pair, in which each score is looked up. Only a job's best of a batch go on to its shortlist.
+    A pair's score can only rise, so somebody who fell off a list need not be remembered there.
     """
-    shortlists = shortlists_table(tables.spark, output)
-    jobs = written(listed_jobs(tables))
-    barred = KeyedTable(tables.spark, output_folder(tables.spark), PAIR, [JOB])
-    barred.replace(own_exclusions(tables, jobs).select(*PAIR).distinct())
-
-    def merge(batch: DataFrame) -> None:
-        offered = eligible_scores(batch, nationalities)
-        touched = checkpointed(of_jobs(offered.select(JOB).distinct(), jobs))
-        if shortlists.exists():
-            offered = offered.unionByName(shortlists.read_near(touched).drop("pos"))
-        own = barred.read_near(touched)
-        suppress = partial(drop_excluded, tables=tables, own=own, score="max(score)")
-        best = best_per_job(merged_of_jobs(offered, touched, suppress), limit)
-        ranked = checkpointed(best.select(JOB, "pos", CANDIDATE, "score"))
-        shortlists.replace_groups(touched, ranked)
-
-    return start_merging(scores, f"{output}/progress/shortlists", merge, every)
+    listed = StoredTable(tables.spark, f"{output}/listed_jobs")
+    jobs = listed.write_once(partial(listed_jobs, tables))
+    offered = without_staff(probably_among(eligible_scores(scores, nationalities), jobs, JOB), tables)
+    pairs = (
+        offered.unionByName(_barred_at_once(tables, jobs, f"{output}/barred"), True)
+        .groupBy(*PAIR)
+        .agg(F.max("score").alias("score"), F.max("barred").alias("barred"))
+    )
+
+    def contenders(batch: DataFrame) -> DataFrame:
+        return of_jobs(best_per_job(batch.where("barred IS NULL"), limit), jobs).select(*PAIR, "score")
+
+    def ranked(arrived: DataFrame) -> DataFrame:
+        return arrived.groupBy(JOB).applyInPandasWithState(
+            partial(_rank_again, limit=limit),
+            f"{JOB} string, pos int, {CANDIDATE} string, score double",
+            "ids array<string>, scores array<double>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+
+    store = shortlists_table(tables.spark, output).upsert
+    return start_in_two_steps(pairs, contenders, ranked, store, output, "shortlists", every)
 
 
 def stream_top_candidates(
@@ -147,7 +180,7 @@ def stream_top_candidates(
 ) -> DataFrame:
     """Each listed job's best `limit` contactable candidates after all scores have arrived."""
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
-    finish(keep_shortlists(replay(tables, "scores", output), tables, output, limit=limit))
+    finish(*keep_shortlists(replay(tables, "scores", output), tables, output, limit=limit))
     return shortlists_table(spark, output).read()
 
 

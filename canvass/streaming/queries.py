@@ -25,6 +25,9 @@ _STATE_SETTINGS = {
 
 _MAX_FILES_PER_BATCH = 1_000
 
+# How often a query looks for the output of another that is catching up.
+_WHILE_CATCHING_UP = "200 milliseconds"
+
 
 def arriving(
     spark: SparkSession,
@@ -116,6 +119,33 @@ def start_preparing(
     return query, arriving(spark, schema, folder)
 
 
+def start_in_two_steps(
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    follow: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], None],
+    output: str,
+    name: str,
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Run the batch plan `prepare` ahead of the stateful plan `follow`, and `merge` what changes.
+
+    A query that keeps state cannot rank rows or split a hot key, so `prepare` cuts each batch down
+    first. As with `start_preparing`, `follow` must ignore repeated rows. Without `every`, both
+    queries have caught up and ended when this returns.
+    """
+    preparing, prepared = start_preparing(stream, prepare, output, f"{name}_arrivals", every)
+    progress = f"{output}/progress/{name}"
+    following = start_merging(follow(prepared), progress, merge, every or _WHILE_CATCHING_UP)
+    if every is None:
+        try:
+            finish(preparing)
+            following.processAllAvailable()
+        finally:
+            following.stop()
+    return [preparing, following]
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

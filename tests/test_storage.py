@@ -107,30 +107,32 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
 
 
 def test_keyed_changes_survive_compaction(spark, output):
-    table = KeyedTable(spark, output, ["part", "item"], compact_after=3)
+    table = KeyedTable(spark, output, ["part"], compact_after=4)
 
     def rows(*values):
         return spark.createDataFrame(values, "part string, item int, value string").coalesce(1)
 
     table.upsert(rows(("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")))
     table.upsert(rows(("b", 1, None), ("c", 1, "old")).select("value", "item", "part"))
-    table.replace_groups(spark.sql("SELECT explode(array('a', 'c')) part"), rows(("a", 2, "new")))
+    table.upsert(rows(("a", 2, "new")), cleared=spark.sql("SELECT explode(array('a', 'c')) part"))
     assert as_tuples(table.read()) == [("a", 2, "new"), ("b", 1, None)]
-    table.upsert(rows(("a", 1, "back")))
-    assert as_tuples(table.read()) == [("a", 1, "back"), ("a", 2, "new"), ("b", 1, None)]
+    table.upsert(rows(("c", 1, "back")))
+    assert as_tuples(table.read()) == [("a", 2, "new"), ("b", 1, None), ("c", 1, "back")]
     assert len(StoredTable(spark, output).folders()) == 1
+    table.upsert(rows(("b", 2, "later")))
+    assert as_tuples(table.read()) == [("a", 2, "new"), ("b", 2, "later"), ("c", 1, "back")]
 
 
-def test_small_changes_are_merged_without_rewriting_a_large_table(spark, output):
-    table = KeyedTable(spark, output, ["id"], compact_after=3)
+def test_small_changes_do_not_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, ["id"])
     table.replace(spark.range(50_000).selectExpr("id", "0 AS value"))
-    full = StoredTable(spark, output).last_full()
-    table.replace_groups(spark.range(1), table.read().limit(0))
+    log = StoredTable(spark, output)
+    full = log.last_full()
+    table.upsert(table.read().limit(0), cleared=spark.range(1))
     for value in range(1, 6):
         table.upsert(spark.range(1, 7 - value).coalesce(1).selectExpr("id", f"{value} AS value"))
-    assert as_tuples(table.read().where("id < 7")) == [(id_, 6 - id_) for id_ in range(1, 7)]
-    folders = StoredTable(spark, output).folders()
-    assert folders[0] == full and len(folders) <= 3
+    assert as_tuples(table.read(near=spark.range(7))) == [(id_, 6 - id_) for id_ in range(1, 7)]
+    assert log.last_full() == full and log.load(log.folders()[1:]).count() == 16
 
 
 @pytest.mark.parametrize("job", [worklist_upsert, exclusion_store_refresh])
@@ -143,7 +145,7 @@ def test_merging_again_changes_nothing(spark, make_tables, output, job):
 
 
 def test_replaying_a_run_replaces_only_its_rows(spark, output):
-    rebuilt = KeyedTable(spark, output, ["run_id", "job_id", "pos"])
+    rebuilt = KeyedTable(spark, output, ["run_id"])
     stored = [(run_id, "J", 1, DAY, "old") for run_id in ("other", "replayed")]
     schema = "run_id string, job_id string, pos int, recommend_at date, candidate_id string"
     rebuilt.replace(spark.createDataFrame(stored, schema))

@@ -5,16 +5,19 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from canvass.sources.schemas import SCHEMAS
 from canvass.sources.store import KeyedTable, StoredTable
 from canvass.sources.tables import Tables
 from canvass.statements import statement_of
-from canvass.streaming import inputs, receipts
+from canvass.streaming import inputs, outcomes, receipts
 from canvass.streaming.queries import arriving, finish
-from tests.cluster import rows_scanned
 from tests.compare import as_tuples, assert_matches
-from tests.samples import at, awkward, listing, sheet, write_rows
+from tests.samples import at, awkward, graph, listing, sheet, write_rows
+
+# The tables that a second query writes, which may take all that the first prepared as one batch.
+TWO_STEPS = ("applicants", "shortlists", "outcomes")
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +50,7 @@ def land(tmp_path, session):
         (receipts.stream_delivery_health, "health"),
         (receipts.stream_run_sessions, "spans"),
         (receipts.stream_contact_cooldown, "cooldowns"),
+        (outcomes.stream_job_outcomes, "outcomes"),
     ],
 )
 def test_crash_in_the_middle_of_a_batch(session, make_tables, output, monkeypatch, job, table):
@@ -54,7 +58,7 @@ def test_crash_in_the_middle_of_a_batch(session, make_tables, output, monkeypatc
 
     def append_and_crash(self, rows):
         append(self, rows)
-        if self.path.endswith(table):
+        if self.path.endswith(table) and (len(self.folders()) > 1 or table in TWO_STEPS):
             raise OSError("lost the cluster")
 
     with monkeypatch.context() as patch:
@@ -64,36 +68,77 @@ def test_crash_in_the_middle_of_a_batch(session, make_tables, output, monkeypatc
     assert_matches(job(session, folder, output), statement_of(job), folder)
 
 
-def test_a_one_row_batch_reads_a_small_part_of_a_large_table(
-    session, make_tables, land, output, monkeypatch
-):
-    stored = session.range(500_000, numPartitions=2).selectExpr(
-        "'J' AS job_global_id",
-        "'U' || id AS candidate_id",
-        "TIMESTAMP '2024-05-01 00:00:00Z' AS first_applied_at",
-        "first_applied_at AS first_loaded_at",
-    )
-    applicants = inputs.applicants_table(session, output)
-    applicants.replace(stored)
-    tables = Tables.in_folder(session, make_tables(jobs=[(1, "J", "")], users=[(1, "U77")]))
-    late = land("job_applications", (1, 1, at("2024-04-01"), at("2024-06-01")))
-
-    read_where, reads = KeyedTable._read_where, []
-
-    def noted(table, condition):
-        reads.append(read_where(table, condition))
-        return reads[-1]
-
-    monkeypatch.setattr(KeyedTable, "_read_where", noted)
-    finish(inputs.keep_applicants(late, tables, output))
-    assert 0 < sum(map(rows_scanned, reads)) < 10_000
-    assert as_tuples(applicants.read().where("candidate_id = 'U77'")) == [
-        ("J", "U77", at("2024-04-01"), at("2024-05-01"))
-    ]
+def test_a_batch_of_thousands_of_keys_reads_nothing_stored(session, make_tables, output, monkeypatch):
+    ids = session.range(200_000, numPartitions=2)
+    names = ids.selectExpr("id", "string(id) AS global_id")
+    tables = Tables.in_folder(session, make_tables()).replacing(jobs=names, users=names)
+    listed = tables.replacing(worklist_rows=names.where("id < 2000"))
+
+    def catch_up(rows, day, score):
+        time = f"TIMESTAMP '{day} 00:00:00Z'"
+        columns = {
+            "job_applications": ["id % 2000", "id", time, time],
+            "scores": ["string(id % 2000)", "string(id)", "''", f"{score}D"],
+            "sheet_exports": ["id", "string(id)", time, f"'{sheet([day])}'"],
+        }
+        streams = {}
+        for table, values in columns.items():
+            streams[table] = arriving(session, SCHEMAS[table], f"{output}/{table}*")
+            rows.selectExpr(*values).toDF(*streams[table].columns).write.save(f"{output}/{table}{day}")
+        finish(
+            *inputs.keep_worklists(streams["sheet_exports"], output),
+            *inputs.keep_applicants(streams["job_applications"], tables, output),
+            *inputs.keep_shortlists(streams["scores"], listed, output),
+        )
+
+    catch_up(ids, "2024-05-01", 0.5)
+    load, opened = StoredTable.load, set()
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "load", lambda *call: opened.add(call[0].path) or load(*call))
+        catch_up(ids.where("id < 5000"), "2024-04-01", 0.9)
+    assert opened == {f"{output}/listed_jobs", f"{output}/barred"}
+
+    applicants = StoredTable(session, f"{output}/applicants").read()
+    assert applicants.count() == 205_000
+    firsts = inputs.applicants_table(session, output).read().groupBy("first_applied_at").count()
+    assert as_tuples(firsts) == [(at("2024-04-01"), 5_000), (at("2024-05-01"), 195_000)]
+    scores = inputs.shortlists_table(session, output).read().groupBy("score")
+    assert as_tuples(scores.agg(F.count("*"), F.max("pos"))) == [(0.5, 195_000, 100), (0.9, 5_000, 3)]
+    entries = inputs.worklists_table(session, output).read().groupBy("job_global_id").count()
+    assert as_tuples(entries) == [("2024-05-01", 200_000)]
+
 
+def test_a_shortlist_remembers_exclusions_and_its_highest_scores(session, make_tables, land, output):
+    folder = make_tables(**graph({"J": ["applicant"]}), worklist_rows=[(1, "J", "", "", "")])
+
+    def catch_up(**scores):
+        stream = land("scores", *(("J", person, "", score) for person, score in scores.items()))
+        finish(*inputs.keep_shortlists(stream, Tables.in_folder(session, folder), output, limit=2))
+        return [row[2:] for row in as_tuples(inputs.shortlists_table(session, output).read())]
+
+    assert catch_up(a=0.5, b=0.4, c=0.3) == [("a", 0.5), ("b", 0.4)]
+    assert catch_up(applicant=1.0, a=0.1, c=0.6) == [("c", 0.6), ("a", 0.5)]
+
+
+def receipt(pos, sent_at, status=200, job="J"):
+    return "run", job, pos, "U", status, None, None, at(sent_at)
+
+
+def test_a_silent_job_is_reported_and_a_late_receipt_corrects_it(session, land, output):
+    planned = session.sql("SELECT 'run' AS run_id, 'J' AS job_global_id, 4 AS n_listed")
+
+    def catch_up(*rows):
+        finish(*outcomes.keep_outcomes(land("receipts", *rows), planned, output))
+        return {row[1]: row[2:6] for row in as_tuples(outcomes.outcomes_table(session, output).read())}
 
-def receipt(pos, sent_at, status=200):
-    return "run", "J", pos, "U", status, None, None, at(sent_at)
+    first, third = receipt(1, "2024-03-08 00:00"), receipt(3, "2024-03-08 00:01:30")
+    just_in_time = receipt(1, "2024-03-08 00:02:30", job="K")
+    assert catch_up(first, third, just_in_time) == {"J": ("sending", 2, 2, 1), "K": ("ok", 1, 0, 0)}
+    silent = {"J": ("stalled", 2, 2, 1), "K": ("failed", 2, 0, 1)}
+    assert catch_up(receipt(2, "2024-04-01", None, job="K")) == silent
+    assert catch_up(first, third) == silent
+    assert catch_up(receipt(2, "2024-03-08 00:01"))["J"] == ("stalled", 3, 1, 0)
+    assert catch_up(receipt(4, "2024-03-08 00:02"))["J"] == ("ok", 4, 0, 0)
 
 
 def test_late_receipts_correct_what_was_stored(session, land, output):
@@ -101,7 +146,7 @@ def test_late_receipts_correct_what_was_stored(session, land, output):
         stream = land("receipts", *rows)
         keepers = (receipts.keep_history, receipts.keep_sessions, receipts.keep_cooldowns)
         finish(*(keep(stream, output) for keep in keepers))
-        sessions = receipts.sessions_table(session, output).read()
+        sessions = receipts.read_sessions(session, output)
         return (
             as_tuples(receipts.history_table(session, output).read().select("pos", "recommend_at")),
             as_tuples(sessions.select("started_at", "n_sends")),
@@ -131,7 +176,7 @@ def test_stale_and_broken_exports_are_ignored_and_a_lone_header_empties(session,
         (4, "b", at("2024-03-01"), "{}"),
         (5, "c", at("2024-02-01"), sheet()),
     )
-    finish(inputs.keep_worklists(stream, output))
+    finish(*inputs.keep_worklists(stream, output))
     worklists = inputs.worklists_table(session, output).read()
     assert as_tuples(worklists.select("sheet_id", "job_global_id")) == [("a", "J1"), ("b", "J1")]
     rejected = KeyedTable(session, f"{output}/rejected_exports", ["export_id"]).read()
