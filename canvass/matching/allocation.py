@@ -1,4 +1,10 @@
-"""Sharing candidates out among jobs so that nobody is flooded with notifications."""
+"""Sharing candidates out among jobs so that nobody is flooded with notifications.
+
+The pairs are cut, best first, into slices of bounded size, and all slices are walked side by side.
+A walk grants the pairs that fit even if every open pair of the earlier slices should be granted.
+The first open slice is always settled whole, so even pairs that wait on each other in one long
+chain take no more passes than there are slices.
+"""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -9,53 +15,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
-from canvass.operators.components import component_roots
-from canvass.operators.ordered import top_k
 from canvass.operators.selection import best_per_job, contactable
 from canvass.operators.skew import skew_join
 from canvass.operators.worklist import listed_jobs
 from canvass.settings import LIMIT
-from canvass.sources.files import release, written
+from canvass.sources.files import measured, release, written
 from canvass.sources.tables import Inputs, open_tables
 
-# So many passes in a row that each settle less than this share of the open pairs are a stall.
-_STALL_PASSES, _STALL_SHARE = 2, 0.05
+SLICE_SIZE = 1_000_000
 
 
 def _priority() -> list[Column | str]:
     return [F.desc("score"), JOB, CANDIDATE]
 
 
-def _certain(pairs: DataFrame, per_job: int, per_person: int) -> DataFrame:
-    """The open pairs that fit even if every better pair of their job and of their person does."""
-    by_job = top_k(pairs, [JOB], _priority(), per_job).where("pos <= job_room")
-    by_person = top_k(pairs, [CANDIDATE], _priority(), per_person).where("pos <= person_room")
-    return by_job.drop("pos").join(by_person.select(*PAIR), PAIR, "left_semi")
+def _frontier(pairs: DataFrame) -> DataFrame:
+    """The pairs whose job or person has room to `spare` beyond its open pairs of earlier slices."""
+    spared = pairs
+    for key, side in ((JOB, "job"), (CANDIDATE, "person")):
+        earlier = f"sum(count) OVER (PARTITION BY {key} ORDER BY slice) - count"
+        spare = (
+            pairs.groupBy(key, "slice", f"{side}_room")
+            .count()
+            .selectExpr(key, "slice", f"{side}_room - ({earlier}) AS {side}_spare")
+        )
+        spared = skew_join(spared, spare.where(f"{side}_spare > 0"), [key, "slice"], "left")
+    return spared.fillna(0, ["job_spare", "person_spare"]).where("job_spare + person_spare > 0")
 
 
-def _grant_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current = None
+def _walk_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs that are certain. Those that are neither that nor refused stay as claims."""
+    job_grants, person_grants, job_claims, person_claims = (Counter() for _ in range(4))
     for batch in batches:
+        rows = batch.select([*PAIR, "job_room", "person_room", "job_spare", "person_spare"])
         granted = []
-        for job, person, _, job_room, person_room, component in zip(*batch.to_pydict().values()):
-            if component != current:
-                current, of_job, of_person = component, Counter(), Counter()
-            fits = of_job[job] < job_room and of_person[person] < person_room
-            of_job[job] += fits
-            of_person[person] += fits
-            granted.append(fits)
-        yield batch.filter(pa.array(granted, pa.bool_()))
-
-
-def _along_chains(pairs: DataFrame) -> DataFrame:
-    """The open pairs that are granted, found by walking all connected sets of them side by side."""
-    job, person = F.concat(F.lit("job "), JOB), F.concat(F.lit("person "), CANDIDATE)
-    roots = component_roots(pairs.select(job, person))
-    queues = skew_join(pairs.withColumn("node", job), roots, "node", "left").selectExpr(
-        *PAIR, "score", "job_room", "person_room", "nvl(root, node) AS component"
-    )
-    in_order = queues.repartition("component").sortWithinPartitions("component", *_priority())
-    return in_order.mapInArrow(_grant_in_order, queues.schema)
+        for job, person, job_room, room, job_spare, spare in zip(*rows.to_pydict().values()):
+            possible = job_grants[job] < job_room and person_grants[person] < room
+            certain = job_claims[job] < job_spare and person_claims[person] < spare
+            job_claims[job] += possible
+            person_claims[person] += possible
+            job_grants[job] += certain
+            person_grants[person] += certain
+            granted.append(certain)
+        yield batch.select([*PAIR, "score"]).filter(pa.array(granted, pa.bool_()))
 
 
 def _still_open(pairs: DataFrame, granted: DataFrame) -> DataFrame:
@@ -67,24 +69,26 @@ def _still_open(pairs: DataFrame, granted: DataFrame) -> DataFrame:
     return pairs.join(granted.select(*PAIR), PAIR, "left_anti")
 
 
-def allocate(scores: DataFrame, per_job: int, per_person: int) -> DataFrame:
+def allocate(
+    scores: DataFrame, per_job: int, per_person: int, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """Grant distinct scored pairs, best first, while both their job and their person have room.
 
-    The result is that of a single walk down the list, but it is found in parallel passes, each of
-    which grants the pairs that cannot lose. Only pairs that wait on each other in long chains stall
-    these passes, as each link would take one. Such chains have to be walked, each by one task.
+    The result is that of a single walk down the list. A task gets about `slice_size` pairs at most,
+    however they are connected, and every core gets a slice.
     """
+    scored, n_open = measured(scores.select(*PAIR, "score"), n="count(*)")
+    n_slices = max(n_open["n"] // slice_size + 1, scores.sparkSession.sparkContext.defaultParallelism)
     rooms = (f"{per_job:d} AS job_room", f"{per_person:d} AS person_room")
-    pairs = written(scores.selectExpr(*PAIR, "score", *rooms))
-    n_open, slow_passes, results = pairs.count(), 0, []
-    while n_open and slow_passes < _STALL_PASSES:
-        results.append(written(_certain(pairs, per_job, per_person).select(*PAIR, "score")))
-        settled, pairs = pairs, written(_still_open(pairs, results[-1]))
-        release(settled)
-        n_before, n_open = n_open, pairs.count()
-        slow_passes = slow_passes + 1 if n_open > (1 - _STALL_SHARE) * n_before else 0
-    results.append((_along_chains(pairs) if n_open else pairs).select(*PAIR, "score"))
-    return reduce(DataFrame.unionByName, results)
+    sliced = scored.repartitionByRange(n_slices, *_priority())
+    pairs, results = written(sliced.selectExpr("*", "spark_partition_id() AS slice", *rooms)), []
+    while n_open["n"]:
+        queues = _frontier(pairs).repartitionById(n_slices, "slice")
+        walks = queues.sortWithinPartitions(*_priority()).mapInArrow(_walk_slice, scored.schema)
+        results.append(written(walks))
+        settled, (pairs, n_open) = pairs, measured(_still_open(pairs, results[-1]), n="count(*)")
+        release(settled, scored)
+    return reduce(DataFrame.unionByName, results or [scored])
 
 
 def stable_allocation(

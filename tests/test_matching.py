@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from canvass.matching import allocation
 from canvass.matching.allocation import allocate, stable_allocation
 from canvass.matching.requests import recommender_option_ranking
 from canvass.matching.shortlists import coapplicant_candidates, cold_start_candidates
@@ -20,6 +21,7 @@ from canvass.operators.overlaps import ApplicantGraph, Threshold
 from canvass.settings import RequestOptions
 from canvass.sources.schemas import SCHEMAS
 from canvass.statements import statement_of, with_terms
+from tests.cluster import CallLog
 from tests.compare import as_tuples, assert_matches, run_statement
 from tests.samples import at, graph
 
@@ -159,3 +161,22 @@ def test_allocation_over_several_passes(spark, shape):
     scores = spark.createDataFrame(pairs, "job_global_id string, candidate_id string, score double")
     expected = [(job, person, score) for job, person, _, score in walk_down(pairs, *rooms)]
     assert as_tuples(allocate(scores, *rooms)) == expected
+
+
+def test_jobs_that_agree_on_who_is_good_never_meet_in_one_task(spark, tmp_path, monkeypatch):
+    scores = spark.range(150 * 5_000).selectExpr(
+        "string(id % 150) AS job_global_id",
+        "string(id DIV 150) AS candidate_id",
+        "double(abs(hash(job_global_id))) * abs(hash(candidate_id, 1)) AS score",
+    )
+    walk, tasks = allocation._walk_slice, CallLog(tmp_path / "tasks")
+
+    def noted(batches):
+        batches = list(batches)
+        tasks.note(sum(map(len, batches)))
+        return walk(batches)
+
+    monkeypatch.setattr(allocation, "_walk_slice", noted)
+    expected = [(job, id_, score) for job, id_, _, score in walk_down(as_tuples(scores), 100, 3)]
+    assert as_tuples(allocate(scores, 100, 3, slice_size=100_000)) == expected
+    assert max(tasks.calls()) < (150_000,)
