@@ -1,7 +1,7 @@
-"""A second reading of the few bodies that Spark's JSON parser turns down.
+"""A second reading of the few bodies that Spark's JSON parser turns down or would respell.
 
 Most of them are broken. But that parser also refuses valid JSON with a repeated field, a very long
-string, name or number, or deep nesting. This reader has no such limits.
+string, name or number, or deep nesting, and it rounds numbers. This reader has no such limits.
 """
 
 import json
@@ -29,19 +29,27 @@ class Number(NamedTuple):
         return bool(self.text.lower().partition("e")[0].strip("-0."))
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+class _Nested(NamedTuple):
+    """An array or object that lies too deep to be taken apart, as compact JSON."""
 
+    text: str
 
-def _parse_shallow(text: str) -> Any:
-    return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
 
+def _parse_shallow(pieces: list[str | _Nested]) -> Any:
+    """Parse text with gaps. Python's parser is shown each gap as NaN, which JSON itself lacks."""
+    gaps = (piece for piece in pieces if isinstance(piece, _Nested))
 
-def parse(text: str) -> Any:
-    """The JSON value that all of `text` spells, or a ValueError. Of equal names the last counts.
+    def fill(constant: str) -> _Nested:
+        if nested := next(gaps, None):
+            return nested
+        raise ValueError(f"{constant} is not JSON")
+
+    text = "".join(" NaN " if isinstance(piece, _Nested) else piece for piece in pieces)
+    return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=fill)
 
-    Whatever is nested more than `_DEPTH` deep is checked, and then stands as `[0]`.
-    """
+
+def parse(text: str) -> Any:
+    """The JSON value that all of `text` spells, or a ValueError. Of equal names the last counts."""
     levels, depth, done = [[]], 0, 0
     for token in _STRING_OR_BRACKET.finditer(text):
         first = text[token.start()]
@@ -54,16 +62,16 @@ def parse(text: str) -> Any:
         elif first in "]}" and depth:
             depth -= 1
             if depth and depth % _DEPTH == 0:
-                _parse_shallow("".join([*levels.pop(), text[done : token.end()]]))
-                levels[-1].append("[0]")
+                inner = _parse_shallow([*levels.pop(), text[done : token.end()]])
+                levels[-1].append(_Nested(_compact(inner)))
                 done = token.end()
     if depth:
         raise ValueError("a bracket is never closed")
-    return _parse_shallow("".join([*levels[0], text[done:]]))
+    return _parse_shallow([*levels[0], text[done:]])
 
 
 def _compact(value: Any) -> str:
-    if isinstance(value, Number):
+    if isinstance(value, Number | _Nested):
         return value.text
     if isinstance(value, list):
         return f"[{','.join(map(_compact, value))}]"

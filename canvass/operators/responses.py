@@ -25,19 +25,11 @@ _STATUS = """CASE WHEN http_status IS NULL THEN 'no_reply'
                   WHEN exists(users, entry -> entry IS NULL) THEN 'bad_element'
                   ELSE 'ok' END"""
 
-# The JSON values that a response uses to mean "no id".
-_BLANK_IDS = """('null', '""', '0', '0.0', '-0.0', 'false', '[]', '{}')"""
-
-# A variant tells 0 from "0" but respells numbers and sorts fields. So the rare list with an id
-# that is not a string is read a second time, for the text of its ids as the service wrote them.
-_PRESENT_IDS = f"""
-    IF(forall(users.global_id, id -> id IS NULL OR schema_of_variant(id) = 'STRING'),
-       filter(CAST(users.global_id AS array<string>), id -> id != ''),
-       array_compact(zip_with(
-           users.global_id,
-           from_json(body, 'recommended_users array<struct<global_id: string>>')
-               .recommended_users.global_id,
-           (id, spelled) -> IF(to_json(id) IN {_BLANK_IDS}, NULL, spelled))))"""
+# A variant respells numbers and sorts fields. So the rare list with an id that is not a string is
+# left to the second reading, which alone decides how such ids are spelled.
+_STRING_IDS = """
+    IF(forall(users.global_id, id -> id IS NULL OR schema_of_variant(id) IN ('STRING', 'VOID')),
+       filter(CAST(users.global_id AS array<string>), id -> id != ''), NULL)"""
 
 _REASON = """CASE status
                WHEN 'no_reply' THEN concat_ws(': ', 'no reply from the recommender', error)
@@ -74,6 +66,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Adds `status`. If that is 'ok', `candidate_ids` holds the ids in the order given, repeats
     included, and `n_dropped` counts the entries without an id. Otherwise both are null and
     `reason` says in words why the response fails its job. An absent list is an empty one.
+
+    An id that is not a string becomes compact JSON text, with its numbers as they were written.
     """
     opened = with_document(spread(responses), "body").selectExpr(
         "* EXCEPT (document)",
@@ -83,13 +77,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     checked = with_computed_once(opened, "users", F.expr(_USERS)).selectExpr(
         "*", f"{_STATUS} AS status"
     )
-    ids = F.expr(f"IF(status = 'ok', {_PRESENT_IDS}, NULL)")
+    ids = F.expr(f"IF(status = 'ok', {_STRING_IDS}, NULL)")
     read = with_computed_once(checked, "candidate_ids", ids).selectExpr(
         *responses.columns,
         "status",
         "candidate_ids",
         "bigint(array_size(users) - array_size(candidate_ids)) AS n_dropped",
-        "IF(status = 'bad_json', refused, NULL) AS refused",
+        "IF(status IN ('bad_json', 'ok') AND candidate_ids IS NULL, body, NULL) AS refused",
     )
     settled = read.withColumn("again", read_again(F.col("refused"), _read_refused, _FINDING))
     return settled.selectExpr(

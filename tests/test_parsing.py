@@ -114,6 +114,19 @@ def test_valid_json_is_read_however_bulky_and_broken_json_still_is_not(spark, ma
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
+def test_an_ids_text_depends_on_the_id_alone(spark, make_tables):
+    deep = "[" * 450 + '{"a":1.50,"b":["x",[]]}' + "]" * 450
+    ids = ("1e2", "1.10", "12345678901234567890.5", "1e-400", deep, f"[{deep},2,{deep[1:-1]}]")
+    bodies = [
+        f'{{"recommended_users": [{{"global_id": {id_.replace(",", " , ")}}}]{extra}}}'
+        for extra in ("", f', "unrelated": {"9" * 1_001}')
+        for id_ in ids
+    ]
+    responses = [(f"J{number:02d}", 200, body, None) for number, body in enumerate(bodies)]
+    result = response_validation(spark, make_tables(responses=responses))
+    assert [row[2] for row in as_tuples(result)] == [(id_,) for id_ in ids * 2]
+
+
 def test_id_lists_come_back_intact(spark):
     ids = ["a b", "c,d", 'e"f', "[g]", "h\\", "'i'", "用", "", "a b"]
     texts = [json.dumps(ids, indent=2), json.dumps(ids, ensure_ascii=False), "[]", "", None]
