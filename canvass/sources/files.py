@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
@@ -15,6 +17,9 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folders that `written` made, by the rows it returned. No other folder is ever deleted.
 _scratch: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# What `written` has returned while the present call of `written_tidily` builds its rows.
+_by_products: ContextVar[list[DataFrame]] = ContextVar("by_products")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -113,6 +118,19 @@ def written(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame
         rows.write.parquet(folder, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _scratch[stored] = folder
+    _by_products.get([]).append(stored)
+    return stored
+
+
+def written_tidily(build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `written(build())`, but all that was `written` on the way is then released."""
+    token = _by_products.set(made := [])
+    try:
+        rows = build()
+    finally:
+        _by_products.reset(token)
+    stored = written(rows)
+    release(*made)
     return stored
 
 

@@ -92,10 +92,11 @@ class StoredTable:
 
     def replace_with(self, save: Callable[[str], None]) -> str:
         """Store something other than rows, such as a model. `save` fills the returned subfolder."""
-        folder = self._next_folder(_FULL)
-        save(folder)
-        files.touch(self.spark, f"{folder}/_SUCCESS")
-        return folder
+        return self._write_with(save, _FULL)
+
+    def append_with(self, save: Callable[[str], None]) -> str:
+        """Like `replace_with`, but add to what is stored."""
+        return self._write_with(save, _PART)
 
     def next_number(self) -> int:
         """The number of the next write, which is above that of every write begun so far."""
@@ -108,6 +109,11 @@ class StoredTable:
     def _next_folder(self, kind: str, number: int | None = None) -> str:
         return f"{self.path}/{number or self.next_number():010d}-{kind}"
 
+    def _write_with(self, save: Callable[[str], None], kind: str) -> str:
+        save(folder := self._next_folder(kind))
+        files.touch(self.spark, f"{folder}/_SUCCESS")
+        return folder
+
     def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> str:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder := self._next_folder(kind, number), self._format)
@@ -117,31 +123,38 @@ class StoredTable:
 
 
 class StoredBundle:
-    """Several tables that only make sense together, and so are replaced in one step."""
+    """Several tables that only make sense together, and so are written in one step."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._writes = StoredTable(spark, path)
 
+    def folders(self) -> list[str]:
+        """The subfolders of the last replacement and of the appends since, oldest first."""
+        return self._writes.folders()
+
     def replace(self, **tables: DataFrame | DataFrameWriter) -> None:
         """Write all of `tables` side by side. Give a writer to choose a table's layout."""
+        self._writes.replace_with(partial(self._save, tables))
 
-        def save(folder: str) -> None:
-            writes = [
-                partial(getattr(table, "write", table).parquet, f"{folder}/{name}")
-                for name, table in tables.items()
-            ]
-            concurrently(self._writes.spark, *writes)
+    def append(self, **tables: DataFrame | DataFrameWriter) -> None:
+        """Write more tables into a subfolder of their own."""
+        self._writes.append_with(partial(self._save, tables))
 
-        self._writes.replace_with(save)
-
-    def read(self, schemas: Mapping[str, str]) -> dict[str, DataFrame]:
-        """The tables named in `schemas`, all from the last complete write."""
-        spark, folder = self._writes.spark, self._writes.last_full()
+    def read(self, schemas: Mapping[str, str], folder: str | None = None) -> dict[str, DataFrame]:
+        """The tables named in `schemas`, all from one subfolder: by default the last replacement."""
+        spark, folder = self._writes.spark, folder or self._writes.last_full()
         return {
             name: spark.read.load(f"{folder}/{name}", "parquet", schema)
             for name, schema in schemas.items()
         }
 
+    def _save(self, tables: Mapping[str, DataFrame | DataFrameWriter], folder: str) -> None:
+        writes = [
+            partial(getattr(table, "write", table).parquet, f"{folder}/{name}")
+            for name, table in tables.items()
+        ]
+        concurrently(self._writes.spark, *writes)
+
 
 class KeyedTable:
     """A table that is changed by appending. Of the writes that name a key, the last one stands.

@@ -192,6 +192,18 @@ def test_only_scratch_tables_can_be_released(spark, make_tables):
     assert [files.exists(spark, path) for path in paths] == [False, True]
 
 
+def test_a_tidy_write_releases_only_its_own_by_products(spark):
+    earlier, paths = files.written(spark.range(3)), []
+
+    def build():
+        step = files.written(earlier.where("id > 0"))
+        paths.extend(rows.inputFiles()[0] for rows in (earlier, step))
+        return step
+
+    assert as_tuples(files.written_tidily(build)) == [(1,), (2,)]
+    assert [files.exists(spark, path) for path in paths] == [True, False]
+
+
 def test_rows_without_a_job_are_set_aside_or_fatal(spark, make_tables, output):
     folder = make_tables(worklist_rows=[(1, "J", None, None, None), (4, None, "a", None, None)])
     assert as_tuples(worklist_latest(spark, folder, output)) == [("J", 1, 1, "", "", "", False)]
