@@ -5,6 +5,8 @@ but the last return the columns of `documents`, and leave any others behind. Nul
 and empty input are treated as each stage's operator says; an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from canvass.llm.line_dedup import dedup_lines
 from canvass.llm.packing import pack_documents
 from canvass.llm.quality import classify_quality, fit_quality_model
 from canvass.llm.simhash_dedup import drop_near_duplicates
-from canvass.sources.files import release, written
+from canvass.sources.files import release, written_tidily
 
 
 def _documents(rows: DataFrame) -> DataFrame:
@@ -62,6 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, written(stage(spark, docs, sf_dir))
+        previous, docs = docs, written_tidily(partial(stage, spark, docs, sf_dir))
         release(previous)
     return docs
