@@ -1,148 +1,190 @@
 """Finding and removing benchmark text in training documents.
 
-The benchmark's normalised word windows are broadcast as a hash set. Each task hashes the windows of
-its documents, looks them up, and verifies every hit against the window's words. Documents are
-never shuffled.
+The cluster hashes the benchmark's normalised word windows, and the set of hashes is broadcast as a
+filter of bounded size. One scan hashes the windows of all documents and looks them up. The few hits
+are then verified by a join on the windows' words, so no hash decides a result.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.corpus import byte_ranges, free_name, with_fields
+from canvass.llm.corpus import byte_ranges, free_name
+from canvass.llm.key_filter import FILTER_BYTES, broadcast_filter, may_hold
 from canvass.llm.words import (
     ALPHANUMERIC,
     Words,
+    as_binaries,
     as_lists,
     as_struct,
     gram_hashes,
     ranges,
+    text_function,
     text_slices,
 )
-from canvass.sources.files import checkpointed
+from canvass.operators.skew import skew_join, spread
+from canvass.sources.files import release, written
 
-_FINDINGS = (
-    "struct<n_words: long, n_hit: long, items: array<string>, "
-    "spans: array<struct<first_word: long, n_words: long, first_byte: long, end_byte: long>>>"
-)
-
-# Leading hash bits by which nearly all clean windows are dismissed with one lookup.
-_SCREEN_BITS = 20
-
-
-def _window_set(items: pa.Table, window: int) -> tuple[dict, dict]:
-    """The sorted hashes of the items' windows by length, and the item ids by a window's words."""
-    words = Words(pc.ascii_lower(items["text"].combine_chunks()), ALPHANUMERIC)
-    (spaced, offsets), word_hashes, owners = words.spaced(), words.hashes(), words.owners()
-    lengths = np.minimum(words.counts, window)[owners]
-    item_ids, hashes, holders = items["item_id"].to_pylist(), {}, defaultdict(list)
-    for length in np.unique(lengths).tolist():
-        starts = np.flatnonzero((lengths == length) & (words.remaining() >= length))
-        hashes[length] = np.unique(gram_hashes(word_hashes, length)[starts])
-        for start in starts.tolist():
-            text = spaced[offsets[start] : offsets[start + length]]
-            holders[text].append(item_ids[owners[start]])
-    return {length: (_screen(found), found) for length, found in hashes.items()}, dict(holders)
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+_HIT = "words: binary, first_word: long, end_word: long, first_byte: long, end_byte: long"
 
-def _leading_bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _SCREEN_BITS)).view(np.int64)
+# Nearly all windows are clean, so the filter must pass far fewer of them than is usual.
+_BITS_PER_WINDOW = 1024
 
 
-def _screen(hashes: np.ndarray) -> np.ndarray:
-    return np.bincount(_leading_bits(hashes), minlength=1 << _SCREEN_BITS) > 0
+def _spelled(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """The words from each start up to its end, with a space after each."""
+    spaced, offsets = words.spaced()
+    sizes = offsets[ends] - offsets[starts]
+    return as_binaries(np.frombuffer(spaced, np.uint8)[ranges(offsets[starts], sizes)], sizes)
 
 
-def _verified_hits(words: Words, hashes: dict, holders: dict) -> Iterator[tuple[int, int, list]]:
-    """The first word, the length and the items of each benchmark window that occurs."""
-    word_hashes, remaining, spaced = words.hashes(), words.remaining(), None
-    for length, (screen, known) in hashes.items():
-        windows = gram_hashes(word_hashes, length)
-        starts = np.flatnonzero(screen[_leading_bits(windows)])
-        nearest = known[np.searchsorted(known, windows[starts]).clip(max=len(known) - 1)]
-        for start in starts[(nearest == windows[starts]) & (remaining[starts] >= length)].tolist():
-            text, offsets = spaced = spaced or words.spaced()
-            if items := holders.get(text[offsets[start] : offsets[start + length]]):
-                yield start, length, items
+def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Every window of every item, with its `length` in words and its hash as `key`."""
+    for items in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        words = Words(pc.ascii_lower(items["text"]), ALPHANUMERIC)
+        word_hashes, owners = words.hashes(), words.owners()
+        lengths = np.minimum(words.counts, window)[owners]
+        for length in np.unique(lengths).tolist():
+            starts = np.flatnonzero((lengths == length) & (words.remaining() >= length))
+            yield pa.record_batch(
+                {
+                    "item_id": items["item_id"].take(owners[starts]),
+                    "words": _spelled(words, starts, starts + length),
+                    "length": lengths[starts],
+                    "key": gram_hashes(word_hashes, length)[starts].view(np.int64),
+                }
+            )
 
 
-def _scan(texts: pa.Array, earlier: pa.StructArray, windows: tuple[dict, dict]) -> pa.StructArray:
-    """The findings for some texts, merged with those from earlier parts of the benchmark."""
+def _scan(texts: pa.Array, lengths: Sequence[int], hashes: Broadcast) -> pa.StructArray:
+    """Each text's number of words, and those of its windows whose hash is in the set."""
     words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
-    owners, hit = words.owners(), np.zeros(len(words.starts), bool)
-    items = [set(found or ()) for found in pc.struct_field(earlier, "items").to_pylist()]
-    spans = pc.struct_field(earlier, "spans")
-    first, size = (field.to_numpy() for field in spans.flatten().flatten()[:2])
-    hit[ranges(words.firsts[pc.list_parent_indices(spans).to_numpy()] + first, size)] = True
-    for start, length, found in _verified_hits(words, *windows):
-        hit[start : start + length] = True
-        items[owners[start]].update(found)
-
-    goes_on = hit & np.roll(hit, -1) & (words.remaining() > 1)
-    first, last = np.flatnonzero(hit & ~np.roll(goes_on, 1)), np.flatnonzero(hit & ~goes_on)
-    holder = owners[first]
-    spans = as_struct(
-        first_word=first - words.firsts[holder],
-        n_words=last - first + 1,
-        first_byte=words.starts[first] - words.offsets[holder],
-        end_byte=words.ends[last] - words.offsets[holder],
+    word_hashes, remaining, found = words.hashes(), words.remaining(), [np.zeros((2, 0), np.int64)]
+    for length in lengths:
+        starts = np.flatnonzero(may_hold(hashes.value, gram_hashes(word_hashes, length)))
+        found.append(np.stack([starts, starts + length])[:, remaining[starts] >= length])
+    found = np.hstack(found)
+    starts, ends = found[:, np.argsort(found[0])]
+    holders = words.owners()[starts]
+    hits = as_struct(
+        words=_spelled(words, starts, ends),
+        first_word=starts - words.firsts[holders],
+        end_word=ends - words.firsts[holders],
+        first_byte=words.starts[starts] - words.offsets[holders],
+        end_byte=words.ends[ends - 1] - words.offsets[holders],
     )
-    return as_struct(
-        n_words=words.counts,
-        n_hit=np.bincount(owners[hit], minlength=len(texts)),
-        items=pa.array([sorted(found - {None}) for found in items], pa.list_(pa.string())),
-        spans=as_lists(spans, np.bincount(holder, minlength=len(texts))),
+    per_text = np.bincount(holders, minlength=len(texts))
+    return as_struct(n_words=words.counts, hits=as_lists(hits, per_text))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _verified(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """For the `digest` of each text with true hits, their `items` and the `spans` that they cover."""
+    holders = windows.groupBy("words").agg(F.collect_set("item_id").alias("items"))
+    in_order = "OVER (PARTITION BY digest ORDER BY first_word, end_word ROWS BETWEEN UNBOUNDED"
+    reached = f"max(end_word) {in_order} PRECEDING AND 1 PRECEDING)"
+    span = """struct(min(first_word) AS first_word, max(end_word) - min(first_word) AS n_words,
+                     min(first_byte) AS first_byte, max(end_byte) AS end_byte) AS span"""
+    items = F.expr("sort_array(array_distinct(flatten(collect_set(items)))) AS items")
+    return (
+        skew_join(hits.distinct(), holders, "words")
+        .selectExpr("*", f"first_word > {reached} AS opens")
+        .selectExpr("*", f"count_if(opens) {in_order} PRECEDING AND CURRENT ROW) AS span_no")
+        .groupBy("digest", "span_no")
+        .agg(F.expr(span), items)
+        .groupBy("digest")
+        .agg(F.expr("sort_array(collect_list(span)) AS spans"), items)
     )
 
 
-def _scanner(windows: Broadcast):
-    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        in_chunk = partial(_scan, windows=windows.value)
-        return pa.concat_arrays([in_chunk(texts[at], earlier[at]) for at in text_slices(texts)])
-
-    return F.arrow_udf(scan, _FINDINGS).asNondeterministic()
-
-
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 2 << 20
+def _search(
+    docs: DataFrame, keep: Sequence[str], benchmark: DataFrame, window: int, filter_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's `kept` columns, `n_words` and, if it has hits, `digest`; and the findings."""
+    items = spread(benchmark.select(F.col("item_id").cast("string"), "text"))
+    schema = "item_id string, words binary, length long, key long"
+    windows = written(items.mapInArrow(partial(_windows, window=window), schema))
+    (lengths,) = windows.agg(F.collect_set("length")).first()
+    hashes = broadcast_filter(windows, filter_bytes, _BITS_PER_WINDOW)
+    scan = text_function(
+        partial(_scan, lengths=lengths, hashes=hashes),
+        f"struct<n_words: long, hits: array<struct<{_HIT}>>>",
+    )
+    scanned = docs.select(F.struct(F.lit(0), *keep).alias("kept"), "text", scan("text").alias("seen"))
+    digest = F.when(F.size("seen.hits") > 0, _digest()).alias("digest")
+    scanned = written(scanned.select("kept", "seen.*", digest))
+    findings = written(_verified(scanned.select("digest", F.inline("hits")), windows))
+    hashes.destroy()
+    release(windows)
+    return scanned, findings
+
+
+def _reported(finding: Column) -> dict[str, Column]:
+    items, spans = (F.coalesce(finding[name], F.array()) for name in ("items", "spans"))
+    n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["n_words"])
+    return {"n_hit": n_hit, "items": items, "spans": spans}
+
+
+def measure_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    keep: Sequence[str] = ("doc_id",),
+    window: int = 10,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
-    """Add to each document what its whole `text` shares with a benchmark.
+    """For each document, the columns `keep` and what its whole `text` shares with a benchmark.
 
     A word is hit if it lies in an occurrence of one of the benchmark's windows. The new columns are
     `n_words`, `n_hit`, the sorted ids of the `items` that occur, as text, and the `spans` of hit
-    words, by word and by UTF-8 byte. They replace columns of the same names; others pass through.
+    words, by word and by UTF-8 byte. The texts are read once, and neither stored nor shuffled.
 
     A null text has no words. Repeated documents are judged one by one and repeated items count
-    once. An item without an id hits words but is not listed. An empty benchmark hits nothing.
+    once. An item without an id hits words but is not listed. An empty benchmark hits nothing, and
+    no documents give no rows.
 
     Args:
         docs: The column `text`.
-        benchmark: The columns `item_id` and `text`.
+        benchmark: The columns `item_id` and `text`, of any size.
+        keep: The columns of `docs` that name a document; others are ignored.
         window: Consecutive words that must match. A shorter item is one window.
-        part_bytes: About how much benchmark text is collected and broadcast at once. A larger
-            benchmark is dealt into parts of this size, and the documents are scanned for each.
+        filter_bytes: The most memory for the broadcast hashes. If they need more, more clean
+            windows have to be verified. The result is the same.
+    """
+    scanned, findings = _search(docs, keep, benchmark, window, filter_bytes)
+    findings = findings.select("digest", F.struct("items", "spans").alias("found"))
+    suspects = skew_join(scanned.where("digest IS NOT NULL"), findings, "digest", "left")
+    rows = suspects.unionByName(scanned.where("digest IS NULL"), allowMissingColumns=True)
+    reported = (value.alias(name) for name, value in _reported(F.col("found")).items())
+    return rows.select(*(F.col("kept")[name].alias(name) for name in keep), "n_words", *reported)
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, filter_bytes: int = FILTER_BYTES
+) -> DataFrame:
+    """Add the columns of `measure_contamination` to whole documents, which are read again for it.
+
+    They replace columns of the same names; others pass through.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    size = items.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 16), 0)").first()[0]
-    parts, name = size // part_bytes + 1, free_name(docs, "findings")
-    scanned = docs.withColumn(name, F.lit(None).cast(_FINDINGS))
-    for part in range(parts):
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        windows = docs.sparkSession.sparkContext.broadcast(_window_set(held, window))
-        scanned = scanned.withColumn(name, _scanner(windows)("text", name))
-        if part < parts - 1:
-            scanned = checkpointed(scanned)
-            windows.destroy()
-    return with_fields(scanned, F.col(name)).drop(name)
+    scanned, findings = _search(docs, [], benchmark, window, filter_bytes)
+    release(scanned)
+    name = free_name(docs, "findings")
+    found = findings.select(F.struct("*").alias(name))
+    joined = docs.join(found, _digest() == F.col(name)["digest"], "left")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    return joined.withColumns({"n_words": n_words, **_reported(F.col(name))}).drop(name)
 
 
 def drop_contaminated(found: DataFrame, tolerated_share: float = 0.0) -> DataFrame:

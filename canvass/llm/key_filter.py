@@ -1,8 +1,9 @@
 """A Bloom filter of 64-bit keys that the cluster builds and that is never too large to broadcast.
 
 All bits of a key lie in one word (Putze, Sanders and Singler, 2007), so building it is an
-aggregation and probing it is one lookup. It passes every key that it was given. Until it reaches
-its greatest size it passes about one other key in two hundred, and from then on ever more.
+aggregation and probing it is one lookup. It passes every key that it was given. With 16 bits a
+key it passes about one other in two hundred, and with 1,024 one in a million. Once it has reached
+its greatest size, it passes ever more.
 """
 
 from collections.abc import Iterator
@@ -18,8 +19,6 @@ from canvass.sources.files import release, written
 
 FILTER_BYTES = 64 << 20
 
-_KEYS_PER_WORD = 4
-
 
 def _locate(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's word, and its four bits there."""
@@ -29,10 +28,12 @@ def _locate(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return ((mixed >> 32) * np.uint64(n_words) >> 32).view(np.int64), bits
 
 
-def broadcast_filter(keys: DataFrame, max_bytes: int = FILTER_BYTES) -> Broadcast:
+def broadcast_filter(
+    keys: DataFrame, max_bytes: int = FILTER_BYTES, bits_per_key: int = 16
+) -> Broadcast:
     """A filter of at most `max_bytes` that holds the values of the column `key`."""
     stored = written(keys.select("key"))
-    n_words = max(min(stored.count() // _KEYS_PER_WORD, max_bytes // 8), 1)
+    n_words = max(min(stored.count() * bits_per_key // 64, max_bytes // 8), 1)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

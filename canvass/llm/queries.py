@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from canvass.llm.backoff import score_by_backoff
 from canvass.llm.collocations import count_phrases, rank_collocations
 from canvass.llm.corpus import read_table
-from canvass.llm.decontamination import find_contamination
+from canvass.llm.decontamination import measure_contamination
 from canvass.llm.fingerprints import as_hex
 from canvass.llm.language import fit_language_model, identify_language
 from canvass.llm.line_dedup import dedup_lines
@@ -49,7 +49,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words repeat benchmark items, and which items."""
     docs, benchmark = (read_table(spark, folder, table) for table in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).selectExpr(
+    return measure_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

@@ -2,17 +2,16 @@
 
 from random import Random
 
-import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from canvass.llm import decontamination
 from canvass.llm.decontamination import (
     cut_contaminated_spans,
     drop_contaminated,
     find_contamination,
+    measure_contamination,
 )
-from canvass.llm.words import ALPHANUMERIC, Words
 from tests.llm.samples import (
     documents,
     kept_clashes,
@@ -38,8 +37,8 @@ def search(text, items):
     return len(words), len(hit), sorted(map(str, found - {None}))
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 400])
-def test_hits_equal_a_search_of_every_window(spark, part_bytes):
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 16])
+def test_hits_equal_a_search_of_every_window(spark, filter_bytes):
     random = Random(1)
     long = [prose(random, 25) for _ in range(3)]
     items = [(2, long[0]), (10, long[0]), (10, long[0]), (3, long[1]), (None, long[2])]
@@ -49,20 +48,33 @@ def test_hits_equal_a_search_of_every_window(spark, part_bytes):
     texts += [prose(random, 30) + long[at % 3][at * 9 :] + prose(random, 5) for at in range(20)]
     rows = [*enumerate(texts), (None, long[0]), (None, long[0])]
     docs = with_clashes(documents(spark, rows), "items", "n_hit")
-    result = find_contamination(docs, spark.createDataFrame(items, ITEMS), part_bytes=part_bytes)
-    found = result.select("doc_id", "n_words", "n_hit", "items").collect()
-    assert unordered(found) == unordered((doc_id, *search(text, items)) for doc_id, text in rows)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    result = find_contamination(docs, benchmark, filter_bytes=filter_bytes)
+    expected = unordered((doc_id, *search(text, items)) for doc_id, text in rows)
+    for found in (result, measure_contamination(docs, benchmark, filter_bytes=filter_bytes)):
+        assert unordered(found.select("doc_id", "n_words", "n_hit", "items").collect()) == expected
     assert kept_clashes(result)
 
 
-def test_equal_hashes_alone_hit_nothing(monkeypatch):
-    def colliding(hashes, n):
-        return np.zeros(max(len(hashes) - n + 1, 0), np.uint64)
+def test_equal_hashes_alone_hit_nothing(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "gram_hashes", lambda hashes, n: hashes[n - 1 :] * 0)
+    docs, items = documents(spark, [(1, "a b c d")]), spark.createDataFrame([(7, "b c")], ITEMS)
+    assert measure_contamination(docs, items).collect() == [(1, 4, 2, ["7"], [(1, 2, 2, 5)])]
 
-    monkeypatch.setattr(decontamination, "gram_hashes", colliding)
-    windows = decontamination._window_set(pa.table({"item_id": ["1"], "text": ["b c"]}), 10)
-    words = Words(pa.array(["a b c d"]), ALPHANUMERIC)
-    assert list(decontamination._verified_hits(words, *windows)) == [(1, 2, ["1"])]
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan(spark):
+    words = "concat_ws(' ', transform(sequence(1, 40), at -> format_string('w%010d', id * 40 + at)))"
+    items = spark.range(44_000).selectExpr("id AS item_id", f"{words} AS text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 20 << 20
+    scans = spark.sparkContext.accumulator(0)
+    quoted = items.where("item_id % 440 = 0").selectExpr(
+        "item_id AS doc_id", "'quoting ' || left(text, 12 * int(item_id DIV 440 % 20)) AS text"
+    )
+    docs = quoted.where(F.udf(lambda: scans.add(1) is None, "boolean").asNondeterministic()())
+    found = measure_contamination(docs, items).select("doc_id", "n_hit", "items").collect()
+    lengths = ((440 * number, number % 20) for number in range(100))
+    assert sorted(found) == [(id_, n, [str(id_)]) if n >= 10 else (id_, 0, []) for id_, n in lengths]
+    assert scans.value == 100
 
 
 def test_spans_or_documents_are_removed(spark):
