@@ -49,21 +49,26 @@ def _merge_adjacent(turns: Column) -> Column:
     return F.aggregate(turns, none, add)
 
 
-def _segments(blocks: Column, trained_role: str) -> Column:
-    """The strings that make up the formatted text, each with whether it is `trained` on."""
+def _segments(blocks: Column, role_before: Column, ends: Column, trained_role: str) -> Column:
+    """The strings that make up the formatted text, each with whether it is `trained` on.
+
+    A block of `role_before` is still open at the start, and the last stays open unless this `ends`.
+    """
 
     def segment(text: Column, trained: Column | bool = False) -> Column:
-        return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
+        return F.struct(F.coalesce(text, F.lit("")).alias("text"), F.lit(trained).alias("trained"))
 
-    def of_block(block: Column) -> Column:
+    def of_block(block: Column, number: Column) -> Column:
         trained = block["role"] == trained_role
         said = F.transform(
             block["texts"], lambda text: F.array(segment(F.lit(TEXT)), segment(text, trained))
         )
-        opening = segment(F.concat(F.lit(ROLE), block["role"]))
-        return F.concat(F.array(opening), F.flatten(said), F.array(segment(F.lit(END))))
+        mark = F.when((number > 0) | role_before.isNotNull(), END + ROLE).otherwise(ROLE)
+        is_new = (number > 0) | ~block["role"].eqNullSafe(role_before)
+        opening = segment(F.when(is_new, F.concat(mark, block["role"])))
+        return F.array_prepend(F.flatten(said), opening)
 
-    return F.flatten(F.transform(blocks, of_block))
+    return F.array_append(F.flatten(F.transform(blocks, of_block)), segment(F.when(ends, END)))
 
 
 def _loss_mask(segments: Column) -> Column:
@@ -84,13 +89,20 @@ def _loss_mask(segments: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's `part` and its conversation's `n_parts`. Only long ones need ranking."""
+    """Add each turn's `part`, the `n_parts` and a part's `role_before`. Only long ones are ranked."""
     sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part))
     long = written(sizes.toDF("long_id", "n_parts").where("n_parts > 1"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    ranked = look_back(turns.join(long, is_long), ["conv_id"], ["turn"], sums={"place": "1"})
-    paged = ranked.selectExpr(*turns.columns, f"place DIV {turns_per_part:d} AS part", "n_parts")
-    return paged.union(turns.join(long, is_long, "left_anti").selectExpr("*", "0L", "1L"))
+    ranked = look_back(
+        turns.join(long, is_long), ["conv_id"], ["turn"], {"place": "1"}, {"before": "turn.role"}
+    )
+    paged = ranked.selectExpr(
+        *turns.columns,
+        f"place DIV {turns_per_part:d} AS part",
+        "n_parts",
+        f"IF(place % {turns_per_part:d} = 0, before, NULL) AS role_before",
+    )
+    return paged.union(turns.join(long, is_long, "left_anti").selectExpr("*", "0L", "1L", "NULL"))
 
 
 def format_conversations(
@@ -102,12 +114,12 @@ def format_conversations(
     that `trained_role` says starts and ends, in code points and in bytes from 0.
 
     A conversation is one part, numbered 0, unless it has over `turns_per_part` rows. Each further
-    run of that many is then a complete example of its own, so that an endless conversation is
-    spread over tasks instead of being collected in one.
+    run of that many is then another part, so that an endless conversation is spread over tasks. The
+    parts are pieces of one text, which is the same however it is cut. Each has its own offsets.
 
     A null text or role is empty, and rows with a null `conv_id` form one conversation. Rows with a
     null `turn` come last. Rows that tie on `turn` are ordered by role and text, and repeated rows
-    are all kept. Other columns are ignored.
+    are all kept. Other columns are ignored, and an empty table gives no rows.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -120,7 +132,8 @@ def format_conversations(
         F.sort_array(F.collect_list("turn")),
         lambda turn: F.struct(*(escape(turn[name]).alias(name) for name in ("role", "text"))),
     )
-    segments = _segments(_merge_adjacent(escaped), trained_role)
+    is_last = F.expr("part + 1 = n_parts")
+    segments = _segments(_merge_adjacent(escaped), F.max("role_before"), is_last, trained_role)
     return parts.agg(segments.alias("segments")).select(
         *keys,
         F.array_join("segments.text", "").alias("formatted"),
@@ -159,25 +172,19 @@ def audit_conversations(examples: DataFrame) -> DataFrame:
         parse_turns(F.col("formatted")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
-    trained = trained_text(F.col("formatted"), F.col("loss_mask"))
-    parts = examples.withColumns(
-        {"turns": turns, "trained": trained, "formatted_chars": F.length("formatted").cast("long")}
-    )
-    in_order = "sort_array(collect_list(struct(part, turns, trained)))"
+    parts = examples.withColumn("trained", trained_text(F.col("formatted"), F.col("loss_mask")))
+    in_order = F.expr("sort_array(collect_list(struct(part, formatted, trained)))")
     joined = (
         parts.where("n_parts > 1")
         .groupBy("conv_id")
-        .agg(
-            F.expr(f"flatten({in_order}.turns) AS turns"),
-            F.expr(f"array_join({in_order}.trained, '') AS trained"),
-            F.expr("sum(formatted_chars) AS formatted_chars"),
-        )
+        .agg(*(F.array_join(in_order[name], "").alias(name) for name in ("formatted", "trained")))
     )
-    return joined.union(parts.where("n_parts = 1").select(*joined.columns)).selectExpr(
+    whole = joined.union(parts.where("n_parts = 1").select(*joined.columns))
+    return whole.withColumn("turns", turns).selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
         "sha2(array_join(turns, ''), 256) AS turns_sha256",
         "bigint(length(trained)) AS loss_chars",
         "sha2(trained, 256) AS loss_sha256",
-        "formatted_chars",
+        "bigint(length(formatted)) AS formatted_chars",
     )

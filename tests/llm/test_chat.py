@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from hashlib import sha256
+from itertools import groupby
 from random import Random
 
 import pytest
@@ -67,6 +68,22 @@ def test_conversations_read_back_as_they_were_given(cluster, turns_per_part):
     assert examples.where("conv_id = 77").count() == -(-2500 // turns_per_part)
 
 
+@pytest.mark.parametrize("turns_per_part", [3, 1024, 10_000])
+def test_the_parts_are_pieces_of_one_text(cluster, turns_per_part):
+    said = {1: ["assistant"] * 1025, 2: Random(3).choices(["user", "assistant", ""], k=2100)}
+    rows = [(key, at, role, f"é{at}") for key in said for at, role in enumerate(said[key])]
+    examples = format_conversations(cluster.createDataFrame(rows, TURNS), "assistant", turns_per_part)
+    parts = sorted(examples.collect())
+    lengths = dict(audit_conversations(examples).select("conv_id", "formatted_chars").collect())
+    for key, turns in groupby(rows, lambda row: row[0]):
+        whole = "".join(
+            f"<|role|>{role}{''.join(f'<|text|>{row[3]}' for row in block)}<|end|>\n"
+            for role, block in groupby(turns, lambda row: row[2])
+        )
+        assert "".join(part.formatted for part in parts if part.conv_id == key) == whole
+        assert lengths[key] == len(whole)
+
+
 def test_an_empty_table_gives_no_examples(spark):
     examples = format_conversations(spark.createDataFrame([], TURNS))
     assert audit_conversations(examples).collect() == []
