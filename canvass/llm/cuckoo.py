@@ -63,8 +63,6 @@ def _delete(table: list[list[int]], bucket: int, tag: int) -> None:
 
 
 def _change_shard(stored: pa.Table, changes: pa.Table) -> pa.Table:
-    if not changes.num_rows:
-        return stored
     buckets = stored["buckets"][0].as_py() if stored.num_rows else [0] * _BUCKETS
     overflowed = bool(stored.num_rows) and stored["overflowed"][0].as_py()
     table = np.array(buckets, "<i8").view("<u2").reshape(_BUCKETS, _SLOTS).tolist()
@@ -81,15 +79,16 @@ def _change_shard(stored: pa.Table, changes: pa.Table) -> pa.Table:
     )
 
 
-def change_filters(filters: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
-    """Insert each `key` of `changes` that is now `present`, and delete the others.
+def changed_shards(filters: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
+    """Insert each `key` of `changes` that is now `present`, delete the others, return their shards.
 
     Delete only keys that were inserted. A shard that runs out of room is marked `overflowed` and
     from then on admits every key, so there is never a false "no".
     """
     addressed = changes.select(*_address(F.col("key"), shards), "present")
-    by_shard = addressed.toDF("shard", "bucket", "tag", "present").groupBy("shard")
-    return filters.groupBy("shard").cogroup(by_shard).applyInArrow(_change_shard, SCHEMA)
+    addressed = addressed.toDF("shard", "bucket", "tag", "present")
+    touched = filters.join(addressed.select("shard"), "shard", "left_semi").groupBy("shard")
+    return touched.cogroup(addressed.groupBy("shard")).applyInArrow(_change_shard, SCHEMA)
 
 
 def might_contain(rows: DataFrame, filters: DataFrame, shards: int) -> DataFrame:

@@ -10,12 +10,13 @@ lower case. `LineIndex` keeps three tables:
 The filters take two bytes a slot and turn away nearly all lines; the counts decide on the rest.
 Adding and deleting documents recounts only the keys that they hold, and inserts into or deletes
 from the filters the keys that cross the threshold. So deleting a document brings back the lines
-that it had made common, and gives its own place as keeper to the next.
+that it had made common, and gives its own place as keeper to the next. Only the rows that change
+are written, and they are laid over the tables when these are read.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 from typing import Self
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from canvass.llm import cuckoo
 from canvass.llm.corpus import DOCUMENT, free_name, join_results, version
 from canvass.llm.words import as_lists, as_struct, text_function
-from canvass.operators.skew import skew_join
+from canvass.operators.skew import probably_among, skew_join
 from canvass.sources.files import release, written
 from canvass.sources.store import StoredBundle
 
@@ -39,6 +40,12 @@ _TABLES = {
 }
 _SETTINGS = "min_chars long, min_docs long, shards long"
 
+# A change names its documents and holds their references, and the counts and filters that differ.
+_CHANGE = {**_TABLES, "doc_ids": "doc_id long"}
+
+# The most changes that are saved on top of the tables before these are saved anew.
+_MOST_CHANGES = 16
+
 
 def _line_keys(texts: pa.Array, min_chars: int) -> pa.ListArray:
     split = pc.split_pattern(texts.fill_null(""), "\n")
@@ -72,6 +79,10 @@ def _count(references: DataFrame) -> DataFrame:
     )
 
 
+def _of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return skew_join(probably_among(rows, keys, "key"), keys, "key", "left_semi")
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """Which documents hold which lines. An index never changes; its methods return a new one.
@@ -86,26 +97,38 @@ class LineIndex:
     min_chars: int
     min_docs: int
     shards: int
+    loaded_from: tuple[str, ...] = ()
+    unsaved: tuple[dict[str, DataFrame], ...] = ()
 
     @classmethod
     def build(cls, docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Self:
         """Index the columns `doc_id` and `text`."""
         references = _references(docs, min_chars)
         counts, filters = written(_count(references)), cuckoo.no_filters(docs.sparkSession)
-        return cls(references, counts, filters, min_chars, min_docs, shards=0)._refiltered()
+        return cls(references, counts, filters, min_chars, min_docs, shards=0)._with_room()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The index that was last saved at `path`."""
-        tables = StoredBundle(spark, path).read({**_TABLES, "settings": _SETTINGS})
-        return cls(**tables.pop("settings").first().asDict(), **tables)
+        stored = StoredBundle(spark, path)
+        folders, tables = stored.folders(), stored.read({**_TABLES, "settings": _SETTINGS})
+        index = cls(**tables.pop("settings").first().asDict(), **tables)
+        index = reduce(cls._with, (stored.read(_CHANGE, folder) for folder in folders[1:]), index)
+        return replace(index, loaded_from=tuple(folders), unsaved=())
 
     def save(self, path: str) -> None:
-        """Store the index in one step, so that a crash leaves the previous one in place."""
+        """Store the index, or just its changes if `path` still holds the one that was loaded.
+
+        Each change is one step, so a crash leaves a whole earlier index in place.
+        """
         spark = self.counts.sparkSession
-        settings = spark.createDataFrame([(self.min_chars, self.min_docs, self.shards)], _SETTINGS)
-        tables = {name: getattr(self, name) for name in _TABLES}
-        StoredBundle(spark, path).replace(settings=settings, **tables)
+        stored, steps = StoredBundle(spark, path), len(self.loaded_from) + len(self.unsaved)
+        if self.loaded_from and self.loaded_from == tuple(stored.folders()) and steps <= _MOST_CHANGES:
+            for change in self.unsaved:
+                stored.append(**change)
+        else:
+            settings = spark.createDataFrame([(self.min_chars, self.min_docs, self.shards)], _SETTINGS)
+            stored.replace(settings=settings, **{name: getattr(self, name) for name in _TABLES})
 
     def insert(self, docs: DataFrame) -> Self:
         """Add documents, in place of any with the same `doc_id`. Doing so twice changes nothing."""
@@ -121,7 +144,8 @@ class LineIndex:
         Adds `n_lines`, counted before dropping, and `dropped`: the `line_no`, from 0, and `line` of
         what went, from which `restore_lines` rebuilds the text. They replace columns of the same
         names; others pass through. A null or empty text is one empty line and stays as it is, as
-        does a text that the index does not hold. Repeated rows are treated alike.
+        does a text that the index does not hold. Repeated rows are treated alike, and an empty
+        table stays empty.
         """
         suspects = cuckoo.might_contain(self.references, self.filters, self.shards)
         surplus = skew_join(suspects, self._common(), "key").where("doc_id != keeper")
@@ -146,29 +170,42 @@ class LineIndex:
     def _common(self) -> DataFrame:
         return self.counts.where(F.col("n_docs") >= self.min_docs)
 
-    def _changed(self, doc_ids: DataFrame, added: DataFrame) -> Self:
-        removed = self.references.join(doc_ids, "doc_id", "left_semi")
-        references = written(self.references.join(doc_ids, "doc_id", "left_anti").union(added))
+    def _with(self, change: dict[str, DataFrame]) -> Self:
+        kept = {
+            "references": self.references.join(change["doc_ids"], "doc_id", "left_anti"),
+            "counts": self.counts.join(change["counts"], "key", "left_anti"),
+            "filters": self.filters.join(change["filters"], "shard", "left_anti"),
+        }
+        tables = {name: rows.unionByName(change[name]) for name, rows in kept.items()}
+        tables["counts"] = tables["counts"].where("n_docs > 0")
+        return replace(self, **tables, unsaved=(*self.unsaved, change))
+
+    def _changed(self, docs: DataFrame, added: DataFrame) -> Self:
+        doc_ids = written(docs.select(F.col("doc_id").cast("long")).distinct())
+        theirs = probably_among(self.references, doc_ids, "doc_id")
+        removed = theirs.join(doc_ids, "doc_id", "left_semi")
         touched = written(removed.union(added).select("key").distinct())
-        recounted = _count(skew_join(references, touched, "key", "left_semi"))
-        counts = written(self.counts.join(touched, "key", "left_anti").union(recounted))
-        release(touched, added)
+        others = _of_keys(self.references, touched).join(doc_ids, "doc_id", "left_anti")
+        counts = written(touched.join(_count(others.unionByName(added)), "key", "left"))
 
-        index = replace(self, references=references, counts=counts)
-        before, after = self._common().select("key"), index._common().select("key")
+        before = _of_keys(self._common(), touched).select("key")
+        after = counts.where(F.col("n_docs") >= self.min_docs).select("key")
         entering = after.subtract(before).withColumn("present", F.lit(True))
         leaving = before.subtract(after).withColumn("present", F.lit(False))
-        return index._refiltered(entering.union(leaving))
+        filters = written(cuckoo.changed_shards(self.filters, entering.union(leaving), self.shards))
+        release(touched)
+        change = {"doc_ids": doc_ids, "references": added, "counts": counts, "filters": filters}
+        return self._with(change)._with_room()
 
-    def _refiltered(self, changes: DataFrame | None = None) -> Self:
-        """Apply `changes` to the filters, or fill new ones if the keys have outgrown the shards."""
-        filters, shards = self.filters, self.shards
+    def _with_room(self) -> Self:
+        """The same index, with new filters if the common keys have outgrown the shards."""
         needed = self._common().count() // cuckoo.SHARD_CAPACITY + 1
-        if needed > shards:
-            filters, shards = filters.limit(0), max(needed, 2 * shards)
-            changes = self._common().select("key", F.lit(True).alias("present"))
-        filters = written(cuckoo.change_filters(filters, changes, shards))
-        return replace(self, filters=filters, shards=shards)
+        if needed <= self.shards:
+            return self
+        shards = max(needed, 2 * self.shards)
+        keys = self._common().select("key", F.lit(True).alias("present"))
+        filters = written(cuckoo.changed_shards(self.filters.limit(0), keys, shards))
+        return replace(self, filters=filters, shards=shards, loaded_from=())
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:

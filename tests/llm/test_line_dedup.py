@@ -1,8 +1,10 @@
 """Line deduplication against counting in a dictionary, through insertions and deletions."""
 
 from collections import defaultdict
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from canvass.llm import cuckoo
@@ -72,19 +74,40 @@ def test_an_index_follows_insertions_replacements_and_deletions(spark, output):
     check(index, {doc_id: text for doc_id, text in held.items() if not 70 <= doc_id < 170})
 
 
+def test_a_small_change_writes_little_and_equals_a_fresh_build(spark, output):
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in Path(output).rglob("*.parquet"))
+
+    rows = [
+        (doc_id, text + "".join(f"\nthe line {n} of group {doc_id // n}" for n in range(1, 6)))
+        for doc_id, text in corpus(5, range(1000))
+    ]
+    LineIndex.build(documents(spark, rows[:990])).save(output)
+    for change, docs in ((LineIndex.insert, rows[990:]), (LineIndex.delete, rows[:10])):
+        before = stored_rows()
+        change(LineIndex.load(spark, output), documents(spark, docs)).save(output)
+        assert stored_rows() - before < 0.05 * before
+
+    index, docs = LineIndex.load(spark, output), documents(spark, rows[10:])
+    fresh = LineIndex.build(docs)
+    assert unordered(index.counts.collect()) == unordered(fresh.counts.collect())
+    assert unordered(index.references.collect()) == unordered(fresh.references.collect())
+    assert outcome(index.drop_lines(docs)) == unordered(by_counting(rows[10:]))
+
+
 def test_filters_never_miss_a_key_and_forget_deleted_ones(spark):
     def keys(start, stop, present=True):
         return spark.range(start, stop).selectExpr("id AS key", f"{present} AS present")
 
-    filters = cuckoo.change_filters(cuckoo.no_filters(spark), keys(0, 2700), shards=3).cache()
+    filters = cuckoo.changed_shards(cuckoo.no_filters(spark), keys(0, 2700), shards=3).cache()
     assert filters.where("overflowed").isEmpty()
     assert cuckoo.might_contain(keys(0, 2700), filters, 3).count() == 2700
     assert cuckoo.might_contain(keys(2700, 102_700), filters, 3).count() < 40
-    halved = cuckoo.change_filters(filters, keys(0, 1350, present=False), 3).cache()
+    halved = cuckoo.changed_shards(filters, keys(0, 1350, present=False), 3).cache()
     assert cuckoo.might_contain(keys(1350, 2700), halved, 3).count() == 1350
     assert cuckoo.might_contain(keys(0, 1350), halved, 3).count() < 3
 
-    overfull = cuckoo.change_filters(cuckoo.no_filters(spark), keys(0, 1500), shards=1)
+    overfull = cuckoo.changed_shards(cuckoo.no_filters(spark), keys(0, 1500), shards=1)
     assert cuckoo.might_contain(keys(0, 1500), overfull, 1).count() == 1500
 
 
