@@ -21,7 +21,7 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
 
     A null, empty or blank text has fingerprint 0. There is one row per distinct value of `keys`,
     null included. Rows that share it vote together, so repeating a row changes nothing. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
     pairs = "arrays_zip(words, slice(words, 2, size(words)))"

@@ -184,6 +184,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets "und" and 0, as does every text if the model knows no
     language. A tie goes to the language that sorts first. Rows are judged one by one, repeated or
     not, with no shuffle. Other columns pass through, but for those named like the two new ones.
+    An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.grams, model.weights))
     predict = text_function(partial(_predict, model=shared), "lang_pred string, score double")

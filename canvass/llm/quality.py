@@ -268,7 +268,7 @@ def classify_quality(
     A null text is scored as an empty one, and documents without an address share one site. Repeated
     rows are each scored and each count for their site. Other columns pass through, but for those
     named like the new ones; `text` is stored once on the way, so leave it out with `score_quality`
-    if the scores are all you need.
+    if the scores are all you need. An empty table stays empty.
 
     Args:
         docs: The columns `text` and `address`.

@@ -172,7 +172,7 @@ def find_repeats(
     Returns `doc_id`, `version`, the interval's `first_word` (from 0) and `n_words`, and the
     smallest `source_id` that holds its windows. A document's intervals may overlap. Earlier means
     having a smaller `doc_id`, so rows with one id do not match each other, and a row with a null id
-    takes no part.
+    takes no part. An empty table gives no rows.
 
     Args:
         docs: The columns `doc_id` and `text`.

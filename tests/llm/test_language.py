@@ -34,18 +34,31 @@ def model(spark, examples):
     return fit_language_model(documents(spark, examples + unusable), sample_size=90, landmarks=30)
 
 
-def test_the_kernel_counts_shared_ngrams_of_one_to_four_bytes():
+def kernel(texts, others):
     def grams(text):
         padded = f"   {lower(text)}    ".encode()
         return {padded[at : at + n] for at in range(len(padded) - 3) for n in range(1, 5)}
 
+    columns = list(map(grams, others))
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in columns] for a in map(grams, texts)])
+
+
+def test_the_kernel_counts_shared_ngrams_of_one_to_four_bytes():
     texts = ["Banana band", "bandana", "ção", "", "a", prose(Random(2), 300)]
     found = language._times(pa.array(texts), *language._unit_vectors(pa.array(texts[:4])))
-    expected = [
-        [len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams, texts[:4])]
-        for a in map(grams, texts)
-    ]
-    assert found == pytest.approx(np.array(expected), abs=1e-5)
+    assert found == pytest.approx(kernel(texts, texts[:4]), abs=1e-5)
+
+
+def test_with_every_example_as_a_landmark_the_model_is_plain_kernel_ridge(spark, examples):
+    rows = [*examples[:40], (40, prose(Random(4), 30_000, "east"), "east")]
+    model = fit_language_model(documents(spark, rows), landmarks=len(rows), ridge=0.1)
+    _, texts, names = zip(*rows)
+    targets = np.array(names)[:, None] == model.languages
+    coefficients = np.linalg.solve(kernel(texts, texts) + 0.1 * np.eye(len(rows)), targets)
+    found = identify_language(documents(spark, examples[40:90]), model).collect()
+    outputs = kernel([row.text for row in found], texts) @ coefficients
+    assert [row.lang_pred for row in found] == [model.languages[at] for at in outputs.argmax(1)]
+    assert [row.score for row in found] == pytest.approx(outputs.max(1).clip(0, 1), abs=1e-3)
 
 
 def test_held_out_documents_are_recognised(spark, given):

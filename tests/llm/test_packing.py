@@ -56,6 +56,20 @@ def test_long_windows_are_filled_from_shorter_tiers():
     assert lengths == {16: [[12, 4], [9, 7]], 8: [[6, 2]], 4: [[4], [3, 1]]}
 
 
+@given(st.lists(st.integers(1, 16), max_size=60))
+def test_the_tiers_are_those_of_a_plain_packer(lengths):
+    left, expected = sorted(lengths), {4: [], 8: [], 16: []}
+    while left:
+        tier, window = min(size for size in expected if size >= max(left)), []
+        while left and (room := tier - sum(window)):
+            left.remove(taken := max((size for size in left if size <= room), default=min(left)))
+            window.append(min(taken, room))
+            left += [taken - room] * (taken > room)
+        expected[tier].append(window)
+    for tier, windows in pack_tiers(lengths, list(expected)).items():
+        assert [[piece.length for piece in window] for window in windows] == expected[tier]
+
+
 def test_steps_hold_windows_of_like_cost():
     windows = pack_tiers([16, 16, 9, 7, 9, 7], [16])[16]
     steps = balance_steps([windows[0], windows[2], windows[1], windows[3]], 2)

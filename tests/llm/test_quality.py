@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from canvass.llm import quality
 from canvass.llm.corpus import read_table
 from canvass.llm.quality import classify_quality, fit_quality_model
+from canvass.llm.queries import quality_scores
 from canvass.llm.site_priors import estimate_spread, site_of, with_site_posteriors
 from tests.llm.samples import documents, kept_clashes, odd_texts, prose, with_clashes
 
@@ -142,3 +144,22 @@ def test_empty_tables_and_one_sided_labels_reject_nothing(spark, model):
         unlearned = fit_quality_model(docs, spark.createDataFrame(labels, LABELS))
         found = classify_quality(docs, unlearned).collect()
         assert [(row.keep, row.quality_score) for row in found] == [(True, None)] * 2
+
+
+def test_the_logistic_fit_equals_plain_gradient_descent():
+    random = np.random.default_rng(3)
+    design, penalties = random.normal(size=(200, 4)), np.array([0.1, 1, 10, 1e-4])
+    targets = (design @ [2, -1, 1, 0] + random.logistic(size=200) > 0).astype(float)
+    weights = np.zeros(4)
+    for _ in range(5000):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        weights += 0.01 * (design.T @ (targets - chances) - penalties * weights)
+    assert quality._fit_logistic(design, targets, penalties) == pytest.approx(weights, abs=1e-5)
+
+
+def test_the_report_judges_every_document(spark, given):
+    kept = dict(quality_scores(spark, given).select("doc_id", "keep").collect())
+    labels = read_table(spark, given, "labels").collect()
+    assert len(kept) == read_table(spark, given, "documents").count()
+    agreed = sum(kept[row.doc_id] == (row.quality == 1 and row.toxic == 0) for row in labels)
+    assert agreed >= 0.98 * len(labels)

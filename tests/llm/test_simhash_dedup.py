@@ -7,6 +7,8 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from canvass.llm.bit_slices import near_positions
+from canvass.llm.corpus import read_table
+from canvass.llm.queries import near_duplicates
 from canvass.llm.simhash_dedup import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.samples import (
     clustered_fingerprints,
@@ -96,3 +98,12 @@ def test_chains_of_edits_copies_and_odd_rows(cluster):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_report_equals_comparing_all_documents(spark, given):
+    docs = read_table(spark, given, "documents").select("doc_id", "text").collect()
+    prints = {doc_id: fingerprint(text) for doc_id, text in docs}
+    links = ((a, b) for a in prints for b in prints if differing_bits(prints[a], prints[b]) <= 4)
+    groups = components(prints, links)
+    expected = [(doc_id, f"{value:016x}", min(groups[doc_id])) for doc_id, value in prints.items()]
+    assert unordered(near_duplicates(spark, given).collect()) == unordered(expected)
