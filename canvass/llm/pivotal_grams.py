@@ -21,11 +21,14 @@ SHORTEST = 4
 # One edit spoils two bigrams, so a prefix has three.
 _PREFIX_SIZE = 3
 
-# The most cells into which a crowded posting list is split.
-_SEGMENTS = 16
+# The words of a crowded posting list are cut into one more segment for each time it is this fuller.
+_GROWTH_PER_SEGMENT = 8
+
+# A quick test that all near words pass. Cutting them short can cost a second edit.
+_ALIKE_AT_A_GLANCE = """levenshtein(left(word, 32), left(other, 32),
+    IF(greatest(length(word), length(other)) > 32, 2, 1)) >= 0"""
 
 _ENDS = ("first", "last")
-_POSTING_LIST = ["gram", "place", "flank", "size"]
 
 
 def with_prefixes(words: DataFrame) -> DataFrame:
@@ -33,18 +36,16 @@ def with_prefixes(words: DataFrame) -> DataFrame:
 
     Each has the number of words that hold it as `cost`, and its `first` and `last` offset.
     """
-    letters = words.selectExpr("id", "split(word, '') AS letters")
-    bigrams = "zip_with(letters, slice(letters, 2, size(letters)), (one, next) -> one || next)"
-    grams = (
-        letters.selectExpr("id", f"posexplode({bigrams}) AS (at, gram)")
-        .where("gram IS NOT NULL")
-        .groupBy("id", "gram")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    )
-    costs = grams.groupBy("gram").agg(F.count("*").alias("cost"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("cost", "gram", "first", "last")))
-    prefix = F.slice(by_rarity, 1, _PREFIX_SIZE).alias("prefix")
-    return words.join(skew_join(grams, costs, "gram").groupBy("id").agg(prefix), "id")
+    bigrams = F.regexp_extract_all("word", F.lit("(?s)(?=(..))."))
+    grams = words.select("id", F.explode(F.array_distinct(bigrams)).alias("gram"))
+    costs = written(grams.groupBy("gram").agg(F.count("*").alias("cost")))
+    by_rarity = F.sort_array(F.collect_list(F.struct("cost", "gram")))
+    rarest = F.slice(by_rarity, 1, _PREFIX_SIZE).alias("prefix")
+    placed = """transform(prefix, it -> struct(
+        it.cost AS cost, it.gram AS gram, instr(word, it.gram) - 1 AS first,
+        length(word) - instr(reverse(word), reverse(it.gram)) - 1 AS last))"""
+    prefixes = skew_join(grams, costs, "gram").groupBy("id").agg(rarest)
+    return words.join(prefixes, "id").withColumn("prefix", F.expr(placed))
 
 
 def choose_pivots(prefix: Column) -> Column:
@@ -78,39 +79,47 @@ def choose_pivots(prefix: Column) -> Column:
 
 
 def _from_start(gram: Column) -> Column:
-    flank = F.xxhash64(F.left("word", gram["first"]))
-    return F.struct(gram["gram"].alias("gram"), gram["first"].alias("place"), flank.alias("flank"))
+    return F.xxhash64(gram["gram"], gram["first"], F.left("word", gram["first"]))
 
 
 def _from_end(gram: Column) -> Column:
-    place, flank = gram["last"] - F.length("word"), F.xxhash64(F.substr("word", gram["last"] + 3))
-    return F.struct(gram["gram"].alias("gram"), place.alias("place"), flank.alias("flank"))
+    return F.xxhash64(gram["gram"], gram["last"] - F.length("word"), F.substr("word", gram["last"] + 3))
+
+
+def _signatures(prefixed: DataFrame) -> DataFrame:
+    """Each word with the `reach` of its prefix, and hashes of its `pivots` and `probes` in place."""
+    return prefixed.withColumn("pair", choose_pivots(F.col("prefix"))).select(
+        "word",
+        F.element_at("prefix", -1)["cost"].alias("reach"),
+        F.array(_from_start(F.col("pair.left")), _from_end(F.col("pair.right"))).alias("pivots"),
+        F.concat(F.transform("prefix", _from_start), F.transform("prefix", _from_end)).alias("probes"),
+    )
+
+
+def _postings(signed: DataFrame, keys: str, leeway: int) -> DataFrame:
+    """A row per `list`: for each of a word's `keys`, and each `size` within `leeway` of its own."""
+    sizes = f"explode(sequence(length(word) - {leeway}L, length(word) + {leeway})) AS size"
+    keyed = signed.selectExpr("word", "reach", f"explode({keys}) AS key").selectExpr("*", sizes)
+    return keyed.selectExpr("word", "reach", "size", "xxhash64(key, size) AS list")
 
 
-def _postings(signed: DataFrame) -> DataFrame:
-    """Each pivot under the three sizes that a near word can have, and each prefix under its own."""
-    signed = signed.selectExpr("*", "element_at(prefix, -1).cost AS reach", "length(word) AS size")
-    pivots = F.array(_from_start(F.col("pivots.left")), _from_end(F.col("pivots.right")))
-    prefix = F.concat(F.transform("prefix", _from_start), F.transform("prefix", _from_end))
-    indexed = signed.select("word", "reach", "size", F.lit(True).alias("pivotal"), F.inline(pivots))
-    probing = signed.select("word", "reach", "size", F.lit(False), F.inline(prefix))
-    return indexed.withColumn("size", F.expr("explode(sequence(size - 1, size + 1))")).union(probing)
+def _crowded(pivots: DataFrame, probes: DataFrame, crowd: int) -> DataFrame:
+    """The lists with more than `crowd` of both kinds, and how many `segments` that calls for."""
+    both = pivots.selectExpr("list", "true AS pivotal").union(probes.selectExpr("list", "false"))
+    fewer = F.expr("least(count_if(pivotal), count_if(NOT pivotal)) AS n")
+    crowded = both.groupBy("list").agg(fewer).where(f"n > {crowd:d}")
+    return crowded.selectExpr("list", f"ceil(log({_GROWTH_PER_SEGMENT}, n)) + 1 AS segments")
 
 
-def _in_cells(postings: DataFrame, crowd: int) -> DataFrame:
+def _in_cells(postings: DataFrame, crowded: DataFrame) -> DataFrame:
     """Split the crowded lists by where the edit lies: near words are equal outside that segment."""
-    crowded = (
-        postings.groupBy(*_POSTING_LIST)
-        .agg(F.expr(f"least(count_if(pivotal), count_if(NOT pivotal)) > {crowd:d} AS crowded"))
-        .where("crowded")
+    before = "left(word, int((segment - 1) * size DIV segments))"
+    after = "right(word, int(size - segment * size DIV segments))"
+    return (
+        skew_join(postings, crowded, "list", "left")
+        .selectExpr("*", "explode_outer(sequence(1, segments)) AS segment")
+        .selectExpr("word", "reach", f"xxhash64(list, segment, {before}, {after}) AS cell")
     )
-    segments = f"least(size, {_SEGMENTS}L)"
-    cells = f"""transform(sequence(1, {segments}), segment -> xxhash64(
-        segment,
-        left(word, int((segment - 1) * size DIV {segments})),
-        right(word, int(size - segment * size DIV {segments}))))"""
-    marked = skew_join(postings, crowded, _POSTING_LIST, "left")
-    return marked.selectExpr(*postings.columns, f"explode(IF(crowded, {cells}, array(0L))) AS cell")
 
 
 def one_edit_apart(one: Column, other: Column) -> Column:
@@ -139,15 +148,16 @@ def near_pairs(words: DataFrame, crowd: int = 32) -> DataFrame:
     """
     distinct = words.select("word").where(F.length("word") >= SHORTEST).distinct()
     numbered = written(distinct.withColumn("id", F.monotonically_increasing_id()))
-    signed = written(with_prefixes(numbered).withColumn("pivots", choose_pivots(F.col("prefix"))))
-    cells, cell = _in_cells(_postings(signed), crowd), [*_POSTING_LIST, "cell"]
-    probes = cells.where("NOT pivotal").selectExpr(*cell, "word AS other", "reach AS other_reach")
-    pairs = written(
-        cells.where("pivotal")
-        .join(probes, cell)
-        .where(F.expr("reach <= other_reach") & one_edit_apart(F.col("word"), F.col("other")))
+    signed = written(_signatures(with_prefixes(numbered)))
+    pivots, probes = _postings(signed, "pivots", 1), _postings(signed, "probes", 0)
+    crowded = written(_crowded(pivots, probes, crowd))
+    met = written(
+        _in_cells(pivots, crowded)
+        .join(_in_cells(probes, crowded).toDF("other", "other_reach", "cell"), "cell")
+        .where(f"word != other AND reach <= other_reach AND {_ALIKE_AT_A_GLANCE}")
         .select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"))
         .distinct()
     )
-    release(numbered, signed)
+    pairs = written(met.where(one_edit_apart(F.col("word"), F.col("other"))))
+    release(numbered, signed, crowded, met)
     return pairs
