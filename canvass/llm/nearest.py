@@ -42,6 +42,9 @@ from canvass.sources.files import release, written
 # The fewest lists that a query looks into, which is also the beam of its graph search.
 _LEAST_LISTS = 8
 
+# An index is cut into at least so many shards for each core, however few would hold it.
+_SHARDS_PER_CORE = 3
+
 _FOUND = "query long, key long, first_id long, score double"
 
 
@@ -215,11 +218,13 @@ def search(
     # Every query reads so many lists that even the emptiest would fill its result.
     beam = max(int(np.searchsorted(np.cumsum(np.sort(index.natives)), k + 1)) + 1, _LEAST_LISTS)
 
+    per_core = int(index.sizes.sum()) // queries.sparkSession.sparkContext.defaultParallelism
     tile_size, asked = max(tile_bytes // (8 * index.width), 1), vectors.select("key", "embedding")
-    route = partial(_route, shared=index.shared, beam=beam, ratio=ratio, shard_size=tile_size)
+    shard_size = min(tile_size, per_core // _SHARDS_PER_CORE + 1)
+    route = partial(_route, shared=index.shared, beam=beam, ratio=ratio, shard_size=shard_size)
     schema = f"{asked.schema.toDDL()}, shard long, lists array<int>"
     routed = written(spread(asked).mapInArrow(route, schema))
-    found = _search_tiles(routed, _sharded(index, tile_size), tile_size, index.width, k + 1)
+    found = _search_tiles(routed, _sharded(index, shard_size), tile_size, index.width, k + 1)
     results = written(_results(found, askers, index, k).drop("query", "key"))
     release(routed, askers)
     return results
