@@ -4,12 +4,14 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from canvass.catalog import find_jobs
 from canvass.operators.pacing import Pace
+from canvass.plans.gate import Gate, GatedRun
 from canvass.plans.outreach import open_run
 from canvass.plans.run import OutreachRun
 from canvass.session import build_session
@@ -22,6 +24,7 @@ from canvass.settings import (
     RunSettings,
     run_id_for,
 )
+from canvass.sources.buckets import HistoryBuckets
 from canvass.sources.endpoints import Endpoint, live_recommender, live_webhook
 from canvass.sources.exports import read_export_files
 from canvass.sources.history import History
@@ -46,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     run.add_argument("--run-id", help="default: run-<date>; give the same id again to resume")
     run.add_argument("--history", help="Parquet folder to record into, not a copy in --output")
+    run.add_argument("--bucketed", action="store_true", help="--history is stored in buckets")
     worklist = run.add_mutually_exclusive_group()
     worklist.add_argument("--sheets", action="store_true", help="use the table sheet_exports")
     worklist.add_argument("--sheet-files", help="use the exports saved as <folder>/<sheet>/*.json")
@@ -66,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--dedupe", action="store_true", help="send once to somebody listed twice")
     run.add_argument("--enforce-exclusions", action="store_true", help="recheck the responses")
     run.add_argument("--accepted-only", action="store_true", help="record only 2xx answers")
+    run.add_argument("--gate", action="store_true", help="hold sheets that list an excluded person")
+    run.add_argument("--max-sends", type=int, help="like --gate, but send nothing if more are due")
     return parser
 
 
@@ -93,13 +99,16 @@ def _open_run(spark: SparkSession, args: argparse.Namespace) -> OutreachRun:
     tables = Tables.in_folder(spark, args.input)
     if args.sheet_files:
         tables = tables.replacing(sheet_exports=read_export_files(spark, args.sheet_files))
+    location = (HistoryBuckets if args.bucketed else Location)(args.history)
     if args.history:
-        tables = tables.replacing(rec_history=Location(args.history))
+        tables = tables.replacing(rec_history=location)
+    is_gated = args.gate or args.max_sends is not None
+    kind = partial(GatedRun, gate=Gate(max_sends=args.max_sends)) if is_gated else OutreachRun
     if args.rehearse:
         # Kept apart, so that a real run never takes a rehearsal's sends for its own.
-        return open_run(spark, tables, f"{args.output}/rehearsal", settings)
-    history = History(spark, Location(args.history)) if args.history else None
-    return open_run(spark, tables, args.output, settings, history)
+        return open_run(spark, tables, f"{args.output}/rehearsal", settings, kind=kind)
+    history = History(spark, location) if args.history else None
+    return open_run(spark, tables, args.output, settings, history, kind=kind)
 
 
 def _run_outreach(spark: SparkSession, args: argparse.Namespace) -> None:

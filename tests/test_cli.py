@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from canvass.cli import main
+from canvass.plans.gate import GateError
 from canvass.sources.store import StoredTable
 from tests.compare import as_tuples
 from tests.samples import graph, sheet, write_rows
@@ -53,6 +54,15 @@ def test_an_unreachable_webhook_fails_the_job_and_records_nothing(spark, folders
     assert spark.read.parquet(f"{output}/rec_history.parquet").isEmpty()
 
 
+def test_a_gated_run_on_a_bucketed_history_stops_at_its_limit(spark, folders, output):
+    main(["job", "bucketed_exclusions", *folders])
+    history = ["--history", f"{output}/history_buckets", "--bucketed"]
+    webhook = ["--webhook-url", "nowhere://hook", "--max-sends", "2"]
+    with pytest.raises(GateError, match="3 notifications are over 2"):
+        main(["run", *folders, *history, "--run-id", "r", "--scores", *webhook])
+    assert not StoredTable(spark, f"{output}/runs/r/receipts").exists()
+
+
 def test_sending_must_be_asked_for(folders):
     with pytest.raises(SystemExit):
         main(["run", *folders, "--scores"])
