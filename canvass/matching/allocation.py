@@ -78,7 +78,8 @@ def allocate(
     however they are connected, and every core gets a slice.
     """
     scored, n_open = measured(scores.select(*PAIR, "score"), n="count(*)")
-    n_slices = max(n_open["n"] // slice_size + 1, scores.sparkSession.sparkContext.defaultParallelism)
+    cores = scores.sparkSession.sparkContext.defaultParallelism
+    n_slices = max(n_open["n"] // slice_size + 1, cores)
     rooms = (f"{per_job:d} AS job_room", f"{per_person:d} AS person_room")
     sliced = scored.repartitionByRange(n_slices, *_priority())
     pairs, results = written(sliced.selectExpr("*", "spark_partition_id() AS slice", *rooms)), []

@@ -92,8 +92,9 @@ def _bids(
 def _sales(bids: DataFrame, prices: DataFrame, bidder: _Side, seller: _Side) -> DataFrame:
     """The winning bids with their seller's new `price`, and rows that count `vacant` places.
 
-    A full seller asks for halfway between its lowest winning bid and the highest losing one, or else
-    its old price. At either end, somebody would be all but indifferent and keep changing sides.
+    A full seller asks for halfway between its lowest winning bid and the highest losing one, or
+    else its old price. At either end, somebody would be all but indifferent and keep changing
+    sides.
     """
     of_seller, wins = f"OVER (PARTITION BY {seller.key})", f"pos <= {seller.room}"
     ranked = top_k(bids, [seller.key], [F.desc("bid"), bidder.key], seller.room + 1)
@@ -106,7 +107,9 @@ def _sales(bids: DataFrame, prices: DataFrame, bidder: _Side, seller: _Side) ->
             f"nvl2(pos, 0, {seller.room} - count_if({wins}) {of_seller}) AS vacant",
         )
         .where(f"pos IS NULL OR {wins}")
-        .selectExpr(*_PAIR_COLUMNS, "profit", "vacant", "nvl((floor + ceiling) DIV 2, floor) AS price")
+        .selectExpr(
+            *_PAIR_COLUMNS, "profit", "vacant", "nvl((floor + ceiling) DIV 2, floor) AS price"
+        )
     )
 
 
@@ -150,15 +153,17 @@ def _hold_rounds(
         prices = _price_list(sales, bidder, seller)
 
 
-def auction(scores: DataFrame, per_job: int, per_person: int, tolerance: float = 9e-4) -> Allocation:
+def auction(
+    scores: DataFrame, per_job: int, per_person: int, tolerance: float = 9e-4
+) -> Allocation:
     """Choose pairs within both capacities whose total is at most `tolerance` short of the highest.
 
     The pairs in `scores` are distinct and their scores finite. Only those above 0 are chosen. The
     same pairs give the same result, however they are partitioned.
 
     A round reads all pairs once. A handful do where either side has room to spare, and dozens where
-    both are short of it. If all jobs also rank all people alike, prices rise slowly and a hundred or
-    more are needed. A wider tolerance ends that much sooner.
+    both are short of it. If all jobs also rank all people alike, prices rise slowly and a hundred
+    or more are needed. A wider tolerance ends that much sooner.
     """
     if min(per_job, per_person) < 1 or not 1e-9 <= tolerance < 1:
         raise ValueError("both capacities must be positive, and the tolerance from 1e-9 to under 1")

@@ -21,7 +21,9 @@ from canvass.sources.files import measured, release, written
 
 def _owned(edges: DataFrame, key: Sequence[str], one: str, other: str) -> DataFrame:
     """Each `edge` with its `owner` and `guest`, and the degrees of both."""
-    ends = edges.select(F.struct(*key).alias("edge"), F.col(one).alias("a"), F.col(other).alias("b"))
+    ends = edges.select(
+        F.struct(*key).alias("edge"), F.col(one).alias("a"), F.col(other).alias("b")
+    )
     sized = ends
     for end in "ab":
         degrees = ends.groupBy(end).agg(F.count("*").alias(f"n_{end}"))
@@ -76,13 +78,16 @@ def _winners(proposals: DataFrame) -> DataFrame:
     return firsts.groupBy("edge", "colour").count().where("count = 2").drop("count")
 
 
-def colour_edges(edges: DataFrame, key: Sequence[str], one: str, other: str, name: str) -> DataFrame:
+def colour_edges(
+    edges: DataFrame, key: Sequence[str], one: str, other: str, name: str
+) -> DataFrame:
     """Add a colour `name` that differs between rows that share a value of `one` or of `other`.
 
     Colours count from 1 without gaps. A row's colour is less than the number of rows with its `one`
-    plus the number with its `other`. So there are fewer than twice as many as the busiest node needs
-    by itself, and hardly more where that node is far busier than its neighbours. The columns `key`
-    tell the rows apart, and none of the named columns is null. The same rows get the same colours.
+    plus the number with its `other`. So there are fewer than twice as many as the busiest node
+    needs by itself, and hardly more where that node is far busier than its neighbours. The columns
+    `key` tell the rows apart, and none of the named columns is null. The same rows get the same
+    colours.
     """
     waiting = written(_owned(edges, key, one, other))
     coloured = waiting.selectExpr("*", "0L AS colour").limit(0)
@@ -97,6 +102,8 @@ def colour_edges(edges: DataFrame, key: Sequence[str], one: str, other: str, nam
             break
 
     gapless = number_rows(coloured.select("colour").distinct(), [], ["colour"], "rank")
-    colours = written(skew_join(coloured, gapless, "colour").selectExpr("edge.*", f"rank AS {name}"))
+    colours = written(
+        skew_join(coloured, gapless, "colour").selectExpr("edge.*", f"rank AS {name}")
+    )
     release(*scratch)
     return edges.join(colours, list(key))

@@ -56,7 +56,7 @@ def split_off_buckets(tables: Tables) -> tuple[Tables, HistoryBuckets | None]:
 
 
 def _pairs_in_place(tables: Tables, buckets: HistoryBuckets, jobs: DataFrame | None) -> DataFrame:
-    """The distinct history pairs of `jobs`. Only a list of jobs too long to broadcast moves them."""
+    """The distinct history pairs of `jobs`. Only a list too long to broadcast moves them."""
     pairs = buckets.pairs(tables.spark)
     if jobs is None:
         return pairs

@@ -15,7 +15,8 @@ class Journal:
     A task that is repeated, after a lost executor or a restart, finds its earlier sends here and
     does not post them again. Only the send that was under way at the crash has no entry.
 
-    A worker does not know Spark's default file system, so pass the folder through `files.qualified`.
+    A worker does not know Spark's default file system, so pass the folder through
+    `files.qualified`.
     """
 
     def __init__(self, folder: str):

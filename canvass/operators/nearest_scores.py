@@ -22,7 +22,9 @@ def _in_spans(rows: DataFrame, offset: str, bit: int, levels: int) -> DataFrame:
     One offset exceeds another just if, under the same higher bits, it has a 1 against a 0.
     """
     return (
-        rows.selectExpr("*", f"bigint({offset}) AS days", f"explode(sequence(0, {levels})) AS level")
+        rows.selectExpr(
+            "*", f"bigint({offset}) AS days", f"explode(sequence(0, {levels})) AS level"
+        )
         .where(f"getbit(days, level) = {bit}")
         .selectExpr(*rows.columns, "level", "shiftright(days, level + 1) AS span")
     )
@@ -41,7 +43,9 @@ def nearest_controls(rows: DataFrame, controls: DataFrame, by: Sequence[str]) ->
         by: The columns that name a group.
     """
     wanted = [*by, "score", "day"]
-    first, last = rows.selectExpr("nvl(min(unix_date(day)), 0)", "nvl(max(unix_date(day)), 0)").first()
+    first, last = rows.selectExpr(
+        "nvl(min(unix_date(day)), 0)", "nvl(max(unix_date(day)), 0)"
+    ).first()
     levels = (last - first).bit_length()
     until = f"IF(unix_date(until) < {last}, unix_date(until) - ({first}) + 1, {1 << levels})"
     usable = controls.where(f"until IS NULL OR unix_date(until) >= {first}")

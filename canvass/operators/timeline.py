@@ -33,7 +33,9 @@ def follow_redirects(hops: DataFrame) -> DataFrame:
         .agg(posts)
         .selectExpr("*", f"{unbroken} AS n_redirects")
         .selectExpr("*", "filter(posts, post -> post.hop <= n_redirects + 1) AS made")
-        .selectExpr("*", "get(made, n_redirects) AS last", f"n_redirects > {MAX_REDIRECTS} AS endless")
+        .selectExpr(
+            "*", "get(made, n_redirects) AS last", f"n_redirects > {MAX_REDIRECTS} AS endless"
+        )
         .selectExpr(
             *PAIR,
             "IF(endless, n_redirects, n_redirects + 1) AS n_posts",
@@ -78,7 +80,8 @@ def timeline(
     sends = written(_with_outcomes(outbox, hops))
     busy = f"took_ms * 1000 + IF({ANSWERED}, {round(gap_seconds * SECOND_US)}L, 0)"
     attempts = sends.where("outcome != 'abandoned'")
-    timed = take_turns(attempts, lanes, ["seq"], "unix_micros(not_before)", busy, "start").selectExpr(
+    turns = take_turns(attempts, lanes, ["seq"], "unix_micros(not_before)", busy, "start")
+    timed = turns.selectExpr(
         *sends.columns,
         "timestamp_micros(start) AS started_at",
         "timestamp_micros(start + took_ms * 1000) AS ended_at",

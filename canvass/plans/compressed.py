@@ -58,7 +58,7 @@ class ExclusionBitmaps:
         self.pages.replace(bitmaps.unite(self.pages.read(), [JOB]))
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """Exactly those rows, with all their columns, whose job does not exclude their candidate."""
+        """Exactly the rows, with all their columns, whose job does not exclude their candidate."""
         outsiders = skew_join(rows, self.staff.read(), CANDIDATE, "left_anti")
         packed = outsiders.select(*PAIR, F.struct(*rows.columns).alias("row"))
         # People without a number get negative ones, which spread over pages that no job has.

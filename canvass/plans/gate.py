@@ -22,7 +22,7 @@ from canvass.operators.worklist import of_jobs
 from canvass.plans.outreach import date_of_run, open_run
 from canvass.plans.run import OutreachRun
 from canvass.settings import RunSettings, run_id_for
-from canvass.sources.files import release, written
+from canvass.sources.files import written
 from canvass.sources.history import History
 from canvass.sources.rehearsal import scripted_webhook
 from canvass.sources.tables import Inputs, Tables
@@ -59,7 +59,12 @@ class GatedRun(OutreachRun):
     """
 
     def __init__(
-        self, tables: Tables, history: History, output: str, settings: RunSettings, gate: Gate = Gate()
+        self,
+        tables: Tables,
+        history: History,
+        output: str,
+        settings: RunSettings,
+        gate: Gate = Gate(),
     ):
         super().__init__(tables, history, output, settings)
         self.gate = gate

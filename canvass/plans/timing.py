@@ -76,7 +76,9 @@ def timed_outreach_run(
     run.ask(recorded_recommender(run.tables.read("responses")))
     run.send(timed_webhook(run.tables.read("webhook_hops"), settings.gap_seconds))
     sends = run.stage("receipts").read().groupBy(JOB)
-    spans = sends.agg(F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"))
+    spans = sends.agg(
+        F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
+    )
     return run.stage("outcomes").read().join(spans, JOB, "left").drop("run_id", "error")
 
 

@@ -116,8 +116,8 @@ def unknown_job_repairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def near_miss_ids(spark: SparkSession, inputs: Inputs, max_distance: int = 2) -> DataFrame:
     """Find the real ids within a few typing errors of each unknown worklist or staff id.
 
-    A mistyped job is skipped, and a mistyped member of staff can be contacted. `entity` is the table
-    of the match, which is `suggested` if every other match of that typed id is farther away.
+    A mistyped job is skipped, and a mistyped member of staff can be contacted. `entity` is the
+    table of the match, which is `suggested` if every other match of that typed id is farther away.
     """
     tables = open_tables(spark, inputs)
 

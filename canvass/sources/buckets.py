@@ -56,7 +56,9 @@ def _insert(rows: DataFrame, folder: str) -> None:
     """Add history rows as at most one file per bucket."""
     spark = rows.sparkSession
     keyed = rows.select(pair_key(F.col("job_id"), F.col(CANDIDATE)), "recommend_at")
-    keyed.repartition(_bucket_count(spark, folder), "pair").write.insertInto(_register(spark, folder))
+    keyed.repartition(
+        _bucket_count(spark, folder), "pair"
+    ).write.insertInto(_register(spark, folder))
 
 
 @dataclass(frozen=True)

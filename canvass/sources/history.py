@@ -11,7 +11,7 @@ from canvass.operators.digests import differences
 from canvass.operators.skew import repeated
 from canvass.sources import files
 from canvass.sources.buckets import HistoryBuckets
-from canvass.sources.schemas import SCHEMAS, conform, stored_types
+from canvass.sources.schemas import conform, stored_types
 from canvass.sources.tables import Location, Tables
 
 

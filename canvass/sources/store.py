@@ -141,7 +141,7 @@ class StoredBundle:
         self._writes.append_with(partial(self._save, tables))
 
     def read(self, schemas: Mapping[str, str], folder: str | None = None) -> dict[str, DataFrame]:
-        """The tables named in `schemas`, all from one subfolder: by default the last replacement."""
+        """The tables named in `schemas`, from one subfolder: by default the last replacement."""
         spark, folder = self._writes.spark, folder or self._writes.last_full()
         return {
             name: spark.read.load(f"{folder}/{name}", "parquet", schema)
@@ -164,7 +164,9 @@ class KeyedTable:
     what lets a stream repeat a batch after a crash.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 128):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 128
+    ):
         self.key = list(key)
         self._log = StoredTable(spark, path)
         self._compact_after = compact_after

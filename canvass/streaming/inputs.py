@@ -43,7 +43,9 @@ def worklists_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/worklists", ["sheet_id"])
 
 
-def keep_worklists(exports: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:
+def keep_worklists(
+    exports: DataFrame, output: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Replace a sheet's entries whenever a valid export newer than its current one arrives.
 
     Invalid exports go to the table `rejected_exports` with the reason.
@@ -56,7 +58,9 @@ def keep_worklists(exports: DataFrame, output: str, every: str | None = None) ->
 
     def merge(batch: DataFrame) -> None:
         changed = written(batch.select("sheet_id", "export.*"))
-        worklists.upsert(sheets.sheet_worklists(changed, ["sheet_id", "export_id"]), cleared=changed)
+        worklists.upsert(
+            sheets.sheet_worklists(changed, ["sheet_id", "export_id"]), cleared=changed
+        )
         release(changed)
 
     rejected, progress = sheets.rejected(inspected), f"{output}/progress"
@@ -152,7 +156,9 @@ def keep_shortlists(
     """
     listed = StoredTable(tables.spark, f"{output}/listed_jobs")
     jobs = listed.write_once(partial(listed_jobs, tables))
-    offered = without_staff(probably_among(eligible_scores(scores, nationalities), jobs, JOB), tables)
+    offered = without_staff(
+        probably_among(eligible_scores(scores, nationalities), jobs, JOB), tables
+    )
     pairs = (
         offered.unionByName(_barred_at_once(tables, jobs, f"{output}/barred"), True)
         .groupBy(*PAIR)
@@ -160,7 +166,9 @@ def keep_shortlists(
     )
 
     def contenders(batch: DataFrame) -> DataFrame:
-        return of_jobs(best_per_job(batch.where("barred IS NULL"), limit), jobs).select(*PAIR, "score")
+        return of_jobs(
+            best_per_job(batch.where("barred IS NULL"), limit), jobs
+        ).select(*PAIR, "score")
 
     def ranked(arrived: DataFrame) -> DataFrame:
         return arrived.groupBy(JOB).applyInPandasWithState(

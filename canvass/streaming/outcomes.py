@@ -54,7 +54,7 @@ class _Span(NamedTuple):
 def _follow_job(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, pause_us: int
 ) -> Iterator[pd.DataFrame]:
-    """Take in a job's changed spans, of which there are none if its timer went off, and judge it."""
+    """Take in a job's changed spans, or none if its timer went off, and judge it."""
     versions = list(state.get[0]) if state.exists else []
     for frame in frames:
         versions += zip(*(frame[name].tolist() for name in _Span._fields))
@@ -101,8 +101,8 @@ def keep_outcomes(
     """Keep each job's `status` current, with its sends, the positions it owes and its pauses.
 
     A job is 'failed' after a transport error, and otherwise 'ok' if it owes nothing. An unfinished
-    one is 'sending' until the stream's latest send is over a pause past its own, to the millisecond.
-    From then on it is 'stalled'. A receipt corrects all this however late it comes.
+    one is 'sending' until the stream's latest send is over a pause past its own, to the
+    millisecond. From then on it is 'stalled'. A receipt corrects all this however late it comes.
 
     Args:
         receipts: The send log as a stream.
@@ -136,7 +136,8 @@ def keep_outcomes(
         )
         return outcomes.withColumn("last_sent_at", F.timestamp_micros("last_sent_at"))
 
-    spans, store = send_spans(receipts, pause_us), outcomes_table(receipts.sparkSession, output).upsert
+    spans = send_spans(receipts, pause_us)
+    store = outcomes_table(receipts.sparkSession, output).upsert
     return start_in_two_steps(spans, with_lengths, judged, store, output, "outcomes", every)
 
 

@@ -51,7 +51,9 @@ def plan_text(rows: DataFrame) -> str:
 def steps_above(rows: DataFrame, table: str) -> list[str]:
     """The operators between the result and the file scans that match the pattern `table`."""
     path, found = {}, []
-    for indent, name, rest in re.findall(r"^([ :+-]*)(?:\*\(\d+\) )?(\w+)(.*)", plan_text(rows), re.M):
+    for indent, name, rest in re.findall(
+        r"^([ :+-]*)(?:\*\(\d+\) )?(\w+)(.*)", plan_text(rows), re.M
+    ):
         path = {depth: step for depth, step in path.items() if depth < len(indent)}
         if name == "FileScan" and re.search(table, rest):
             found += path.values()

@@ -16,7 +16,7 @@ SCHEMA = "job_global_id string, candidate_id string, score double"
 
 
 def highest_total(pairs, per_job, per_person):
-    """The optimum, by adding the most gainful path of a flow network for as long as there is one."""
+    """The optimum, by adding the most gainful path of a flow network while there is one."""
     nodes = {"source": 0, "sink": 1}
     links = {("source", ("job", job)): (per_job, 0) for job, _, _ in pairs}
     links |= {(("person", person), "sink"): (per_person, 0) for _, person, _ in pairs}
@@ -72,7 +72,9 @@ def test_the_proved_share_holds_whatever_the_partitioning(spark, cluster):
 
 @pytest.mark.parametrize("scale", [1e-300, 1e307])
 def test_a_job_gives_up_its_best_candidate_at_any_scale(spark, scale):
-    pairs = [("A", "x", 10 * scale), ("A", "y", 9 * scale), ("B", "x", 8 * scale), ("B", "y", scale)]
+    pairs = [
+        ("A", "x", 10 * scale), ("A", "y", 9 * scale), ("B", "x", 8 * scale), ("B", "y", scale)
+    ]
     assert as_tuples(auction(spark.createDataFrame(pairs, SCHEMA), 1, 1).pairs) == pairs[1:3]
 
 

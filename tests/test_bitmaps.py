@@ -78,7 +78,9 @@ def test_updates_add_up_to_the_warehouses_exclusions(spark, make_tables, output)
 
 
 def test_no_row_and_no_task_holds_a_whole_hot_job(cluster, make_tables, output):
-    pairs = cluster.range(400_000).selectExpr("'hot' AS job_global_id", "string(id) AS candidate_id")
+    pairs = cluster.range(400_000).selectExpr(
+        "'hot' AS job_global_id", "string(id) AS candidate_id"
+    )
     history = pairs.where("candidate_id % 4 > 0").selectExpr(
         "job_global_id AS job_id", "DATE '2024-01-01' AS recommend_at", "candidate_id"
     )

@@ -39,7 +39,9 @@ def hot_history(cluster, tmp_path_factory):
 def test_exclusions_are_the_same_and_never_shuffle_the_history(cluster, make_tables, output):
     folder = make_tables(**awkward(8))
     plain = Tables.in_folder(cluster, folder)
-    tables = plain.replacing(rec_history=HistoryBuckets.create(plain.read("rec_history"), output, 4))
+    tables = plain.replacing(
+        rec_history=HistoryBuckets.create(plain.read("rec_history"), output, 4)
+    )
     for job in (exclusion_pairs, suppress_scores):
         result = job(cluster, tables)
         assert_matches(result, statement_of(job), folder)
@@ -99,7 +101,13 @@ def test_the_next_run_excludes_what_was_recorded_into_the_buckets(spark, make_ta
 
 def test_a_second_call_brings_the_buckets_up_to_date(spark, make_tables, output):
     rows = awkward(9)
-    bucketed_exclusions(spark, make_tables(**rows | {"rec_history": rows["rec_history"][:99]}), output)
+    bucketed_exclusions(
+        spark, make_tables(**rows | {"rec_history": rows["rec_history"][:99]}), output
+    )
     folder = make_tables(**rows)
-    assert_matches(bucketed_exclusions(spark, folder, output), statement_of(exclusion_pairs), folder)
-    assert HistoryBuckets(f"{output}/history_buckets").load(spark).count() == len(rows["rec_history"])
+    assert_matches(
+        bucketed_exclusions(spark, folder, output), statement_of(exclusion_pairs), folder
+    )
+    assert HistoryBuckets(
+        f"{output}/history_buckets"
+    ).load(spark).count() == len(rows["rec_history"])

@@ -71,7 +71,9 @@ def test_a_held_sheet_is_kept_for_review_and_the_others_are_sent(spark, run, pos
     held = outbox.where("NOT released AND not_before IS NULL").select("candidate_id", "barred")
     assert dict(as_tuples(held)) == dict.fromkeys("abc", False) | {"applicant": True, "staff": True}
     counted = outbox.selectExpr("count(*)", "count_if(barred)", "count_if(released)")
-    assert as_tuples(stage("observed").read().drop("checksum")) == as_tuples(counted) == [(10, 3, 4)]
+    assert as_tuples(
+        stage("observed").read().drop("checksum")
+    ) == as_tuples(counted) == [(10, 3, 4)]
     assert stage("outcomes").read().where("status = 'held'").count() == 2
     rejected = stage("rejected_sheets").read().select("sheet_id", "reason")
     assert as_tuples(rejected) == [("invalid", "the sheet is empty")]
@@ -92,7 +94,9 @@ def test_a_run_over_its_limit_sends_nothing_until_the_limit_is_raised(run, posts
         lambda rows: rows.withColumn("run_id", F.expr("replace(run_id, 'clean', 'half failed')")),
     ],
 )
-def test_nothing_is_sent_if_the_outbox_is_not_what_was_counted(run, posts, stage, monkeypatch, damage):
+def test_nothing_is_sent_if_the_outbox_is_not_what_was_counted(
+    run, posts, stage, monkeypatch, damage
+):
     staged = GatedRun._staged
     monkeypatch.setattr(GatedRun, "_staged", lambda *arguments: damage(staged(*arguments)))
     with pytest.raises(GateError, match="the lists call for"):

@@ -68,7 +68,9 @@ def test_crash_in_the_middle_of_a_batch(session, make_tables, output, monkeypatc
     assert_matches(job(session, folder, output), statement_of(job), folder)
 
 
-def test_a_batch_of_thousands_of_keys_reads_nothing_stored(session, make_tables, output, monkeypatch):
+def test_a_batch_of_thousands_of_keys_reads_nothing_stored(
+    session, make_tables, output, monkeypatch
+):
     ids = session.range(200_000, numPartitions=2)
     names = ids.selectExpr("id", "string(id) AS global_id")
     tables = Tables.in_folder(session, make_tables()).replacing(jobs=names, users=names)
@@ -84,7 +86,9 @@ def test_a_batch_of_thousands_of_keys_reads_nothing_stored(session, make_tables,
         streams = {}
         for table, values in columns.items():
             streams[table] = arriving(session, SCHEMAS[table], f"{output}/{table}*")
-            rows.selectExpr(*values).toDF(*streams[table].columns).write.save(f"{output}/{table}{day}")
+            rows.selectExpr(*values).toDF(*streams[table].columns).write.save(
+                f"{output}/{table}{day}"
+            )
         finish(
             *inputs.keep_worklists(streams["sheet_exports"], output),
             *inputs.keep_applicants(streams["job_applications"], tables, output),
@@ -103,12 +107,16 @@ def test_a_batch_of_thousands_of_keys_reads_nothing_stored(session, make_tables,
     firsts = inputs.applicants_table(session, output).read().groupBy("first_applied_at").count()
     assert as_tuples(firsts) == [(at("2024-04-01"), 5_000), (at("2024-05-01"), 195_000)]
     scores = inputs.shortlists_table(session, output).read().groupBy("score")
-    assert as_tuples(scores.agg(F.count("*"), F.max("pos"))) == [(0.5, 195_000, 100), (0.9, 5_000, 3)]
+    assert as_tuples(
+        scores.agg(F.count("*"), F.max("pos"))
+    ) == [(0.5, 195_000, 100), (0.9, 5_000, 3)]
     entries = inputs.worklists_table(session, output).read().groupBy("job_global_id").count()
     assert as_tuples(entries) == [("2024-05-01", 200_000)]
 
 
-def test_a_shortlist_remembers_exclusions_and_its_highest_scores(session, make_tables, land, output):
+def test_a_shortlist_remembers_exclusions_and_its_highest_scores(
+    session, make_tables, land, output
+):
     folder = make_tables(**graph({"J": ["applicant"]}), worklist_rows=[(1, "J", "", "", "")])
 
     def catch_up(**scores):
@@ -129,7 +137,9 @@ def test_a_silent_job_is_reported_and_a_late_receipt_corrects_it(session, land,
 
     def catch_up(*rows):
         finish(*outcomes.keep_outcomes(land("receipts", *rows), planned, output))
-        return {row[1]: row[2:6] for row in as_tuples(outcomes.outcomes_table(session, output).read())}
+        return {
+            row[1]: row[2:6] for row in as_tuples(outcomes.outcomes_table(session, output).read())
+        }
 
     first, third = receipt(1, "2024-03-08 00:00"), receipt(3, "2024-03-08 00:01:30")
     just_in_time = receipt(1, "2024-03-08 00:02:30", job="K")

@@ -55,7 +55,9 @@ def send_one_by_one(outbox, hops, by_lane):
         started = max(not_before, free.get(by_lane and lane, not_before))
         free[by_lane and lane] = started + took + timedelta(seconds=10 if status else 0)
         abandoned |= set() if status else {job}
-        walked.append((seq, "answered" if status else "lost", n_posts, status, started, started + took))
+        walked.append(
+            (seq, "answered" if status else "lost", n_posts, status, started, started + took)
+        )
     return walked
 
 
@@ -65,7 +67,9 @@ def test_the_timeline_equals_sending_one_by_one(cluster, lanes):
     for number in range(120):
         for pos in range(1, 300 if number == 40 else draw.randint(2, 30)):
             job, seq = f"J{number}", len(outbox)
-            outbox.append(("run", job, pos, f"U{pos}", seq, START + timedelta(0, 10 * seq), number % 3))
+            outbox.append(
+                ("run", job, pos, f"U{pos}", seq, START + timedelta(0, 10 * seq), number % 3)
+            )
             for hop, status in draw.choice(CHAINS[:4] if number == 40 else CHAINS).items():
                 hops[job, f"U{pos}", hop] = status, draw.choice([0, 1, 250] * 20 + [60_000])
 

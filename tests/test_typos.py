@@ -31,7 +31,8 @@ def test_the_join_equals_comparing_all_pairs(spark, max_distance, width):
     def mistyped(id_):
         for _ in range(draw.randint(0, 4)):
             at = draw.randint(0, len(id_))
-            id_ = id_[:at] + draw.choice(["", draw.choice(letters)]) + id_[at + draw.randint(0, 1) :]
+            inserted = draw.choice(["", draw.choice(letters)])
+            id_ = id_[:at] + inserted + id_[at + draw.randint(0, 1) :]
         return id_
 
     sizes = [0, 1, 2, 3, 4, 5, 15, 16, 17, 18, 19, 32, 33, 50] * 4
@@ -54,7 +55,9 @@ def test_ids_that_share_a_long_beginning_are_not_all_measured(spark, monkeypatch
 def test_only_a_single_nearest_match_is_suggested(spark, make_tables):
     folder = make_tables(
         jobs=[(n, id_, "") for n, id_ in enumerate(["J-1234", "J-1234", "J-1299", "K-77", "K-78"])],
-        worklist_rows=[(n, id_, "", "", "") for n, id_ in enumerate(["J-1235", "K-7", "K-77", None])],
+        worklist_rows=[
+            (n, id_, "", "", "") for n, id_ in enumerate(["J-1235", "K-7", "K-77", None])
+        ],
         users=[(1, "ab"), (2, "J-1236")],
         staff=[("ba",), ("",), ("nobody",)],
     )
