@@ -89,7 +89,7 @@ def _loss_mask(segments: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's `part`, the `n_parts` and a part's `role_before`. Only long ones are ranked."""
+    """Add `part`, `n_parts` and a part's `role_before`. Only long conversations need ranking."""
     sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part))
     long = written(sizes.toDF("long_id", "n_parts").where("n_parts > 1"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))

@@ -85,7 +85,9 @@ def _count_survivors(
             yield from pa.table(
                 {
                     "lang": langs.dictionary.take(counted["lang"]),
-                    "phrase": pc.binary_join_element_wise(pa.repeat(b"", len(counted)), *parts, b""),
+                    "phrase": pc.binary_join_element_wise(
+                        pa.repeat(b"", len(counted)), *parts, b""
+                    ),
                     "count": counted["count_all"],
                 }
             ).to_batches()

@@ -92,7 +92,7 @@ def _digest() -> Column:
 
 
 def _verified(hits: DataFrame, windows: DataFrame) -> DataFrame:
-    """For the `digest` of each text with true hits, their `items` and the `spans` that they cover."""
+    """For the `digest` of each text with true hits, their `items` and the `spans` they cover."""
     holders = windows.groupBy("words").agg(F.collect_set("item_id").alias("items"))
     in_order = "OVER (PARTITION BY digest ORDER BY first_word, end_word ROWS BETWEEN UNBOUNDED"
     reached = f"max(end_word) {in_order} PRECEDING AND 1 PRECEDING)"
@@ -123,7 +123,8 @@ def _search(
         partial(_scan, lengths=lengths, hashes=hashes),
         f"struct<n_words: long, hits: array<struct<{_HIT}>>>",
     )
-    scanned = docs.select(F.struct(F.lit(0), *keep).alias("kept"), "text", scan("text").alias("seen"))
+    kept = F.struct(F.lit(0), *keep).alias("kept")
+    scanned = docs.select(kept, "text", scan("text").alias("seen"))
     digest = F.when(F.size("seen.hits") > 0, _digest()).alias("digest")
     scanned = written(scanned.select("kept", "seen.*", digest))
     findings = written(_verified(scanned.select("digest", F.inline("hits")), windows))

@@ -123,11 +123,14 @@ class LineIndex:
         """
         spark = self.counts.sparkSession
         stored, steps = StoredBundle(spark, path), len(self.loaded_from) + len(self.unsaved)
-        if self.loaded_from and self.loaded_from == tuple(stored.folders()) and steps <= _MOST_CHANGES:
+        is_current = self.loaded_from and self.loaded_from == tuple(stored.folders())
+        if is_current and steps <= _MOST_CHANGES:
             for change in self.unsaved:
                 stored.append(**change)
         else:
-            settings = spark.createDataFrame([(self.min_chars, self.min_docs, self.shards)], _SETTINGS)
+            settings = spark.createDataFrame(
+                [(self.min_chars, self.min_docs, self.shards)], _SETTINGS
+            )
             stored.replace(settings=settings, **{name: getattr(self, name) for name in _TABLES})
 
     def insert(self, docs: DataFrame) -> Self:

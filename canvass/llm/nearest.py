@@ -132,7 +132,9 @@ def _calibrate(index: VectorIndex, sample: pa.Table, exact: DataFrame, recall: f
     return float(np.quantile([1, *ratios.values()], recall, method="higher"))
 
 
-def _route(batches: Batches, shared: Broadcast, beam: int, ratio: float, shard_size: int) -> Batches:
+def _route(
+    batches: Batches, shared: Broadcast, beam: int, ratio: float, shard_size: int
+) -> Batches:
     """A row for each query and `shard` that holds a part of the `lists` that it looks into."""
     centroids, links, starts = shared.value
     width, n_shards = centroids.shape[1] - 1, starts[-1] // shard_size + 1
@@ -145,7 +147,9 @@ def _route(batches: Batches, shared: Broadcast, beam: int, ratio: float, shard_s
         trips = rows * n_shards + ranges(first, spans)
         lists = np.repeat(lists, spans)[np.argsort(trips)].astype(np.int32)
         trips, sizes = np.unique(trips, return_counts=True)
-        routes = {"row": trips // n_shards, "shard": trips % n_shards, "lists": as_lists(lists, sizes)}
+        routes = {
+            "row": trips // n_shards, "shard": trips % n_shards, "lists": as_lists(lists, sizes)
+        }
         for part in in_blocks([pa.record_batch(routes)], width):
             columns = [*batch.take(part["row"]).columns, part["shard"], part["lists"]]
             yield pa.record_batch(columns, [*batch.schema.names, "shard", "lists"])
@@ -214,7 +218,9 @@ def search(
     """
     vectors, askers = merge_copies(queries)
     if ratio is None:
-        ratio = _calibrate(index, *_compare_with_all(index, vectors, askers, k, sample_size), recall)
+        ratio = _calibrate(
+            index, *_compare_with_all(index, vectors, askers, k, sample_size), recall
+        )
     # Every query reads so many lists that even the emptiest would fill its result.
     beam = max(int(np.searchsorted(np.cumsum(np.sort(index.natives)), k + 1)) + 1, _LEAST_LISTS)
 

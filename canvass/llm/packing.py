@@ -170,9 +170,9 @@ def pack_documents(
 
     The result depends on the rows alone, not on their order or partitions, so a repeated task packs
     alike. A null text is empty and gives the end id alone. Rows with a null or repeated `doc_id`
-    are packed like any other. Of equally long pieces, the rest of a cut one is taken first, and then
-    the last by the hash of its text, its `doc_id` and its `start`. Other columns are ignored, and an
-    empty table gives no pieces.
+    are packed like any other. Of equally long pieces, the rest of a cut one is taken first, and
+    then the last by the hash of its text, its `doc_id` and its `start`. Other columns are ignored,
+    and an empty table gives no pieces.
 
     Args:
         docs: The columns `doc_id` and `text`.

@@ -83,16 +83,20 @@ def _from_start(gram: Column) -> Column:
 
 
 def _from_end(gram: Column) -> Column:
-    return F.xxhash64(gram["gram"], gram["last"] - F.length("word"), F.substr("word", gram["last"] + 3))
+    return F.xxhash64(
+        gram["gram"], gram["last"] - F.length("word"), F.substr("word", gram["last"] + 3)
+    )
 
 
 def _signatures(prefixed: DataFrame) -> DataFrame:
-    """Each word with the `reach` of its prefix, and hashes of its `pivots` and `probes` in place."""
+    """Each word with the `reach` of its prefix, and hashes of its `pivots` and `probes`."""
     return prefixed.withColumn("pair", choose_pivots(F.col("prefix"))).select(
         "word",
         F.element_at("prefix", -1)["cost"].alias("reach"),
         F.array(_from_start(F.col("pair.left")), _from_end(F.col("pair.right"))).alias("pivots"),
-        F.concat(F.transform("prefix", _from_start), F.transform("prefix", _from_end)).alias("probes"),
+        F.concat(
+            F.transform("prefix", _from_start), F.transform("prefix", _from_end)
+        ).alias("probes"),
     )
 
 

@@ -91,7 +91,10 @@ def merge_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
     )
     digested = usable.selectExpr(
-        "bigint(vec_id)", "embedding", "xxhash64(embedding) AS draw", "xxhash64(1, embedding) AS more"
+        "bigint(vec_id)",
+        "embedding",
+        "xxhash64(embedding) AS draw",
+        "xxhash64(1, embedding) AS more",
     )
     merged = digested.groupBy("draw", "more").agg(
         F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding")
@@ -138,7 +141,9 @@ def _sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
     return vectors.where(F.pmod("draw", F.lit(count)) < size)
 
 
-def _split_clusters(sample: DataFrame, parents: np.ndarray, radius: float, size: float) -> np.ndarray:
+def _split_clusters(
+    sample: DataFrame, parents: np.ndarray, radius: float, size: float
+) -> np.ndarray:
     """Split each parent's part of the sample, in a task of its own, into clusters of `size`."""
     width, shared = parents.shape[1] - 1, sample.sparkSession.sparkContext.broadcast(parents)
 
@@ -146,7 +151,9 @@ def _split_clusters(sample: DataFrame, parents: np.ndarray, radius: float, size:
         for batch in in_blocks(batches, len(shared.value) + width):
             points = on_sphere(batch["embedding"], width, radius)
             parent = np.argmax(points @ shared.value.T, axis=1)
-            yield pa.record_batch({"parent": parent, "draw": batch["draw"], "point": _as_rows(points)})
+            yield pa.record_batch(
+                {"parent": parent, "draw": batch["draw"], "point": _as_rows(points)}
+            )
 
     def split(cluster: pa.Table) -> pa.Table:
         points = _from_rows(cluster.sort_by("draw")["point"])
@@ -176,7 +183,9 @@ def _link(spark: SparkSession, centroids: np.ndarray) -> np.ndarray:
 
 def fit_graph(vectors: DataFrame, settings: IndexSettings) -> Graph:
     """Cluster a bounded sample of distinct vectors level by level, and link the last centroids."""
-    count, width = vectors.selectExpr("greatest(count(*), 1)", "nvl(max(size(embedding)), 1)").first()
+    count, width = vectors.selectExpr(
+        "greatest(count(*), 1)", "nvl(max(size(embedding)), 1)"
+    ).first()
     length = F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x))
     longest = _sample(vectors, count, _RADIUS_SAMPLE).agg(F.max(length)).first()[0]
     radius = min(longest or 1.0, np.finfo(float).max)

@@ -72,7 +72,9 @@ def test_conversations_read_back_as_they_were_given(cluster, turns_per_part):
 def test_the_parts_are_pieces_of_one_text(cluster, turns_per_part):
     said = {1: ["assistant"] * 1025, 2: Random(3).choices(["user", "assistant", ""], k=2100)}
     rows = [(key, at, role, f"é{at}") for key in said for at, role in enumerate(said[key])]
-    examples = format_conversations(cluster.createDataFrame(rows, TURNS), "assistant", turns_per_part)
+    examples = format_conversations(
+        cluster.createDataFrame(rows, TURNS), "assistant", turns_per_part
+    )
     parts = sorted(examples.collect())
     lengths = dict(audit_conversations(examples).select("conv_id", "formatted_chars").collect())
     for key, turns in groupby(rows, lambda row: row[0]):

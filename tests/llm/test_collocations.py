@@ -86,7 +86,9 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     counts = {(): big, ("a",): big - 1, ("b",): big - 9, ("a", "b"): big // 3, ("b", "a"): big // 9}
     counts = {("x", words): count for words, count in {**counts, tuple("aba"): big // 11}.items()}
     rows = [(lang, " ".join(words), count) for (lang, words), count in counts.items()]
-    ranked = rank_collocations(spark.createDataFrame(rows, "lang string, phrase string, count long"))
+    ranked = rank_collocations(
+        spark.createDataFrame(rows, "lang string, phrase string, count long")
+    )
     assert unordered(ranked.collect()) == unordered(plain_ranking(counts, 2000))
 
 

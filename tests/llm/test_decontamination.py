@@ -63,7 +63,7 @@ def test_equal_hashes_alone_hit_nothing(spark, monkeypatch):
 
 
 def test_a_benchmark_of_twenty_megabytes_takes_one_scan(spark):
-    words = "concat_ws(' ', transform(sequence(1, 40), at -> format_string('w%010d', id * 40 + at)))"
+    words = "concat_ws(' ', transform(sequence(1, 40), n -> format_string('w%010d', id * 40 + n)))"
     items = spark.range(44_000).selectExpr("id AS item_id", f"{words} AS text")
     assert items.selectExpr("sum(length(text))").first()[0] > 20 << 20
     scans = spark.sparkContext.accumulator(0)
@@ -73,7 +73,9 @@ def test_a_benchmark_of_twenty_megabytes_takes_one_scan(spark):
     docs = quoted.where(F.udf(lambda: scans.add(1) is None, "boolean").asNondeterministic()())
     found = measure_contamination(docs, items).select("doc_id", "n_hit", "items").collect()
     lengths = ((440 * number, number % 20) for number in range(100))
-    assert sorted(found) == [(id_, n, [str(id_)]) if n >= 10 else (id_, 0, []) for id_, n in lengths]
+    assert sorted(found) == [
+        (id_, n, [str(id_)]) if n >= 10 else (id_, 0, []) for id_, n in lengths
+    ]
     assert scans.value == 100
 
 

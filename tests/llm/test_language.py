@@ -40,7 +40,9 @@ def kernel(texts, others):
         return {padded[at : at + n] for at in range(len(padded) - 3) for n in range(1, 5)}
 
     columns = list(map(grams, others))
-    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in columns] for a in map(grams, texts)])
+    return np.array(
+        [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in columns] for a in map(grams, texts)]
+    )
 
 
 def test_the_kernel_counts_shared_ngrams_of_one_to_four_bytes():

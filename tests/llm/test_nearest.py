@@ -51,7 +51,9 @@ def mixed(spark):
     ]
     matrix = random.permutation(np.vstack(parts)).astype(np.float32)
     rows = embeddings(spark, list(enumerate(matrix.tolist())))
-    return matrix, VectorIndex.build(rows, IndexSettings(list_size=5)), rows.where("vec_id % 20 = 0")
+    return matrix, VectorIndex.build(
+        rows, IndexSettings(list_size=5)
+    ), rows.where("vec_id % 20 = 0")
 
 
 def test_the_search_finds_nine_in_ten_and_knows_it(mixed):
