@@ -20,7 +20,7 @@ from canvass.llm.block_tables import BUCKET, table_masks, tiled_buckets
 from canvass.llm.corpus import DOCUMENT, version
 from canvass.llm.words import Words, offsets_of, ranges, text_function
 from canvass.operators.components import component_roots
-from canvass.operators.skew import skew_join
+from canvass.operators.skew import probably_among, skew_join
 from canvass.sources.files import release, written
 
 _SEED = 42
@@ -128,12 +128,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group of `near_duplicate_groups`."""
+    """Keep exactly one row, with all its columns, of each group of `near_duplicate_groups`.
+
+    Only the rows that lose, or that repeat another's id and text, are looked for among the texts.
+    """
     groups = near_duplicate_groups(docs, shingle, radius)
-    leaders = groups.where("leads").select(F.struct(*DOCUMENT).alias("document"))
+    counted = groups.groupBy(F.struct(*DOCUMENT).alias("document"), "leads").count()
+    contested = written(counted.where("NOT leads OR count > 1"))
     rows = docs.select(F.struct("doc_id", version()).alias("document"), F.struct("*").alias("row"))
     # Rows that agree in id and text all lead, so the first by their other columns is taken.
     others = F.col("row").dropFields("text").cast("string")
     repeat = F.row_number().over(Window.partitionBy("document").orderBy(others))
-    kept = rows.join(leaders, "document", "left_semi").withColumn("repeat", repeat)
-    return kept.where("repeat = 1").select("row.*")
+    repeated = contested.where("leads")
+    firsts = probably_among(rows, repeated, "document").withColumn("repeat", repeat)
+    kept = firsts.where("repeat = 1").drop("repeat").join(repeated, "document", "left_semi")
+    return rows.join(contested, "document", "left_anti").union(kept).select("row.*")
