@@ -8,10 +8,15 @@ common an n-gram is, it makes one row per block. Spark partitions the n-grams by
 bucket is grouped into its count table, which is joined back to the exploded n-grams, and each block
 then sums the scores of its documents. Between the steps, the n-grams of a block and a bucket travel
 as one row of packed columns, which keeps the shuffles small.
+
+A block is split only so many ways, or those rows would grow with the square of the corpus. Where
+more buckets are needed, hubs merge the rows of many blocks, split them further as if they were
+blocks themselves, and hand the counts back the same way.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +41,8 @@ _GRAMS = "bucket int, block long, grams binary, counts binary"
 _FOUND = "block long, bucket int, size long, counts binary"
 _SCORES = "doc_id long, n_words long, log_score double, matches array<long>"
 
-# N-grams that one task counts, and the hash buckets that make up its share.
-_TASK_GRAMS, _TASK_BUCKETS = 1_000_000, 3
+# The hash buckets that make up one task's share.
+_TASK_BUCKETS = 3
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -85,32 +90,52 @@ def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
     return ((grams >> 32) * np.uint64(buckets) >> 32).view(np.int64)
 
 
+def _as_pages(block: pa.Scalar, grams: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+    """A row for each bucket in which a block has some of these sorted n-grams."""
+    bucket, sizes = np.unique(_bucket(grams, buckets), return_counts=True)
+    return pa.table(
+        {
+            "bucket": bucket.astype(np.int32),
+            "block": pa.repeat(block, len(bucket)),
+            "grams": as_binaries(grams, sizes),
+            "counts": as_binaries(counts, sizes),
+        }
+    )
+
+
 def _explode(
     batches: Iterator[pa.RecordBatch], order: int, buckets: int, wanted: range
 ) -> Iterator[pa.RecordBatch]:
     """For each block and wanted bucket, the block's distinct n-grams there, sorted and counted."""
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
         grams, counts = np.unique(_Block(row, order).grams(wanted, buckets)[1], return_counts=True)
-        bucket, sizes = np.unique(_bucket(grams, buckets), return_counts=True)
-        yield pa.record_batch(
-            {
-                "bucket": bucket.astype(np.int32),
-                "block": pa.repeat(row["block"][0], len(bucket)),
-                "grams": as_binaries(grams, sizes),
-                "counts": as_binaries(counts.astype(np.int32), sizes),
-            }
-        )
-
-
-def _unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in a packed column, and how many each row has."""
-    data, offsets = text_bytes(column.combine_chunks())
-    return data.view(kind), np.diff(offsets) // np.dtype(kind).itemsize
-
-
-def _counts_elsewhere(pages: pa.Table) -> pa.Table:
-    """For each block in a bucket, how often the others hold each of its n-grams, compressed."""
-    (grams, sizes), (n, _) = _unpack(pages["grams"], np.int64), _unpack(pages["counts"], np.int32)
+        yield from _as_pages(row["block"][0], grams, counts.astype(np.int32), buckets).to_batches()
+
+
+def _unpack(pages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams and counts of some rows, and how many each has. A hub's counts are wider."""
+    grams, offsets = text_bytes(pages["grams"].combine_chunks())
+    counts, _ = text_bytes(pages["counts"].combine_chunks())
+    width = 8 * len(counts) // len(grams)
+    return grams.view(np.uint64), counts.view(f"i{width}"), np.diff(offsets) // 8
+
+
+def _decompress(found: pa.Table) -> np.ndarray:
+    """The counts that came back to one block, in the order of its n-grams."""
+    pages, codec = found.sort_by("bucket"), pa.Codec("zstd")
+    parts = map(codec.decompress, pages["counts"].to_pylist(), pages["size"].to_pylist())
+    return np.frombuffer(b"".join(parts), np.int64)
+
+
+def _merge_at_hub(pages: pa.Table, buckets: int) -> pa.Table:
+    grams, n, _ = _unpack(pages)
+    distinct, places = np.unique(grams, return_inverse=True)
+    return _as_pages(pages["hub"][0], distinct, np.bincount(places, n).astype(np.int64), buckets)
+
+
+def _counts_elsewhere(pages: pa.Table, beyond: pa.Table | None) -> pa.Table:
+    """For each block, how often the others here and `beyond` hold its n-grams, compressed."""
+    grams, n, sizes = _unpack(pages)
     exploded = pa.table({"gram": grams, "n": n, "row": np.arange(len(grams))})
     by_gram = exploded.group_by("gram", use_threads=False)
     count_table = by_gram.aggregate([("n", "sum"), ("n", "count")])
@@ -119,6 +144,8 @@ def _counts_elsewhere(pages: pa.Table) -> pa.Table:
 
     elsewhere, codec = np.zeros(len(grams), np.int64), pa.Codec("zstd")
     elsewhere[joined["row"].to_numpy()] = pc.subtract(joined["n_sum"], joined["n"]).to_numpy()
+    if beyond is not None:
+        elsewhere += _decompress(beyond)[np.unique(grams, return_inverse=True)[1]]
     parts = np.split(elsewhere, np.cumsum(sizes)[:-1])
     return pa.table(
         {
@@ -130,6 +157,29 @@ def _counts_elsewhere(pages: pa.Table) -> pa.Table:
     )
 
 
+def _look_up(pages: DataFrame, buckets: int, splits: list[int], tasks: int) -> DataFrame:
+    """`_counts_elsewhere` for rows in so many buckets, each of which is still to be split so."""
+    if not splits:
+        by_bucket = pages.repartition(tasks, "bucket").groupBy("bucket")
+        return written(by_bucket.applyInArrow(lambda own: _counts_elsewhere(own, None), _FOUND))
+    hubs, finer = prod(splits), buckets * splits[0]
+    hub = F.expr(f"bucket * {hubs}L + pmod(xxhash64(block), {hubs})")
+    by_hub = pages.withColumn("hub", hub).repartition(tasks, "hub").groupBy("hub")
+    merged = by_hub.applyInArrow(lambda own: _merge_at_hub(own, finer), _GRAMS)
+    beyond = _look_up(merged, finer, splits[1:], tasks)
+    found = written(by_hub.cogroup(beyond.groupBy("block")).applyInArrow(_counts_elsewhere, _FOUND))
+    release(beyond)
+    return found
+
+
+def _splits(buckets: int, fan_out: int) -> list[int]:
+    """The fewest factors of at most `fan_out` that make at least so many buckets."""
+    if buckets <= fan_out:
+        return [buckets]
+    later = _splits(-(-buckets // fan_out), fan_out)
+    return [-(-buckets // prod(later)), *later]
+
+
 def _run_lengths(opens: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(opens), append=len(opens))
 
@@ -139,9 +189,7 @@ def _in_other_documents(grams: np.ndarray, owners: np.ndarray, elsewhere: pa.Tab
     new_gram = np.diff(grams, prepend=~grams[:1]) != 0
     in_block = _run_lengths(new_gram)
     in_document = _run_lengths(new_gram | (owners != np.roll(owners, 1)))
-    pages, codec = elsewhere.sort_by("bucket"), pa.Codec("zstd")
-    parts = map(codec.decompress, pages["counts"].to_pylist(), pages["size"].to_pylist())
-    in_corpus = in_block + np.frombuffer(b"".join(parts), np.int64)
+    in_corpus = in_block + _decompress(elsewhere)
     return np.repeat(in_corpus, in_block) - np.repeat(in_document, in_document)
 
 
@@ -192,18 +240,22 @@ def score_by_backoff(
     alpha: float = 0.4,
     passes: int = 3,
     block_bytes: int = 4 << 20,
+    task_grams: int = 1_000_000,
+    fan_out: int = 1024,
 ) -> DataFrame:
     """Score each whole `text` with the n-gram counts of all other rows.
 
-    Returns per row its `doc_id` and `n_words`; `log_score`, the sum of the natural logarithms of
-    its words' scores; `perplexity`, which is exp(-log_score / n_words); and `matches`, how many of
+    Returns per row its `doc_id`; `score`, the mean natural logarithm of its words' scores, by which
+    documents of any length compare; `n_words`; `log_score`, the sum of those logarithms;
+    `perplexity`, which is exp(-score); and `matches`, which counts how many of
     its words were unseen, scored as a unigram, as a bigram and so on. A document's own counts are
     left out, or it would never have to back off. An unseen word backs off once more, to
     1 / (other words + 1). N-grams stay inside a document and are told apart by 64-bit hashes.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A
-    text without any, or null, has `log_score` 0 and a null `perplexity`. Each row is a document
-    whatever its `doc_id`, so repeated rows vouch for each other. Other columns are ignored.
+    text without any, or null, has `log_score` 0 and a null `score` and `perplexity`. Each row is a
+    document whatever its `doc_id`, so repeated rows vouch for each other. Other columns are
+    ignored, and an empty table gives no rows.
 
     Args:
         docs: The columns `doc_id` and `text`.
@@ -212,6 +264,8 @@ def score_by_backoff(
         passes: The hashes are counted, and then the blocks scored, in so many shares in turn. This
             divides the disk that the shuffles need. The result is the same.
         block_bytes: About how much text a block holds. The result is the same.
+        task_grams: About the most n-grams that one task counts. The result is the same.
+        fan_out: The most ways in which a block or a hub is split at once. The result is the same.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     gathered = texts.mapInArrow(partial(_gather, block_bytes=block_bytes), _BLOCKS)
@@ -221,15 +275,14 @@ def score_by_backoff(
     blocks = written(in_turns.withColumn("block", number))
     n_words = blocks.selectExpr("nvl(sum(n_words), 0)").first()[0]
     spark = docs.sparkSession
-    tasks = max(order * n_words // (passes * _TASK_GRAMS), spark.sparkContext.defaultParallelism)
-    per_pass = tasks * _TASK_BUCKETS
+    tasks = max(order * n_words // (passes * task_grams), spark.sparkContext.defaultParallelism)
+    per_pass, *splits = _splits(tasks * _TASK_BUCKETS, fan_out)
     shares = [range(turn * per_pass, (turn + 1) * per_pass) for turn in range(passes)]
 
     found = []
     for wanted in shares:
         explode = partial(_explode, order=order, buckets=passes * per_pass, wanted=wanted)
-        exploded = blocks.mapInArrow(explode, _GRAMS).repartition(tasks, "bucket")
-        found.append(written(exploded.groupBy("bucket").applyInArrow(_counts_elsewhere, _FOUND)))
+        found.append(_look_up(blocks.mapInArrow(explode, _GRAMS), passes * per_pass, splits, tasks))
 
     def score(row: pa.Table, elsewhere: pa.Table) -> pa.Table:
         return _score(row, elsewhere, order, shares, alpha)
@@ -242,6 +295,7 @@ def score_by_backoff(
     release(blocks, *found)
     return reduce(DataFrame.union, parts).selectExpr(
         "doc_id",
+        "try_divide(log_score, n_words) AS score",
         "n_words",
         "log_score",
         "exp(-try_divide(log_score, n_words)) AS perplexity",

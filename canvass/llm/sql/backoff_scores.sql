@@ -22,12 +22,11 @@ WITH split AS (
            CASE WHEN c3 > 0 THEN c3 / lag(c2) OVER in_order
                 WHEN c2 > 0 THEN c2 / lag(c1) OVER in_order
                 WHEN c1 > 0 THEN c1 / c0
-                ELSE 1 / (c0 + 1) END AS score
+                ELSE 1 / (c0 + 1) END AS word_score
     FROM counted WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
 )
-SELECT doc_id, count(place) AS n_words,
-       coalesce(sum(ln(score) + (least(place, 3) - matched) * ln(0.4)), 0) AS log_score,
-       exp(-log_score / nullif(n_words, 0)) AS perplexity,
+SELECT doc_id, avg(ln(word_score) + (least(place, 3) - matched) * ln(0.4)) AS score,
+       count(place) AS n_words, coalesce(score * n_words, 0) AS log_score, exp(-score) AS perplexity,
        [count(*) FILTER (matched = 0), count(*) FILTER (matched = 1),
         count(*) FILTER (matched = 2), count(*) FILTER (matched = 3)] AS matches
 FROM documents LEFT JOIN scored USING (doc_id)

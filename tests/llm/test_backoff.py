@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from canvass.llm import backoff
 from canvass.llm.backoff import score_by_backoff
 from tests.llm.samples import documents, odd_texts, plain_words, prose, with_clashes
 
@@ -32,7 +33,13 @@ def by_recursion(texts, order, alpha=0.4):
 
 
 @pytest.mark.parametrize(
-    "options", [{"order": 3}, {"order": 5, "passes": 1, "block_bytes": 2000}, {"order": 1}]
+    "options",
+    [
+        {"order": 3},
+        {"order": 5, "passes": 1, "block_bytes": 2000},
+        {"order": 1},
+        {"order": 3, "passes": 2, "block_bytes": 2000, "fan_out": 4},
+    ],
 )
 def test_scores_equal_the_recursion(cluster, options):
     random = Random(1)
@@ -46,9 +53,24 @@ def test_scores_equal_the_recursion(cluster, options):
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     for row in found:
         assert (row.n_words, row.log_score) == pytest.approx(expected[row.doc_id])
+        assert (row.score or 0) * row.n_words == pytest.approx(row.log_score)
         assert sum(row.matches) == row.n_words and (row.perplexity is None) == (row.n_words == 0)
 
 
+def test_the_shuffled_rows_per_block_are_bounded_by_the_fan_out(spark, monkeypatch):
+    look_up, shuffled, random = backoff._look_up, Counter(), Random(2)
+
+    def counted(pages, *arguments):
+        shuffled[n_docs] += pages.count()
+        return look_up(pages, *arguments)
+
+    monkeypatch.setattr(backoff, "_look_up", counted)
+    for n_docs in (50, 200):
+        docs = documents(spark, [(number, prose(random, 300)) for number in range(n_docs)])
+        score_by_backoff(docs, passes=1, block_bytes=2000, task_grams=4000, fan_out=16)
+        assert shuffled[n_docs] <= 2 * 16 * n_docs
+
+
 def test_tables_with_nothing_to_count(spark):
     assert score_by_backoff(documents(spark, []), passes=1).collect() == []
     (alone,) = score_by_backoff(documents(spark, [(1, "only")]), passes=1).collect()
