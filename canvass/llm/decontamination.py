@@ -190,7 +190,9 @@ def find_contamination(
 
 def drop_contaminated(found: DataFrame, tolerated_share: float = 0.0) -> DataFrame:
     """The rows of `find_contamination` in which at most that share of the words is hit."""
-    return found.where(F.col("n_hit") <= F.col("n_words") * tolerated_share)
+    # Asked in this order, so that the words of clean documents need not be counted.
+    n_hit = F.col("n_hit")
+    return found.where((n_hit == 0) | (n_hit <= F.col("n_words") * tolerated_share))
 
 
 def cut_contaminated_spans(found: DataFrame) -> DataFrame:
