@@ -7,7 +7,7 @@ needs only sums of small matrices, which the executors compute, and one ridge so
 languages, each against the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.llm.corpus import with_fields
-from canvass.llm.words import as_lists, as_struct, text_bytes, text_function, text_slices
+from canvass.llm.words import (
+    as_lists,
+    as_struct,
+    offsets_of,
+    ranges,
+    text_bytes,
+    text_function,
+    text_slices,
+)
 from canvass.sources.files import release, written
 
 UNDETERMINED = "und"
@@ -30,7 +38,7 @@ _LONGEST = 4
 # Texts of up to so many characters are preferred as landmarks, which keeps the model small.
 _LANDMARK_CHARS = 2000
 
-# Cells of the presence matrix in one matrix product.
+# The most cells of either matrix in one product.
 _BATCH_CELLS = 1 << 21
 
 
@@ -63,43 +71,73 @@ def _spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(grams)
 
 
-def _times(texts: pa.Array, grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The texts' unit presence vectors times a matrix that has a row for each of sorted `grams`."""
-    owners, keys = _spectrum(texts)
-    norms = np.sqrt(np.bincount(owners))
-    encoded = pa.array(keys).dictionary_encode()
-    present, columns = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    places = np.searchsorted(grams, present).clip(max=len(grams) - 1)
-    rows = matrix[places] * (grams[places] == present)[:, None]
+class _Landmarks:
+    """The unit presence vectors of some texts, as the columns of a sparse matrix.
+
+    It has a row for each of the sorted `grams`, and stores only which texts hold each. So it grows
+    with the texts, not with their number times all their n-grams.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        spectra = [_spectrum(pa.array([text]))[1] for text in texts]
+        sizes, keys = np.array(list(map(len, spectra))), np.concatenate(spectra)
+        self._holders = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[np.argsort(keys)]
+        self.grams, counts = np.unique(keys, return_counts=True)
+        self._starts, self._values = offsets_of(counts), (sizes**-0.5).astype(np.float32)
+        self.shape = (len(self.grams), len(texts))
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        """Some of the rows, as a dense matrix."""
+        counts = self._starts[places + 1] - self._starts[places]
+        holders = self._holders[ranges(self._starts[places], counts)]
+        rows = np.zeros((len(places), self.shape[1]), np.float32)
+        rows[np.repeat(np.arange(len(places)), counts), holders] = self._values[holders]
+        return rows
 
-    products, step = [], max(_BATCH_CELLS // len(present), 1)
-    for first in range(0, len(texts), step):
-        presence = np.zeros((min(step, len(texts) - first), len(present)), np.float32)
-        inside = (owners >= first) & (owners < first + step)
-        presence[owners[inside] - first, columns[inside]] = 1
-        products.append(presence @ rows)
-    return np.concatenate(products) / norms[:, None]
+    def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
+        columns = (column[self._holders] for column in matrix.T * self._values)
+        sums = [np.add.reduceat(column, self._starts[:-1]).astype(np.float32) for column in columns]
+        return np.column_stack(sums)
 
+    def kernel(self, texts: pa.Array) -> np.ndarray:
+        """The kernel of each text, in a row, with each landmark."""
+        return np.vstack([_times(texts[rows], self.grams, self) for rows in text_slices(texts)])
 
-def _unit_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted n-grams of some texts, and each text's unit presence vector as a column."""
+
+def _times(texts: pa.Array, grams: np.ndarray, matrix: np.ndarray | _Landmarks) -> np.ndarray:
+    """The texts' unit presence vectors times a matrix that has a row for each of sorted `grams`.
+
+    Only the n-grams that both sides have are multiplied, a bounded block of them at a time.
+    """
     owners, keys = _spectrum(texts)
-    grams, rows = np.unique(keys, return_inverse=True)
-    vectors = np.zeros((len(grams), len(texts)), np.float32)
-    vectors[rows, owners] = np.bincount(owners)[owners] ** -0.5
-    return grams, vectors
+    encoded = pa.array(keys).dictionary_encode()
+    present = encoded.dictionary.to_numpy()
+    places = np.searchsorted(grams, present).clip(max=len(grams) - 1)
+    shared = grams[places] == present
+    columns = np.where(shared, np.cumsum(shared) - 1, -1)[encoded.indices.to_numpy()]
+    places = places[shared]
+
+    products = np.zeros((len(texts), matrix.shape[1]))
+    step = max(_BATCH_CELLS // max(products.shape), 1)
+    for first in range(0, len(places), step):
+        rows = matrix[places[first : first + step]]
+        presence = np.zeros((len(texts), len(rows)), np.float32)
+        inside = (columns >= first) & (columns < first + step)
+        presence[owners[inside], columns[inside] - first] = 1
+        products += presence @ rows
+    return products / np.sqrt(np.bincount(owners))[:, None]
 
 
 def _normal_equations(
     batches: Iterator[pa.RecordBatch], landmarks: Broadcast, languages: list[str]
 ) -> Iterator[pa.RecordBatch]:
     """A task's share of K'[K Y], where K is the kernel to the landmarks and Y marks languages."""
-    grams, vectors = _unit_vectors(pa.array(landmarks.value))
+    vectors = _Landmarks(landmarks.value)
     size = vectors.shape[1]
     total = np.zeros((size, size + len(languages)))
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            kernel = _times(batch["text"][rows], grams, vectors)
+            kernel = vectors.kernel(batch["text"][rows])
             classes = pc.index_in(batch["lang"][rows], pa.array(languages)).to_numpy()
             total += kernel.T @ np.hstack([kernel, np.eye(len(languages))[classes]])
     sums = as_lists(total.ravel(), np.full(size, total.shape[1]))
@@ -124,33 +162,44 @@ def _balanced_sample(examples: DataFrame, size: int) -> DataFrame:
     return sample
 
 
-def _choose_landmarks(sample: DataFrame, count: int) -> list[str]:
+def _choose_landmarks(sample: DataFrame, count: int, max_bytes: int) -> list[str]:
+    """Whole texts of each language in turn, for as long as both limits allow."""
     order = [F.greatest(F.length("text"), F.lit(_LANDMARK_CHARS)).alias("bulk"), "draw"]
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("bulk", "draw"))
-    chosen = sample.select("lang", *order).select("draw", turn.alias("turn"))
-    chosen = chosen.orderBy("turn", "draw").limit(count)
-    return sorted(row.text for row in sample.join(F.broadcast(chosen), "draw").collect())
+    sized = sample.select("lang", F.octet_length("text").alias("size"), *order)
+    ranked = sized.withColumn("turn", turn).orderBy("turn", "draw").limit(count)
+    chosen, room = [], max_bytes
+    for row in ranked.collect():
+        if row.size <= room:
+            chosen.append(row.draw)
+            room -= row.size
+    return sorted(row.text for row in sample.where(F.col("draw").isin(chosen)).collect())
 
 
 def fit_language_model(
-    examples: DataFrame, sample_size: int = 8000, landmarks: int = 256, ridge: float = 0.01
+    examples: DataFrame,
+    sample_size: int = 8000,
+    landmarks: int = 256,
+    ridge: float = 0.01,
+    landmark_bytes: int = 32 << 20,
 ) -> LanguageModel:
     """Learn from the columns `text` and `lang`.
 
     Rows without a language or without a letter are ignored, and repeated rows count once. With no
-    usable row the model knows no language.
+    usable row, or none that fits among the landmarks, the model knows no language.
 
     Args:
         examples: Labelled texts, of which a sample is used. The sample depends on them alone.
         sample_size: The most examples to learn from.
         landmarks: How many of those span the solution; allow some dozens per language.
         ridge: The penalty on the solution's norm.
+        landmark_bytes: The most text in all landmarks, which are broadcast. No text is cut: one
+            that does not fit is learned from, but is no landmark.
     """
     sample = _balanced_sample(examples, sample_size)
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
-    if not languages:
+    if not (texts := _choose_landmarks(sample, landmarks, landmark_bytes)):
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
-    texts = _choose_landmarks(sample, landmarks)
     shared = examples.sparkSession.sparkContext.broadcast(texts)
     shares = sample.mapInArrow(
         partial(_normal_equations, landmarks=shared, languages=languages),
@@ -163,9 +212,10 @@ def fit_language_model(
     total = np.zeros((len(texts), len(texts) + len(languages)))
     total[row, column] = value
     squares, targets = np.hsplit(total, [len(texts)])
-    grams, vectors = _unit_vectors(pa.array(texts))
-    coefficients = np.linalg.lstsq(squares + ridge * (vectors.T @ vectors), targets, rcond=1e-9)[0]
-    return LanguageModel(languages, grams, vectors @ coefficients.astype(np.float32))
+    vectors = _Landmarks(texts)
+    penalty = ridge * vectors.kernel(pa.array(texts))
+    coefficients = np.linalg.lstsq(squares + penalty, targets, rcond=1e-9)[0]
+    return LanguageModel(languages, vectors.grams, vectors @ coefficients)
 
 
 def _predict(texts: pa.Array, model: Broadcast) -> pa.StructArray:

@@ -1,5 +1,6 @@
 """Language identification: the kernel itself, held-out accuracy and odd rows."""
 
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -45,12 +46,39 @@ def kernel(texts, others):
     )
 
 
-def test_the_kernel_counts_shared_ngrams_of_one_to_four_bytes():
+@pytest.mark.parametrize("cells", [1, 50, 1 << 21])
+def test_the_kernel_counts_shared_ngrams_of_one_to_four_bytes(monkeypatch, cells):
+    monkeypatch.setattr(language, "_BATCH_CELLS", cells)
     texts = ["Banana band", "bandana", "ção", "", "a", prose(Random(2), 300)]
-    found = language._times(pa.array(texts), *language._unit_vectors(pa.array(texts[:4])))
+    found = language._Landmarks(texts[:4]).kernel(pa.array(texts))
     assert found == pytest.approx(kernel(texts, texts[:4]), abs=1e-5)
 
 
+def test_landmarks_in_a_large_script_take_far_less_than_a_dense_matrix():
+    # Made up for the test: random Chinese characters, which share few n-grams.
+    characters = [chr(0x4E00 + number) for number in range(5000)]
+    texts = ["".join(Random(seed).choices(characters, k=2000)) for seed in range(256)]
+    tracemalloc.start()
+    landmarks = language._Landmarks(texts)
+    with_themselves = landmarks.kernel(pa.array(texts[:20])).diagonal()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert with_themselves == pytest.approx(1, abs=1e-4)
+    assert peak < 4 * np.prod(landmarks.shape) / 3
+
+
+def test_a_text_beyond_the_landmarks_bytes_is_learned_from_but_is_no_landmark(spark, examples):
+    long_text = prose(Random(4), 30_000, "east") + " §"
+    rows = documents(spark, [*examples, (900, long_text, "east")])
+    model = fit_language_model(rows, landmarks=90, landmark_bytes=60_000)
+    without = fit_language_model(rows.where("doc_id < 900"), landmarks=90, landmark_bytes=60_000)
+    assert int.from_bytes("§".encode()) | 2 << 32 not in model.grams
+    long_row = rows.where("doc_id = 900")
+    learned, unseen = (identify_language(long_row, by).first() for by in (model, without))
+    assert learned.lang_pred == "east" and learned.score > unseen.score
+    assert fit_language_model(long_row, landmark_bytes=60_000).languages == []
+
+
 def test_with_every_example_as_a_landmark_the_model_is_plain_kernel_ridge(spark, examples):
     rows = [*examples[:40], (40, prose(Random(4), 30_000, "east"), "east")]
     model = fit_language_model(documents(spark, rows), landmarks=len(rows), ridge=0.1)
