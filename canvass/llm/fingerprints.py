@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.block_tables import BUCKET, table_masks, tiled_buckets
+from canvass.llm.corpus import version
 from canvass.operators.skew import skew_join
 from canvass.sources.files import release, written
 
@@ -19,15 +20,16 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     rare, so this favours telling terms without making a fingerprint depend on the corpus. A bit is
     set if its votes add up to more than 0.
 
-    A null, empty or blank text has fingerprint 0. There is one row per distinct value of `keys`,
-    null included. Rows that share it vote together, so repeating a row changes nothing. Other
-    columns are ignored, and an empty table gives no rows.
+    A null, empty or blank text has fingerprint 0. There is one row for each distinct text under
+    each value of `keys`, null included. So different texts that share an id or have none stay
+    apart, and a repeated row counts once. Other columns are ignored, and no rows give no rows.
     """
     words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
     pairs = "arrays_zip(words, slice(words, 2, size(words)))"
+    names = [*(f"key{place}" for place in range(len(keys))), "version"]
     terms = (
-        docs.select(*keys, words)
-        .toDF(*(names := [f"key{place}" for place in range(len(keys))]), "words")
+        docs.select(*keys, version(), words)
+        .toDF(*names, "words")
         .selectExpr(*names, f"inline_outer({pairs}) AS (word, next)")
         .selectExpr(
             *names,
@@ -43,7 +45,8 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         f"IF(2 * {votes} > sum(weight), shiftleft(1L, {bit}), 0L)"
         for bit, votes in enumerate(in_favour)
     ]
-    return terms.groupBy(*names).agg(F.expr(" | ".join(bits))).toDF(*keys, "fingerprint")
+    prints = terms.groupBy(*names).agg(F.expr(" | ".join(bits)))
+    return prints.drop("version").toDF(*keys, "fingerprint")
 
 
 def distance(left: Column, right: Column) -> Column:

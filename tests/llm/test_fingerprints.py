@@ -41,6 +41,13 @@ def test_fingerprints_equal_the_weighted_vote_without_python(spark):
     assert "Python" not in prints._jdf.queryExecution().executedPlan().toString()
 
 
+def test_different_texts_under_one_id_or_none_stay_apart(spark):
+    rows = [(doc_id, prose(Random(at), 30)) for at, doc_id in enumerate([1, 1, None, None])]
+    prints = simhash(documents(spark, rows + rows[1:3])).collect()
+    found = [(doc_id, fingerprint % 2**64) for doc_id, fingerprint in prints]
+    assert unordered(found) == unordered([(doc_id, by_voting(text)) for doc_id, text in rows])
+
+
 def test_edited_texts_stay_closer_than_unrelated_ones(spark):
     random = Random(1)
     texts = [prose(random, 400) for _ in range(30)]
