@@ -8,6 +8,7 @@ Texts have A to Z in lower case and are cut into pieces at line ends and at `.,;
 separated by spaces and tabs, and a phrase lies within one piece.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm.key_filter import FILTER_BYTES, broadcast_filter, may_hold
 from canvass.llm.misra_gries import Batches, Partitioning, frequent_keys, routed_summaries
-from canvass.llm.words import Words, as_binaries, gram_hashes, text_slices
+from canvass.llm.words import CHUNK_BYTES, Words, as_binaries, gram_hashes, text_slices
 from canvass.operators.ordered import top_k
 from canvass.operators.skew import skew_join, spread
 from canvass.sources.files import written
@@ -28,6 +29,7 @@ from canvass.sources.files import written
 # Which bytes end a piece, and which make up words.
 _BREAKS = bytes(byte in b".,;:!?\n\v\f\r" for byte in range(256))
 _IN_WORDS = bytes(not _BREAKS[byte] and byte not in b" \t" for byte in range(256))
+_WORD_BYTE = rb"[^.,;:!?\n\v\f\r \t]"
 
 # Only for guessing how many n-grams a corpus has, and so how many partitions it needs.
 _BYTES_PER_WORD = 6
@@ -37,9 +39,12 @@ _FULL_SCORE = 1_000_000
 
 
 class _Chunk:
-    """The words of some rows of `lang`, `lang_hash` and `text`, and the n-grams that they form."""
+    """The words of some rows of `lang`, `lang_hash` and `text`, and the n-grams that they form.
 
-    def __init__(self, rows: pa.RecordBatch):
+    Words in the last `overlap` bytes complete n-grams, but begin none.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, overlap: int = 0):
         self.langs = rows["lang"]
         self.words = words = Words(pc.ascii_lower(rows["text"]), _IN_WORDS)
         salts = np.repeat(rows["lang_hash"].to_numpy().view(np.uint64), words.counts)
@@ -47,33 +52,53 @@ class _Chunk:
         breaks = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(_BREAKS), np.bool_))
         ends = np.sort(np.concatenate([np.searchsorted(words.starts, breaks), words.firsts]))
         self._to_go = np.repeat(ends[1:], np.diff(ends)) - np.arange(len(words.starts))
+        self.n_own = int(np.searchsorted(words.starts, len(words.data) - 1 - overlap))
 
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every n-gram of `size` words."""
-        starts = np.flatnonzero(self._to_go >= size)
+        starts = np.flatnonzero(self._to_go[: self.n_own] >= size)
         return starts, gram_hashes(self._hashes, size)[starts]
 
 
-def _chunks(batches: Batches) -> Iterator[_Chunk]:
-    return (_Chunk(batch[rows]) for batch in batches for rows in text_slices(batch["text"]))
+def _stretches(row: pa.RecordBatch, longest: int, size: int) -> Iterator[_Chunk]:
+    """One long text in chunks of about `size` bytes, each with the words that end its n-grams."""
+    cut = re.compile(rb"%s*+((?:[ \t]++%s++){0,%d})" % (_WORD_BYTE, _WORD_BYTE, longest - 1))
+    text, start = memoryview(row["text"][0].as_buffer()), 0
+    while start < len(text):
+        own_end, end = cut.match(text, start + size).span(1)
+        stretch = pa.array([bytes(text[start:end])]).view(pa.string())
+        yield _Chunk(row.drop_columns("text").append_column("text", stretch), end - own_end)
+        start = own_end
+
+
+def _chunks(batches: Batches, longest: int, size: int) -> Iterator[_Chunk]:
+    for batch in batches:
+        for rows in (batch[some] for some in text_slices(batch["text"], size)):
+            # Only the last text of a slice can be longer than the slice should be.
+            if (pc.binary_length(rows["text"][-1]).as_py() or 0) > size:
+                yield from _stretches(rows[-1:], longest, size)
+                rows = rows[:-1]
+            if len(rows):
+                yield _Chunk(rows)
 
 
-def _all_hashes(batches: Batches, longest: int) -> Iterator[np.ndarray]:
-    return (chunk.grams(size)[1] for chunk in _chunks(batches) for size in range(1, longest + 1))
+def _all_hashes(batches: Batches, longest: int, chunk_bytes: int) -> Iterator[np.ndarray]:
+    for chunk in _chunks(batches, longest, chunk_bytes):
+        yield from (chunk.grams(size)[1] for size in range(1, longest + 1))
 
 
 def _count_survivors(
-    batches: Batches, longest: int, layout: Partitioning, survivors: Broadcast
+    batches: Batches, longest: int, chunk_bytes: int, layout: Partitioning, survivors: Broadcast
 ) -> Batches:
     """Each chunk's counts of the n-grams that pass, each word followed by a space."""
-    for chunk in _chunks(batches):
+    for chunk in _chunks(batches, longest, chunk_bytes):
         spaced, offsets = chunk.words.spaced()
         words = as_binaries(np.frombuffer(spaced, np.uint8), np.diff(offsets)).dictionary_encode()
         langs = chunk.langs.dictionary_encode()
         codes = words.indices.to_numpy()
         lang_codes = np.repeat(langs.indices.to_numpy(), chunk.words.counts)
         for size in range(longest + 1):
-            starts = np.arange(len(codes))
+            starts = np.arange(chunk.n_own)
             if size:
                 starts, hashes = chunk.grams(size)
                 starts = starts[may_hold(survivors.value, layout.keys(hashes))]
@@ -99,6 +124,7 @@ def count_phrases(
     longest: int = 4,
     layout: Partitioning | None = None,
     filter_bytes: int = FILTER_BYTES,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The exact `count` of each `phrase` that occurs at least `min_count` times in a `lang`.
 
@@ -115,6 +141,8 @@ def count_phrases(
         layout: The hash partitions, by default chosen from the size of the corpus.
         filter_bytes: The most memory that the survivors take in a task. If they need more, some
             rare n-grams are counted too and then dropped. The result is the same.
+        chunk_bytes: About the text that a task takes apart at once. A longer text is read in
+            overlapping stretches, which bounds the memory and leaves the result as it is.
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = spread(docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"), "text"))
@@ -123,9 +151,10 @@ def count_phrases(
         cores = docs.sparkSession.sparkContext.defaultParallelism
         layout = Partitioning.for_mass(size * longest // _BYTES_PER_WORD, at_least=cores)
 
-    summaries = routed_summaries(texts, partial(_all_hashes, longest=longest), layout)
+    reading = {"longest": longest, "chunk_bytes": chunk_bytes}
+    summaries = routed_summaries(texts, partial(_all_hashes, **reading), layout)
     survivors = broadcast_filter(frequent_keys(summaries, min_count, layout), filter_bytes)
-    count = partial(_count_survivors, longest=longest, layout=layout, survivors=survivors)
+    count = partial(_count_survivors, **reading, layout=layout, survivors=survivors)
     counts = written(
         texts.mapInArrow(count, "lang string, phrase binary, count long")
         .groupBy("lang", F.rtrim(F.col("phrase").cast("string")).alias("phrase"))

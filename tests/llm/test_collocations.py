@@ -76,6 +76,18 @@ def test_counts_and_ranks_equal_plain_counting(spark, options):
     assert {row.phrase for row in ranked if row.lang == "edge"} == {"a b c", "d e f", "d e"}
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 300])
+def test_long_texts_count_alike_wherever_they_are_cut(spark, chunk_bytes):
+    random = Random(5)
+    tokens = ["a", "B", "é😀", "longword" * 3, " ", " ", " ", "\t", "   ", ". ", "\n"]
+    texts = ["".join(random.choices(tokens, k=size)) for size in (0, 1, 3, 600, 2, 900)]
+    rows = [(None, text, "x") for text in [*texts, None, "a b " * 100, " " * 400]]
+    counts = count_phrases(documents(spark, rows), min_count=2, chunk_bytes=chunk_bytes)
+    assert unordered(counts.collect()) == unordered(
+        (lang, " ".join(words), count) for (lang, words), count in plain_counts(rows, 2).items()
+    )
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " . ")]])
 def test_no_words_give_no_rows(spark, rows):
     assert rank_collocations(count_phrases(documents(spark, rows))).collect() == []
