@@ -27,7 +27,8 @@ class ExclusionBitmaps:
 
     Attributes:
         people: A dictionary that gives everybody whom some job excludes a `number`, without gaps.
-            Numbers never change, so new exclusions are only appended.
+            Numbers never change, so new exclusions are only appended. That of somebody who was
+            forgotten stays taken, without an id.
         pages: Each job's set of numbers; see `operators.bitmaps`.
         staff: The people whom every job excludes, by id.
     """
@@ -53,6 +54,17 @@ class ExclusionBitmaps:
         self.staff.replace(staff_ids(tables))
         release(pairs)
 
+    def forget(self, people: DataFrame) -> None:
+        """Erase the people in the column `candidate_id`, such as those who closed their accounts.
+
+        Only the dictionary ties a bit to a person, so no page is read or written. Afterwards no job
+        excludes these people, unless they are staff or a later update adds them under new numbers.
+        """
+        known, gone = self.people.read(), people.selectExpr(CANDIDATE, "true AS gone").distinct()
+        marked = known.dropna().join(gone, CANDIDATE, "left")
+        erased = marked.selectExpr(f"IF(gone, NULL, {CANDIDATE}) AS {CANDIDATE}", "number")
+        self.people.replace(erased.unionByName(known.where(f"{CANDIDATE} IS NULL")))
+
     def compact(self) -> None:
         """Merge the pages of all updates into one row per job and page."""
         self.pages.replace(bitmaps.unite(self.pages.read(), [JOB]))
@@ -70,7 +82,7 @@ class ExclusionBitmaps:
     def pairs(self) -> DataFrame:
         """The stored (job, candidate) pairs, spelled out again. Staff are not among them."""
         members = bitmaps.to_members(self.pages.read(), [JOB]).distinct()
-        return skew_join(members, self.people.read(), "number").select(*PAIR)
+        return skew_join(members, self.people.read().dropna(), "number").select(*PAIR)
 
     def sizes(self) -> DataFrame:
         """How many people each job excludes, staff aside, and in how many bytes."""

@@ -1,6 +1,8 @@
 """Compressed sets hold exactly their members, in rows of bounded size."""
 
 import random
+from datetime import date
+from itertools import product
 
 import pytest
 
@@ -77,6 +79,30 @@ def test_updates_add_up_to_the_warehouses_exclusions(spark, make_tables, output)
     assert_matches(reopened.pairs(), with_terms("FROM applicants UNION FROM recommended"), folder)
 
 
+def test_forgotten_people_leave_no_id_and_hand_their_bits_to_nobody(spark, make_tables, output):
+    def record(*pairs):
+        history = [(job, date(2024, 1, 1), person) for job, person in pairs]
+        stored.update(Tables.in_folder(spark, make_tables(rec_history=history)))
+
+    def forget(*people):
+        stored.forget(spark.createDataFrame(zip(people), "candidate_id string"))
+
+    stored = ExclusionBitmaps(spark, output)
+    record(("J", "A"), ("K", "A"), ("J", "B"), ("K", "C"))
+    pages = stored.pages.folders()
+    forget("C", "C", None, "unknown")
+    forget("A")
+    assert stored.pages.folders() == pages
+    assert as_tuples(stored.people.read()) == [(None, 1), (None, 3), ("B", 2)]
+
+    record(("J", "D"), ("K", "A"))
+    excluded = [("J", "B"), ("J", "D"), ("K", "A")]
+    assert as_tuples(stored.pairs()) == excluded
+    offered = list(product("JK", "ABCD"))
+    allowed = stored.screen(spark.createDataFrame(offered, ["job_global_id", "candidate_id"]))
+    assert as_tuples(allowed) == [pair for pair in offered if pair not in excluded]
+
+
 def test_no_row_and_no_task_holds_a_whole_hot_job(cluster, make_tables, output):
     pairs = cluster.range(400_000).selectExpr(
         "'hot' AS job_global_id", "string(id) AS candidate_id"
