@@ -26,6 +26,9 @@ def notifications(routed: DataFrame) -> DataFrame:
     The webhook calls the field `candidate_ids` although it takes a single id.
     """
     body = encode_payload(F.col(CANDIDATE).alias("candidate_ids"), JOB, *ROUTING)
+    if not routed.isStreaming:
+        # A list grows many times over here, so tasks that were sized for the lists are too few.
+        routed = routed.repartition(routed.sparkSession.sparkContext.defaultParallelism)
     return explode_lists(routed).withColumn("body", body)
 
 
