@@ -131,6 +131,8 @@ def _run_outreach(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         pace = Pace(args.gap_seconds, after_reply=args.after_reply)
         run.send(live_webhook(Endpoint(args.webhook_url), pace, args.lanes, run.journal))
+        if isinstance(run.history.location, HistoryBuckets):
+            run.history.location.tidy(spark)
 
     by_status = run.stage("outcomes").read().groupBy("status")
     by_status.agg(F.expr("count(*) AS jobs"), F.expr("sum(n_recorded) AS recorded")).show()

@@ -18,6 +18,9 @@ from canvass.operators.worklist import merged_of_jobs, of_jobs
 from canvass.sources.buckets import HistoryBuckets, pair_key
 from canvass.sources.tables import Tables
 
+# What the exclusions are made from.
+WAREHOUSE_TABLES = ("jobs", "users", "job_applications", "rec_history", "staff")
+
 # The most staff rows that can be spelled out for every job.
 MAX_STAFF = 100_000
 
@@ -130,7 +133,7 @@ def unmerged_exclusions(tables: Tables, jobs: DataFrame | None) -> DataFrame:
 
 def excluded_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
     """One row per job and excluded person, flagged `applied`, `recommended` and `is_staff`."""
-    tables, buckets = split_off_buckets(tables)
+    tables, buckets = split_off_buckets(tables.open(*WAREHOUSE_TABLES))
     staff = staff_pairs(tables, jobs.select(JOB)).selectExpr("*", "true AS is_staff")
     flags = ("applied", "recommended", "is_staff")
     merged = (
@@ -147,17 +150,29 @@ def excluded_pairs(tables: Tables, jobs: DataFrame) -> DataFrame:
     return both.selectExpr("pair.*", *(f"{flag} IS TRUE AS {flag}" for flag in flags))
 
 
+def _distinct_exclusions(tables: Tables, jobs: DataFrame) -> DataFrame:
+    """Each pair of `unmerged_exclusions` once."""
+    tables, buckets = split_off_buckets(tables)
+    pairs = unmerged_exclusions(tables, jobs).select(*PAIR)
+    if not buckets:
+        return pairs.distinct()
+    # If these were merged by `pair` itself, Spark could choose to move the history to them.
+    applied = pairs.distinct().select(pair_key(F.col(JOB), F.col(CANDIDATE)))
+    history = probably_among(buckets.pairs(tables.spark), jobs, JOB).select("pair")
+    return history.hint("merge").join(applied, "pair", "full").select("pair.*")
+
+
 def excluded_sets(tables: Tables, jobs: DataFrame) -> DataFrame:
     """One row per job with `exclude_global_ids`, sorted; empty if the job excludes nobody.
 
     Repeats are dropped by pair across the whole cluster first. So however many rows a job has, the
     task that builds its array receives just the ids in it. These must fit into a row, as they must
     fit into a request; `in_pages` has no such limit. The staff join each array after the shuffles.
+
+    A bucketed history is merged in place, so all that leaves it is one list per bucket and job.
     """
     own = (
-        unmerged_exclusions(tables, jobs)
-        .select(*PAIR)
-        .distinct()
+        _distinct_exclusions(tables.open(*WAREHOUSE_TABLES), jobs)
         .unionByName(jobs.select(JOB), allowMissingColumns=True)
         .groupBy(JOB)
         .agg(
@@ -202,3 +217,10 @@ def drop_excluded(rows: DataFrame, tables: Tables, own: DataFrame, **merged: str
         .drop("barred")
     )
     return without_staff(allowed, tables)
+
+
+def screen(rows: DataFrame, tables: Tables, jobs: DataFrame, **merged: str) -> DataFrame:
+    """`drop_excluded` for rows of `jobs`, by the warehouse. A bucketed history stays in place."""
+    tables, buckets = split_off_buckets(tables.open(*WAREHOUSE_TABLES))
+    allowed = drop_excluded(rows, tables, unmerged_exclusions(tables, jobs), **merged)
+    return buckets.drop_recorded(allowed) if buckets else allowed

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from canvass.columns import JOB, PAIR
 from canvass.functions.bulky_json import as_text, parse, read_again
 from canvass.functions.jsontext import with_computed_once, with_document
-from canvass.operators.exclusions import drop_excluded, own_exclusions
+from canvass.operators.exclusions import screen
 from canvass.operators.ordered import top_k
 from canvass.operators.skew import spread
 from canvass.operators.worklist import of_jobs
@@ -121,5 +121,5 @@ def enforce_rules(
     One row per kept candidate, with the original `pos` and the gap-free `new_pos`.
     """
     candidates = explode_lists(of_jobs(lists.select(JOB, "candidate_ids"), jobs))
-    allowed = drop_excluded(candidates, tables, own_exclusions(tables, jobs), pos="min(pos)")
+    allowed = screen(candidates, tables, jobs, pos="min(pos)")
     return top_k(allowed, [JOB], ["pos"], limit, "new_pos").select(*PAIR, "pos", "new_pos")

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
-from canvass.operators.exclusions import drop_excluded, split_off_buckets, unmerged_exclusions
+from canvass.operators.exclusions import (
+    WAREHOUSE_TABLES,
+    drop_excluded,
+    split_off_buckets,
+    unmerged_exclusions,
+)
 from canvass.operators.ordered import top_k
 from canvass.operators.worklist import merged_of_jobs
 from canvass.settings import LIMIT, NATIONALITIES
@@ -46,7 +51,7 @@ def contactable(
     tables: Tables, jobs: DataFrame | None, nationalities: Sequence[str] = NATIONALITIES
 ) -> DataFrame:
     """The eligible pairs of `jobs` that are not excluded, each with its highest eligible score."""
-    tables, buckets = split_off_buckets(tables)
+    tables, buckets = split_off_buckets(tables.open("scores", *WAREHOUSE_TABLES))
     scores = eligible_scores(tables.read("scores"), nationalities)
     own = unmerged_exclusions(tables, jobs)
     suppress = partial(drop_excluded, tables=tables, own=own, score="max(score)")

@@ -10,6 +10,9 @@ from canvass.operators.skew import probably_among, skew_join
 from canvass.sources.files import checkpointed
 from canvass.sources.tables import Tables
 
+# What the pending worklist is made from.
+WORKLIST_TABLES = ("worklist_rows", "jobs")
+
 
 class WorklistError(ValueError):
     """A worklist has a defect that strict mode does not tolerate."""
@@ -52,7 +55,7 @@ def all_jobs(tables: Tables) -> DataFrame:
 
 def listed_jobs(tables: Tables) -> DataFrame:
     """The distinct global ids on the pending worklist that name a job, worked out once."""
-    wanted = _global_ids(tables, "worklist_rows")
+    wanted = _global_ids(tables.open(*WORKLIST_TABLES), "worklist_rows")
     return checkpointed(wanted.join(all_jobs(tables), JOB, "left_semi"))
 
 
@@ -83,4 +86,4 @@ def mark_known(worklist: DataFrame, tables: Tables) -> DataFrame:
 
 def pending_worklist(tables: Tables) -> DataFrame:
     """One entry per job in `worklist_rows`, marked as known or not."""
-    return mark_known(latest_per_job(tables.read("worklist_rows")), tables)
+    return mark_known(latest_per_job(tables.open(*WORKLIST_TABLES).read("worklist_rows")), tables)

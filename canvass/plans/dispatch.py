@@ -12,7 +12,7 @@ from canvass.operators.exclusions import applications, recommended, without_staf
 from canvass.operators.history import sends
 from canvass.operators.outbox import attach_routing, build_outbox, notifications
 from canvass.operators.responses import parse_responses, usable_lists
-from canvass.operators.worklist import pending_worklist
+from canvass.operators.worklist import WORKLIST_TABLES, pending_worklist
 from canvass.session import concurrently
 from canvass.settings import GAP_SECONDS, PENDING_RUN, PENDING_START
 from canvass.sources.files import checkpointed, output_folder, run_folder
@@ -21,6 +21,10 @@ from canvass.sources.store import StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
 
 
+def _open(spark: SparkSession, inputs: Inputs) -> Tables:
+    return open_tables(spark, inputs).open("responses", *WORKLIST_TABLES)
+
+
 def _worklist(tables: Tables, run_id: str) -> DataFrame:
     return pending_worklist(tables).withColumn("run_id", F.lit(run_id))
 
@@ -37,7 +41,7 @@ def notification_outbox(
 
     Responses that fail their job go to `rejected_responses` with the reason.
     """
-    tables, folder = open_tables(spark, inputs), run_folder(output_folder(spark, output), run_id)
+    tables, folder = _open(spark, inputs), run_folder(output_folder(spark, output), run_id)
     parsed = checkpointed(
         parse_responses(tables.read("responses")).withColumn(
             "body", F.expr("IF(status = 'ok', NULL, body)")
@@ -67,7 +71,7 @@ def deliver_notifications(
 
     Without a `webhook` the delivery is rehearsed against the table `webhook_faults`.
     """
-    tables, folder = open_tables(spark, inputs), run_folder(output_folder(spark, output), run_id)
+    tables, folder = _open(spark, inputs), run_folder(output_folder(spark, output), run_id)
     webhook = webhook or scripted_webhook(tables.read("webhook_faults"))
     routed = attach_routing(usable_lists(tables.read("responses")), _worklist(tables, run_id))
     outbox = StoredTable(spark, f"{folder}/outbox").write_once(lambda: notifications(routed))
@@ -77,7 +81,7 @@ def deliver_notifications(
 
 def job_outcomes(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Store how far the pending run gets with each job, given the webhook's known faults."""
-    tables = open_tables(spark, inputs)
+    tables = _open(spark, inputs)
     worklist = _worklist(tables, PENDING_RUN)
     parsed = parse_responses(tables.read("responses"))
     lists = checkpointed(parsed.select(JOB, "reason", "candidate_ids"))

@@ -41,12 +41,13 @@ def bucketed_exclusions(
 ) -> DataFrame:
     """Keep the history in buckets, and list the excluded pairs without shuffling it.
 
-    The first call lays the history out in `<output>/history_buckets`; later ones add what it lacks.
-    Runs and other jobs can then be given that folder as `HistoryBuckets`.
+    The first call lays the history out in `<output>/history_buckets`; later ones add what it lacks
+    and tidy it. Runs and other jobs can then be given that folder as `HistoryBuckets`.
     """
     tables, path = open_tables(spark, inputs), f"{output_folder(spark, output)}/history_buckets"
     if StoredTable(spark, path).exists():
         History(spark, HistoryBuckets(path)).catch_up(tables.read("rec_history"))
+        HistoryBuckets(path).tidy(spark)
     else:
         HistoryBuckets.create(tables.read("rec_history"), path, buckets)
     return exclusion_pairs(spark, tables.replacing(rec_history=HistoryBuckets(path)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from canvass.columns import JOB, PAIR
 from canvass.operators.delivery import Webhook
-from canvass.operators.exclusions import drop_excluded, unmerged_exclusions
+from canvass.operators.exclusions import screen
 from canvass.operators.outbox import attach_routing, build_outbox, notifications
 from canvass.operators.recommender import Recommender
 from canvass.operators.responses import explode_lists
@@ -111,8 +111,7 @@ class GatedRun(OutreachRun):
         """The listed pairs that are excluded, with how often each is listed."""
         jobs = self._jobs()
         entries = explode_lists(of_jobs(lists, jobs)).groupBy(*PAIR).count()
-        allowed = drop_excluded(entries, self.tables, unmerged_exclusions(self.tables, jobs))
-        return entries.join(allowed, PAIR, "left_anti")
+        return entries.join(screen(entries, self.tables, jobs), PAIR, "left_anti")
 
     def _counts(self, worklist: DataFrame, lists: DataFrame, barred: DataFrame) -> DataFrame:
         sizes = lists.selectExpr(JOB, "array_size(candidate_ids) AS n_listed")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import JOB, PAIR
-from canvass.operators.exclusions import applications, drop_excluded, unmerged_exclusions
+from canvass.operators.exclusions import applications, screen
 from canvass.operators.ordered import number_rows, top_k
 from canvass.operators.responses import explode_lists, usable_lists
 from canvass.operators.selection import (
@@ -168,8 +168,7 @@ def score_version_comparison(
         F.when(version == current_version, F.col("score")).alias("old"),
         F.when(version == next_version, F.col("score")).alias("new"),
     )
-    own = unmerged_exclusions(tables, jobs)
-    suppress = partial(drop_excluded, tables=tables, own=own, old="max(old)", new="max(new)")
+    suppress = partial(screen, tables=tables, jobs=jobs, old="max(old)", new="max(new)")
     allowed = merged_of_jobs(side_by_side, jobs, suppress).selectExpr(
         *PAIR, "stack(2, false, old, true, new) AS (is_next, score)"
     )

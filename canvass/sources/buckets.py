@@ -22,6 +22,7 @@ from canvass.sources.store import StoredTable
 from canvass.sources.tables import Location
 
 ROWS_PER_BUCKET = 10_000_000
+FILES_PER_BUCKET = 16
 
 # An empty file of this name, followed by the number of buckets, describes a folder's layout.
 _LAYOUT_MARK = "_buckets-"
@@ -56,9 +57,8 @@ def _insert(rows: DataFrame, folder: str) -> None:
     """Add history rows as at most one file per bucket."""
     spark = rows.sparkSession
     keyed = rows.select(pair_key(F.col("job_id"), F.col(CANDIDATE)), "recommend_at")
-    keyed.repartition(
-        _bucket_count(spark, folder), "pair"
-    ).write.insertInto(_register(spark, folder))
+    dealt = keyed.repartition(_bucket_count(spark, folder), "pair")
+    dealt.write.insertInto(_register(spark, folder))
 
 
 @dataclass(frozen=True)
@@ -89,6 +89,24 @@ class HistoryBuckets(Location):
         """Store all rows anew, to merge the files of many appends or to outgrow the buckets."""
         self.create(self.load(spark), self.path, buckets)
 
+    def tidy(
+        self,
+        spark: SparkSession,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+        files_per_bucket: int = FILES_PER_BUCKET,
+    ) -> bool:
+        """Compact the history if its buckets hold too many rows or files, and say whether it did.
+
+        A bucket is read by one task, and every append adds a file to it. Outgrown buckets are
+        doubled in number until they fit, so growth rewrites a row only about twice on average.
+        """
+        stored = self._keyed(spark)
+        buckets = _bucket_count(spark, StoredTable(spark, self.path).last_full())
+        doublings = (max(stored.count() - 1, 0) // (buckets * rows_per_bucket)).bit_length()
+        if due := doublings > 0 or files.count_files(stored) > buckets * files_per_bucket:
+            self.compact(spark, buckets << doublings)
+        return due
+
     def load(self, spark: SparkSession) -> DataFrame:
         """What is stored here now, under the declared column names."""
         return _flat(self._keyed(spark))

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.session import concurrently
 from canvass.sources.schemas import SCHEMAS, conform
 
 
@@ -79,6 +81,13 @@ class Tables:
         tables._opened = {table: rows for table, rows in opened.items() if table not in sources}
         return tables
 
+    def open(self, *tables: str) -> Self:
+        """Open tables side by side, since each waits for a listing and a schema of its own."""
+        stored = [table for table in tables if isinstance(self.source(table), Location)]
+        if closed := [table for table in stored if table not in self._opened]:
+            concurrently(self.spark, *(partial(self.as_stored, table) for table in closed))
+        return self
+
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all declared ones. Other columns need not exist."""
         return conform(self.as_stored(table), table, columns)

@@ -44,8 +44,9 @@ class SkippingClock(Clock):
 
 
 def plan_text(rows: DataFrame) -> str:
-    """The physical plan as `explain` prints it: after an action the final one, and only that."""
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    """The physical plan as `explain` prints it: after an action, the final one."""
+    whole = rows._jdf.queryExecution().executedPlan().toString()
+    return whole.partition("\n+- == Initial Plan ==")[0]
 
 
 def steps_above(rows: DataFrame, table: str) -> list[str]:

@@ -1,12 +1,15 @@
 """A history in buckets gives the same answers as a plain one, and stays where it is."""
 
 from datetime import date, timedelta
+from itertools import takewhile
 
 import pytest
 
-from canvass.plans.candidates import suppress_scores
+from canvass.plans.candidates import enforce_response_rules, suppress_scores
 from canvass.plans.exclusions import bucketed_exclusions, exclusion_pairs, exclusion_sets
+from canvass.plans.gate import gated_outreach_run
 from canvass.plans.outreach import outreach_run_from_scores
+from canvass.reports.scoring import score_version_comparison
 from canvass.session import configured
 from canvass.sources.buckets import HistoryBuckets
 from canvass.sources.history import History
@@ -25,6 +28,11 @@ def history_rows(spark, *rows):
     return spark.createDataFrame(rows, SCHEMAS["rec_history"])
 
 
+def in_buckets(spark, folder, path):
+    plain = Tables.in_folder(spark, folder)
+    return plain.replacing(rec_history=HistoryBuckets.create(plain.read("rec_history"), path, 4))
+
+
 @pytest.fixture(scope="module")
 def hot_history(cluster, tmp_path_factory):
     """30,000 pairs in eight buckets, a third of them of one job."""
@@ -38,10 +46,7 @@ def hot_history(cluster, tmp_path_factory):
 
 def test_exclusions_are_the_same_and_never_shuffle_the_history(cluster, make_tables, output):
     folder = make_tables(**awkward(8))
-    plain = Tables.in_folder(cluster, folder)
-    tables = plain.replacing(
-        rec_history=HistoryBuckets.create(plain.read("rec_history"), output, 4)
-    )
+    plain, tables = Tables.in_folder(cluster, folder), in_buckets(cluster, folder, output)
     for job in (exclusion_pairs, suppress_scores):
         result = job(cluster, tables)
         assert_matches(result, statement_of(job), folder)
@@ -51,6 +56,43 @@ def test_exclusions_are_the_same_and_never_shuffle_the_history(cluster, make_tab
     assert_matches(exclusion_sets(cluster, tables), statement_of(exclusion_sets), folder)
 
 
+@pytest.mark.parametrize("job", [exclusion_sets, enforce_response_rules, score_version_comparison])
+def test_other_pairs_meet_the_history_before_any_shuffle(cluster, make_tables, output, job):
+    folder = make_tables(**awkward(3))
+    result = job(cluster, in_buckets(cluster, folder, output))
+    assert_matches(result, statement_of(job), folder)
+    upwards = steps_above(result, "canvass_history")[::-1]
+    assert "SortMergeJoin" in takewhile(lambda step: "Exchange" not in step, upwards), upwards
+
+
+def test_the_gate_holds_the_same_sheets_by_a_bucketed_history(spark, make_tables, output):
+    folder = make_tables(**awkward(3))
+    tables = in_buckets(spark, folder, f"{output}/history")
+    history = History(spark, tables.source("rec_history"))
+    result = gated_outreach_run(
+        spark, tables, output, DAY, webhook=scripted_webhook(), history=history
+    )
+    assert_matches(result, statement_of(gated_outreach_run), folder)
+
+
+def test_tidying_merges_files_and_doubles_outgrown_buckets_only_when_due(cluster, output):
+    rows = [("J", DAY, f"U{number:02}") for number in range(60)]
+    buckets = HistoryBuckets.create(history_rows(cluster), output, 2)
+    assert not buckets.tidy(cluster, rows_per_bucket=1)
+    for start in range(0, 60, 20):
+        buckets.append(history_rows(cluster, *rows[start : start + 20]))
+
+    def files_after_tidying(*limits):
+        return buckets.tidy(cluster, *limits) and len(buckets.load(cluster).inputFiles())
+
+    assert not files_after_tidying(30, 4)
+    assert files_after_tidying(30, 2) == 2
+    assert files_after_tidying(10, 2) == 8
+    assert not files_after_tidying(10, 2)
+    assert as_tuples(buckets.load(cluster)) == rows
+    assert as_tuples(buckets.lookup(cluster, "J", "U07")) == [rows[7]]
+
+
 def test_a_hot_job_is_spread_over_all_buckets(cluster, hot_history):
     shares = rows_per_task(hot_history.pairs(cluster).where("job_global_id = 'hot'"))
     assert (len(shares), sum(shares)) == (8, 10_000) and max(shares) < 1_500
@@ -108,6 +150,5 @@ def test_a_second_call_brings_the_buckets_up_to_date(spark, make_tables, output)
     assert_matches(
         bucketed_exclusions(spark, folder, output), statement_of(exclusion_pairs), folder
     )
-    assert HistoryBuckets(
-        f"{output}/history_buckets"
-    ).load(spark).count() == len(rows["rec_history"])
+    stored = HistoryBuckets(f"{output}/history_buckets").load(spark)
+    assert stored.count() == len(rows["rec_history"])
