@@ -59,6 +59,7 @@ class ExclusionBitmaps:
 
         Only the dictionary ties a bit to a person, so no page is read or written. Afterwards no job
         excludes these people, unless they are staff or a later update adds them under new numbers.
+        Their ids remain in the obsolete writes of `people` until a retention rule removes those.
         """
         known, gone = self.people.read(), people.selectExpr(CANDIDATE, "true AS gone").distinct()
         marked = known.dropna().join(gone, CANDIDATE, "left")
