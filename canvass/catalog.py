@@ -13,11 +13,11 @@ _PACKAGES = ("plans", "reports", "matching", "sketches", "learning", "streaming"
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "inputs"]
+    return required == ["spark", "inputs"] and not function.__name__.startswith("_")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """By name, every function that can be called as `job(spark, inputs)`."""
+    """By name, every public function that can be called as `job(spark, inputs)`."""
     jobs = {}
     for package in (import_module(f"{__package__}.{name}") for name in _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
