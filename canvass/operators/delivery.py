@@ -3,6 +3,7 @@
 import json
 import time
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark import TaskContext
@@ -85,22 +86,21 @@ def deliver(
         dealt = outbox.repartition(lanes, "run_id", JOB)
 
     def send_in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
-        lane, abandoned = TaskContext.get().partitionId(), None
-        notes = journal and Journal(journal)
-        for not_before, *fields in rows:
-            send = Send(*fields)
-            if (send.run_id, send.job_global_id) == abandoned:
-                continue
-            if noted := notes and notes.recall(send.key):
-                reply, sent_at = noted
-            else:
-                sent_at = pace.wait_for_turn(lane, lanes, not_before) if pace else time.time()
-                reply = attempt(sender, send)
-                if notes:
-                    notes.note(send.key, reply, sent_at)
-            if reply.status is None:
-                abandoned = (send.run_id, send.job_global_id)
-            yield *send[:4], *reply, round(sent_at * SECOND_US)
+        lane, opened = TaskContext.get().partitionId(), journal and Journal(journal)
+        for run_and_job, sends in groupby(rows, key=lambda row: row[1:3]):
+            notes = opened and opened.of_job(*run_and_job)
+            for not_before, *fields in sends:
+                send = Send(*fields)
+                if noted := notes and notes.earlier.get(send.pos):
+                    reply, sent_at = noted
+                else:
+                    sent_at = pace.wait_for_turn(lane, lanes, not_before) if pace else time.time()
+                    reply = attempt(sender, send)
+                    if notes:
+                        notes.note(send.pos, reply, sent_at)
+                yield *send[:4], *reply, round(sent_at * SECOND_US)
+                if reply.status is None:
+                    break
 
     queued = dealt.sortWithinPartitions("run_id", "job_pos", JOB, "pos").selectExpr(
         "double(not_before)" if "not_before" in outbox.columns else "0D AS not_before",

@@ -3,14 +3,52 @@
 import hashlib
 import json
 import re
+from contextlib import suppress
 
 from pyarrow.fs import FileSystem, FileType
 
 from canvass.operators.calls import Reply
 
 
+class JobNotes:
+    """The journal's file for one job of one run, with a line per send.
+
+    Attributes:
+        earlier: By position, the reply and time of each send that has been noted in full.
+    """
+
+    def __init__(self, files: FileSystem, path: str):
+        self._files, self._path, self._kind = files, path, files.type_name
+        self._text = bytearray()
+        self.earlier: dict[int, tuple[Reply, float]] = {}
+        if files.get_file_info(path).type != FileType.NotFound:
+            with files.open_input_stream(path) as stored:
+                self._text += stored.readall()
+        for line in self._text.splitlines():
+            with suppress(ValueError):
+                pos, *reply, sent_at = json.loads(line)
+                self.earlier[pos] = Reply(*reply), sent_at
+
+    def note(self, pos: int, reply: Reply, sent_at: float) -> None:
+        """Store what came of a send."""
+        # The line break comes first, to set the note apart from one that a crash has torn.
+        line = b"\n" + json.dumps([pos, *reply, sent_at]).encode()
+        if self._kind == "local":
+            with open(self._path, "ab") as stored:
+                stored.write(line)
+        elif self._kind == "hdfs" and self._text:
+            with self._files.open_append_stream(self._path) as stored:
+                stored.write(line)
+        else:
+            # An object store cannot append, but it replaces a file all at once.
+            with self._files.open_output_stream(self._path) as stored:
+                stored.write(self._text + line)
+        self._text += line
+        self.earlier[pos] = reply, sent_at
+
+
 class Journal:
-    """One small file per send, in a folder that all workers share. Open it inside a task.
+    """One small file per job, in a folder that all workers share. Open it inside a task.
 
     A task that is repeated, after a lost executor or a restart, finds its earlier sends here and
     does not post them again. Only the send that was under way at the crash has no entry.
@@ -23,25 +61,11 @@ class Journal:
         self._files, self._folder = FileSystem.from_uri(_as_arrow_address(folder))
         self._files.create_dir(self._folder)
 
-    def recall(self, key: str) -> tuple[Reply, float] | None:
-        """The reply to a send and its time, unless it has no entry or only a torn one."""
-        path = self._path(key)
-        if self._files.get_file_info(path).type == FileType.NotFound:
-            return None
-        with self._files.open_input_stream(path) as entry:
-            text = entry.readall()
-        if not text.endswith(b"\n"):
-            return None
-        *reply, sent_at = json.loads(text)
-        return Reply(*reply), sent_at
-
-    def note(self, key: str, reply: Reply, sent_at: float) -> None:
-        """Store what came of a send."""
-        with self._files.open_output_stream(self._path(key)) as entry:
-            entry.write(json.dumps([*reply, sent_at]).encode() + b"\n")
-
-    def _path(self, key: str) -> str:
-        return f"{self._folder}/{hashlib.sha256(key.encode()).hexdigest()}"
+    def of_job(self, run_id: str, job: str) -> JobNotes:
+        """A job's notes. They lie in one of 256 subfolders, as a folder holds only so many."""
+        name = hashlib.sha256(json.dumps([run_id, job]).encode()).hexdigest()
+        self._files.create_dir(subfolder := f"{self._folder}/{name[:2]}")
+        return JobNotes(self._files, f"{subfolder}/{name[2:]}")
 
 
 def _as_arrow_address(path: str) -> str:

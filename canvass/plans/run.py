@@ -187,7 +187,8 @@ class OutreachRun:
         """Store and record each wave's receipts before the next wave. It reads no earlier ones."""
         settings, receipts = self.settings, self.stage("receipts")
         store = receipts.appender()
-        queue = files.written(in_waves(owed, settings.wave_size, settings.lanes).orderBy("wave"))
+        waves = in_waves(owed, settings.wave_size, settings.lanes)
+        queue = files.written(waves.sortWithinPartitions("wave", "seq"))
         # A lane sends job after job, so only the last one that it abandoned can still have sends.
         abandoned: dict[int, int] = {}
         for number in range(queue.selectExpr("nvl(max(wave) + 1, 0)").first()[0]):
