@@ -3,33 +3,65 @@
 A control is available up to some day. So that no row is compared with all controls of its group,
 "on that day or later" is split into aligned spans of 1, 2, 4 and more days, as in a Fenwick tree. A
 row and a control that is available to it meet in exactly one span. Within a span the nearest
-control is the next one up or down in the order of scores, which a sliced scan finds.
+control is the next one up or down in the order of scores.
+
+A group of ordinary size is shuffled once, and its spans are made and scanned where it lands. Only a
+crowded group is cut into slices, which takes several shuffles of all its spans.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.operators.ordered import look_back
-from canvass.operators.skew import skew_join
-from canvass.sources.files import written
+from canvass.operators.skew import probably_among, skew_join
+from canvass.sources.files import measured, written
+
+# A group is crowded with more rows and controls than this. It does not change any result.
+CROWDED_ABOVE = 200_000
 
+_OFFER = "IF(day IS NULL, struct(score, control), NULL)"
 
-def _in_spans(rows: DataFrame, offset: str, bit: int, levels: int) -> DataFrame:
-    """A row for each level at which `offset` has that `bit`, with the `span` of its higher bits.
 
-    One offset exceeds another just if, under the same higher bits, it has a 1 against a 0.
+def _in_spans(points: DataFrame, by: Sequence[str], levels: int) -> DataFrame:
+    """A control for each level at which `days` has a 1, and a row for each at which it has a 0.
+
+    The `span` is the higher bits. One number exceeds another just if, under the same higher bits,
+    it has a 1 against a 0. Of a span's controls with one score, only the least stays.
     """
     return (
-        rows.selectExpr(
-            "*", f"bigint({offset}) AS days", f"explode(sequence(0, {levels})) AS level"
-        )
-        .where(f"getbit(days, level) = {bit}")
-        .selectExpr(*rows.columns, "level", "shiftright(days, level + 1) AS span")
+        points.selectExpr("*", f"explode(sequence(0, {levels})) AS level")
+        .where("getbit(days, level) = int(day IS NULL)")
+        .groupBy(*by, "level", F.expr("shiftright(days, level + 1) AS span"), "score", "day")
+        .agg(F.min("control").alias("control"))
     )
 
 
+def _scan_whole(line: DataFrame, span: Sequence[str]) -> DataFrame:
+    """Each row with the `next` control on either side, and the score `further` beyond that."""
+    seeks = F.col("day").isNotNull()
+    for side, score in (("below", F.asc("score")), ("above", F.desc("score"))):
+        in_order = Window.partitionBy(*span).orderBy(score, "day")
+        passed = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        line = line.withColumn(side, F.last(F.expr(_OFFER), True).over(passed))
+        further = F.last(F.when(~seeks, F.col(f"{side}.score")), True).over(passed)
+        line = line.withColumn(f"far_{side}", further)
+    sides = "stack(2, below, far_below, above, far_above) AS (next, further)"
+    return line.where(seeks).selectExpr("*", sides).where("next IS NOT NULL")
+
+
+def _scan_in_slices(line: DataFrame, span: Sequence[str]) -> DataFrame:
+    """Like `_scan_whole`, for spans that are too long for one task."""
+    seeks = F.col("day").isNotNull()
+    line = look_back(line, span, ["score", seeks], lasts={"below": _OFFER})
+    line = written(look_back(line, span, [F.desc("score"), seeks], lasts={"above": _OFFER}))
+    sides = line.selectExpr(*span, "score", "day", "stack(2, -1, below, 1, above) AS (side, next)")
+    beyond = sides.where(~seeks).selectExpr(*span, "side", "score AS at", "next.score AS further")
+    found = sides.where(seeks & F.col("next").isNotNull()).selectExpr("*", "next.score AS at")
+    return skew_join(found, beyond, [*span, "side", "at"])
+
+
 def nearest_controls(rows: DataFrame, controls: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to each row the available `control` of its group whose score is nearest, and the `gap`.
 
@@ -49,28 +81,32 @@ def nearest_controls(rows: DataFrame, controls: DataFrame, by: Sequence[str]) ->
     levels = (last - first).bit_length()
     until = f"IF(unix_date(until) < {last}, unix_date(until) - ({first}) + 1, {1 << levels})"
     usable = controls.where(f"until IS NULL OR unix_date(until) >= {first}")
-    span = [*by, "level", "span"]
-    offers = _in_spans(usable, until, 1, levels).groupBy(*span, "score")
-    seekers = _in_spans(rows.select(*wanted).distinct(), f"unix_date(day) - ({first})", 0, levels)
-    line = seekers.unionByName(offers.agg(F.min("control").alias("control")), True)
-
-    offer, seeks = "IF(day IS NULL, struct(score, control), NULL)", F.col("day").isNotNull()
-    line = look_back(line, span, ["score", seeks], lasts={"below": offer})
-    line = written(look_back(line, span, [F.desc("score"), seeks], lasts={"above": offer}))
-    sides = line.selectExpr(*span, "score", "day", "stack(2, -1, below, 1, above) AS (side, next)")
-    beyond = sides.where(~seeks).selectExpr(*span, "side", "score AS at", "next.score AS further")
-    found = sides.where(seeks & F.col("next").isNotNull()).selectExpr(
-        "*", "next.score AS at", "abs(score - next.score) AS gap", "next.control"
+    usable = probably_among(usable, rows, by[0])
+    seekers = rows.selectExpr(*wanted, f"bigint(unix_date(day) - ({first})) AS days")
+    offers = usable.selectExpr(*by, "score", "control", f"bigint({until}) AS days")
+    points, span = seekers.unionByName(offers, allowMissingColumns=True), [*by, "level", "span"]
+    sizes = points.groupBy(*by).count()
+    crowded, n_crowded = measured(sizes.where(f"count > {CROWDED_ABOVE}"), n="count(*)")
+
+    ordinary = points.join(F.broadcast(crowded), list(by), "left_anti").repartition(*by)
+    sides = _scan_whole(_in_spans(ordinary, by, levels), span).select(*wanted, "next", "further")
+    if n_crowded["n"]:
+        rest = points.join(F.broadcast(crowded), list(by), "left_semi")
+        sliced = _scan_in_slices(_in_spans(rest, by, levels), span)
+        sides = sides.union(sliced.select(*sides.columns))
+    gaps = "abs(score - next.score) AS gap", "abs(score - further) = gap AS blurred"
+    found, n_blurred = measured(
+        sides.selectExpr(*wanted, "next.control", *gaps), n="count_if(blurred)"
     )
 
+    choices = found.select(*wanted, "gap", "control")
     # Rounding can give several scores on one side the same gap. Only there are all of them tried.
-    blurred = skew_join(found, beyond, [*span, "side", "at"]).where("abs(score - further) = gap")
-    tied = (
-        blurred.select(*wanted, "gap")
-        .distinct()
-        .join(usable.withColumnRenamed("score", "at"), list(by))
-        .where("abs(score - at) = gap AND (until < day) IS NOT TRUE")
-    )
-    choices = found.select(*wanted, "gap", "control").union(tied.select(*wanted, "gap", "control"))
+    if n_blurred["n"]:
+        blurred = found.where("blurred").select(*wanted, "gap").distinct()
+        rivals = probably_among(usable, blurred, by[0]).withColumnRenamed("score", "at")
+        tied = blurred.join(rivals, list(by)).where(
+            "abs(score - at) = gap AND (until < day) IS NOT TRUE"
+        )
+        choices = choices.union(tied.select(*choices.columns))
     best = choices.groupBy(*wanted).agg(F.expr("min(struct(gap, control)) AS best"))
     return skew_join(rows, best, wanted, "left").select(*rows.columns, "best.*")

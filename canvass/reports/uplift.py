@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import JOB, PAIR
@@ -11,18 +11,27 @@ from canvass.operators.conversions import RESPONSE_DAYS
 from canvass.operators.exclusions import applications, recommendations, without_staff
 from canvass.operators.nearest_scores import nearest_controls
 from canvass.operators.selection import usable_scores
+from canvass.operators.skew import probably_among
 from canvass.settings import PENDING_DATE
 from canvass.sources.files import output_folder, release, written
 from canvass.sources.store import StoredTable
 from canvass.sources.tables import Inputs, Tables, open_tables
 
 
-def _pool(tables: Tables) -> DataFrame:
-    """Each scored pair, staff aside, with the first `day` of its history and `applied_on`."""
+def _jobs_with_history(tables: Tables, until: Column) -> DataFrame:
+    history = recommendations(tables, "recommend_at")
+    return history.where(F.col("recommend_at") <= until).select(JOB).distinct()
+
+
+def _pool(tables: Tables, jobs: DataFrame) -> DataFrame:
+    """Each scored pair of `jobs`, less staff, with the first `day` of its history and `applied_on`.
+
+    A few pairs of other jobs come along, without their applications.
+    """
     facts = (
-        usable_scores(tables.read("scores", *PAIR, "score"))
+        probably_among(usable_scores(tables.read("scores", *PAIR, "score")), jobs, JOB)
         .unionByName(recommendations(tables, "recommend_at"), allowMissingColumns=True)
-        .unionByName(applications(tables, "applied_at"), allowMissingColumns=True)
+        .unionByName(applications(tables, "applied_at", jobs=jobs), allowMissingColumns=True)
     )
     pairs = facts.groupBy(*PAIR).agg(
         F.max("score").alias("score"),
@@ -56,9 +65,10 @@ def outreach_uplift(
     the control of many. Stores the pairs as `uplift_pairs` and the two rates as `uplift_summary`.
     """
     tables, output = open_tables(spark, inputs), output_folder(spark, output)
-    pool = written(_pool(tables))
-    settled = F.col("day") <= F.lit(today - timedelta(days))
-    notified = pool.where(settled).where("(applied_on < day) IS NOT TRUE")
+    last_day = F.lit(today - timedelta(days))
+    jobs = written(_jobs_with_history(tables, last_day))
+    pool = written(_pool(tables, jobs))
+    notified = pool.where(F.col("day") <= last_day).where("(applied_on < day) IS NOT TRUE")
     controls = pool.where("day IS NULL").selectExpr(
         JOB, "score", "applied_on AS until", "struct(candidate_id, applied_on) AS control"
     )
@@ -76,5 +86,5 @@ def outreach_uplift(
     )
     matched = StoredTable(spark, f"{output}/uplift_pairs").replace(matched)
     StoredTable(spark, f"{output}/uplift_summary").replace(uplift_summary(matched))
-    release(pool)
+    release(jobs, pool)
     return matched

@@ -3,9 +3,12 @@
 import json
 import re
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.operators.pacing import Clock
@@ -65,3 +68,28 @@ def steps_above(rows: DataFrame, table: str) -> list[str]:
 def rows_per_task(rows: DataFrame) -> list[int]:
     """How many rows each task of the last stage hands on, if it has any."""
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@contextmanager
+def count_shuffled(spark: SparkSession, folder: Path, unit: str = "Records") -> Iterator[Counter]:
+    """What each stage of the block shuffles, in "Records" or "Bytes". Filled when it ends."""
+    jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield (stages := Counter())
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / name).open() as lines:
+        for event in map(json.loads, lines):
+            if metrics := event.get("Task Metrics"):
+                written = metrics["Shuffle Write Metrics"]
+                stages[event["Stage ID"]] += written[f"Shuffle {unit} Written"]

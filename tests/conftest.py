@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from canvass.session import build_session
-from tests.cluster import MANY_TASKS
+from tests.cluster import MANY_TASKS, count_shuffled
 from tests.samples import write_tables
 
 # The tests run thousands of tiny stages, whose cost is compilation and bookkeeping.
@@ -68,3 +68,9 @@ def make_tables(tmp_path):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def shuffled(spark, tmp_path):
+    """Count what the stages within a `with` block shuffle."""
+    return partial(count_shuffled, spark, tmp_path)

@@ -50,3 +50,18 @@ def test_the_summary_compares_only_rows_that_have_a_control(spark, make_tables,
     assert as_tuples(pairs) == [("a", None), ("a", "x"), ("b", "y"), ("c", "y")]
     summary = StoredTable(spark, f"{output}/uplift_summary").read()
     assert as_tuples(summary) == [(3, 2 / 3, 1 / 3, 2 / 3 - 1 / 3)]
+
+
+def test_crowded_groups_get_the_same_controls(cluster, monkeypatch):
+    monkeypatch.setattr("canvass.operators.nearest_scores.CROWDED_ABOVE", 150)
+    test_each_row_gets_the_nearest_control_that_was_still_available(cluster)
+
+
+def test_the_controls_of_ordinary_groups_are_shuffled_once(cluster, shuffled):
+    scored = cluster.range(20_000).selectExpr("id", "id % 99 AS job", "double(id) AS score")
+    controls = scored.selectExpr("job", "score", "date(NULL) AS until", "id AS control")
+    rows = scored.where("id % 100 = 0").selectExpr("*", "date_from_unix_date(id % 90) AS day")
+    with shuffled() as stages:
+        found = as_tuples(nearest_controls(rows, controls, ["job"]).select("id", "control"))
+    assert found == [(number, number) for number in range(0, 20_000, 100)]
+    assert stages.total() < 1.5 * 20_000
