@@ -1,6 +1,10 @@
 """Sharing candidates out among jobs so that nobody is flooded with notifications.
 
-The pairs are cut, best first, into slices of bounded size, and all slices are walked side by side.
+The allocation is the only stable one, so deferred acceptance (Gale and Shapley, 1962) finds it:
+people ask their best jobs, and a job with too many raises its bar. Only those turned down ask
+again, so after the first round few pairs move. That is given up if their number stops falling.
+
+The pairs are then cut, best first, into slices of bounded size, which are walked side by side.
 A walk grants the pairs that fit even if every open pair of the earlier slices should be granted.
 The first open slice is always settled whole, so even pairs that wait on each other in one long
 chain take no more passes than there are slices.
@@ -9,21 +13,29 @@ chain take no more passes than there are slices.
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
+from canvass.operators.ordered import top_k
 from canvass.operators.selection import best_per_job, contactable
-from canvass.operators.skew import skew_join
+from canvass.operators.skew import broadcast_if_small, probably_among, skew_join
 from canvass.operators.worklist import listed_jobs
 from canvass.settings import LIMIT
-from canvass.sources.files import measured, release, written
+from canvass.sources.files import measured, release, written, written_tidily
 from canvass.sources.tables import Inputs, open_tables
 
 SLICE_SIZE = 1_000_000
 
+# People go on asking while those turned down fall, on average, to this share in every round.
+_LEAST_PROGRESS = 0.8
+
+_BAR = (JOB, "bar_score", "bar_id")
+_CLEARS_BAR = f"(score < bar_score OR score = bar_score AND {CANDIDATE} > bar_id) IS NOT TRUE"
+
 
 def _priority() -> list[Column | str]:
     return [F.desc("score"), JOB, CANDIDATE]
@@ -69,27 +81,73 @@ def _still_open(pairs: DataFrame, granted: DataFrame) -> DataFrame:
     return pairs.join(granted.select(*PAIR), PAIR, "left_anti")
 
 
-def allocate(
-    scores: DataFrame, per_job: int, per_person: int, slice_size: int = SLICE_SIZE
-) -> DataFrame:
-    """Grant distinct scored pairs, best first, while both their job and their person have room.
-
-    The result is that of a single walk down the list. A task gets about `slice_size` pairs at most,
-    however they are connected, and every core gets a slice.
-    """
-    scored, n_open = measured(scores.select(*PAIR, "score"), n="count(*)")
-    cores = scores.sparkSession.sparkContext.defaultParallelism
-    n_slices = max(n_open["n"] // slice_size + 1, cores)
+def _walk_in_slices(scored: DataFrame, per_job: int, per_person: int, n_slices: int) -> DataFrame:
     rooms = (f"{per_job:d} AS job_room", f"{per_person:d} AS person_room")
     sliced = scored.repartitionByRange(n_slices, *_priority())
     pairs, results = written(sliced.selectExpr("*", "spark_partition_id() AS slice", *rooms)), []
-    while n_open["n"]:
+    while True:
         queues = _frontier(pairs).repartitionById(n_slices, "slice")
         walks = queues.sortWithinPartitions(*_priority()).mapInArrow(_walk_slice, scored.schema)
         results.append(written(walks))
         settled, (pairs, n_open) = pairs, measured(_still_open(pairs, results[-1]), n="count(*)")
-        release(settled, scored)
-    return reduce(DataFrame.unionByName, results or [scored])
+        release(settled)
+        if not n_open["n"]:
+            return reduce(DataFrame.unionByName, results)
+
+
+def _clearing(pairs: DataFrame, bars: DataFrame) -> DataFrame:
+    """The pairs that their job has not ruled out."""
+    return skew_join(pairs, bars, JOB, "left").where(_CLEARS_BAR).select(*pairs.columns)
+
+
+def _defer_acceptance(scored: DataFrame, per_job: int, per_person: int) -> tuple[DataFrame, bool]:
+    """The allocation and True, or else all pairs that can still be in it and False."""
+    held = asked = written(top_k(scored, [CANDIDATE], _priority(), per_person).drop("pos"))
+    bars = scored.select(JOB, "score", CANDIDATE).toDF(*_BAR).limit(0)
+    for round_no in count():
+        crowded, excess = measured(
+            held.groupBy(JOB).count().where(f"count > {per_job:d}"), n=f"sum(count - {per_job:d})"
+        )
+        if not excess["n"]:
+            return held, True
+        if not round_no:
+            first_excess = excess["n"]
+        if excess["n"] > first_excess * _LEAST_PROGRESS**round_no:
+            return _clearing(scored, bars), False
+
+        rivals = probably_among(held, crowded, JOB)
+        last_kept = best_per_job(rivals, per_job).where(f"pos = {per_job:d}")
+        raised = bars.union(last_kept.select(JOB, "score", CANDIDATE))
+        highest = top_k(raised, [JOB], [F.desc("bar_score"), "bar_id"], 1)
+        bars = broadcast_if_small(written(highest), *_BAR)
+        turned_down = skew_join(rivals, bars, JOB).where(f"NOT ({_CLEARS_BAR})")
+
+        options = _clearing(probably_among(scored, turned_down, CANDIDATE), bars)
+        best = top_k(options, [CANDIDATE], _priority(), per_person).drop("pos")
+        new = best.join(probably_among(asked, turned_down, CANDIDATE), PAIR, "left_anti")
+        asked = asked.unionByName(written(new))
+        held = _clearing(asked, bars)
+
+
+def allocate(
+    scores: DataFrame, per_job: int, per_person: int, slice_size: int = SLICE_SIZE
+) -> DataFrame:
+    """Grant distinct scored pairs, best first, while both their job and their person have room.
+
+    The result is that of a single walk down the list. A task walks about `slice_size` pairs at
+    most, however they are connected, and every core gets a slice.
+    """
+    if min(per_job, per_person) < 1:
+        return scores.select(*PAIR, "score").limit(0)
+
+    def granted() -> DataFrame:
+        scored, size = measured(scores.select(*PAIR, "score"), n="count(*)")
+        pairs, is_settled = _defer_acceptance(scored, per_job, per_person)
+        cores = scores.sparkSession.sparkContext.defaultParallelism
+        n_slices = max(size["n"] // slice_size + 1, cores)
+        return pairs if is_settled else _walk_in_slices(pairs, per_job, per_person, n_slices)
+
+    return written_tidily(granted)
 
 
 def stable_allocation(

@@ -66,10 +66,11 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), admitted, "left_semi")
 
 
-def broadcast_if_small(ids: DataFrame, key: str) -> DataFrame:
-    """A column of text ids, marked for broadcast if it is measured to fit. Store them first."""
-    ids = ids.select(key)
-    size = ids.selectExpr(f"nvl(sum(octet_length({key}) + 32), 0)").first()[0]
+def broadcast_if_small(ids: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of `ids`, marked for broadcast if they are measured to fit. Store them first."""
+    ids = ids.select(*columns)
+    width = " + ".join(f"octet_length(string({name}))" for name in columns)
+    size = ids.selectExpr(f"nvl(sum({width} + 32), 0)").first()[0]
     return F.broadcast(ids) if size <= _BROADCAST_BYTES else ids
 
 

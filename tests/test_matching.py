@@ -180,3 +180,15 @@ def test_jobs_that_agree_on_who_is_good_never_meet_in_one_task(spark, tmp_path,
     expected = [(job, id_, score) for job, id_, _, score in walk_down(as_tuples(scores), 100, 3)]
     assert as_tuples(allocate(scores, 100, 3, slice_size=100_000)) == expected
     assert max(tasks.calls()) < (150_000,)
+
+
+def test_only_people_who_were_turned_down_move_again(cluster, shuffled):
+    draw = random.Random(8)
+    jobs = [f"J{number}" for number in range(200)] + ["A", "B", "C"] * 8
+    keys = {(job, f"U{number}") for number in range(1_000) for job in draw.sample(jobs, 20)}
+    pairs = [(*key, draw.randint(-5, 200) / 4) for key in sorted(keys)]
+    schema = "job_global_id string, candidate_id string, score double"
+    with shuffled() as stages:
+        found = as_tuples(allocate(cluster.createDataFrame(pairs, schema), 15, 2))
+    assert found == [(job, person, score) for job, person, _, score in walk_down(pairs, 15, 2)]
+    assert stages.total() < 2.5 * len(pairs)
