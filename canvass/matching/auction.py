@@ -2,7 +2,8 @@
 
 In a round, everybody on one side bids for the pairs that are worth most at the other side's prices.
 The other side keeps its highest bids, and whoever is full raises its price towards the lowest.
-Both steps keep a few best rows per key, which tasks do before the shuffle, so no key is ever hot.
+The pairs are dealt out by person once and stay there; prices and holdings are sent to them. A
+person has one pair per job at most. Tasks pick a job's best rows before any shuffle.
 
 The two sides' prices are a solution of the dual linear programme, so they bound the total of every
 allocation. The auction ends as soon as the best one so far comes close enough to the least bound.
@@ -12,13 +13,14 @@ from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.operators.ordered import top_k
 from canvass.operators.selection import contactable
-from canvass.operators.skew import skew_join
+from canvass.operators.skew import broadcast_if_small, skew_join
 from canvass.operators.worklist import listed_jobs
 from canvass.settings import LIMIT
 from canvass.sources.files import measured, release, written
@@ -30,7 +32,20 @@ _FULL_WORTH = 1 << 50
 # The least margin by which a bid wins: at first this share of the mean worth, later ever less.
 _FIRST_STEP, _STEP_DIVISOR = 0.004, 3
 
-_PAIR_COLUMNS = [*PAIR, "score", "worth"]
+_PAIR_COLUMNS = [*PAIR, "score"]
+
+_PAIRS_PER_TASK = 1_000_000
+
+
+class _Market(NamedTuple):
+    """The pairs in so many `parts` by person, and the SQL for a row's `worth`.
+
+    Worth does not compress, so it is worked out where it is needed and never stored or shuffled.
+    """
+
+    pairs: DataFrame
+    parts: int
+    worth: str
 
 
 class _Side(NamedTuple):
@@ -59,14 +74,25 @@ def _summed(rows: DataFrame, **terms: str) -> tuple[DataFrame, dict[str, int]]:
     return stored, {name: int(total) for name, total in totals.items()}
 
 
-def _price_list(rows: DataFrame, bidder: _Side, seller: _Side) -> DataFrame:
-    """Each seller's `price`, and the hashes of the bidders that are its `holders`."""
-    holders = F.expr(f"collect_list(nvl2({bidder.key}, xxhash64({bidder.key}), NULL)) AS holders")
-    return rows.groupBy(seller.key).agg(F.max("price").alias("price"), holders)
+def _price_list(rows: DataFrame, seller: _Side) -> DataFrame:
+    """The `price` of each seller that asks one."""
+    return rows.where("price > 0").groupBy(seller.key).agg(F.max("price").alias("price"))
+
+
+def _on_offer(market: _Market, held: DataFrame, prices: DataFrame, seller: _Side) -> DataFrame:
+    """Every pair with its seller's `price`, if any, and whether it is `held`."""
+    by_person = held.repartition(market.parts, CANDIDATE).groupBy(CANDIDATE)
+    holdings = by_person.agg(F.collect_list(JOB).alias("jobs"))
+    pairs = market.pairs.join(holdings.hint("merge"), CANDIDATE, "left").selectExpr(
+        *_PAIR_COLUMNS, f"array_contains(jobs, {JOB}) IS TRUE AS held"
+    )
+    if seller.key == CANDIDATE:
+        return pairs.join(prices.hint("merge"), CANDIDATE, "left")
+    return skew_join(pairs, broadcast_if_small(prices, JOB, "price"), JOB, "left")
 
 
 def _bids(
-    pairs: DataFrame, prices: DataFrame, bidder: _Side, seller: _Side, step: int, round_no: int
+    offers: DataFrame, worth: str, bidder: _Side, seller: _Side, step: int, round_no: int
 ) -> DataFrame:
     """Each bidder's best pairs. It bids all of their worth but the `profit` of its runner-up.
 
@@ -74,22 +100,21 @@ def _bids(
     bidders who find several sellers equally good do not all turn to the same one.
     """
     lot = f"pmod(xxhash64({JOB}, {CANDIDATE}, {round_no}), {(step + 1) // 2}L)"
-    valued = skew_join(pairs, prices, seller.key, "left").selectExpr(
-        *_PAIR_COLUMNS,
-        f"array_contains(holders, xxhash64({bidder.key})) IS TRUE AS held",
-        f"worth - nvl(price, 0) + IF(held, {step}L, {lot}) AS value",
-    )
+    value = f"{worth} - nvl(price, 0) + IF(held, {step}L, {lot}) AS value"
+    valued = offers.selectExpr(*_PAIR_COLUMNS, "held", value)
     order = [F.desc("value"), F.desc("held"), seller.key]
     profit = f"max(IF(pos > {bidder.room}, value, 0)) OVER (PARTITION BY {bidder.key}) AS profit"
     return (
         top_k(valued.where("value > 0"), [bidder.key], order, bidder.room + 1)
         .selectExpr("*", profit)
         .where(f"pos <= {bidder.room}")
-        .selectExpr(*_PAIR_COLUMNS, "profit", f"worth - profit + {step}L AS bid")
+        .select(*_PAIR_COLUMNS, "profit")
     )
 
 
-def _sales(bids: DataFrame, prices: DataFrame, bidder: _Side, seller: _Side) -> DataFrame:
+def _sales(
+    bids: DataFrame, prices: DataFrame, worth: str, bidder: _Side, seller: _Side, step: int
+) -> DataFrame:
     """The winning bids with their seller's new `price`, and rows that count `vacant` places.
 
     A full seller asks for halfway between its lowest winning bid and the highest losing one, or
@@ -97,6 +122,7 @@ def _sales(bids: DataFrame, prices: DataFrame, bidder: _Side, seller: _Side) ->
     sides.
     """
     of_seller, wins = f"OVER (PARTITION BY {seller.key})", f"pos <= {seller.room}"
+    bids = bids.selectExpr(*_PAIR_COLUMNS, f"{worth} + {step}L - profit AS bid")
     ranked = top_k(bids, [seller.key], [F.desc("bid"), bidder.key], seller.room + 1)
     return (
         ranked.unionByName(prices.where("price > 0").drop("holders"), allowMissingColumns=True)
@@ -108,49 +134,54 @@ def _sales(bids: DataFrame, prices: DataFrame, bidder: _Side, seller: _Side) ->
         )
         .where(f"pos IS NULL OR {wins}")
         .selectExpr(
-            *_PAIR_COLUMNS, "profit", "vacant", "nvl((floor + ceiling) DIV 2, floor) AS price"
+            *_PAIR_COLUMNS,
+            f"{worth} + {step}L - bid AS profit",
+            "vacant",
+            "nvl((floor + ceiling) DIV 2, floor) AS price",
         )
     )
 
 
 def _hold_rounds(
-    pairs: DataFrame, bidder: _Side, seller: _Side, step: int, tolerance: float
+    market: _Market, bidder: _Side, seller: _Side, step: int, tolerance: float
 ) -> Allocation:
     """Bid until the bound is near, each time against one of the three parts of the gap.
 
     Bidders that lost make one part, and they mend it by bidding again. Sellers whose price leaves
     places vacant make another, and then the sides change roles. The third shrinks with the step.
     """
-    prices = _price_list(pairs.selectExpr("*", "0L AS price").limit(0), bidder, seller)
+    worth, held = market.worth, market.pairs.select(*PAIR).limit(0)
+    prices = held.selectExpr(seller.key, "0L AS price")
     best, best_total, bound, scratch = None, 0, float("inf"), []
     for round_no in count(1):
-        bids, offered = _summed(_bids(pairs, prices, bidder, seller, step, round_no), gain="profit")
+        offers = _on_offer(market, held, prices, seller)
+        bids, offered = _summed(_bids(offers, worth, bidder, seller, step, round_no), gain="profit")
         sales, sold = _summed(
-            _sales(bids, prices, bidder, seller),
-            total="worth",
+            _sales(bids, prices, worth, bidder, seller, step),
+            total=worth,
             gain="profit",
             unsold="CAST(price AS decimal(19)) * vacant",
-            overpaid="greatest(price + profit - worth, 0)",
+            overpaid=f"greatest(price + profit - {worth}, 0)",
         )
         total, lost, unsold = sold["total"], offered["gain"] - sold["gain"], sold["unsold"]
         bound = min(bound, total + lost + unsold + sold["overpaid"])
         if total > best_total:
             best, best_total = sales, total
         release(*(table for table in scratch if table is not best))
-        scratch = [bids, sales, best]
+        scratch = [prices, bids, sales, best]
         if best_total >= (1 - tolerance) * bound:
             allocated = written(best.where("score IS NOT NULL").select(*PAIR, "score"))
             release(*scratch)
             return Allocation(allocated, best_total / bound, round_no)
 
+        held = sales.where("score IS NOT NULL").select(*PAIR)
         within_reach = total + lost + unsold - best_total
         if within_reach <= max(sold["overpaid"] / 4, total * tolerance / 2):
             step = step // _STEP_DIVISOR + 1
         elif unsold > 2 * lost:
-            held = sales.where("score IS NOT NULL").select(*PAIR)
-            sales = held.unionByName(bids.selectExpr(bidder.key, "profit AS price"), True)
+            sales = bids.selectExpr(bidder.key, "profit AS price")
             bidder, seller = seller, bidder
-        prices = _price_list(sales, bidder, seller)
+        prices = written(_price_list(sales, seller))
 
 
 def auction(
@@ -172,12 +203,18 @@ def auction(
     if not seen["n"]:
         return Allocation(stored, 1.0, 0)
 
-    pairs = stored.withColumn("worth", F.ceil(F.col("score") / seen["highest"] * _FULL_WORTH))
-    mean = int(pairs.selectExpr("sum(CAST(worth AS decimal(28)))").first()[0]) // seen["n"]
-    sides = _Side(CANDIDATE, per_person), _Side(JOB, per_job)
-    allocation = _hold_rounds(pairs, *sides, int(mean * _FIRST_STEP) + 1, tolerance)
-    release(stored)
-    return allocation
+    cores = scores.sparkSession.sparkContext.defaultParallelism
+    parts = max(seen["n"] // _PAIRS_PER_TASK + 1, cores)
+    dealt = stored.repartition(parts, CANDIDATE).sortWithinPartitions(CANDIDATE)
+    worth = f"ceil(score / double('{seen['highest']}') * {_FULL_WORTH}L)"
+    market = _Market(dealt.persist(StorageLevel.DISK_ONLY), parts, worth)
+    try:
+        mean = int(dealt.selectExpr(f"sum(CAST({worth} AS decimal(28)))").first()[0]) // seen["n"]
+        sides = _Side(CANDIDATE, per_person), _Side(JOB, per_job)
+        return _hold_rounds(market, *sides, int(mean * _FIRST_STEP) + 1, tolerance)
+    finally:
+        dealt.unpersist()
+        release(stored)
 
 
 def max_score_allocation(

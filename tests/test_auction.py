@@ -83,3 +83,13 @@ def test_nothing_is_gained_from_scores_up_to_zero(spark):
     assert auction(scores, 1, 1).pairs.collect() == []
     with pytest.raises(ValueError, match="capacities"):
         auction(scores, 0, 1)
+
+
+def test_the_pairs_are_not_shuffled_in_every_round(cluster, shuffled):
+    draw = random.Random(9)
+    keys = [(job, person) for person in range(500) for job in draw.sample(range(100), 20)]
+    pairs = [(f"J{job}", f"U{person}", draw.uniform(0.1, 1)) for job, person in keys]
+    with shuffled() as stages:
+        found = auction(cluster.createDataFrame(pairs, SCHEMA), 8, 1)
+    assert found.rounds > 1 and found.share >= 0.999
+    assert [n_rows for n_rows in stages.values() if n_rows >= len(pairs)] == [len(pairs)]
