@@ -9,6 +9,7 @@ from canvass.functions.times import utc_date
 from canvass.operators import sheets
 from canvass.operators.exclusions import recommendations, recommended, user_ids, without_staff
 from canvass.operators.skew import skew_join
+from canvass.sources.files import written
 from canvass.sources.tables import Inputs, open_tables
 
 
@@ -58,6 +59,23 @@ def outreach_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def _distinct_per_level(credited: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Count the values of the one column of `ids` per sender and month, per sender and in all.
+
+    A row's months are merged before it is counted at any level, so no task holds a copy per level.
+    """
+    key = ids.columns[0]
+    by_sender = (
+        credited.groupBy("sender", key)
+        .agg(F.expr("collect_set(month_start) AS months"))
+        .selectExpr("sender", "explode(array_append(months, date(NULL))) AS month_start")
+        .groupBy("sender", "month_start")
+        .agg(F.count("*").alias(name))
+    )
+    in_all = ids.distinct().agg(F.count("*").alias(name))
+    return by_sender.unionByName(in_all, allowMissingColumns=True)
+
+
 def sender_history_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Credit recommendations to whoever had the job at the time, by month, by sender and in all.
 
@@ -65,7 +83,7 @@ def sender_history_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     there is none. It is worked out once per job and calendar day, then joined to the history.
     """
     tables = open_tables(spark, inputs)
-    contacts = recommendations(tables, "recommend_at")
+    contacts = recommendations(tables, "recommend_at").dropna().distinct()
     entries = sheets.sheet_worklists(sheets.valid_exports(tables), ["export_id", "fetched_at"])
     listings = entries.select(
         JOB,
@@ -73,26 +91,25 @@ def sender_history_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
         F.struct("fetched_at", "export_id", mailbox("sent_by").alias("sender")).alias("listing"),
     )
     so_far = f"OVER (PARTITION BY {JOB} ORDER BY recommend_at)"
-    senders = (
-        listings.unionByName(contacts.drop(CANDIDATE).distinct(), allowMissingColumns=True)
+    daily = contacts.groupBy(JOB, "recommend_at").count()
+    senders = written(
+        listings.unionByName(daily, allowMissingColumns=True)
         .groupBy(JOB, "recommend_at")
-        .agg(F.expr("max(listing).sender AS sender"))
-        .selectExpr(JOB, "recommend_at", f"nvl(last(sender, true) {so_far}, '') AS sender")
-    )
-    credited = skew_join(contacts.distinct(), senders, [JOB, "recommend_at"]).selectExpr(
-        *PAIR, "sender", "trunc(recommend_at, 'month') AS month_start"
+        .agg(F.expr("max(listing).sender AS sender"), F.expr("sum(count) AS n_sends"))
+        .withColumn("sender", F.expr(f"nvl(last(sender, true) {so_far}, '')"))
+        .where("n_sends > 0")
+        .withColumn("month_start", F.trunc("recommend_at", "month"))
     )
-    # A row that counts for nothing makes the rollup give a total even for an empty history.
-    blank = spark.range(1, numPartitions=1).drop("id")
+    credited = skew_join(contacts, senders, [JOB, "recommend_at"])
+    sends = senders.rollup("sender", "month_start").agg(F.expr("sum(n_sends) AS n_sends"))
+    jobs = _distinct_per_level(senders, senders.select(JOB), "n_jobs")
+    people = _distinct_per_level(credited, contacts.select(CANDIDATE), "n_candidates")
+    level = "nvl2(month_start, 'sender_month', nvl2(sender, 'sender', 'total')) AS level"
+    counts = ("n_sends", "n_jobs", "n_candidates")
     return (
-        credited.unionByName(blank, allowMissingColumns=True)
-        .rollup("sender", "month_start")
-        .agg(
-            F.expr("decode(grouping_id(), 0, 'sender_month', 1, 'sender', 'total') AS level"),
-            F.expr("count(candidate_id) AS n_sends"),
-            F.expr(f"count(DISTINCT {JOB}) AS n_jobs"),
-            F.expr("count(DISTINCT candidate_id) AS n_candidates"),
-        )
-        .where("n_sends > 0 OR level = 'total'")
-        .select("level", "sender", "month_start", "n_sends", "n_jobs", "n_candidates")
+        sends.unionByName(jobs, allowMissingColumns=True)
+        .unionByName(people, allowMissingColumns=True)
+        .groupBy("sender", "month_start")
+        .agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in counts))
+        .selectExpr(level, "*")
     )
