@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators.ordered import number_rows
-from canvass.operators.skew import repeated, skew_join
+from canvass.operators.skew import probably_among, repeated, skew_join, sparse_join
 from canvass.sources.files import measured, release, written
 
 
@@ -42,8 +42,32 @@ def _at_both_ends(coloured: DataFrame) -> DataFrame:
     return coloured.selectExpr("stack(2, owner, guest) AS node", "colour", "edge")
 
 
+def _first_pass(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """The stored edges, each with its `colour` unless it lost, and the number `n` that did.
+
+    No colour is taken yet, so an edge tries its own rank. Few clash, and hashes tell which may.
+    """
+    ranked = written(number_rows(edges, ["owner"], [F.expr("xxhash64(edge, 0)"), "edge"], "colour"))
+    ends = _at_both_ends(ranked).withColumn("spot", F.xxhash64("node", "colour"))
+    contested = ends.groupBy("spot").count().where("count > 1")
+    losers = written(
+        probably_among(ends, contested, "spot")
+        .selectExpr("edge", "edge != min(edge) OVER (PARTITION BY node, colour) AS lost")
+        .where("lost")
+        .distinct()
+    )
+    judged = sparse_join(ranked, losers, "edge")
+    kept = judged.selectExpr(*edges.columns, "IF(lost, NULL, colour) AS colour")
+    result = measured(kept, n="count_if(colour IS NULL)")
+    release(ranked, losers)
+    return result
+
+
 def _proposals(waiting: DataFrame, taken: DataFrame, attempt: int) -> DataFrame:
     """For the waiting edges that find one, a `colour` that neither of their nodes has `taken`."""
+    by_owner, by_guest = (
+        probably_among(taken.toDF(end, "colour"), waiting, end) for end in ("owner", "guest")
+    )
     waiting = waiting.selectExpr(
         "*",
         f"least(guest_degree - 1, {min(8**attempt - 1, 2**62)}) AS extra",
@@ -53,7 +77,7 @@ def _proposals(waiting: DataFrame, taken: DataFrame, attempt: int) -> DataFrame:
         F.expr("count(*) AS n_waiting"), F.expr("max(owner_degree + extra) AS highest")
     )
     palettes = repeated(owners, "highest", "colour").select("owner", "colour")
-    free = palettes.join(taken.toDF("owner", "colour"), ["owner", "colour"], "left_anti")
+    free = palettes.join(by_owner, ["owner", "colour"], "left_anti")
     both = waiting.unionByName(free.selectExpr("*", "colour AS draw"), allowMissingColumns=True)
     both = both.withColumn("is_edge", F.col("colour").isNull())
     ranked = number_rows(both, ["owner", "is_edge"], ["draw", "edge"], "rank")
@@ -67,7 +91,7 @@ def _proposals(waiting: DataFrame, taken: DataFrame, attempt: int) -> DataFrame:
         .withColumn("rank", F.expr("rank + lap * n_waiting"))
         .join(ranked.where("NOT is_edge").select("owner", "rank", "colour"), ["owner", "rank"])
         .where("colour < owner_degree + guest_degree")
-        .join(taken.toDF("guest", "colour"), ["guest", "colour"], "left_anti")
+        .join(by_guest, ["guest", "colour"], "left_anti")
     )
     return tries.groupBy("edge", "owner", "guest").agg(F.expr("min_by(colour, try_no) AS colour"))
 
@@ -89,21 +113,32 @@ def colour_edges(
     `key` tell the rows apart, and none of the named columns is null. The same rows get the same
     colours.
     """
-    waiting = written(_owned(edges, key, one, other))
-    coloured = waiting.selectExpr("*", "0L AS colour").limit(0)
-    scratch = [waiting]
-    for attempt in count():
+    owned = written(_owned(edges, key, one, other))
+    tried, left = _first_pass(owned)
+    release(owned)
+    scratch = [tried]
+    for attempt in count(1):
+        coloured = reduce(DataFrame.unionByName, scratch).where("colour IS NOT NULL")
+        if not left["n"]:
+            break
+        waiting = tried.where("colour IS NULL").drop("colour")
         won = _winners(_proposals(waiting, _at_both_ends(coloured).drop("edge"), attempt))
         tried, left = measured(waiting.join(won, "edge", "left"), n="count_if(colour IS NULL)")
         scratch.append(tried)
-        coloured = reduce(DataFrame.unionByName, scratch[1:]).where("colour IS NOT NULL")
-        waiting = tried.where("colour IS NULL").drop("colour")
-        if not left["n"]:
-            break
 
     gapless = number_rows(coloured.select("colour").distinct(), [], ["colour"], "rank")
+    moved = written(gapless.where("rank != colour"))
     colours = written(
-        skew_join(coloured, gapless, "colour").selectExpr("edge.*", f"rank AS {name}")
+        sparse_join(coloured, moved, "colour").selectExpr(
+            "edge.*",
+            "substr(least(owner, guest), 2) AS _one",
+            "substr(greatest(owner, guest), 2) AS _other",
+            f"nvl(rank, colour) AS {name}",
+        )
     )
-    release(*scratch)
-    return edges.join(colours, list(key))
+    release(moved, *scratch)
+    rest = {column: kind for column, kind in edges.dtypes if column not in key}
+    if rest == {one: "string", other: "string"}:
+        # The nodes say all there is to say about such an edge, which saves a join.
+        return colours.withColumnsRenamed({"_one": one, "_other": other}).select(*key, *rest, name)
+    return edges.join(colours.drop("_one", "_other"), list(key))

@@ -53,17 +53,32 @@ def salted_anti_join(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFram
     return salted.join(copies, [key, "salt"], "left_anti").select("row.*")
 
 
+def _sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    word_no = f"xxhash64({key}) >> 32 & {_FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {skip} & 63))" for skip in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word_no} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    admitted = F.expr(f"_word = ({word_no}) AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), admitted, how)
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is in `wanted`, and a few others, found without shuffling `rows`.
 
     `wanted` is broadcast as a Bloom filter that leaves out its empty words. That is tiny for a few
     keys and bounded for any number. At ten million keys it lets one other key in fifteen through.
     """
-    word_no = f"xxhash64({key}) >> 32 & {_FILTER_WORDS - 1}"
-    bits = " | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {skip} & 63))" for skip in (0, 6, 12))
-    words = wanted.groupBy(F.expr(f"{word_no} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    admitted = F.expr(f"_word = ({word_no}) AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(words), admitted, "left_semi")
+    return _sieve(rows, wanted, key, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that `probably_among` leaves out."""
+    return _sieve(rows, wanted, key, "left_anti")
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join that shuffles only the rows that probably have a match. Store both sides."""
+    matched = skew_join(probably_among(rows, lookup, key), lookup, key, "left")
+    return matched.unionByName(surely_not_among(rows, lookup, key), allowMissingColumns=True)
 
 
 def broadcast_if_small(ids: DataFrame, *columns: str) -> DataFrame:

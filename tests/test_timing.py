@@ -131,3 +131,13 @@ def test_colouring_hot_nodes_and_parallel_edges_is_proper_and_repeatable(spark,
     assert [row[:3] for row in result] == rows
     assert assert_proper([row[1:] for row in result]) < 1.2
     assert coloured(spark, rows[::-1]) == result
+
+
+def test_edges_that_clash_with_none_are_shuffled_only_a_few_times(cluster, shuffled):
+    ends = ("string(id % 400) AS one", "string(IF(id < 40, 0, id)) AS other")
+    edges = cluster.range(20_000).selectExpr("id", *ends)
+    with shuffled() as stages:
+        result = as_tuples(colour_edges(edges, ["id"], "one", "other", "colour"))
+    assert [row[:3] for row in result] == as_tuples(edges)
+    assert_proper([row[1:] for row in result])
+    assert stages.total() < 10 * 20_000
