@@ -17,6 +17,9 @@ from canvass.settings import GAP_SECONDS
 def attach_routing(lists: DataFrame, worklist: DataFrame) -> DataFrame:
     """The known worklist entries that have a list, each with its `candidate_ids`."""
     usable = lists.where("candidate_ids IS NOT NULL").select(JOB, "candidate_ids")
+    if not usable.isStreaming:
+        # Spark reckons an array at one element, and would broadcast a hundred times its limit.
+        usable = usable.hint("merge")
     return skew_join(worklist.where("known").drop("known", "n_rows"), usable, JOB)
 
 
