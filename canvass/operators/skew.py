@@ -28,13 +28,14 @@ def skew_join(
     Adaptive execution broadcasts a side that it measures to be small, and otherwise splits an
     oversized partition over many tasks. But it only splits if both sides come straight from a
     shuffle and no later step relies on the join's partitioning, which rules out the common case
-    of a lookup that was just aggregated by the same key. Joining on the key's hash as well as on
-    the key gives the join shuffles of its own, so that both conditions always hold.
+    of a lookup that was just aggregated by the same key. Joining on a function of the key as well
+    as on the key gives the join shuffles of its own, so that both conditions always hold. That
+    function has nearly always the same value, so it takes no room in a compressed shuffle.
 
     Merge exact copies in `rows` first: they compress so well that their partition looks small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = f"hash({', '.join(keys)}) AS _route"
+    route = f"hash({', '.join(keys)}) = 0 AS _route"
     joined = rows.selectExpr("*", route).join(lookup.selectExpr("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
 

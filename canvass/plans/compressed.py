@@ -14,7 +14,7 @@ from canvass.operators import bitmaps
 from canvass.operators.exclusions import own_exclusions, staff_ids
 from canvass.operators.ordered import number_rows
 from canvass.operators.selection import eligible_scores, highest_per_pair
-from canvass.operators.skew import skew_join
+from canvass.operators.skew import broadcast_if_small, skew_join
 from canvass.operators.worklist import listed_jobs, merged_of_jobs
 from canvass.settings import NATIONALITIES
 from canvass.sources.files import output_folder, release, written
@@ -73,12 +73,15 @@ class ExclusionBitmaps:
     def screen(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows, with all their columns, whose job does not exclude their candidate."""
         outsiders = skew_join(rows, self.staff.read(), CANDIDATE, "left_anti")
-        packed = outsiders.select(*PAIR, F.struct(*rows.columns).alias("row"))
+        # Other columns travel under names that cannot clash with those of the stored tables.
+        names = [name if name in PAIR else f"_{place}" for place, name in enumerate(rows.columns)]
+        renamed = outsiders.select(*rows.columns).toDF(*names)
         # People without a number get negative ones, which spread over pages that no job has.
-        numbered = skew_join(packed, self.people.read(), CANDIDATE, "left").withColumn(
+        numbered = skew_join(renamed, self.people.read(), CANDIDATE, "left").withColumn(
             "number", F.expr(f"nvl(number, -abs(bigint(hash({CANDIDATE}))))")
         )
-        return bitmaps.outside(numbered, self.pages.read(), [JOB]).select("row.*")
+        allowed = bitmaps.outside(numbered, self.pages.read(), [JOB])
+        return allowed.select(*names).toDF(*rows.columns)
 
     def pairs(self) -> DataFrame:
         """The stored (job, candidate) pairs, spelled out again. Staff are not among them."""
@@ -107,7 +110,7 @@ def bitmap_suppression(
 ) -> DataFrame:
     """Store the listed jobs' exclusions as bitmaps, and screen their scores with those alone."""
     tables = open_tables(spark, inputs)
-    jobs = listed_jobs(tables)
+    jobs = broadcast_if_small(listed_jobs(tables), JOB)
     stored = ExclusionBitmaps(spark, f"{output_folder(spark, output)}/exclusion_bitmaps")
     stored.update(tables, jobs)
     scores = eligible_scores(tables.read("scores"), nationalities)
