@@ -17,9 +17,10 @@ from canvass.operators.selection import (
     eligible_scores,
     highest_per_pair,
 )
+from canvass.operators.skew import probably_among, surely_not_among
 from canvass.operators.worklist import listed_jobs, merged_of_jobs
 from canvass.settings import RequestOptions
-from canvass.sources.files import checkpointed, written
+from canvass.sources.files import written
 from canvass.sources.tables import Inputs, Location, Tables, open_tables
 
 
@@ -33,7 +34,7 @@ def _borrowed(tables: Tables, jobs: DataFrame, options: RequestOptions, k: int)
     pools = without_staff(scores, tables).withColumnRenamed(JOB, "pool")
     barred = own_exclusions(tables, jobs).select(*PAIR).distinct()
     drawn = draw_from_pools(members, pools, barred, options.limit, "score")
-    return drawn.selectExpr(*PAIR, "score * similarity AS score")
+    return highest_per_pair(drawn.selectExpr(*PAIR, "score * similarity AS score"))
 
 
 def recommender_option_ranking(
@@ -63,22 +64,19 @@ def recommender_option_ranking(
         tables = tables.replacing(scores=scores)
 
     jobs, limit = listed_jobs(tables), options.limit
-    own = checkpointed(best_per_job(contactable(tables, jobs, options.nationality), limit))
+    own = written(best_per_job(contactable(tables, jobs, options.nationality), limit))
+    own = own.selectExpr(JOB, "pos", CANDIDATE, "score", "false AS borrowed")
     floor = limit if options.similar else min(options.minimum_topk, limit)
     short = jobs if options.similar else jobs.join(own.where(f"pos = {floor:d}"), JOB, "left_anti")
-    borrowed = _borrowed(tables, checkpointed(short), options, neighbours)
+    short = written(short)
+    borrowed = _borrowed(tables, short, options, neighbours).withColumnRenamed("score", "offered")
 
-    preferred = "struct(-score, borrowed)" if options.similar else "struct(borrowed, -score)"
-    merged = (
-        own.selectExpr(*PAIR, "score", "false AS borrowed")
-        .unionByName(borrowed.selectExpr("*", "true AS borrowed"))
-        .groupBy(*PAIR)
-        .agg(F.expr(f"min_by(struct(score, borrowed), {preferred}) AS best"))
-        .select(*PAIR, "best.*")
+    # The borrowed pairs already lie by pair, and the lists of jobs that borrow nothing are final.
+    both = borrowed.join(probably_among(own, short, JOB).select(*PAIR, "score"), PAIR, "full")
+    is_borrowed = "score IS NULL" + (" OR (offered > score) IS TRUE" if options.similar else "")
+    merged = both.selectExpr(
+        *PAIR, f"IF({is_borrowed}, offered, score) AS score", f"{is_borrowed} AS borrowed"
     )
     order = best_first() if options.similar else ["borrowed", *best_first()]
-    return (
-        top_k(merged, [JOB], order, limit)
-        .where(f"NOT borrowed OR pos <= {floor:d}")
-        .select(JOB, "pos", CANDIDATE, "score", "borrowed")
-    )
+    filled = top_k(merged, [JOB], order, limit).where(f"NOT borrowed OR pos <= {floor:d}")
+    return surely_not_among(own, short, JOB).unionByName(filled)
