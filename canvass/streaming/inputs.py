@@ -8,6 +8,8 @@ What a job must remember lies in Spark's state store. A batch appends its change
 table without reading it.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -37,6 +39,10 @@ from canvass.streaming.queries import (
     start_merging,
 )
 
+# Handing a state to Python takes milliseconds, so the jobs share this many. Saved progress holds
+# each shortlist on its shelf, and cannot be resumed under another number.
+_SHELVES = 4_096
+
 
 def worklists_table(spark: SparkSession, output: str) -> KeyedTable:
     """The entries of each sheet's newest valid export."""
@@ -119,17 +125,27 @@ def shortlists_table(spark: SparkSession, output: str) -> KeyedTable:
 def _rank_again(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, limit: int
 ) -> Iterator[pd.DataFrame]:
-    """Merge a job's contenders into its shortlist, and hand that on if it has changed."""
-    before = best = dict(zip(*state.get)) if state.exists else {}
+    """Merge contenders into the shortlists of one shelf, and hand on those that have changed.
+
+    Each shortlist is kept as JSON text, so those without contenders are never taken apart.
+    """
+    shelf, lists = dict(zip(*state.get)) if state.exists else {}, {}
     for frame in frames:
-        scored = [*best.items(), *zip(frame[CANDIDATE].tolist(), frame["score"].tolist())]
-        highest = dict(sorted(scored, key=lambda pair: pair[1]))
-        best = dict(sorted(highest.items(), key=lambda pair: (-pair[1], pair[0]))[:limit])
-    if best != before:
-        ids, scores = list(best), list(best.values())
-        state.update((ids, scores))
-        places = range(1, len(ids) + 1)
-        yield pd.DataFrame({JOB: key[0], "pos": places, CANDIDATE: ids, "score": scores})
+        contenders = defaultdict(list)
+        for job, *scored in zip(*(frame[name].tolist() for name in (*PAIR, "score"))):
+            contenders[job].append(scored)
+        for job, scored in contenders.items():
+            scored = (lists.get(job) or json.loads(shelf.get(job, "[]"))) + scored
+            highest = dict(sorted(scored, key=lambda pair: pair[1]))
+            lists[job] = sorted(highest.items(), key=lambda pair: (-pair[1], pair[0]))[:limit]
+    rows = []
+    for job, best in lists.items():
+        if (text := json.dumps(best)) != shelf.get(job):
+            shelf[job] = text
+            rows += [(job, pos, *scored) for pos, scored in enumerate(best, 1)]
+    if rows:
+        state.update((list(shelf), list(shelf.values())))
+        yield pd.DataFrame(rows, columns=[JOB, "pos", CANDIDATE, "score"])
 
 
 def _barred_at_once(tables: Tables, jobs: DataFrame, path: str) -> DataFrame:
@@ -171,10 +187,11 @@ def keep_shortlists(
         ).select(*PAIR, "score")
 
     def ranked(arrived: DataFrame) -> DataFrame:
-        return arrived.groupBy(JOB).applyInPandasWithState(
+        shelved = arrived.withColumn("shelf", F.pmod(F.xxhash64(JOB), F.lit(_SHELVES)))
+        return shelved.groupBy("shelf").applyInPandasWithState(
             partial(_rank_again, limit=limit),
             f"{JOB} string, pos int, {CANDIDATE} string, score double",
-            "ids array<string>, scores array<double>",
+            "jobs array<string>, shortlists array<string>",
             "update",
             GroupStateTimeout.NoTimeout,
         )

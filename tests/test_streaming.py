@@ -219,3 +219,21 @@ def test_the_outbox_goes_on_after_a_stop(session, make_tables, land, output):
     ]
     rejected = session.read.parquet(f"{output}/rejected_responses")
     assert as_tuples(rejected.select("job_global_id", "status")) == [("J2", "http_error")]
+
+
+def test_many_shortlists_share_few_states(session, make_tables, land, output, monkeypatch):
+    monkeypatch.setattr(inputs, "_SHELVES", 4)
+    jobs = [(number, f"J{number:02d}") for number in range(60)]
+    folder = make_tables(
+        jobs=[(*job, "") for job in jobs], worklist_rows=[(*job, "", "", "") for job in jobs]
+    )
+    for person, score, scored in (("b", 0.1, jobs), ("a", 0.1, jobs[:30]), ("c", 0.7, jobs[:9])):
+        stream = land("scores", *((job, person, "", score) for _, job in scored))
+        queries = inputs.keep_shortlists(stream, Tables.in_folder(session, folder), output, limit=2)
+        states = [state for batch in queries[1].recentProgress for state in batch.stateOperators]
+        assert 0 < max(state.numRowsUpdated for state in states) <= 4
+    assert [row[:3] for row in as_tuples(inputs.shortlists_table(session, output).read())] == [
+        (job, pos, person)
+        for number, job in jobs
+        for pos, person in enumerate("ca" if number < 9 else "ab" if number < 30 else "b", 1)
+    ]
