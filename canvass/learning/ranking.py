@@ -16,10 +16,11 @@ from canvass.columns import CANDIDATE, JOB, PAIR
 from canvass.functions.times import utc_midnight
 from canvass.operators.conversions import first_applications
 from canvass.operators.exclusions import recommendations, without_staff
+from canvass.operators.ordered import top_k
 from canvass.operators.overlaps import OTHER, ApplicantGraph, Threshold
 from canvass.operators.pools import draw_from_pools
-from canvass.operators.selection import best_per_job
-from canvass.operators.skew import skew_join
+from canvass.operators.selection import best_first, best_per_job
+from canvass.operators.skew import broadcast_if_small, probably_among, skew_join
 from canvass.operators.worklist import listed_jobs, of_jobs
 from canvass.settings import LIMIT
 from canvass.sources.files import checkpointed, output_folder, written
@@ -38,6 +39,9 @@ MIN_OVERLAP = Threshold(2, Fraction(1, 100))
 SMOOTHING = 20
 PRIOR_SCALE = 1e-6
 
+# A block of jobs with more votes than this is split by person. It does not change any result.
+VOTES_PER_PART = 500_000
+
 
 def fit(
     pairs: DataFrame,
@@ -54,29 +58,93 @@ def fit(
     )
 
 
+def most_active(priors: DataFrame, jobs: DataFrame, barred: DataFrame, limit: int) -> DataFrame:
+    """Each job's `limit` people with the highest `prior`, less `barred` pairs.
+
+    Nearly every job finds them in one short list of the leaders. Only the others draw on everybody.
+    """
+    leaders = written(priors.orderBy(*best_first("prior")).limit(2 * limit))
+    lost = barred.join(F.broadcast(leaders), CANDIDATE, "left_semi")
+    losses = lost.unionByName(jobs.select(JOB), allowMissingColumns=True).groupBy(JOB)
+    losses = written(losses.agg(F.collect_list(CANDIDATE).alias("lost")))
+
+    in_order = leaders.selectExpr(f"sort_array(collect_list(struct(-prior, {CANDIDATE}, prior)))")
+    left = f"filter(leaders, leader -> NOT array_contains(lost, leader.{CANDIDATE}))"
+    served = (
+        losses.where(F.size("lost") <= limit)
+        .withColumn("leaders", in_order.scalar())
+        .selectExpr(JOB, f"inline(slice({left}, 1, {limit:d}))")
+    )
+    others, everybody = losses.where(F.size("lost") > limit).select(JOB), ("*", "true AS pool")
+    members, pool = others.selectExpr(*everybody), priors.selectExpr(*everybody)
+    drawn = draw_from_pools(members, pool, probably_among(barred, others, JOB), limit, "prior")
+    best = best_per_job(drawn, limit, "prior")
+    return served.select(*PAIR, "prior").union(best.select(*PAIR, "prior"))
+
+
+def _blocks(weights: DataFrame, voters: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each job's `block`, named by its largest neighbour, and how many `parts` that needs."""
+    sized = skew_join(weights, voters.groupBy(OTHER).count(), OTHER)
+    placed = (
+        sized.unionByName(jobs.select(JOB), allowMissingColumns=True)
+        .groupBy(JOB)
+        .agg(
+            F.expr(f"hash(nvl(max(struct(count, {OTHER})).{OTHER}, {JOB})) AS block"),
+            F.expr("nvl(sum(count), 0) AS n_votes"),
+        )
+    )
+    parts = placed.groupBy("block").agg(F.expr(f"sum(n_votes) DIV {VOTES_PER_PART} + 1 AS parts"))
+    return skew_join(placed, parts, "block").select(JOB, "block", "parts")
+
+
 def score_contenders(
-    model: StoredBundle, pairs: DataFrame, jobs: DataFrame, barred: DataFrame, limit: int
+    weights: DataFrame,
+    priors: DataFrame,
+    pairs: DataFrame,
+    jobs: DataFrame,
+    active: DataFrame,
+    barred: DataFrame,
+    limit: int,
 ) -> DataFrame:
-    """The `score` and `prior` of everybody in `pairs` who can be among a job's best by either.
+    """The `score` of each job's best `limit` people, and of a few more if its block has parts.
 
-    Those are the applicants of its neighbours and the `limit` most active people, less `barred`
+    They are among the applicants of its neighbours and its `most_active` people, less `barred`
     pairs. Anybody else scores their prior alone, and so less than all of the latter.
+
+    Jobs with the same largest neighbour share most of the others too. So a neighbour's applicants
+    are sent once to each such block of jobs, where their votes are cast, summed and ranked.
     """
-    saved = model.read(MODEL_TABLES)
-    priors = saved["priors"].join(pairs.select(CANDIDATE).distinct(), CANDIDATE, "left_semi")
-    everybody = ("*", "true AS pool")
-    active = draw_from_pools(
-        jobs.selectExpr(*everybody), priors.selectExpr(*everybody), barred, limit, "prior"
+    voters = probably_among(pairs.withColumnRenamed(JOB, OTHER), weights, OTHER)
+    blocks = broadcast_if_small(written(_blocks(weights, voters, jobs)), JOB, "block", "parts")
+    links = skew_join(weights, blocks, JOB)
+    takers = links.select(OTHER, "block", "parts").distinct()
+    sent = skew_join(skew_join(voters, priors, CANDIDATE), takers, OTHER)
+
+    # A job's active and barred people count as a neighbour without weight. The latter lack a prior.
+    own = skew_join(active.unionByName(barred, allowMissingColumns=True), blocks, JOB)
+    people = sent.unionByName(own.withColumnRenamed(JOB, "own"), allowMissingColumns=True)
+    links = links.unionByName(blocks.selectExpr("*", f"{JOB} AS own", "0D AS weight"), True)
+    # The votes outnumber these rows, so Spark is not left to merge the tasks by their input.
+    tasks = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = ["block", "part"]
+    ballots = (
+        people.withColumn("part", F.expr(f"pmod(xxhash64({CANDIDATE}), parts)"))
+        .unionByName(links.selectExpr("*", "explode(sequence(0, parts - 1)) AS part"), True)
+        .repartition(tasks, *place)
+        .groupBy(*place, OTHER, "own")
+        .agg(
+            F.expr(f"collect_list(IF({JOB} IS NULL, struct({CANDIDATE}, prior), NULL)) AS people"),
+            F.expr(f"collect_list(IF({JOB} IS NULL, NULL, struct({JOB}, weight))) AS takers"),
+        )
     )
-    voters = skew_join(pairs.withColumnRenamed(JOB, OTHER), priors, CANDIDATE)
-    return (
-        skew_join(saved["weights"], voters, OTHER)
-        .select(*PAIR, "prior", "weight")
-        .unionByName(active.selectExpr(*PAIR, "prior", "0D AS weight"))
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(weight) + max(prior) AS score"), F.expr("max(prior) AS prior"))
-        .join(barred, PAIR, "left_anti")
+    scored = (
+        ballots.selectExpr(*place, "people", "inline(takers)")
+        .selectExpr(*place, JOB, "weight", "inline(people)")
+        .groupBy(*place, *PAIR)
+        .agg(F.expr("sum(weight) + max(prior) AS score"), F.expr("any(prior IS NULL) AS barred"))
+        .where("NOT barred")
     )
+    return top_k(scored, [*place, JOB], best_first(), limit).select(*PAIR, "score")
 
 
 def _hits(shortlists: DataFrame, held_out: DataFrame, ranking: str) -> DataFrame:
@@ -111,13 +179,15 @@ def learned_candidate_ranking(
 
     contacted = recommendations(tables, "recommend_at")
     contacted = contacted.where(F.col("recommend_at") < F.lit(train_before)).select(*PAIR)
-    barred = checkpointed(of_jobs(training.unionByName(contacted), jobs).distinct())
-    outsiders = without_staff(training, tables)
-    contenders = checkpointed(score_contenders(model, outsiders, jobs, barred, limit))
+    listed = broadcast_if_small(jobs, JOB)
+    barred = written(of_jobs(training.unionByName(contacted), listed).distinct())
+    saved = model.read(MODEL_TABLES)
+    priors = without_staff(saved["priors"], tables)
+    baseline = written(most_active(priors, jobs, barred, limit))
+    contenders = score_contenders(saved["weights"], priors, training, jobs, baseline, barred, limit)
 
     best = best_per_job(contenders, limit)
     shortlists = checkpointed(best.select(JOB, "pos", CANDIDATE, "score"))
-    baseline = best_per_job(contenders, limit, "prior")
     quality = _hits(shortlists, held_out, "model").union(_hits(baseline, held_out, "activity"))
     StoredTable(spark, f"{output}/ranking_quality").replace(quality)
     return shortlists

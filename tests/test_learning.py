@@ -18,6 +18,7 @@ from canvass.learning.conversion import (
     with_features,
 )
 from canvass.learning.ranking import learned_candidate_ranking
+from canvass.operators.overlaps import Threshold
 from canvass.sources.store import StoredTable
 from canvass.sources.tables import Tables
 from canvass.statements import with_terms
@@ -164,3 +165,34 @@ def test_ranking_equals_scoring_everybody_and_ignores_later_applications(spark,
     for job, group in early.items():
         everybody = sorted(score(job, person) for person in set(activity) - group - {"U 1"})
         assert found[job] == pytest.approx(everybody[::-1][:8], rel=1e-12)
+
+
+@pytest.mark.parametrize("votes_per_part", [100_000, 500_000])
+def test_votes_are_summed_where_they_are_cast(
+    cluster, make_tables, shuffled, monkeypatch, votes_per_part
+):
+    monkeypatch.setattr(ranking, "VOTES_PER_PART", votes_per_part)
+    people = [f"U{number:04d}" for number in range(1_000)]
+    small = {f"J{number:03d}": people[5 * number : 5 * number + 5] for number in range(200)}
+    listed = [(number, job, None, None, None) for number, job in enumerate(small)]
+    folder = make_tables(**graph(small | {"hub": people}), worklist_rows=listed)
+    with shuffled() as stages:
+        result = learned_candidate_ranking(cluster, folder, limit=3, min_overlap=Threshold(2))
+    assert [row[:3] for row in as_tuples(result)] == [
+        (job, pos, person)
+        for job, own in small.items()
+        for pos, person in enumerate(sorted(set(people) - set(own))[:3], 1)
+    ]
+    assert max(stages.values()) < len(small) * len(people) / 20
+
+
+def test_a_job_that_bars_the_leaders_draws_on_everybody(spark):
+    priors = spark.range(9).selectExpr("string(id) AS candidate_id", "double(-(id DIV 2)) AS prior")
+    bars = {"none": "", "few": "028", "many": "0135"}
+    jobs = spark.createDataFrame([(job,) for job in bars], "job_global_id string")
+    pairs = [(job, person) for job in bars for person in bars[job]]
+    barred = spark.createDataFrame(pairs, "job_global_id string, candidate_id string")
+    expected = {"few": "13", "many": "24", "none": "01"}
+    assert [row[:2] for row in as_tuples(ranking.most_active(priors, jobs, barred, 2))] == [
+        (job, person) for job in expected for person in expected[job]
+    ]
