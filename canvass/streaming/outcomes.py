@@ -1,89 +1,65 @@
 """Each job's outcome while its run is under way, also for jobs of which nothing more is heard.
 
 One query drops copies and sums a job's sends up in periods as long as a pause. So however many
-sends a job has, a second query gets one row per period. It keeps those rows as the job's state,
-with a timer that goes off when the job has been silent for longer than a pause.
+sends a job has, a second query gets one row per period. It keeps those rows as the job's state.
+The jobs that sent within the last pause are judged again in each batch, until they fall silent.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from canvass.columns import JOB
 from canvass.functions.times import SECOND_US
+from canvass.operators.ordered import top_k
 from canvass.operators.responses import usable_lists
 from canvass.operators.skew import skew_join
 from canvass.settings import PENDING_RUN
-from canvass.sources.files import output_folder, written
-from canvass.sources.store import KeyedTable
+from canvass.sources.files import measured, output_folder, release, written
+from canvass.sources.store import KeyedTable, StoredTable
 from canvass.sources.tables import Inputs, open_tables
 from canvass.streaming.queries import finish, replay, start_in_two_steps
 from canvass.streaming.receipts import PAUSE_SECONDS, send_spans
 
 _KEY = ["run_id", JOB]
 
-_OUTCOME = {
-    "run_id": "string",
-    JOB: "string",
-    "status": "string",
-    "n_sends": "long",
-    "n_owed": "long",
-    "n_pauses": "long",
-    "last_sent_at": "long",
-}
-
-
-class _Span(NamedTuple):
-    """A job's sends in one period. Of two versions, the later has more sends and so sorts last."""
-
-    period: int
-    n_sends: int
-    n_lost: int
-    length: int
-    start: int
-    end: int
-
-
-def _follow_job(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, pause_us: int
-) -> Iterator[pd.DataFrame]:
-    """Take in a job's changed spans, or none if its timer went off, and judge it."""
-    versions = list(state.get[0]) if state.exists else []
-    for frame in frames:
-        versions += zip(*(frame[name].tolist() for name in _Span._fields))
-    spans = list({span.period: span for span in sorted(map(_Span._make, versions))}.values())
-    state.update(([list(span) for span in spans],))
-
-    n_sends, last = sum(span.n_sends for span in spans), spans[-1].end
-    n_owed = max(span.length for span in spans) - n_sends
-    n_pauses = sum(later.start - earlier.end > pause_us for earlier, later in pairwise(spans))
-    silent_after_ms = max((last + pause_us) // 1000, 1)
-    if any(span.n_lost for span in spans):
-        status = "failed"
-    elif n_owed <= 0:
-        status = "ok"
-    elif state.getCurrentWatermarkMs() > silent_after_ms:
-        status = "stalled"
-    else:
-        status = "sending"
-        state.setTimeoutTimestamp(silent_after_ms)
-    yield pd.DataFrame([(*key, status, n_sends, n_owed, n_pauses, last)], columns=list(_OUTCOME))
-
-
-def _with_stream_time(spans: DataFrame) -> DataFrame:
-    """Let the latest send set the watermark, without any span being dropped for lying behind it.
-
-    Spark drops a row by its event time, so only a twin that is discarded anyway carries one.
-    """
-    twins = spans.withColumn("clock", F.explode(F.array(F.timestamp_micros("end"), F.lit(None))))
-    return twins.withWatermark("clock", "0 seconds").where("clock IS NULL")
+_FIGURES = ["n_sends", "n_owed", "n_pauses", "last_sent_at"]
+
+_STATUS = """CASE WHEN failed THEN 'failed'
+                  WHEN n_owed <= 0 THEN 'ok'
+                  WHEN silent THEN 'stalled'
+                  ELSE 'sending' END"""
+
+
+def _follow_job(spans: DataFrame, pause_us: int) -> DataFrame:
+    """Sum up each job's spans. Of two versions of one, the later has more sends and sorts last."""
+    jobs = spans.groupBy(*_KEY).agg(
+        F.expr("sort_array(collect_set(struct(period, n_sends, start, end))) AS versions"),
+        F.expr("max(n_lost) > 0 AS failed"),
+        F.expr("max(length) AS length"),
+        F.expr("timestamp_micros(max(end)) AS last_sent_at"),
+    )
+    is_latest = "i + 1 = size(versions) OR NOT span.period <=> versions[i + 1].period"
+    follows_pause = f"span.start - get(spans, i - 1).end > {pause_us:d}"
+    return (
+        jobs.withColumn("spans", F.expr(f"filter(versions, (span, i) -> {is_latest})"))
+        .selectExpr(
+            "*",
+            "aggregate(spans, 0L, (n, span) -> n + span.n_sends) AS n_sends",
+            f"bigint(size(filter(spans, (span, i) -> {follows_pause}))) AS n_pauses",
+        )
+        .withColumn("n_owed", F.expr("length - n_sends"))
+        .select(*_KEY, "failed", *_FIGURES)
+    )
+
+
+def _with_stream_time(jobs: DataFrame, now_ms: int | None, pause_us: int) -> DataFrame:
+    """Say which jobs are `silent` at the stream's time, and what `status` that gives each."""
+    deadline_ms = F.unix_millis("last_sent_at") + pause_us // 1000
+    timed = jobs.withColumn("silent", deadline_ms < F.lit(now_ms))
+    return timed.withColumn("status", F.expr(_STATUS))
 
 
 def outcomes_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -113,6 +89,8 @@ def keep_outcomes(
         pause_seconds: The longest silence that means nothing.
     """
     pause_us, planned = pause_seconds * SECOND_US, written(planned.select(*_KEY, "n_listed"))
+    table = outcomes_table(receipts.sparkSession, output)
+    recent = StoredTable(receipts.sparkSession, f"{output}/recent_jobs")
 
     def with_lengths(spans: DataFrame) -> DataFrame:
         return skew_join(spans, planned, _KEY, "left").selectExpr(
@@ -125,20 +103,22 @@ def keep_outcomes(
             "unix_micros(ended_at) AS end",
         )
 
-    def judged(spans: DataFrame) -> DataFrame:
-        jobs = _with_stream_time(spans).groupBy(*_KEY)
-        outcomes = jobs.applyInPandasWithState(
-            partial(_follow_job, pause_us=pause_us),
-            ", ".join(map(" ".join, _OUTCOME.items())),
-            "spans array<array<long>>",
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        return outcomes.withColumn("last_sent_at", F.timestamp_micros("last_sent_at"))
-
-    spans = send_spans(receipts, pause_us)
-    store = outcomes_table(receipts.sparkSession, output).upsert
-    return start_in_two_steps(spans, with_lengths, judged, store, output, "outcomes", every)
+    def report(batch: DataFrame) -> None:
+        jobs = batch.withColumn("changed", F.lit(True))
+        if recent.exists():
+            both = jobs.unionByName(recent.read().withColumn("changed", F.lit(False)))
+            jobs = top_k(both, _KEY, [F.desc("changed")], 1).drop("pos")
+        # The job with the latest send is never silent, so `recent` carries the stream's time on.
+        jobs, clock = measured(jobs, now_ms="max(unix_millis(last_sent_at))")
+        judged = _with_stream_time(jobs, clock["now_ms"], pause_us)
+        news = judged.where("changed OR status = 'stalled'")
+        table.upsert(news.select(*_KEY, "status", *_FIGURES))
+        # Written last, so that a batch repeated after a crash still sees who fell silent.
+        recent.replace(judged.where("NOT silent").select(*batch.columns))
+        release(jobs)
+
+    spans, follow = send_spans(receipts, pause_us), partial(_follow_job, pause_us=pause_us)
+    return start_in_two_steps(spans, with_lengths, follow, report, output, "outcomes", every)
 
 
 def close_outcomes(spark: SparkSession, output: str) -> None:

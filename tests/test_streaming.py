@@ -151,6 +151,50 @@ def test_a_silent_job_is_reported_and_a_late_receipt_corrects_it(session, land,
     assert catch_up(receipt(4, "2024-03-08 00:02"))["J"] == ("ok", 4, 0, 0)
 
 
+def test_jobs_are_followed_without_python(session, land, output):
+    planned = session.sql("SELECT 'run' AS run_id, 'J' AS job_global_id, 1 AS n_listed")
+    queries = outcomes.keep_outcomes(land("receipts", receipt(1, "2024-03-08")), planned, output)
+    states = [state for batch in queries[1].recentProgress for state in batch.stateOperators]
+    assert {state.operatorName for state in states} == {"stateStoreSave"}
+
+
+@pytest.mark.parametrize("table", ["outcomes", "recent_jobs"])
+def test_a_job_that_falls_silent_is_reported_after_a_crash(
+    session, land, output, monkeypatch, table
+):
+    planned = session.sql("SELECT 'run' AS run_id, 'J' AS job_global_id, 2 AS n_listed")
+    write = StoredTable._write
+
+    def write_and_crash(self, *arguments):
+        folder = write(self, *arguments)
+        if self.path.endswith(table):
+            raise OSError("lost the cluster")
+        return folder
+
+    finish(*outcomes.keep_outcomes(land("receipts", receipt(1, "2024-03-08")), planned, output))
+    stream = land("receipts", receipt(1, "2024-03-08 00:01:01", job="K"))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_write", write_and_crash)
+        with pytest.raises(StreamingQueryException, match="lost the cluster"):
+            finish(*outcomes.keep_outcomes(stream, planned, output))
+    finish(*outcomes.keep_outcomes(stream, planned, output))
+    stored = outcomes.outcomes_table(session, output).read()
+    assert as_tuples(stored.select("job_global_id", "status")) == [("J", "stalled"), ("K", "ok")]
+
+
+def test_outcomes_of_copies_tied_times_and_missing_ids(session, land, output):
+    planned = session.sql("SELECT 'run' AS run_id, '' AS job_global_id, 3 AS n_listed")
+    tied = [receipt(pos, "2024-03-08", job=job) for job in ("", None) for pos in (1, 1, 2)]
+    land("receipts", *tied, receipt(1, "1969-12-31 23:59:30"), receipt(3, "1970-01-01 00:00:31"))
+    stream = land("receipts", receipt(2, "1969-12-31 23:59:31"), receipt(1, "2024-03-08", job=""))
+    finish(*outcomes.keep_outcomes(stream, planned, output))
+    assert [row[1:] for row in as_tuples(outcomes.outcomes_table(session, output).read())] == [
+        (None, "ok", 2, 0, 0, at("2024-03-08")),
+        ("", "sending", 2, 1, 0, at("2024-03-08")),
+        ("J", "ok", 3, 0, 0, at("1970-01-01 00:00:31")),
+    ]
+
+
 def test_late_receipts_correct_what_was_stored(session, land, output):
     def catch_up(*rows):
         stream = land("receipts", *rows)
