outreach_next_run: catch the history copy up in one pass, not four

Symptom: Before the second day's run, the input history and its copy were both read four times, only to find that the copy lacked nothing.
Evidence: Four stages read 3.9 million rows each, over a third of all rows read. The first day's sends made that day's digests differ, so the day was split twice more and its 1.4 million rows were shuffled.
Fix: Catching up only needs the rows that the input holds more often, so it no longer searches ranges in which the input has no rows. A two-way sync is unchanged.
Effect: at 1 GB of input CPU 2278 -> 1692 s, shuffle 7.02 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 4.12 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 10082 -> 8517 s, shuffle 62.53 -> 58.54 GB, spill 7.37 -> 3.95 GB, read 37.01 -> 24.82 GB, longest task 141 -> 143 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1729 -> 1629 s, shuffle 5.52 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.63 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -28,16 +28,25 @@ def _signed(one: DataFrame, other: DataFrame) -> DataFrame:
     return both.selectExpr("*", f"xxhash64({values}) AS _place", f"xxhash64(1, {values}) AS _mark")
 
 
-def _unequal_ranges(ranged: DataFrame) -> DataFrame:
+def _unequal_ranges(ranged: DataFrame, surplus_only: bool) -> DataFrame:
     """Each `_range` in which the signed digests do not cancel out, with its `size` in rows."""
     hashes = ["_place", *(f"_mark >> {piece * _PIECE_BITS}" for piece in range(3))]
     sums = [f"sum(_sign * (({value}) & {(1 << _PIECE_BITS) - 1})) != 0" for value in hashes]
-    unequal = F.expr(" OR ".join(["sum(_sign) != 0", *sums])).alias("unequal")
-    return ranged.groupBy("_range").agg(F.count("*").alias("size"), unequal).where("unequal")
+    unequal = F.expr(" OR ".join(["sum(_sign) != 0", *sums]))
+    if surplus_only:
+        # The first table has no surplus in a range in which it has no rows.
+        unequal &= F.max("_sign") > 0
+    digests = ranged.groupBy("_range").agg(F.count("*").alias("size"), unequal.alias("unequal"))
+    return digests.where("unequal")
 
 
 def suspect_rows(
-    one: DataFrame, other: DataFrame, roots: Sequence[str], leaf_size: int, level_bits: int
+    one: DataFrame,
+    other: DataFrame,
+    roots: Sequence[str],
+    leaf_size: int,
+    level_bits: int,
+    surplus_only: bool = False,
 ) -> DataFrame:
     """The rows of the leaf ranges that differ, with `_sign` 1 from `one` and -1 from `other`."""
     rows = _signed(one, other)
@@ -46,14 +55,14 @@ def suspect_rows(
         leading = F.shiftrightunsigned("_place", 64 - bits) if bits else F.lit(0)
         return of.withColumn("_range", F.xxhash64(*roots, leading))
 
-    bits, unequal = 0, written(_unequal_ranges(in_ranges(rows, 0)))
+    bits, unequal = 0, written(_unequal_ranges(in_ranges(rows, 0), surplus_only))
     depth = ((unequal.agg(F.max("size")).first()[0] or 0) // leaf_size).bit_length()
     while True:
         suspects = probably_among(in_ranges(rows, bits), unequal, "_range")
         if bits == depth:
             return suspects.select(*one.columns, "_sign")
         bits, parents = min(bits + level_bits, depth), unequal
-        unequal = written(_unequal_ranges(in_ranges(suspects, bits)))
+        unequal = written(_unequal_ranges(in_ranges(suspects, bits), surplus_only))
         release(parents)
 
 
@@ -63,6 +72,7 @@ def differences(
     roots: Sequence[str] = (),
     leaf_size: int = 32,
     level_bits: int = 10,
+    surplus_only: bool = False,
 ) -> DataFrame:
     """Each distinct row that the tables do not hold equally often, with `n_one` and `n_other`.
 
@@ -74,8 +84,11 @@ def differences(
         roots: Columns whose values are the first level of the tree.
         leaf_size: About the most rows, of both tables together, in a range of the last level.
         level_bits: A range is split into at most 2 ** level_bits.
+        surplus_only: Return just the rows that `one` holds more often. Ranges that only `other`
+            fills are then neither split nor shuffled.
     """
-    counts = suspect_rows(one, other, roots, leaf_size, level_bits).groupBy(*one.columns)
-    return counts.agg(
+    suspects = suspect_rows(one, other, roots, leaf_size, level_bits, surplus_only)
+    counts = suspects.groupBy(*one.columns).agg(
         F.expr("count_if(_sign > 0) AS n_one"), F.expr("count_if(_sign < 0) AS n_other")
-    ).where("n_one != n_other")
+    )
+    return counts.where("n_one > n_other" if surplus_only else "n_one != n_other")

@@ -54,8 +54,12 @@ class History:
         self.location.append(lacking, stored_types(stored))
 
     def catch_up(self, whole: DataFrame) -> None:
-        """Like `top_up`, for another whole history. Only what may differ from it is shuffled."""
-        self.append(repeated(_differences(whole, self.read()), "n_one - n_other"))
+        """Like `top_up`, for another whole history. Only what may be lacking here is shuffled.
+
+        Days that only this history has, such as those of its own runs, are not searched.
+        """
+        lacking = _differences(whole, self.read(), surplus_only=True)
+        self.append(repeated(lacking, "n_one - n_other"))
 
     def sync_with(self, other: Self) -> DataFrame:
         """Append to each history what it lacks, until both hold every row equally often.
@@ -83,6 +87,6 @@ def _is_of(day: date | None) -> Column:
     return F.lit(True) if day is None else F.col("recommend_at") == F.lit(day)
 
 
-def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
+def _differences(one: DataFrame, other: DataFrame, surplus_only: bool = False) -> DataFrame:
     """Two histories mostly differ in a few runs, so whole days are compared first."""
-    return differences(one, other, roots=["recommend_at"])
+    return differences(one, other, roots=["recommend_at"], surplus_only=surplus_only)

@@ -70,9 +70,20 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
-@contextmanager
-def count_shuffled(spark: SparkSession, folder: Path, unit: str = "Records") -> Iterator[Counter]:
+def count_shuffled(spark: SparkSession, folder: Path, unit: str = "Records"):
     """What each stage of the block shuffles, in "Records" or "Bytes". Filled when it ends."""
+    return _count_per_stage(spark, folder, "Shuffle Write Metrics", f"Shuffle {unit} Written")
+
+
+def count_read(spark: SparkSession, folder: Path):
+    """How many rows each stage of the block reads from files. Filled when it ends."""
+    return _count_per_stage(spark, folder, "Input Metrics", "Records Read")
+
+
+@contextmanager
+def _count_per_stage(
+    spark: SparkSession, folder: Path, group: str, metric: str
+) -> Iterator[Counter]:
     jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
     conf = context.getConf().set("spark.eventLog.compress", "false")
     conf.set("spark.eventLog.rolling.enabled", "false")
@@ -91,5 +102,4 @@ def count_shuffled(spark: SparkSession, folder: Path, unit: str = "Records") ->
     with (folder / name).open() as lines:
         for event in map(json.loads, lines):
             if metrics := event.get("Task Metrics"):
-                written = metrics["Shuffle Write Metrics"]
-                stages[event["Stage ID"]] += written[f"Shuffle {unit} Written"]
+                stages[event["Stage ID"]] += metrics[group][metric]

@@ -11,7 +11,7 @@ from canvass.operators.skew import repeated
 from canvass.plans.history import sync_history_copy
 from canvass.sources.history import History
 from canvass.sources.tables import Location
-from tests.cluster import plan_text, rows_per_task
+from tests.cluster import count_read, plan_text, rows_per_task
 from tests.compare import as_tuples
 from tests.samples import write_rows
 
@@ -34,6 +34,31 @@ def test_differences_equal_those_of_two_counters(cluster, roots):
     )
 
 
+def test_catching_up_does_not_search_the_days_of_the_copys_own_runs(spark, tmp_path):
+    earlier = [("J", date(2024, 6, 30), f"U{number}") for number in range(1_000)]
+    recorded = [("J", DAY, f"V{number}") for number in range(2_000)]
+    write_rows(tmp_path / "whole" / "first.parquet", "rec_history", earlier)
+    write_rows(tmp_path / "copy" / "first.parquet", "rec_history", earlier + recorded)
+    whole, copy = (History(spark, Location(str(tmp_path / name))) for name in ("whole", "copy"))
+    with count_read(spark, tmp_path) as read:
+        copy.catch_up(whole.read())
+    assert read.total() == 1_000 + 3_000
+    assert as_tuples(copy.read()) == sorted(earlier + recorded)
+
+
+def test_catching_up_adds_null_and_repeated_rows_among_the_copys_own(spark, tmp_path):
+    odd = [("J", DAY, None), (None, DAY, "U"), ("J", None, "U"), ("", date(2024, 6, 30), "")]
+    rows = {
+        "whole": [*odd, *odd, ("J", DAY, "V7")],
+        "copy": [*odd[:2], *[("J", DAY, f"V{number % 400}") for number in range(500)]],
+    }
+    for name in rows:
+        write_rows(tmp_path / name / "first.parquet", "rec_history", rows[name])
+    whole, copy = (History(spark, Location(str(tmp_path / name))) for name in rows)
+    copy.catch_up(whole.read())
+    assert Counter(as_tuples(copy.read())) == Counter(rows["whole"]) | Counter(rows["copy"])
+
+
 def test_only_the_ranges_that_differ_reach_a_shuffle(spark):
     one = spark.range(500_000).selectExpr("id % 7 AS day", "id")
     other = one.where("id % 10000 != 1")
